@@ -1,0 +1,109 @@
+"""Evaluate decision trees on held-out rows, and choose their depth.
+
+A tree grows greedily, so a shallower tree is the top of a deeper one. One fit at the greatest depth
+therefore answers for all depths: a row's score at depth d is that of its ancestor at that depth.
+"""
+
+import logging
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmill.functions.draws import DEFAULT_SEED
+from reelmill.learning.categories import CategoryCodes
+from reelmill.learning.tree_classifier import ROWS_PER_TASK, TreeClassifier
+from reelmill.learning.tuning import Tuning, concurrently, rank_settings
+from reelmill.operators import classifier_quality as quality
+from reelmill.operators.sampling import with_fold
+from reelmill.workspace import balanced, cached, small_table
+
+log = logging.getLogger(__name__)
+
+# The settings that are searched.
+DEPTHS = range(2, 11)
+BIN_LIMITS = (12, 13, 14)
+
+_SCORES = "score DOUBLE, label INT, weight BIGINT"
+
+
+@dataclass(frozen=True)
+class DepthSweep:
+    """Held-out ``metrics`` per ``max_depth``, and the ``seconds`` that scoring took at each depth."""
+
+    metrics: DataFrame
+    seconds: dict[int, float]
+
+
+def holdout_report(tree: TreeClassifier, validation: DataFrame) -> DataFrame:
+    """One row with the confusion counts, precision, recall, F-score and three ROC areas, from one pass."""
+    spark = validation.sparkSession
+    per_leaf = tree.transform(validation).groupBy("probability", "label").count().collect()
+    scores = small_table(spark, per_leaf, _SCORES).coalesce(1)
+    counts, areas = quality.confusion(scores), quality.roc_areas(quality.thresholds(scores, few_scores=True))
+    return counts.withColumns({c: F.lit(area).cast("double") for c, area in areas.first().asDict().items()})
+
+
+def sweep_depths(
+    train: DataFrame, validation: DataFrame, features: Sequence[str], depths: Sequence[int] = DEPTHS
+) -> DepthSweep:
+    """Compare depths on the validation rows. Each is scored by a job of its own, so that it can be timed."""
+    tree = TreeClassifier.fit(train, features, max(depths))
+    scores, seconds = [], {}
+    with cached(tree.codes.encode(validation).select(*tree.codes.outputs, "label")) as encoded:
+        encoded.count()
+        for depth in depths:
+            scored = tree.score_to_depth(encoded, depth)
+            started = time.perf_counter()
+            scores += [(depth, *row) for row in scored.groupBy("probability", "label").count().collect()]
+            seconds[depth] = time.perf_counter() - started
+            scores.append((depth, 0.0, 0, 0))
+    log.info("seconds to score the validation rows, by depth: %s", seconds)
+    table = small_table(train.sparkSession, scores, f"max_depth INT, {_SCORES}").coalesce(1)
+    return DepthSweep(quality.confusion(table, ["max_depth"]), seconds)
+
+
+def tune_tree_classifier(
+    train: DataFrame,
+    features: Sequence[str],
+    depths: Sequence[int] = DEPTHS,
+    bin_limits: Sequence[int] = BIN_LIMITS,
+    folds: int = 5,
+    seed: int = DEFAULT_SEED,
+) -> Tuning[TreeClassifier]:
+    """Cross-validate depths and bin limits by ROC area, and refit the best on all of ``train``.
+
+    The whole grid takes one fit per fold. Bin limits can't differ in effect, because each is raised
+    until every category has its own bin.
+    """
+    spark = train.sparkSession
+    dealt = with_fold(train, "id", folds, seed).select(*features, "label", "fold")
+    codes, sizes = CategoryCodes.fit(train, features), dict(dealt.groupBy("fold").count().collect())
+    count = sum(sizes.values())
+    encoded = codes.with_vector(balanced(dealt, count, ROWS_PER_TASK)).select("features", "label", "fold")
+
+    def held_out_scores(fold: int) -> list[tuple]:
+        held = F.col("fold") == fold
+        tree = TreeClassifier.fit_encoded(codes, encoded.where(~held), count - sizes[fold], max(depths))
+        per_leaf = tree.model.transform(encoded.where(held)).groupBy("leaf", "label").count().collect()
+        leaves = tree.leaves
+        return [
+            (fold, depth, tree.ancestor(leaves[int(leaf)], depth).probability, label, weight)
+            for leaf, label, weight in per_leaf
+            for depth in depths
+        ]
+
+    with cached(encoded):
+        per_fold = concurrently(spark, held_out_scores, [fold for fold in sizes if sizes[fold] < count])
+        by = ["fold", "max_depth"]
+        scores = small_table(spark, sum(per_fold, []), f"fold INT, max_depth INT, {_SCORES}").coalesce(1)
+        areas = quality.roc_areas(quality.thresholds(scores, by, few_scores=True), by).collect()
+        fold_areas = {
+            (depth, bins): [row.auc_linear for row in areas if row.max_depth == depth]
+            for depth in depths
+            for bins in bin_limits
+        }
+        grid, best = rank_settings(spark, fold_areas, "max_depth INT, max_bins INT", "mean_auc", True)
+        return Tuning(grid, best, TreeClassifier.fit_encoded(codes, encoded, count, **best))

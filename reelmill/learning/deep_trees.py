@@ -1,0 +1,201 @@
+"""Regression trees that are too large for one machine.
+
+At depth 20 or 30 a tree has about as many nodes as the data has rows, and MLlib keeps all of them in one
+process. Here the tree is a table, grown as in PLANET (Panda et al., 2009):
+
+1. Rows are binned and merged into cells: ``bins``, with the count ``n`` and the labels' ``total`` and
+   ``squares``. Copies of a row become a single cell.
+2. While a node has many cells, it is split by a grouped aggregation over the cluster.
+3. Each smaller node goes to a task, which finishes its branch.
+
+Several trees grow in the same passes. ``held`` cells travel down a tree without shaping it, so each node
+knows the ``held_n`` rows that reach it and its ``held_error`` on them, and every depth limit can be scored
+from the one table. Node k, at ``depth``, predicts ``mean`` and sends the bins of ``feature`` up to ``cut``
+to node 2k, the rest to 2k + 1.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelmill.functions.sqltext import double, name
+from reelmill.learning.scaling import as_point
+from reelmill.learning.subtree import LEAF, grow_subtree
+from reelmill.operators.ordering import top_per_group
+from reelmill.workspace import full_width, materialize
+
+# A task takes over a node with at most this many cells, and never more than two thirds of the rows.
+TASK_CELLS = 200_000
+
+_NODES = "tree INT, node BIGINT, depth INT, feature INT, cut INT, mean DOUBLE, held_n BIGINT, held_error DOUBLE"
+_NODE_COLUMNS = [column.split()[0] for column in _NODES.split(", ")]
+_CELL_COLUMNS = ["tree", "held", "bins", "n", "total", "squares"]
+_LEVELS_PER_CHECKPOINT = 6
+
+
+@dataclass(frozen=True)
+class TableTree:
+    """A fitted tree as a table: node k sends values of ``feature`` below ``threshold`` to node 2k."""
+
+    features: Sequence[str]
+    nodes: DataFrame
+    depth: int
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``leaf`` and ``prediction``, by one join per level."""
+        routed = rows.withColumns({"_x": as_point(self.features), "leaf": F.lit(1), "prediction": F.lit(0.0)})
+        step = f"IF(_node.feature <> {LEAF}, 2 * leaf + int(get(_x, _node.feature) >= _node.threshold), leaf)"
+        for depth in range(self.depth + 1):
+            level = self.nodes.where(F.col("depth") == depth).selectExpr("int(node) AS leaf", "struct(*) AS _node")
+            reached = {"leaf": F.expr(step), "prediction": F.coalesce("_node.prediction", "prediction")}
+            routed = routed.join(level, "leaf", "left").withColumns(reached).drop("_node")
+        return routed.select(*rows.columns, "leaf", "prediction")
+
+
+@dataclass(frozen=True)
+class _Binning:
+    """Bin edges per bin limit and feature. Labels are taken around ``centre`` to keep their squares small."""
+
+    count: int
+    centre: float
+    edges: dict[int, list[list[float]]]
+
+
+def fit_table_tree(rows: DataFrame, features: Sequence[str], max_depth: int, max_bins: int) -> TableTree:
+    """Fit a squared-error tree to the ``label`` of all ``rows``."""
+    binning = _find_bins(rows, features, [max_bins])
+    if not binning.count:
+        raise ValueError("there are no labelled rows to fit a tree to")
+    nodes = _grow(rows.withColumn("fold", F.lit(0)), features, binning, [(max_bins, -1)], max_depth)
+    edges = ", ".join(f"array({', '.join(map(double, cuts))})" for cuts in binning.edges[max_bins])
+    threshold, prediction = f"get(get(array({edges}), feature), cut)", f"mean + {double(binning.centre)}"
+    nodes = nodes.selectExpr("node", "depth", "feature", f"{threshold} AS threshold", f"{prediction} AS prediction")
+    nodes = materialize(nodes, "tree-nodes")
+    return TableTree(features, nodes, nodes.agg(F.max("depth")).first()[0])
+
+
+def cross_validate(
+    rows: DataFrame, features: Sequence[str], depths: Sequence[int], bin_limits: Sequence[int]
+) -> dict[tuple[int, int], list[float]]:
+    """The held-out RMSE on each ``fold`` of ``rows``, for every depth limit and bin limit."""
+    scores = {(depth, bins): [] for depth in depths for bins in bin_limits}
+    folds = sorted(row.fold for row in rows.select("fold").distinct().collect())
+    if len(folds) < 2:
+        return scores
+    trees = [(bins, fold) for bins in bin_limits for fold in folds]
+    nodes = _grow(rows, features, _find_bins(rows, features, bin_limits), trees, max(depths))
+    errors = (
+        f"sum(IF(depth = {depth} OR depth < {depth} AND feature = {LEAF}, held_error, 0))" for depth in depths
+    )
+    summary = nodes.groupBy("tree").agg(F.max("held_n"), F.expr(f"array({', '.join(errors)})"))
+    for tree, held_n, by_depth in summary.collect():
+        for depth, error in zip(depths, by_depth):
+            scores[depth, trees[tree][0]].append(math.sqrt(max(error, 0) / held_n))
+    return scores
+
+
+def _find_bins(rows: DataFrame, features: Sequence[str], bin_limits: Sequence[int]) -> _Binning:
+    shares = sorted({i / bins for bins in bin_limits for i in range(1, bins)})
+    wanted, accuracy = f"array({', '.join(map(double, shares))})", 10 * max(bin_limits)
+    sketches = (f"percentile_approx(double({name(feature)}), {wanted}, {accuracy})" for feature in features)
+    count, centre, *quantiles = rows.selectExpr("count(*)", "avg(label)", *sketches).first()
+    by_share = [dict(zip(shares, values)) for values in quantiles if values]
+    edges = {bins: [sorted({q[i / bins] + 0.0 for i in range(1, bins)}) for q in by_share] for bins in bin_limits}
+    return _Binning(count, centre, edges)
+
+
+def _cells(rows: DataFrame, features: Sequence[str], binning: _Binning) -> DataFrame:
+    """The cells of each ``max_bins`` and ``fold``."""
+    outputs = {bins: [f"_bin_{bins}_{j}" for j in range(len(features))] for bins in binning.edges}
+    bucketizer = Bucketizer(
+        inputCols=list(features) * len(outputs),
+        outputCols=[column for columns in outputs.values() for column in columns],
+        splitsArray=[[-math.inf, *cuts, math.inf] for edges in binning.edges.values() for cuts in edges],
+    )
+    variants = (f"named_struct('max_bins', {b}, 'bins', array({', '.join(outputs[b])}))" for b in outputs)
+    # Adding zero turns -0.0, which the bucketizer would put below 0.0, into 0.0.
+    values = (f"{name(feature)} + 0D AS {name(feature)}" for feature in features)
+    centred = rows.selectExpr("fold", f"label - {double(binning.centre)} AS y", *values)
+    binned = bucketizer.transform(centred).selectExpr("fold", "y", f"inline(array({', '.join(variants)}))")
+    return binned.groupBy("max_bins", "fold", F.col("bins").cast("array<smallint>").alias("bins")).agg(
+        F.count("*").alias("n"), F.sum("y").alias("total"), F.expr("sum(y * y) AS squares")
+    )
+
+
+def _grow(
+    rows: DataFrame, features: Sequence[str], binning: _Binning, trees: Sequence[tuple[int, int]], max_depth: int
+) -> DataFrame:
+    """The nodes of one ``tree`` per given bin limit and held-out fold, numbered in that order."""
+    width = full_width(rows.sparkSession)
+    limit = min(TASK_CELLS, max(1000, 2 * binning.count // 3))
+    plans = ", ".join(f"{tree}, {bins}, {fold}" for tree, (bins, fold) in enumerate(trees))
+    cells = (
+        materialize(_cells(rows, features, binning).repartition(width), "tree-cells")
+        .selectExpr("*", f"stack({len(trees)}, {plans}) AS (tree, tree_bins, held_fold)")
+        .where("max_bins = tree_bins")
+        .withColumn("held", F.expr("fold = held_fold"))
+        .selectExpr(*_CELL_COLUMNS, "1L AS node", f"{binning.count}L AS size")
+    )
+    crown, largest = [], binning.count
+    while largest > limit:
+        level = materialize(_split_nodes(cells.where(F.col("size") > limit), len(crown), max_depth), "level")
+        crown.append(level.select(*_NODE_COLUMNS))
+        children = level.where(F.col("feature") != LEAF).agg(F.max(F.greatest("left_size", "right_size")))
+        cells, largest = _descend(cells, level), children.first()[0] or 0
+        if len(crown) % _LEVELS_PER_CHECKPOINT == 0 and largest > limit:
+            cells = materialize(cells, "tree-cells")
+    branches = cells.drop("size").repartition(4 * width, "tree", "node").groupBy("tree", "node")
+    finished = branches.applyInArrow(lambda branch: grow_subtree(branch, max_depth), _NODES)
+    return reduce(DataFrame.union, crown, finished)
+
+
+def _split_nodes(cells: DataFrame, depth: int, max_depth: int) -> DataFrame:
+    """The nodes that ``cells`` are at, each with its best split and its children's numbers of cells."""
+    sums = {
+        "cells": "1",
+        "rows": "IF(held, 0, n)",
+        "total": "IF(held, 0, total)",
+        "held_n": "IF(held, n, 0)",
+        "held_total": "IF(held, total, 0)",
+        "held_squares": "IF(held, squares, 0)",
+    }
+    histograms = (
+        cells.selectExpr("*", "posexplode(bins) AS (feature, cut)")
+        .groupBy("tree", "node", "feature", "cut")
+        .agg(*(F.expr(f"sum({term}) AS bin_{figure}") for figure, term in sums.items()))
+    )
+    whole = Window.partitionBy("tree", "node", "feature")
+    sides = histograms.withColumns(
+        {figure: F.sum(f"bin_{figure}").over(whole) for figure in sums}
+        | {f"left_{f}": F.sum(f"bin_{f}").over(whole.orderBy("cut")) for f in ("cells", "rows", "total")}
+    )
+    gain = "try_divide(pow(left_total - left_rows * mean, 2), double(left_rows) * (rows - left_rows))"
+    rated = sides.withColumn("mean", F.expr("total / rows")).withColumn("gain", F.expr(gain))
+    return top_per_group(rated, ["tree", "node"], [F.desc_nulls_last("gain"), "feature", "cut"], 1).selectExpr(
+        "tree",
+        "node",
+        f"{depth} AS depth",
+        f"IF(gain > 0 AND {depth < max_depth}, feature, {LEAF}) AS feature",
+        "int(cut) AS cut",
+        "mean",
+        "held_n",
+        "held_squares - mean * (2 * held_total - held_n * mean) AS held_error",
+        "left_cells AS left_size",
+        "cells - left_cells AS right_size",
+    )
+
+
+def _descend(cells: DataFrame, level: DataFrame) -> DataFrame:
+    """Move the cells of split nodes to a child. Those of new leaves are done; all others stay put."""
+    splits = level.select("tree", "node", "feature", "cut", "left_size", "right_size")
+    moving = cells.join(splits, ["tree", "node"], "left").where(f"feature IS DISTINCT FROM {LEAF}")
+    return moving.withColumn("right", F.expr("get(bins, feature) > cut")).selectExpr(
+        *_CELL_COLUMNS,
+        "nvl(2 * node + int(right), node) AS node",
+        "nvl(IF(right, right_size, left_size), size) AS size",
+    )

@@ -1,0 +1,104 @@
+"""K-means with restarts, and the search for a good number of clusters.
+
+All fits advance together, one pass over the points per iteration, so the number of passes doesn't grow
+with the number of restarts or of cluster counts tried.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+
+from reelmill.functions.draws import DEFAULT_SEED
+from reelmill.learning.lloyd import Clustering, evaluate, evaluate_all
+from reelmill.learning.point_set import PointSet, point_set
+from reelmill.learning.sketch import POINTS_PER_CENTRE, Sketch
+from reelmill.workspace import small_table
+
+CLUSTER_COUNTS = range(2, 27)
+MAX_ITERATIONS = 20
+
+# A fit has converged once moving its centres would lower the cost by less than this share.
+TOLERANCE = 1e-5
+
+_FINALISTS = 3
+
+
+def fit_kmeans(
+    rows: DataFrame,
+    id_column: str,
+    point: Column,
+    dimensions: int,
+    k: int = 5,
+    restarts: int = 30,
+    max_iterations: int = MAX_ITERATIONS,
+    seed: int = DEFAULT_SEED,
+) -> Clustering:
+    """Fit ``k`` centres to an array column, fewer only if fewer points differ.
+
+    A single start often ends in a poor local optimum. So many are tried on a sketch of the points, and
+    the most promising are refined on all of them. The returned sizes and costs are exact.
+    """
+    with point_set(rows, id_column, point, dimensions, k * POINTS_PER_CENTRE // 4, seed) as points:
+        sketch = Sketch.of(points, k)
+        if not points.count:
+            return evaluate(points, sketch.means)
+        starts = sketch.best_centres(k, restarts, np.random.default_rng(seed))
+        close = [start for start in starts if sketch.cost(start) <= 1.1 * sketch.cost(starts[0])]
+        return min(refine(points, close[:_FINALISTS], max_iterations), key=lambda fit: fit.cost)
+
+
+def sweep_cluster_counts(
+    rows: DataFrame,
+    id_column: str,
+    point: Column,
+    dimensions: int,
+    counts: Sequence[int] = CLUSTER_COUNTS,
+    restarts: int = 10,
+    max_iterations: int = MAX_ITERATIONS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Elbow and silhouette curves: ``mean_cost``, ``min_cost`` and ``mean_silhouette`` of each ``k``'s fits.
+
+    Every fit runs over all points from its own random start. A ``k`` above the number of distinct points
+    gets no row.
+    """
+    with point_set(rows, id_column, point, dimensions, sum(counts) * restarts, seed) as points:
+        sketch, random = Sketch.of(points, max(counts)), np.random.default_rng(seed)
+        orders = [sketch.spread_out(max(counts), random) for _ in range(restarts)]
+        starts = [order[:k] for k in counts for order in orders if k <= len(order)]
+        fits = refine(points, starts, max_iterations) if starts else []
+        scores = silhouettes(points, fits)
+    results = defaultdict(list)
+    for fit, score in zip(fits, scores):
+        results[len(fit.centres)].append((fit.cost, score))
+    curves = []
+    for k, figures in results.items():
+        (mean_cost, mean_score), least = np.mean(figures, axis=0), min(figures)[0]
+        curves.append((k, max(mean_cost, least), least, mean_score))
+    schema = "k INT, mean_cost DOUBLE, min_cost DOUBLE, mean_silhouette DOUBLE"
+    return small_table(rows.sparkSession, curves, schema)
+
+
+def refine(points: PointSet, starts: Sequence[np.ndarray], max_iterations: int) -> list[Clustering]:
+    """Run Lloyd's iterations from each start. A fit that has converged sits out the later passes."""
+    models, moving = list(starts), list(range(len(starts)))
+    for _ in range(max_iterations):
+        fits = dict(zip(moving, evaluate_all(points, [models[i] for i in moving], exact_costs=False)))
+        for i, fit in fits.items():
+            models[i] = fit.means
+        moving = [i for i, fit in fits.items() if fit.gains.sum() > TOLERANCE * abs(fit.cost)]
+        if not moving:
+            break
+    return evaluate_all(points, models)
+
+
+def silhouettes(points: PointSet, fits: Sequence[Clustering]) -> np.ndarray:
+    """Each fit's mean silhouette over all points under squared Euclidean distance, in one pass."""
+    shapes = [
+        (fit.centres, fit.sizes.astype(float), fit.means, (fit.costs - fit.gains).clip(0) / fit.sizes.clip(1))
+        for fit in fits
+    ]
+    sums = points.total(lambda block: np.array([block.silhouette_sum(*shape) for shape in shapes]), (len(fits),))
+    return sums / max(points.count, 1)

@@ -1,0 +1,126 @@
+"""Lloyd's k-means iterations over all points. Each is one Spark pass that returns sums per centre."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmill.learning.point_set import PointSet
+from reelmill.sources.journal import Journal
+from reelmill.workspace import small_table
+
+ITERATIONS = 100
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """``centres`` with the ``sizes``, ``means`` and ``costs`` of the points nearest to each.
+
+    An empty cluster's mean is its centre.
+    """
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    costs: np.ndarray
+
+    @property
+    def cost(self) -> float:
+        """The sum of all points' squared distances to their centres."""
+        return float(self.costs.sum())
+
+    @property
+    def gains(self) -> np.ndarray:
+        """How much each cluster's cost would fall if its centre moved to its mean."""
+        return self.sizes * ((self.means - self.centres) ** 2).sum(axis=1)
+
+    def updated(self, update: str = "mean") -> np.ndarray:
+        """The next centres: the means, or with ``log_weighted`` the means times ln(size + 1)."""
+        if update == "mean":
+            return self.means
+        if update == "log_weighted":
+            return self.means * np.where(self.sizes > 0, np.log(self.sizes + 1), 1.0)[:, None]
+        raise ValueError(f"unknown update {update!r}; use 'mean' or 'log_weighted'")
+
+
+def first_points(points: DataFrame, id_column: str, k: int, dimensions: int) -> np.ndarray:
+    """The ``k`` points with the lowest ids, as a start that needs no random draw."""
+    lowest = points.select(id_column, "x").orderBy(id_column).take(k)
+    return np.array([row.x for row in lowest]).reshape(-1, dimensions)
+
+
+def evaluate(points: PointSet, centres: np.ndarray) -> Clustering:
+    """Assign every point to the nearest centre, the lowest on ties."""
+    return evaluate_all(points, [centres])[0]
+
+
+def evaluate_all(points: PointSet, models: Sequence[np.ndarray], exact_costs: bool = True) -> list[Clustering]:
+    """:func:`evaluate` any number of sets of centres in the same pass."""
+    ends = np.cumsum([len(centres) for centres in models])
+    sums = points.total(lambda block: block.cluster_sums(models, exact_costs), (ends[-1], points.dimensions + 2))
+    clusterings = []
+    for centres, part in zip(models, np.split(sums, ends[:-1])):
+        sizes = part[:, [-2]]
+        means = np.divide(part[:, :-2], sizes, out=centres.astype(float), where=sizes > 0)
+        clusterings.append(Clustering(centres, sizes.ravel().astype(np.int64), means, part[:, -1]))
+    return clusterings
+
+
+def iterate(points: PointSet, centres: np.ndarray, iterations: int, update: str = "mean") -> Iterator[np.ndarray]:
+    """The centres after each iteration. Ends early once they stand still, as they then would for good."""
+    for _ in range(iterations):
+        moved = evaluate_all(points, [centres], exact_costs=False)[0].updated(update)
+        if np.array_equal(moved, centres):
+            return
+        centres = moved
+        yield centres
+
+
+def lloyd(
+    points: PointSet,
+    start: np.ndarray,
+    iterations: int = ITERATIONS,
+    update: str = "mean",
+    progress: Journal | None = None,
+    save_every: int = 5,
+) -> np.ndarray:
+    """The centres after ``iterations`` from ``start``. An empty cluster keeps its centre and its number.
+
+    With ``progress``, centres are stored along the way and a later call continues from the last stored.
+    """
+    run = {"start": start.tolist(), "update": update}
+    done, centres = 0, start
+    if stored := progress and progress.latest():
+        if stored["run"] != run or stored["iteration"] > iterations:
+            raise ValueError("the stored centres belong to a different run")
+        done, centres = stored["iteration"], np.array(stored["centres"]).reshape(start.shape)
+    saved = done
+    for done, centres in enumerate(iterate(points, centres, iterations - saved, update), start=saved + 1):
+        if progress and done % save_every == 0:
+            progress.append({"run": run, "iteration": done, "centres": centres.tolist()})
+            saved = done
+    if progress and (done > saved or not progress.length):
+        progress.append({"run": run, "iteration": done, "centres": centres.tolist()})
+    return centres
+
+
+def convergence(points: PointSet, start: np.ndarray, iterations: int = ITERATIONS) -> DataFrame:
+    """``cost`` and ``n_moved`` points after each iteration ``round_no``, where 0 is the start."""
+    history = [start, *iterate(points, start, iterations)]
+    figures = points.total(lambda block: block.costs_and_moves(history), (len(history), 2))
+    trace = [(i, cost, int(moved) if i else None) for i, (cost, moved) in enumerate(figures)]
+    trace += [(i, figures[-1, 0], 0) for i in range(len(history), iterations + 1)]
+    schema = "round_no INT, cost DOUBLE, n_moved BIGINT"
+    return small_table(points.blocks.sparkSession, trace if points.count else [], schema)
+
+
+def centre_table(spark: SparkSession, **columns: np.ndarray) -> DataFrame:
+    """A row per ``cluster`` from 0 and ``dim`` from 1, from arrays of centres or of figures per cluster."""
+    shape = next(values.shape for values in columns.values() if values.ndim == 2)
+    rows = [
+        (cluster, dim + 1, *(values[(cluster, dim)[: values.ndim]].item() for values in columns.values()))
+        for cluster, dim in np.ndindex(shape)
+    ]
+    types = (f"{name} {'BIGINT' if values.dtype.kind == 'i' else 'DOUBLE'}" for name, values in columns.items())
+    return small_table(spark, rows, f"cluster INT, dim INT, {', '.join(types)}")

@@ -1,0 +1,92 @@
+"""The arithmetic that a task does on one block of points during a k-means pass."""
+
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Distances from the matrix product are trusted only where they differ by more than this, relatively.
+_NEAR_TIE = 1e-12
+
+
+class PointBlock:
+    """Points ``x``, a row per dimension, with 64 random bits ``keys`` for each."""
+
+    def __init__(self, packed: bytes, dimensions: int):
+        values = np.frombuffer(packed).reshape(dimensions + 1, -1)
+        self.x, self.keys = values[:-1], values[-1].view(np.uint64)
+        self._origin = np.median(self.x[:, :9], axis=1)
+        shifted = self.x - self._origin[:, None]
+        self._lifted = np.vstack([shifted, np.ones(len(self.keys)), np.einsum("ij,ij->j", shifted, shifted)])
+
+    @staticmethod
+    def pack(x: np.ndarray, keys: np.ndarray) -> bytes:
+        """The stored form of points given as rows."""
+        return x.T.tobytes() + keys.tobytes()
+
+    def distances(self, centres: np.ndarray) -> np.ndarray:
+        """Squared distances, a row per centre, as one matrix product and so subject to rounding."""
+        shifted = centres - self._origin
+        return np.column_stack([-2 * shifted, (shifted**2).sum(axis=1), np.ones(len(centres))]) @ self._lifted
+
+    def nearest(self, centres: np.ndarray, exact: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """A 0/1 matrix marking each point's nearest centre, and the squared distances to it.
+
+        Near ties are settled by plain subtraction, the first centre winning true ones, so the marks are
+        always exact. The distances are too, unless ``exact`` is waived for speed.
+        """
+        distances = self.distances(centres)
+        least = distances.min(axis=0)
+        marks = distances <= least + _NEAR_TIE * (self._lifted[-1] + np.abs(least))
+        if np.count_nonzero(marks) != len(least) or not np.isfinite(least.sum()):
+            unsure = np.flatnonzero(marks.sum(axis=0) != 1)
+            direct = sum((row[unsure] - centres[:, [j]]) ** 2 for j, row in enumerate(self.x))
+            marks[:, unsure] = np.arange(len(centres))[:, None] == direct.argmin(axis=0)
+        distances[:] = marks
+        if exact:
+            gaps = self.x - centres.T @ distances
+            least = np.einsum("ij,ij->j", gaps, gaps)
+        return distances, least
+
+    def cluster_sums(self, models: Sequence[np.ndarray], exact: bool) -> np.ndarray:
+        """A row per centre of all models: its points' coordinate sums, their number and their cost."""
+        summed = np.vstack([self.x, np.ones((2, len(self.keys)))])
+        parts = []
+        for centres in models:
+            marks, summed[-1] = self.nearest(centres, exact)
+            parts.append(marks @ summed.T)
+        return np.vstack(parts)
+
+    def costs_and_moves(self, history: Sequence[np.ndarray]) -> np.ndarray:
+        """A row per set of centres: the cost, and how many points changed cluster since the set before."""
+        figures, before = [], None
+        for centres in history:
+            marks, least = self.nearest(centres)
+            clusters = np.arange(len(centres), dtype=float) @ marks
+            figures.append((least.sum(), 0 if before is None else np.count_nonzero(clusters != before)))
+            before = clusters
+        return np.array(figures)
+
+    def silhouette_sum(
+        self, centres: np.ndarray, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray
+    ) -> float:
+        """The points' summed silhouettes, given the figures of the clusters that ``centres`` form."""
+        marks, _ = self.nearest(centres, exact=False)
+        reach = np.maximum(self.distances(means), 0) + variances[:, None]
+        inside = (sizes / np.maximum(sizes - 1, 1)) @ (reach * marks)
+        outside = np.where((marks > 0) | (sizes == 0)[:, None], np.inf, reach).min(axis=0)
+        return np.nansum((outside - inside) / np.maximum(inside, outside) * (sizes @ marks > 1))
+
+    def waiting_times(self, centres: np.ndarray, draw: int) -> np.ndarray:
+        """Random times whose smallest pick points without replacement, by squared distance from ``centres``.
+
+        Without centres all points have the same chance. Each ``draw`` gets other times.
+        """
+        bits = self.keys * np.uint64(pow(0x9E3779B97F4A7C15, draw, 2**64))
+        times = -np.log(((bits >> np.uint64(12)) + 0.5) / 2**52)
+        return times / self.nearest(centres)[1] if len(centres) else times
+
+
+# Tasks receive this module with their closure, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

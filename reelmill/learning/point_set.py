@@ -1,0 +1,101 @@
+"""Points cached on the executors in dense blocks, for algorithms that pass over them many times.
+
+A SQL expression would have to be planned and compiled anew for every set of centres. Blocks are packed
+once, cross into Python without conversion, and let any number of models share a pass.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelmill.functions.draws import DEFAULT_SEED, random_bits
+from reelmill.learning.point_block import PointBlock
+from reelmill.workspace import balanced, cached
+
+# Small enough for a block's distances to a few dozen centres to stay in the processor's cache.
+BLOCK_POINTS = 4096
+
+# The tasks' partial sums are fetched directly up to this many numbers in all; beyond it Spark adds them up.
+DIRECT_SUM_LIMIT = 4_000_000
+
+_DISTANCES_PER_TASK = 500_000
+
+
+class PointSet:
+    """``count`` points of equal ``dimensions``. Create one with :func:`point_set`."""
+
+    def __init__(self, blocks: DataFrame, count: int, dimensions: int, seed: int):
+        self.blocks, self.count, self.dimensions, self.seed = blocks, count, dimensions, seed
+        self._tasks = blocks.rdd.getNumPartitions()
+
+    def total(self, measure: Callable[[PointBlock], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        """The sum over all blocks of an array of the given shape, in one pass."""
+        dimensions, size = self.dimensions, int(np.prod(shape))
+        if not (self.count and size):
+            return np.zeros(shape)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            subtotal = np.zeros(shape)
+            with np.errstate(all="ignore"):
+                for batch in batches:
+                    for packed in batch.column(0):
+                        subtotal += measure(PointBlock(packed.as_buffer(), dimensions))
+            yield pa.record_batch({"subtotal": pa.array([subtotal.ravel()])})
+
+        subtotals = self.blocks.mapInArrow(add_up, "subtotal ARRAY<DOUBLE>")
+        if self._tasks * size <= DIRECT_SUM_LIMIT:
+            return np.sum([row.subtotal for row in subtotals.collect()], axis=0).reshape(shape)
+        sums = subtotals.select(F.posexplode("subtotal")).groupBy("pos").agg(F.sum("col").alias("total"))
+        return sums.toArrow().sort_by("pos")["total"].to_numpy().reshape(shape)
+
+    def draw(self, size: int, away_from: np.ndarray, number: int) -> np.ndarray:
+        """Up to ``size`` distinct points, drawn in proportion to their squared distance from ``away_from``."""
+        dimensions = self.dimensions
+
+        def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            kept = np.empty((0, dimensions + 1))
+            with np.errstate(all="ignore"):
+                for batch in batches:
+                    for packed in batch.column(0):
+                        block = PointBlock(packed.as_buffer(), dimensions)
+                        timed = np.vstack([block.waiting_times(away_from, number), block.x]).T
+                        kept = np.vstack([kept, timed[np.isfinite(timed[:, 0])]])
+                        kept = kept[np.argsort(kept[:, 0])[:size]]
+            yield pa.record_batch({"timed": pa.array(list(kept), pa.list_(pa.float64()))})
+
+        drawn = self.blocks.mapInArrow(earliest, "timed ARRAY<DOUBLE>").orderBy("timed").take(size)
+        return np.unique(np.array([row.timed[1:] for row in drawn]).reshape(-1, dimensions), axis=0)
+
+
+@contextmanager
+def point_set(
+    rows: DataFrame,
+    id_column: str,
+    point: Column,
+    dimensions: int,
+    centres_per_pass: int = 8,
+    seed: int = DEFAULT_SEED,
+) -> Iterator[PointSet]:
+    """Cache an array column of ``dimensions`` finite doubles for the length of the block.
+
+    Random draws depend on ``id_column`` and ``seed`` alone. ``centres_per_pass`` only helps to size tasks.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy().reshape(len(batch), dimensions)
+            keys = batch.column(1).to_numpy()
+            cuts = [slice(start, start + block_points) for start in range(0, len(batch), block_points)]
+            blocks = [PointBlock.pack(x[cut], keys[cut]) for cut in cuts]
+            yield pa.record_batch({"block": pa.array(blocks, pa.binary())})
+
+    block_points = BLOCK_POINTS
+    keyed = rows.select(point.alias("x"), random_bits(id_column, seed=seed, purpose="centres").alias("key"))
+    count = keyed.count()
+    spread = balanced(keyed, count, max(1000, _DISTANCES_PER_TASK // centres_per_pass))
+    with cached(spread.mapInArrow(pack, "block BINARY")) as blocks:
+        yield PointSet(blocks, count, dimensions, seed)

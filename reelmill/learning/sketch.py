@@ -1,0 +1,84 @@
+"""A few hundred weighted points that stand in for all, to choose k-means starts from.
+
+This follows "Scalable K-Means++" (Bahmani et al., 2012): a few passes oversample points far from those
+already drawn, one pass weighs them, and k-means++ then runs on that small set.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+from reelmill.learning.lloyd import evaluate
+from reelmill.learning.point_set import PointSet
+
+POINTS_PER_CENTRE = 30
+
+_DRAWS = 3
+
+
+@dataclass(frozen=True)
+class Sketch:
+    """Each of the ``means`` stands for ``weights`` points around it."""
+
+    means: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, points: PointSet, k: int) -> "Sketch":
+        """A sketch fit for ``k`` centres. It has fewer than ``k`` entries only if so few points differ."""
+        drawn, draws = np.empty((0, points.dimensions)), 0
+        while draws < _DRAWS or len(drawn) < k:
+            further = points.draw(k * POINTS_PER_CENTRE // _DRAWS, drawn, draws)
+            if not len(further):
+                break
+            drawn, draws = np.vstack([drawn, further]), draws + 1
+        cells = evaluate(points, drawn)
+        # Averaging copies of one point would move it by a rounding error.
+        return cls(np.where(cells.costs[:, None] > 0, cells.means, drawn), cells.sizes.astype(float))
+
+    def __add__(self, other: "Sketch") -> "Sketch":
+        return Sketch(np.vstack([self.means, other.means]), np.append(self.weights, other.weights))
+
+    def spread_out(self, k: int, random: np.random.Generator) -> np.ndarray:
+        """Up to ``k`` well-spread centres by greedy k-means++. The first few suit any smaller ``k`` too."""
+        chosen, nearest = [], np.full(len(self.means), np.inf)
+        chances = self.weights
+        while len(chosen) < k and chances.any():
+            tried = random.choice(len(chances), 2 + int(math.log(k)) if chosen else 1, p=chances / chances.sum())
+            outcomes = np.minimum(nearest, self._distances(self.means[tried]))
+            best = (outcomes @ self.weights).argmin()
+            chosen.append(tried[best])
+            nearest = outcomes[best]
+            chances = nearest * self.weights
+        return self.means[chosen]
+
+    def merged_around(self, centres: np.ndarray) -> "Sketch":
+        """One entry per centre, made of the entries nearest to it. A centre without any stays, weightless."""
+        members = (self._distances(centres).argmin(axis=0) == np.arange(len(centres))[:, None]) * self.weights
+        weights = members.sum(axis=1, keepdims=True)
+        shares = np.divide(members, weights, out=np.zeros_like(members), where=weights > 0)
+        return Sketch(np.where(weights > 0, shares @ self.means, centres), weights.ravel())
+
+    def settle(self, centres: np.ndarray, iterations: int = 50) -> np.ndarray:
+        """Run Lloyd's iterations on the sketch."""
+        for _ in range(iterations):
+            centres, before = self.merged_around(centres).means, centres
+            if np.array_equal(centres, before):
+                break
+        return centres
+
+    def best_centres(self, k: int, restarts: int, random: np.random.Generator) -> list[np.ndarray]:
+        """The different outcomes of ``restarts`` fits to the sketch, cheapest first."""
+        fits = (self.settle(self.spread_out(k, random)) for _ in range(restarts))
+        by_cost = {self.cost(centres): centres for centres in fits}
+        return [by_cost[cost] for cost in sorted(by_cost)]
+
+    def cost(self, centres: np.ndarray) -> float:
+        """The weighted sum of squared distances to the nearest centre."""
+        return float(self._distances(centres).min(axis=0) @ self.weights)
+
+    def _distances(self, centres: np.ndarray) -> np.ndarray:
+        """Capped below infinity, so that the farthest stray still has a finite chance and cost."""
+        with np.errstate(over="ignore"):
+            return np.minimum(((centres[:, None] - self.means) ** 2).sum(axis=2), 1e280)

@@ -1,0 +1,75 @@
+"""Finishes one branch of a deep regression tree inside a task, once its cells are few enough."""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+LEAF = -1
+
+
+def grow_subtree(cells: pa.Table, max_depth: int) -> pa.Table:
+    """The nodes at and below the one that all ``cells`` have reached, a whole level at a time.
+
+    For the columns of both tables see ``reelmill.learning.deep_trees``.
+    """
+    bins = cells["bins"].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
+    held, n, total, squares = (cells[column].to_numpy() for column in ("held", "n", "total", "squares"))
+    numbers = np.array([cells["node"][0].as_py()])
+    alive, slot, levels = np.arange(len(cells)), np.zeros(len(cells), dtype=np.int64), []
+    while len(numbers):
+        depth, width, tested = int(numbers[0]).bit_length() - 1, len(numbers), held[alive]
+        train, at, test, test_at = alive[~tested], slot[~tested], alive[tested], slot[tested]
+        mean = np.bincount(at, total[train]) / np.bincount(at, n[train])
+        errors = squares[test] - mean[test_at] * (2 * total[test] - n[test] * mean[test_at])
+        feature, cut = np.full(width, LEAF), np.zeros(width)
+        if depth < max_depth:
+            feature, cut = _best_splits(at, bins[train], n[train], total[train] - n[train] * mean[at])
+        level = {
+            "tree": np.full(width, cells["tree"][0].as_py(), dtype=np.int32),
+            "node": numbers,
+            "depth": np.full(width, depth, dtype=np.int32),
+            "feature": feature.astype(np.int32),
+            "cut": cut.astype(np.int32),
+            "mean": mean,
+            "held_n": np.bincount(test_at, n[test], width).astype(np.int64),
+            "held_error": np.bincount(test_at, errors, width).astype(float),
+        }
+        levels.append(pa.table(level))
+
+        splits = feature != LEAF
+        alive, slot = alive[splits[slot]], slot[splits[slot]]
+        slot = 2 * (np.cumsum(splits) - 1)[slot] + (bins[alive, feature[slot]] > cut[slot])
+        numbers = (2 * numbers[splits, None] + [0, 1]).ravel()
+    return pa.concat_tables(levels)
+
+
+def _best_splits(
+    slot: np.ndarray, bins: np.ndarray, n: np.ndarray, residual: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node slot, the feature and last left bin that most reduce squared error; the first wins ties.
+
+    Sorting by node and bin makes every possible left side a running sum.
+    """
+    sizes, rows = np.bincount(slot), np.bincount(slot, n)
+    starts, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+    rows_before, node_rows = (np.cumsum(rows) - rows)[node], rows[node]
+    best, feature, cut = np.zeros(len(sizes)), np.full(len(sizes), LEAF), np.zeros(len(sizes), dtype=np.int64)
+    span = int(bins.max()) + 1
+    for j in range(bins.shape[1]):
+        order = np.argsort(slot * span + bins[:, j])
+        values = bins[order, j]
+        left_rows, left_residual = np.cumsum(n[order]) - rows_before, np.cumsum(residual[order])
+        balance = left_rows * (node_rows - left_rows)
+        usable = (balance > 0) & (values != np.roll(values, -1))
+        gain = np.divide(left_residual**2, balance, out=np.zeros(len(order)), where=usable)
+        top = np.maximum.reduceat(gain, starts)
+        first = np.minimum.reduceat(np.where(gain >= top[node] * (1 - 1e-9), values, span), starts)
+        better = top > best * (1 + 1e-9)
+        best[better], feature[better], cut[better] = top[better], j, first[better]
+    return feature, cut
+
+
+# Tasks receive this module with their closure, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,223 @@
+"""A binary decision tree on categorical features: fitting, scoring, storing and explaining it.
+
+The tree is MLlib's *regression* tree on the 0/1 label. The variance of such a label is half its Gini
+impurity, so the criterion is the same, and a leaf's mean is its chance of class 1. But the regression
+tree orders a feature's categories by their share of class 1, which finds the best subset, whereas the
+classification tree orders them by their count of class 1, which can miss it.
+
+Labelled rows have the feature columns and an integer ``label``.
+"""
+
+import json
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelmill.functions.draws import DEFAULT_SEED
+from reelmill.functions.sqltext import name, string
+from reelmill.learning.categories import CategoryCodes
+from reelmill.sources.journal import Journal
+from reelmill.workspace import balanced, new_folder, small_table
+
+# Every task keeps a counter per node and category, so a feature that is really an id has to be refused.
+MAX_CATEGORIES = 100_000
+
+ROWS_PER_TASK = 25_000
+
+
+@dataclass(frozen=True)
+class Node:
+    """The root is ``number`` 1, and node k sends the ``left`` categories to 2k and all others to 2k + 1."""
+
+    number: int
+    probability: float
+    feature: str | None
+    left: tuple[str, ...]
+
+    @property
+    def depth(self) -> int:
+        """The number of splits above the node."""
+        return self.number.bit_length() - 1
+
+
+class TreeClassifier:
+    """A fitted tree together with the category codes that it was fitted on."""
+
+    def __init__(self, codes: CategoryCodes, model: DecisionTreeRegressionModel):
+        self.codes, self.model = codes, model
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], max_depth: int = 5) -> "TreeClassifier":
+        """Learn category codes and a tree from labelled rows."""
+        codes, count = CategoryCodes.fit(rows, features), rows.count()
+        encoded = codes.with_vector(balanced(rows.select(*features, "label"), count, ROWS_PER_TASK))
+        return cls.fit_encoded(codes, encoded, count, max_depth)
+
+    @classmethod
+    def fit_encoded(
+        cls, codes: CategoryCodes, encoded: DataFrame, count: int, max_depth: int, max_bins: int = 32
+    ) -> "TreeClassifier":
+        """Fit ``count`` rows of ``codes.with_vector``. ``max_bins`` is raised to give each category a bin."""
+        arity = max(codes.sizes.values()) + 1
+        if not count:
+            raise ValueError("there are no labelled rows to fit a tree to")
+        if arity > MAX_CATEGORIES:
+            raise ValueError(f"a tree takes up to {MAX_CATEGORIES} categories per feature, not {codes.sizes}")
+        if count < arity:
+            # MLlib wants a row per category. Repeating all rows equally often changes no split.
+            encoded = encoded.withColumn("copy", F.expr(f"explode(sequence(1, {math.ceil(arity / count)}))"))
+        tree = DecisionTreeRegressor(
+            maxDepth=max_depth,
+            maxBins=max(max_bins, arity),
+            predictionCol="probability",
+            leafCol="leaf",
+            seed=DEFAULT_SEED,
+        )
+        return cls(codes, tree.fit(encoded.select("features", "label")))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TreeClassifier | None":
+        """The classifier last saved in ``folder``, or ``None`` if no save was finished."""
+        record = Journal(spark, f"{folder}/saves").latest()
+        if record is None:
+            return None
+        saved = f"{folder}/{record['version']}"
+        codes = CategoryCodes.load(spark, f"{saved}/codes", record["features"])
+        return cls(codes, DecisionTreeRegressionModel.load(f"{saved}/tree"))
+
+    def save(self, folder: str) -> None:
+        """Store the tree and its codes, so that a reader finds both or neither."""
+        version = self.model.uid
+        self.codes.save(f"{folder}/{version}/codes")
+        self.model.save(f"{folder}/{version}/tree")
+        Journal(self._spark, f"{folder}/saves").append({"version": version, "features": self.codes.features})
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``leaf``, counted from the left, its ``probability`` of class 1, and the ``prediction``.
+
+        Null and unseen categories reach a leaf too. Works on streams.
+        """
+        scored = self.model.transform(self.codes.with_vector(rows)).drop("features")
+        return scored.withColumns({"leaf": F.expr("int(leaf)"), "prediction": F.expr("int(probability > 0.5)")})
+
+    @cached_property
+    def nodes(self) -> dict[int, Node]:
+        """The nodes by number, parents first and left to right.
+
+        MLlib's only public account of them is the node table of a saved model.
+        """
+        saved = new_folder(self._spark, "tree")
+        self.model.save(saved)
+        split = "STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>>"
+        schema = f"id INT, prediction DOUBLE, leftChild INT, rightChild INT, split {split}"
+        stored = sorted(self._spark.read.schema(schema).parquet(f"{saved}/data").collect())
+        used = {self.codes.features[row.split.featureIndex] for row in stored if row.leftChild >= 0}
+        categories = {feature: self.codes.categories(feature) for feature in used}
+        numbers, nodes = {0: 1}, {}
+        for row in stored:
+            number, feature, left = numbers[row.id], None, ()
+            if row.leftChild >= 0:
+                numbers[row.leftChild], numbers[row.rightChild] = 2 * number, 2 * number + 1
+                feature = self.codes.features[row.split.featureIndex]
+                left = tuple(sorted(categories[feature][int(c)] for c in row.split.leftCategoriesOrThreshold))
+            nodes[number] = Node(number, row.prediction, feature, left)
+        return nodes
+
+    @property
+    def leaves(self) -> list[Node]:
+        """The leaves, indexed by the ``leaf`` column of :meth:`transform`."""
+        return [node for node in self.nodes.values() if node.feature is None]
+
+    def ancestor(self, node: Node, depth: int) -> Node:
+        """Where the rows of ``node`` would end if the tree stopped at ``depth``."""
+        return self.nodes[node.number >> max(0, node.depth - depth)]
+
+    def score_to_depth(self, encoded: DataFrame, depth: int) -> DataFrame:
+        """Add the ``probability`` that the top ``depth`` levels give to rows of ``codes.encode``.
+
+        The tree becomes a flat table of next nodes by node and code, so a level costs one lookup per row.
+        """
+        nodes = [node for node in self.nodes.values() if node.depth <= depth]
+        place = {node.number: i for i, node in enumerate(nodes)}
+        known = {node.feature: self.codes.categories(node.feature) for node in nodes if node.feature}
+        tested, offsets, onward = [], [], []
+        for node in nodes:
+            offsets.append(len(onward))
+            if node.feature is None or node.depth == depth:
+                tested.append(len(self.codes.features))
+                onward.append(place[node.number])
+            else:
+                tested.append(self.codes.features.index(node.feature))
+                onward += [place[2 * node.number + (c not in node.left)] for c in [*known[node.feature], None]]
+        code = F.col("codes")[_constants(tested, "int")[F.col("place")]]
+        step = _constants(onward, "int")[_constants(offsets, "int")[F.col("place")] + code]
+        routed = encoded.selectExpr("*", f"array({', '.join(self.codes.outputs)}, 0) AS codes", "0 AS place")
+        for _ in range(max(node.depth for node in nodes)):
+            routed = routed.withColumn("place", step)
+        probability = _constants([node.probability for node in nodes], "double")[F.col("place")]
+        return routed.withColumn("probability", probability).drop("codes", "place")
+
+    def decision_paths(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """A row per ``step`` of each row's way down: the ``node``, the ``feature`` it tests and the row's
+        ``category`` there, both null at the leaf, and the final ``prediction``."""
+        features = self.codes.features
+        tested = {node.number: features.index(node.feature) for node in self.nodes.values() if node.feature}
+        steps = self._with_steps(self.transform(rows), tested)
+        return steps.selectExpr(
+            f"{name(id_column)} AS id",
+            "step",
+            "node",
+            f"get(array({', '.join(map(string, features))}), tested) AS feature",
+            f"elt(tested + 1, {', '.join(map(name, features))}) AS category",
+            "prediction",
+        )
+
+    def node_profile(self, rows: DataFrame) -> DataFrame:
+        """Each node's place, its ``rule`` as a JSON array, and its labelled rows per class, ``n0`` and ``n1``."""
+        reached = {number: [0, 0] for number in self.nodes}
+        leaves = self.leaves
+        for leaf, label, count in self.transform(rows).groupBy("leaf", "label").count().collect():
+            for number in _path(leaves[leaf]):
+                reached[number][label] += count
+        profile = [
+            (
+                number,
+                number // 2 or None,
+                node.depth,
+                node.feature,
+                node.feature and json.dumps(node.left, ensure_ascii=False, separators=(",", ":")),
+                *reached[number],
+            )
+            for number, node in self.nodes.items()
+        ]
+        schema = "node INT, parent INT, depth INT, feature STRING, rule STRING, n0 BIGINT, n1 BIGINT"
+        return small_table(self._spark, profile, schema)
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.codes.table.sparkSession
+
+    def _with_steps(self, scored: DataFrame, tested: dict[int, int]) -> DataFrame:
+        """Expand each row by the path of its leaf, which is a constant of the tree."""
+
+        def steps(leaf: Node) -> str:
+            entries = (f"named_struct('node', {n}, 'tested', int({tested.get(n, 'NULL')}))" for n in _path(leaf))
+            return f"array({', '.join(entries)})"
+
+        paths = f"array({', '.join(map(steps, self.leaves))})"
+        return scored.selectExpr("*", f"posexplode_outer({paths}[leaf]) AS (step, at)").selectExpr("*", "at.*")
+
+
+def _path(node: Node) -> list[int]:
+    """The numbers of the nodes from the root down to ``node``."""
+    return [node.number >> above for above in range(node.depth, -1, -1)]
+
+
+def _constants(values: Sequence[float], kind: str) -> Column:
+    """A long literal array, handed to the JVM as one string."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")

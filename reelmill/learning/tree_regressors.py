@@ -1,0 +1,128 @@
+"""Regression trees and gradient-boosted trees on unscaled features, and the search for their settings.
+
+Labelled rows have an ``id``, the feature columns and a numeric ``label``.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    GBTRegressionModel,
+    GBTRegressor,
+)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmill.functions.draws import DEFAULT_SEED
+from reelmill.learning import deep_trees
+from reelmill.learning.scaling import as_vector
+from reelmill.learning.tuning import Tuning, concurrently, rank_settings
+from reelmill.operators.sampling import with_fold
+from reelmill.workspace import balanced, cached, shared_folder
+
+# The settings that are searched.
+TREE_DEPTHS = (2, 5, 10, 20, 30)
+TREE_BIN_LIMITS = (10, 40, 100)
+BOOSTED_DEPTHS = (2, 5, 10)
+BOOSTED_TREE_COUNTS = (10, 50)
+
+# Up to this depth a tree has at most 8,191 nodes whatever the data, and MLlib can hold it.
+SMALL_TREE_DEPTH = 12
+
+_ROWS_PER_TASK = 100_000
+
+
+@dataclass(frozen=True)
+class TreeRegressor:
+    """An MLlib tree or ensemble that reads its ``features`` from plain columns."""
+
+    features: Sequence[str]
+    model: DecisionTreeRegressionModel | GBTRegressionModel
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``, and for a single tree the ``leaf``."""
+        scored = self.model.transform(rows.withColumn("features", as_vector(self.features))).drop("features")
+        return scored.withColumn("leaf", F.col("leaf").cast("int")) if self.model.getLeafCol() else scored
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the drop in squared error that the splits achieve."""
+        return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
+
+
+def fit_tree(
+    rows: DataFrame, features: Sequence[str], max_depth: int = 5, max_bins: int = 32, seed: int = DEFAULT_SEED
+) -> TreeRegressor | deep_trees.TableTree:
+    """Fit a squared-error tree. One deeper than ``SMALL_TREE_DEPTH`` grows with the data, and stays a table."""
+    if max_depth > SMALL_TREE_DEPTH:
+        return deep_trees.fit_table_tree(rows, features, max_depth, max_bins)
+    tree = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, leafCol="leaf", seed=seed)
+    return TreeRegressor(features, tree.fit(_vectors(rows, features, rows.count())))
+
+
+def fit_boosted(
+    rows: DataFrame, features: Sequence[str], max_depth: int = 5, n_trees: int = 10, seed: int = DEFAULT_SEED
+) -> TreeRegressor:
+    """Fit gradient-boosted trees: the first to the label, each later one with weight 0.1 to the gradient."""
+    return TreeRegressor(features, _boost(_vectors(rows, features, rows.count()), max_depth, n_trees, seed))
+
+
+def tune_tree(
+    train: DataFrame,
+    features: Sequence[str],
+    depths: Sequence[int] = TREE_DEPTHS,
+    bin_limits: Sequence[int] = TREE_BIN_LIMITS,
+    folds: int = 5,
+    seed: int = DEFAULT_SEED,
+) -> Tuning[TreeRegressor | deep_trees.TableTree]:
+    """Cross-validate depths and bin limits by RMSE, all in shared passes, and refit the best."""
+    scores = deep_trees.cross_validate(with_fold(train, "id", folds, seed), features, depths, bin_limits)
+    grid, best = rank_settings(train.sparkSession, scores, "max_depth INT, max_bins INT", "mean_rmse")
+    return Tuning(grid, best, fit_tree(train, features, **best, seed=seed))
+
+
+def tune_boosted(
+    train: DataFrame,
+    features: Sequence[str],
+    depths: Sequence[int] = BOOSTED_DEPTHS,
+    tree_counts: Sequence[int] = BOOSTED_TREE_COUNTS,
+    folds: int = 5,
+    seed: int = DEFAULT_SEED,
+) -> Tuning[TreeRegressor]:
+    """Cross-validate depths and tree counts by RMSE, and refit the best.
+
+    A smaller ensemble is the beginning of a larger one, so each depth and fold takes a single fit.
+    """
+    spark = train.sparkSession
+    dealt = with_fold(train, "id", folds, seed)
+    sizes = dict(dealt.groupBy("fold").count().collect())
+    vectors = _vectors(dealt, features, sum(sizes.values()), "fold")
+
+    def squared_errors(job: tuple[int, int]) -> list[float]:
+        depth, held = job[0], F.col("fold") == job[1]
+        model = _boost(vectors.where(~held), depth, max(tree_counts), seed)
+        return model.evaluateEachIteration(vectors.where(held), "squared")
+
+    jobs = [(depth, fold) for depth in sorted(depths, reverse=True) for fold in sizes if len(sizes) > 1]
+    scores = {(depth, count): [] for depth in depths for count in tree_counts}
+    with cached(vectors):
+        for (depth, _), errors in zip(jobs, concurrently(spark, squared_errors, jobs)):
+            for count in tree_counts:
+                scores[depth, count].append(math.sqrt(errors[count - 1]))
+        grid, best = rank_settings(spark, scores, "max_depth INT, n_trees INT", "mean_rmse")
+        return Tuning(grid, best, TreeRegressor(features, _boost(vectors, **best, seed=seed)))
+
+
+def _vectors(rows: DataFrame, features: Sequence[str], count: int, *kept: str) -> DataFrame:
+    if not count:
+        raise ValueError("there are no labelled rows to fit a tree to")
+    spread = balanced(rows.select(*features, "label", *kept), count, _ROWS_PER_TASK)
+    return spread.select(as_vector(features).alias("features"), "label", *kept)
+
+
+def _boost(vectors: DataFrame, max_depth: int, n_trees: int, seed: int) -> GBTRegressionModel:
+    """Residuals are checkpointed to the shared folder often, or every task would carry all earlier trees."""
+    shared_folder(vectors.sparkSession)
+    return GBTRegressor(maxDepth=max_depth, maxIter=n_trees, checkpointInterval=3, seed=seed).fit(vectors)
