@@ -60,9 +60,10 @@ def cluster_point_files(
     and its majority class, ``aligned``. It is empty if there are fewer than ``k`` points.
     """
     lines = read_lines(spark, location, kind="points", in_order=True)
-    parsed, line_counts = formats.count_lines(formats.parse_points(lines, dimensions))
-    rows = materialize(formats.valid_rows(parsed), "points")
-    log.info("point lines: %s", line_counts.get)
+    tally = formats.LineTally(formats.parse_points(lines, dimensions))
+    rows = materialize(formats.valid_rows(tally.lines), "points")
+    line_counts = tally.result()
+    log.info("point lines: %s", line_counts)
 
     drawn = sorted(sample_exactly(rows, "line_id", k, seed).select("draw", "line_id", "x").collect())
     drawn = drawn if len(drawn) == k else []
@@ -75,7 +76,7 @@ def cluster_point_files(
     table = clusters.with_zero_cells(counts, "cluster", range(k), "truth")
     table = table.withColumn("start_line_id", F.get(start_ids, "cluster"))
     table = clusters.align(table, clusters.majority_classes(counts))
-    return PointClusteringReport(table, centre_table(spark, value=centres), line_counts.get)
+    return PointClusteringReport(table, centre_table(spark, value=centres), line_counts)
 
 
 def with_letters(

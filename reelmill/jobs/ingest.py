@@ -29,9 +29,10 @@ def ingest(store: TableStore, kind: str, lines: DataFrame) -> dict[str, int]:
     numbers of valid, header and rejected lines, which add up to the input.
     """
     parsed = PARSERS[kind](lines)
-    counted, counts = formats.count_lines(parsed)
+    tally = formats.LineTally(parsed)
     with store.commit():
-        store.replace(kind, formats.valid_rows(counted))
+        store.replace(kind, formats.valid_rows(tally.lines))
         store.replace(f"{kind}_quarantine", formats.rejected_lines(parsed))
-    log.info("%s lines: %s", kind, counts.get)
-    return counts.get
+    counts = tally.result()
+    log.info("%s lines: %s", kind, counts)
+    return counts

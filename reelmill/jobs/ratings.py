@@ -6,7 +6,7 @@ Outputs are new folders named ``<prefix>.<suffix>``. A job that fails raises, an
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.operators import co_likes, partners, rankings
 from reelmill.sources import formats
@@ -40,18 +40,18 @@ def read_output(spark: SparkSession, prefix: str, suffix: str) -> DataFrame:
 
 def average_ratings(spark: SparkSession, ratings: str, output_prefix: str) -> RatingsReport:
     """Write each movie's mean rating to ``<output_prefix>.avg``."""
-    rows, counts = _scan(spark, ratings)
+    rows, tally = _scan(spark, ratings)
     write_keyed(rankings.movie_scores(rows), f"{output_prefix}.avg", ["movie_id"], ["mean_rating"])
-    return _report(read_output(spark, output_prefix, "avg"), counts)
+    return _report(read_output(spark, output_prefix, "avg"), tally)
 
 
 def best_movies(spark: SparkSession, ratings: str, catalogue: str, k: int = 10) -> RatingsReport:
     """List the best titles by mean, damped and popularity score, each list in rank order."""
-    rows, counts = _scan(spark, ratings)
+    rows, tally = _scan(spark, ratings)
     charts = materialize(rankings.top_movies(rankings.movie_scores(rows), k), "charts")
     titled = rankings.with_titles(charts, formats.read_catalogue(spark, catalogue))
     listed = titled.select("metric", "rank", "movie_id", "title", "score").orderBy("metric", "rank")
-    return _report(listed, counts)
+    return _report(listed, tally)
 
 
 def recommend_movies(
@@ -61,7 +61,7 @@ def recommend_movies(
 
     Each stage starts from the folder of the one before, so the ratings are parsed once.
     """
-    rows, counts = _scan(spark, ratings)
+    rows, tally = _scan(spark, ratings)
     baskets = co_likes.user_baskets(co_likes.liked(rows, threshold))
     write_keyed(baskets, f"{output_prefix}.a1", ["user_id"], ["movies"])
 
@@ -70,14 +70,15 @@ def recommend_movies(
 
     best = materialize(partners.best_of_counts(read_output(spark, output_prefix, "a2")), "best-partners")
     write_keyed(best, f"{output_prefix}.a3", ["movie_id"], ["partner_id"])
-    return _report(best, counts)
+    return _report(best, tally)
 
 
-def _scan(spark: SparkSession, location: str) -> tuple[DataFrame, Observation]:
-    parsed, counts = formats.count_lines(formats.parse_ratings(read_lines(spark, location)).drop("rated_at"))
-    return formats.valid_rows(parsed), counts
+def _scan(spark: SparkSession, location: str) -> tuple[DataFrame, formats.LineTally]:
+    tally = formats.LineTally(formats.parse_ratings(read_lines(spark, location).select("line")).drop("rated_at"))
+    return formats.valid_rows(tally.lines), tally
 
 
-def _report(rows: DataFrame, counts: Observation) -> RatingsReport:
-    log.info("ratings lines: %s", counts.get)
-    return RatingsReport(rows, counts.get)
+def _report(rows: DataFrame, tally: formats.LineTally) -> RatingsReport:
+    report = RatingsReport(rows, tally.result())
+    log.info("ratings lines: %s", report.lines)
+    return report

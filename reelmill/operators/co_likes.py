@@ -20,7 +20,8 @@ LIKE_THRESHOLD = 3.0
 # The mean number of movies in a chunk at most; a tile then forms up to about four million pairs.
 CHUNK_SIZE = 2048
 
-_LOCAL_USER_LIMIT = 10_000
+# With more large baskets than this, their list stays on the cluster.
+LOCAL_USER_LIMIT = 10_000
 
 
 def liked(ratings: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame:
@@ -46,7 +47,7 @@ def audiences(likes: DataFrame) -> DataFrame:
 def large_baskets(likes: DataFrame) -> DataFrame | None:
     """``user_id`` and ``size`` of the baskets that exceed one chunk, or ``None`` if there are none."""
     sizes = likes.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") > CHUNK_SIZE)
-    few = collect_if_small(sizes, _LOCAL_USER_LIMIT)
+    few = collect_if_small(sizes, LOCAL_USER_LIMIT)
     if few is None:
         return materialize(sizes, "large-baskets")
     return small_table(likes.sparkSession, few, sizes.schema) if few else None

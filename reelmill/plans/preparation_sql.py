@@ -10,7 +10,9 @@ _CODE = """coalesce((SELECT code FROM codes WHERE feature = 'c{c}' AND category
 
 _SPREAD = "SELECT '{c}' AS feature, count(*) AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev FROM used"
 
-DROP_INCOMPLETE = f"SELECT * FROM regress_train WHERE {each('NOT isnan({c})', [*MEASURES, TARGET], ' AND ')}"
+DROP_INCOMPLETE = f"""
+SELECT * FROM regress_train WHERE {each("(isfinite({c}) OR isinf({c}))", [*MEASURES, TARGET], " AND ")}
+"""
 
 LABELLED_EXAMPLES = f"SELECT c0 AS id, {each('{c}', CATEGORIES)}, c23::INT AS label FROM {CATEGORICAL_ROWS}"
 

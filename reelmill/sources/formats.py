@@ -5,6 +5,7 @@ the line is unusable. The typed columns mean something on valid lines only. Spar
 this, because it silently repairs or drops the very lines that have to be reported.
 """
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
@@ -118,16 +119,26 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("status").isin(VALID, HEADER)).select(*kept)
 
 
-def count_lines(parsed: DataFrame) -> tuple[DataFrame, Observation]:
-    """Count ``valid``, ``header`` and ``rejected`` lines during the next action, without a further scan."""
-    status, counts = F.col("status"), Observation()
-    observed = parsed.observe(
-        counts,
-        F.count_if(status == VALID).alias("valid"),
-        F.count_if(status == HEADER).alias("header"),
-        F.count_if(~status.isin(VALID, HEADER)).alias("rejected"),
-    )
-    return observed, counts
+class LineTally:
+    """Counts parsed lines during the first action on ``lines``, which saves a scan of the delivery."""
+
+    def __init__(self, parsed: DataFrame):
+        status = F.col("status")
+        self._parsed, self._observation = parsed, Observation()
+        self._counts = [
+            F.count_if(status == VALID).alias("valid"),
+            F.count_if(status == HEADER).alias("header"),
+            F.count_if(~status.isin(VALID, HEADER)).alias("rejected"),
+        ]
+        self.lines = parsed.observe(self._observation, *self._counts)
+
+    def result(self) -> dict[str, int]:
+        """The numbers of ``valid``, ``header`` and ``rejected`` lines. Ask only after that action."""
+        try:
+            return self._observation.get
+        except Py4JJavaError:
+            # Spark discards what it observed below a shuffle that turned out to be empty.
+            return self._parsed.agg(*self._counts).first().asDict()
 
 
 def audit(parsed: DataFrame) -> DataFrame:

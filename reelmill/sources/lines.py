@@ -11,16 +11,14 @@ from reelmill.operators.ordering import number_rows
 from reelmill.sources.tables import SCHEMAS, is_parquet
 
 
-def read_lines(
-    spark: SparkSession, location: str, kind: str | None = None, in_order: bool = False
-) -> DataFrame:
-    """Scan a delivery. ``kind`` picks one kind of file from an archive that mixes several.
+def read_lines(spark: SparkSession, location: str, kind: str = "ratings", in_order: bool = False) -> DataFrame:
+    """Scan a delivery. Ratings have an archive to themselves; other kinds of file share one, by ``kind``.
 
     Lines of text files get unique ids for free. With ``in_order`` they are instead numbered from 1 by
     file name and position, at the price of a sort; ask for that when the result depends on the ids.
     """
     if is_parquet(location):
-        if kind is None:
+        if kind == "ratings":
             return spark.read.schema(SCHEMAS["rating_lines"]).parquet(location)
         archive = spark.read.schema(SCHEMAS["upload_lines"]).parquet(location)
         return archive.where(F.col("kind") == kind).drop("kind")

@@ -38,6 +38,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql).arrow())
 
 
+def text_lines(folder: Path) -> list[str]:
+    """The sorted lines of a text output."""
+    return sorted(line for part in folder.glob("part-*") for line in part.read_text().splitlines())
+
+
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     table = frame.toArrow() if isinstance(frame, DataFrame) else frame
