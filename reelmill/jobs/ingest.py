@@ -30,9 +30,9 @@ def ingest(store: TableStore, kind: str, lines: DataFrame) -> dict[str, int]:
     """
     parsed = PARSERS[kind](lines)
     tally = formats.LineTally(parsed)
-    with store.commit():
-        store.replace(kind, formats.valid_rows(tally.lines))
-        store.replace(f"{kind}_quarantine", formats.rejected_lines(parsed))
+    store.replace_together(
+        {kind: formats.valid_rows(tally.lines), f"{kind}_quarantine": formats.rejected_lines(parsed)}
+    )
     counts = tally.result()
     log.info("%s lines: %s", kind, counts)
     return counts

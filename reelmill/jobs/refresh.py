@@ -42,39 +42,59 @@ def current_scores(store: TableStore) -> DataFrame:
     return rankings.with_scores(store.read("totals").select("movie_id", "n_before", "n", "total"))
 
 
-def merge_likes(store: TableStore, ratings: DataFrame) -> DataFrame:
+def merge_likes(store: TableStore, ratings: DataFrame, spare_giants: bool = False) -> DataFrame:
     """Within a commit, add the likes among ``ratings`` to tables ``baskets``, ``pairs`` and ``partners``.
 
     ``baskets`` has a row per like, so that no user makes a large row, and ``pairs`` has each pair once,
-    lower id first. Only pairs with a new like are formed. Counts never fall, so a movie's best partner
-    is either the stored one or in a pair that has just grown. Likes seen before change nothing.
+    lower id first. Only pairs with a new like are formed, and likes seen before change nothing.
 
-    Returns the grown pairs in both directions, with ``n_before`` and ``n_after``.
+    With ``spare_giants``, the few largest baskets stay out of ``pairs`` (see ``operators.partners``) and
+    are listed in the store's notes. They still count in full for ``partners``.
+
+    Returns the changed pairs in both directions, with ``n_before`` and ``n_after``.
     """
-    if "baskets" in store:
-        counts = _grown_pairs(store, co_likes.liked(ratings))
-    else:
-        counts = co_likes.pair_counts(store.append("baskets", co_likes.liked(ratings)))
-        counts = counts.withColumn("n_before", F.lit(0).cast("bigint"))
-    grown = co_likes.both_ways(store.upsert("pairs", counts, _PAIR))
-
-    challengers = partners.best_of_counts(grown)
+    touched = _add_to_baskets(store, co_likes.liked(ratings))
+    large, earlier = co_likes.large_baskets(touched), store.notes.get("giants", [])
+    giants = store.notes["giants"] = partners.pick_giants(large if spare_giants else None, earlier)
+
+    changes = co_likes.count_tiles(co_likes.tiles(touched.where(~partners.is_one_of(giants)), large))
+    if promoted := giants[len(earlier) :]:
+        counted = touched.where(partners.is_one_of(promoted) & ~F.col("active")).drop("active")
+        withdrawn = co_likes.pair_counts(counted).withColumn("n_users", -F.col("n_users"))
+        changes = changes.union(withdrawn).groupBy(*_PAIR).agg(F.sum("n_users").alias("n_users"))
+    changed = _add_to_pairs(store, changes)
+
+    giants_grew = giants and not touched.where(partners.is_one_of(giants) & F.col("active")).isEmpty()
+    rivals = co_likes.both_ways((store.read("pairs") if giants_grew else changed).drop("n_before"))
+    _challenge_partners(store, partners.strongest(rivals, store.read("baskets"), giants, 1).drop("rank"))
+    return co_likes.both_ways(changed).selectExpr(*_PAIR, "n_before", "n_users AS n_after")
+
+
+def _add_to_baskets(store: TableStore, offered: DataFrame) -> DataFrame:
+    """Store the likes that are new. Returns the whole baskets of the offering users, new likes ``active``."""
+    if "baskets" not in store:
+        return store.append("baskets", offered.distinct()).withColumn("active", F.lit(True))
+    known = store.lookup("baskets", offered.select("user_id").distinct())
+    both = known.selectExpr("*", "false AS active").union(offered.selectExpr("*", "true AS active"))
+    touched = materialize(both.groupBy(*offered.columns).agg(F.bool_and("active").alias("active")), "touched")
+    store.append("baskets", touched.where("active").drop("active"))
+    return touched
+
+
+def _add_to_pairs(store: TableStore, changes: DataFrame) -> DataFrame:
+    """Add ``changes`` to the stored counts. Returns the changed pairs, with their ``n_before``."""
+    if "pairs" not in store:
+        return store.replace("pairs", changes.selectExpr("*", "0L AS n_before"), _PAIR)
+    changes = materialize(changes, "pair-changes")
+    before = store.lookup("pairs", changes.select(*_PAIR)).selectExpr(*_PAIR, "n_users AS n_before")
+    counts = changes.join(before, _PAIR, "left").fillna({"n_before": 0})
+    return store.upsert("pairs", counts.withColumn("n_users", F.expr("n_users + n_before")), _PAIR)
+
+
+def _challenge_partners(store: TableStore, challengers: DataFrame) -> None:
+    """Common likers are never lost, so a stored partner stays until a challenger beats it."""
     if "partners" in store:
         holders = store.read("partners").toDF("movie_id", "holder_id", "holder_users")
-        wins = "holder_id IS NULL OR n_users > holder_users OR (n_users = holder_users AND partner_id < holder_id)"
+        wins = "n_users > nvl(holder_users, 0) OR (n_users = holder_users AND partner_id < holder_id)"
         challengers = challengers.join(holders, "movie_id", "left").where(wins).select(*challengers.columns)
     store.upsert("partners", challengers, ["movie_id"])
-    return grown.selectExpr(*_PAIR, "n_before", "n_users AS n_after")
-
-
-def _grown_pairs(store: TableStore, offered: DataFrame) -> DataFrame:
-    """Store the likes that are new, and return the counts of the pairs that they add to."""
-    offered = materialize(offered, "offered-likes")
-    # Spark reads this three times, and it is far smaller than the stored baskets.
-    known = materialize(store.lookup("baskets", offered.select("user_id").distinct()), "known-likes")
-    new = store.append("baskets", offered.join(known, ["user_id", "movie_id"], "left_anti"))
-    added = materialize(co_likes.added_pair_counts(new, known), "added-pairs")
-    before = store.lookup("pairs", added.select(*_PAIR)).selectExpr(*_PAIR, "n_users AS n_before")
-    return added.join(before, _PAIR, "left").selectExpr(
-        *_PAIR, "n_users + nvl(n_before, 0) AS n_users", "nvl(n_before, 0) AS n_before"
-    )

@@ -11,7 +11,7 @@ from reelmill.functions.draws import DEFAULT_SEED
 from reelmill.functions.numeric import all_finite
 from reelmill.learning.linear import tune_linear
 from reelmill.learning.tree_regressors import tune_boosted, tune_tree
-from reelmill.learning.tuning import Tuning, concurrently
+from reelmill.learning.tuning import Tuning
 from reelmill.operators import outliers
 from reelmill.operators.cleaning import finite_rows
 from reelmill.operators.regressor_quality import BLEND_WEIGHTS, blend, rank_models, regression_metrics
@@ -19,6 +19,7 @@ from reelmill.operators.sampling import train_and_validation
 from reelmill.sources.outputs import write_predictions
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import MEASURE_SCHEMA, MEASURES, ROW_ID, TARGET, read_feature_table
+from reelmill.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -112,8 +113,7 @@ def set_outliers_aside(store: TableStore, labelled: DataFrame, sigmas: float = o
     """
     rows = finite_rows(labelled, [*MEASURES, TARGET])
     far, removed = outliers.is_outlier(outliers.fit_bounds(rows, MEASURES, sigmas)), Observation()
-    with store.commit():
-        store.replace("inliers", rows.observe(removed, F.count_if(far).alias("n")).where(~far))
-        store.replace("outliers", rows.where(far))
+    counted = rows.observe(removed, F.count_if(far).alias("n"))
+    store.replace_together({"inliers": counted.where(~far), "outliers": rows.where(far)})
     log.info("outliers set aside: %d", removed.get["n"])
     return removed.get["n"]

@@ -1,9 +1,11 @@
 """Numeric codes for categorical features, learned once and reused on new rows."""
 
+import itertools
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.sqltext import name, string
@@ -17,6 +19,8 @@ LOCAL_CATEGORIES = 20_000
 # A feature with more categories than this is encoded by a join instead of an inline lookup.
 INLINE_CATEGORIES = 128
 
+_SCHEMA = "feature STRING, category STRING, n BIGINT, code INT"
+
 
 class CategoryCodes:
     """Codes from 0 per feature, most frequent category first and ties in code point order.
@@ -29,39 +33,43 @@ class CategoryCodes:
         self.table = table
         self.features = tuple(features)
         self.outputs = tuple(f"ft{position}" for position in range(1, len(features) + 1))
-        first = F.when(F.col("code") < INLINE_CATEGORIES, F.struct("code", "category"))
-        summary = table.groupBy("feature").agg(F.count("*"), F.sort_array(F.collect_list(first))).collect()
-        self.sizes = dict.fromkeys(features, 0) | {feature: size for feature, size, _ in summary}
-        self._first = {feature: [entry.category for entry in entries] for feature, _, entries in summary}
+        known = collect_if_small(table, LOCAL_CATEGORIES)
+        if known is None:
+            self.sizes = Counter(dict(table.groupBy("feature").count().collect()))
+            known = table.where(F.col("code") < INLINE_CATEGORIES).collect()
+        else:
+            self.sizes = Counter(row.feature for row in known)
+        self._first = defaultdict(list)
+        for row in sorted(known, key=lambda row: row.code):
+            self._first[row.feature].append(row.category)
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "CategoryCodes":
         """Learn the codes of all features in one pass."""
         values = rows.unpivot([], list(features), "feature", "category").dropna()
         counts = values.groupBy("feature", "category").agg(F.count("*").alias("n"))
-        order = [F.desc("n"), F.col("category")]
         few = collect_if_small(counts, LOCAL_CATEGORIES)
         if few is None:
-            numbered = materialize(number_rows(counts, order, "number", by=["feature"]), "categories")
-        else:
-            number = F.row_number().over(Window.partitionBy("feature").orderBy(*order))
-            numbered = small_table(rows.sparkSession, few, counts.schema).coalesce(1).withColumn("number", number)
-        return cls(numbered.selectExpr("feature", "category", "n", "int(number - 1) AS code"), features)
+            numbered = number_rows(counts, [F.desc("n"), "category"], "code", by=["feature"])
+            return cls(materialize(numbered.withColumn("code", F.expr("int(code - 1)")), "codes"), features)
+        ordered = sorted(few, key=lambda row: (row.feature, -row.n, row.category))
+        groups = itertools.groupby(ordered, key=lambda row: row.feature)
+        coded = [(*row, code) for _, group in groups for code, row in enumerate(group)]
+        return cls(small_table(rows.sparkSession, coded, _SCHEMA), features)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: Sequence[str]) -> "CategoryCodes":
         """Read codes that :meth:`save` stored."""
-        schema = "feature STRING, category STRING, n BIGINT, code INT"
-        return cls(spark.read.schema(schema).parquet(path), features)
+        return cls(spark.read.schema(_SCHEMA).parquet(path), features)
 
     def save(self, path: str) -> None:
         """Store the code table in a new Parquet folder."""
-        self.table.write.parquet(path)
+        self.table.hint("rebalance").write.parquet(path)
 
     def categories(self, feature: str) -> list[str]:
         """A feature's categories in the order of their codes; check ``sizes`` first if there may be many."""
         if self.sizes[feature] <= INLINE_CATEGORIES:
-            return self._first.get(feature, [])
+            return self._first[feature]
         return [row.category for row in self._codes_of(feature).orderBy("code").collect()]
 
     def encode(self, rows: DataFrame) -> DataFrame:

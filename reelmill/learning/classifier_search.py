@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from reelmill.functions.draws import DEFAULT_SEED
 from reelmill.learning.categories import CategoryCodes
 from reelmill.learning.tree_classifier import ROWS_PER_TASK, TreeClassifier
-from reelmill.learning.tuning import Tuning, concurrently, rank_settings
+from reelmill.learning.tuning import Tuning, rank_settings
 from reelmill.operators import classifier_quality as quality
 from reelmill.operators.sampling import with_fold
-from reelmill.workspace import balanced, cached, small_table
+from reelmill.workspace import balanced, cached, concurrently, small_table
 
 log = logging.getLogger(__name__)
 

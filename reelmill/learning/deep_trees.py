@@ -27,7 +27,7 @@ from reelmill.functions.sqltext import double, name
 from reelmill.learning.scaling import as_point
 from reelmill.learning.subtree import LEAF, grow_subtree
 from reelmill.operators.ordering import top_per_group
-from reelmill.workspace import full_width, materialize
+from reelmill.workspace import full_width, materialize, materialize_summary
 
 # A task takes over a node with at most this many cells, and never more than two thirds of the rows.
 TASK_CELLS = 200_000
@@ -143,7 +143,8 @@ def _grow(
     )
     crown, largest = [], binning.count
     while largest > limit:
-        level = materialize(_split_nodes(cells.where(F.col("size") > limit), len(crown), max_depth), "level")
+        level = _split_nodes(cells.where(F.col("size") > limit), len(crown), max_depth)
+        level = materialize_summary(level, "tree-level")
         crown.append(level.select(*_NODE_COLUMNS))
         children = level.where(F.col("feature") != LEAF).agg(F.max(F.greatest("left_size", "right_size")))
         cells, largest = _descend(cells, level), children.first()[0] or 0

@@ -73,10 +73,15 @@ class PointBlock:
     ) -> float:
         """The points' summed silhouettes, given the figures of the clusters that ``centres`` form."""
         marks, _ = self.nearest(centres, exact=False)
-        reach = np.maximum(self.distances(means), 0) + variances[:, None]
-        inside = (sizes / np.maximum(sizes - 1, 1)) @ (reach * marks)
-        outside = np.where((marks > 0) | (sizes == 0)[:, None], np.inf, reach).min(axis=0)
-        return np.nansum((outside - inside) / np.maximum(inside, outside) * (sizes @ marks > 1))
+        own = (np.arange(len(centres), dtype=float) @ marks).astype(int), np.arange(len(self.keys))
+        reach = self.distances(means)
+        reach += np.where(sizes > 0, variances, np.inf)[:, None]
+        others = sizes[own[0]] - 1
+        inside = np.maximum(reach[own], 0) * (others + 1) / others
+        reach[own] = np.inf
+        outside = np.maximum(reach.min(axis=0), 0)
+        # A point alone in its cluster, or with no other cluster, gives NaN here and counts as 0.
+        return np.nansum((outside - inside) / np.maximum(inside, outside))
 
     def waiting_times(self, centres: np.ndarray, draw: int) -> np.ndarray:
         """Random times whose smallest pick points without replacement, by squared distance from ``centres``.

@@ -30,7 +30,7 @@ class PointSet:
 
     def __init__(self, blocks: DataFrame, count: int, dimensions: int, seed: int):
         self.blocks, self.count, self.dimensions, self.seed = blocks, count, dimensions, seed
-        self._tasks = blocks.rdd.getNumPartitions()
+        self._tasks = blocks.selectExpr("spark_partition_id() + 1 AS task").agg(F.max("task")).first()[0]
 
     def total(self, measure: Callable[[PointBlock], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """The sum over all blocks of an array of the given shape, in one pass."""

@@ -63,11 +63,11 @@ class TreeClassifier:
         cls, codes: CategoryCodes, encoded: DataFrame, count: int, max_depth: int, max_bins: int = 32
     ) -> "TreeClassifier":
         """Fit ``count`` rows of ``codes.with_vector``. ``max_bins`` is raised to give each category a bin."""
-        arity = max(codes.sizes.values()) + 1
+        arity = max(codes.sizes.values(), default=0) + 1
         if not count:
             raise ValueError("there are no labelled rows to fit a tree to")
         if arity > MAX_CATEGORIES:
-            raise ValueError(f"a tree takes up to {MAX_CATEGORIES} categories per feature, not {codes.sizes}")
+            raise ValueError(f"a tree takes up to {MAX_CATEGORIES} categories per feature, not {arity - 1}")
         if count < arity:
             # MLlib wants a row per category. Repeating all rows equally often changes no split.
             encoded = encoded.withColumn("copy", F.expr(f"explode(sequence(1, {math.ceil(arity / count)}))"))

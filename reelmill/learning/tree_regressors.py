@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from reelmill.functions.draws import DEFAULT_SEED
 from reelmill.learning import deep_trees
 from reelmill.learning.scaling import as_vector
-from reelmill.learning.tuning import Tuning, concurrently, rank_settings
+from reelmill.learning.tuning import Tuning, rank_settings
 from reelmill.operators.sampling import with_fold
-from reelmill.workspace import balanced, cached, shared_folder
+from reelmill.workspace import balanced, concurrently, shared_folder
 
 # The settings that are searched.
 TREE_DEPTHS = (2, 5, 10, 20, 30)
@@ -98,7 +98,9 @@ def tune_boosted(
     spark = train.sparkSession
     dealt = with_fold(train, "id", folds, seed)
     sizes = dict(dealt.groupBy("fold").count().collect())
-    vectors = _vectors(dealt, features, sum(sizes.values()), "fold")
+    shared_folder(spark)
+    # The fits run thousands of jobs, and each would otherwise ship the whole query plan with its tasks.
+    vectors = _vectors(dealt, features, sum(sizes.values()), "fold").checkpoint()
 
     def squared_errors(job: tuple[int, int]) -> list[float]:
         depth, held = job[0], F.col("fold") == job[1]
@@ -107,12 +109,11 @@ def tune_boosted(
 
     jobs = [(depth, fold) for depth in sorted(depths, reverse=True) for fold in sizes if len(sizes) > 1]
     scores = {(depth, count): [] for depth in depths for count in tree_counts}
-    with cached(vectors):
-        for (depth, _), errors in zip(jobs, concurrently(spark, squared_errors, jobs)):
-            for count in tree_counts:
-                scores[depth, count].append(math.sqrt(errors[count - 1]))
-        grid, best = rank_settings(spark, scores, "max_depth INT, n_trees INT", "mean_rmse")
-        return Tuning(grid, best, TreeRegressor(features, _boost(vectors, **best, seed=seed)))
+    for (depth, _), errors in zip(jobs, concurrently(spark, squared_errors, jobs)):
+        for count in tree_counts:
+            scores[depth, count].append(math.sqrt(errors[count - 1]))
+    grid, best = rank_settings(spark, scores, "max_depth INT, n_trees INT", "mean_rmse")
+    return Tuning(grid, best, TreeRegressor(features, _boost(vectors, **best, seed=seed)))
 
 
 def _vectors(rows: DataFrame, features: Sequence[str], count: int, *kept: str) -> DataFrame:

@@ -1,37 +1,24 @@
-"""What all model searches share: running fits side by side, and picking the winner of a grid."""
+"""What all model searches share: picking the winner of a grid, and the shape of their result."""
 
 import statistics
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Generic, TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.workspace import small_table
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-# A fit is a chain of short jobs that leaves cores idle in between, so this many are submitted at once.
-CONCURRENT_FITS = 15
+Model = TypeVar("Model")
 
 
 @dataclass(frozen=True)
-class Tuning(Generic[Result]):
+class Tuning(Generic[Model]):
     """A search's ``grid`` of scores, its ``best`` setting, and the ``model`` refitted with that setting."""
 
     grid: DataFrame
     best: dict
-    model: Result
-
-
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit the Spark jobs of ``work(item)`` for all items at once, under the caller's job group."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in pending]
+    model: Model
 
 
 def rank_settings(

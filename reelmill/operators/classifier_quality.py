@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.numeric import all_finite
 from reelmill.operators.ordering import running_sums, top_per_group
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, materialize_summary
 
 # The F-score's beta. Below 1 it prizes precision over recall.
 BETA = 0.2
@@ -125,7 +125,8 @@ def bounded_roc_area(scored: DataFrame, by: Sequence[str], width: float = 0.002)
     while True:
         rows = rows.withColumn("cell", _grid_cell())
         extremes = F.min("score").alias("low"), F.max("score").alias("high")
-        cells = materialize(rows.groupBy(*by, "grid_low", "cell").agg(*_class_counts(rows), *extremes), "cells")
+        cells = rows.groupBy(*by, "grid_low", "cell").agg(*_class_counts(rows), *extremes)
+        cells = materialize_summary(cells, "cells")
         levels.append(cells.withColumn("level", F.lit(len(levels))))
         limits = _area_limits(reduce(DataFrame.union, levels), by)
         too_wide = limits.where(F.col("auc_high") - F.col("auc_low") > width)
@@ -135,7 +136,7 @@ def bounded_roc_area(scored: DataFrame, by: Sequence[str], width: float = 0.002)
         crowded = cells.join(too_wide, list(by)).where(
             (F.col("low") < F.col("high")) & (F.col("positives") > width / 2 * F.col("all_positives"))
         )
-        crowded = materialize(crowded.select(*by, "grid_low", "cell", "low", "high"), "crowded-cells")
+        crowded = materialize_summary(crowded.select(*by, "grid_low", "cell", "low", "high"), "crowded")
         rows = rows.join(crowded, [*by, "grid_low", "cell"])
         rows = rows.select(*scored.columns, F.col("low").alias("grid_low"), F.col("high").alias("grid_high"))
         rows = materialize(rows, "crowded-rows")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.geometry import squared_distances
 from reelmill.operators.ordering import top_per_group
-from reelmill.workspace import collect_if_small, materialize
+from reelmill.workspace import collect_if_small, materialize_summary
 
 # Centres and class names are sent to every task, so their number is checked against this first.
 MAX_CLUSTERS = 10_000
@@ -42,9 +42,9 @@ def class_centres(points: DataFrame, label: str, dimensions: int) -> tuple[list[
 
 
 def class_counts(assigned: DataFrame) -> DataFrame:
-    """``n`` points per ``cluster`` and non-null ``truth``, stored so that several reports share one pass."""
+    """``n`` points per ``cluster`` and non-null ``truth``, kept so that several reports share one pass."""
     counts = assigned.dropna(subset="truth").groupBy("cluster", "truth").agg(F.count("*").alias("n"))
-    return materialize(counts, "class-counts")
+    return materialize_summary(counts, "class-counts")
 
 
 def majority_classes(counts: DataFrame) -> dict[int, int]:

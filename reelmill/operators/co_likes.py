@@ -12,7 +12,7 @@ pairs altogether.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.workspace import collect_if_small, full_width, materialize, small_table
+from reelmill.workspace import full_width, materialize, materialize_summary
 
 # A rating counts as a like if it is strictly above this.
 LIKE_THRESHOLD = 3.0
@@ -20,18 +20,18 @@ LIKE_THRESHOLD = 3.0
 # The mean number of movies in a chunk at most; a tile then forms up to about four million pairs.
 CHUNK_SIZE = 2048
 
-# With more large baskets than this, their list stays on the cluster.
-LOCAL_USER_LIMIT = 10_000
-
 
 def liked(ratings: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame:
-    """The distinct ``user_id`` and ``movie_id`` with a rating above ``threshold``."""
-    return ratings.where(F.col("rating") > threshold).select("user_id", "movie_id").distinct()
+    """``user_id`` and ``movie_id`` of the ratings above ``threshold``.
+
+    Repeats stay in: whatever takes likes counts them once, in a shuffle that it needs anyway.
+    """
+    return ratings.where(F.col("rating") > threshold).select("user_id", "movie_id")
 
 
 def user_baskets(likes: DataFrame) -> DataFrame:
     """Each user's liked ``movies`` as one ascending array, which is at most as long as the catalogue."""
-    return likes.groupBy("user_id").agg(F.sort_array(F.collect_list("movie_id")).alias("movies"))
+    return likes.groupBy("user_id").agg(F.sort_array(F.collect_set("movie_id")).alias("movies"))
 
 
 def basket_likes(baskets: DataFrame) -> DataFrame:
@@ -39,30 +39,26 @@ def basket_likes(baskets: DataFrame) -> DataFrame:
     return baskets.select("user_id", F.explode("movies").alias("movie_id"))
 
 
-def audiences(likes: DataFrame) -> DataFrame:
-    """Each movie's number of likers, ``audience``."""
-    return likes.groupBy("movie_id").agg(F.count("*").alias("audience"))
+def like_counts(likes: DataFrame, by: str) -> DataFrame:
+    """The number of rows per user or movie, ``n_likes``; with repeats, an upper bound on distinct likes."""
+    return likes.groupBy(by).agg(F.count("*").alias("n_likes"))
 
 
 def large_baskets(likes: DataFrame) -> DataFrame | None:
-    """``user_id`` and ``size`` of the baskets that exceed one chunk, or ``None`` if there are none."""
-    sizes = likes.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") > CHUNK_SIZE)
-    few = collect_if_small(sizes, LOCAL_USER_LIMIT)
-    if few is None:
-        return materialize(sizes, "large-baskets")
-    return small_table(likes.sparkSession, few, sizes.schema) if few else None
+    """``user_id`` and basket ``size`` of the users with more rows than a chunk; ``None`` if there are none."""
+    busy = materialize_summary(like_counts(likes, "user_id").where(F.col("n_likes") > CHUNK_SIZE), "busy-users")
+    if busy.isEmpty():
+        return None
+    theirs = likes.join(busy, "user_id", "left_semi").select("user_id", "movie_id").distinct()
+    return materialize_summary(like_counts(theirs, "user_id").toDF("user_id", "size"), "large-baskets")
 
 
 def pair_counts(likes: DataFrame) -> DataFrame:
-    """``n_users`` for every pair of movies with a common liker, once, with ``movie_id`` below ``other_id``."""
-    return count_tiles(tiles(likes.withColumn("active", F.lit(True)), large_baskets(likes)))
+    """``n_users`` for every pair of movies with a common liker, once, with ``movie_id`` below ``other_id``.
 
-
-def added_pair_counts(new_likes: DataFrame, known_likes: DataFrame) -> DataFrame:
-    """How much each pair's count grows when ``new_likes`` join the same users' other, ``known_likes``."""
-    likes = new_likes.withColumn("active", F.lit(True)).unionByName(
-        known_likes.withColumn("active", F.lit(False))
-    )
+    If the likes have a column ``active``, a user counts only for pairs with at least one active like.
+    With the new likes active, that is how much the counts grow.
+    """
     return count_tiles(tiles(likes, large_baskets(likes)))
 
 
@@ -76,9 +72,11 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 def tiles(likes: DataFrame, large: DataFrame | None) -> DataFrame:
     """Cut baskets into units of bounded work, given :func:`large_baskets` of the likes.
 
-    Only pairs with an ``active`` like are wanted. A tile holds the active movies of one ``chunk`` as
-    ``anchors``, and the ``active`` and ``passive`` movies of ``other_chunk``, which may be the same one.
+    A tile holds the active movies of one ``chunk`` as ``anchors``, and the ``active`` and ``passive``
+    movies of ``other_chunk``, which may be the same one. All likes are active unless a column says otherwise.
     """
+    if "active" not in likes.columns:
+        likes = likes.withColumn("active", F.lit(True))
     width = full_width(likes.sparkSession)
     small = likes if large is None else likes.join(large, "user_id", "left_anti")
     whole = _gather(small.repartition(width, "user_id"), "user_id").selectExpr(
@@ -120,14 +118,14 @@ def frequent_pairs(likes: DataFrame, min_share: float = 0.001) -> DataFrame:
     Both movies of such a pair must be that frequent themselves. At most (mean basket size / ``min_share``)
     movies are, however large the catalogue, and no count is ever kept for a pair with any other.
     """
-    likes = materialize(likes, "likes")
     support = min_share * likes.select("user_id").distinct().count() * (1 - 1e-12)
-    frequent = materialize(audiences(likes).where(F.col("audience") >= support), "frequent-movies")
+    frequent = like_counts(likes, "movie_id").where(F.col("n_likes") >= support)
+    frequent = materialize_summary(frequent, "frequent-movies")
     return pair_counts(likes.join(frequent, "movie_id", "left_semi")).where(F.col("n_users") >= support)
 
 
 def _gather(likes: DataFrame, *by: str) -> DataFrame:
     return likes.groupBy(*by).agg(
-        F.expr("collect_list(IF(active, movie_id, NULL)) AS active"),
-        F.expr("collect_list(IF(active, NULL, movie_id)) AS passive"),
+        F.expr("collect_set(IF(active, movie_id, NULL)) AS active"),
+        F.expr("collect_set(IF(active, NULL, movie_id)) AS passive"),
     )

@@ -19,19 +19,20 @@ def digit_profile(numbers: DataFrame, column: str, by: Sequence[str] = ()) -> Da
     ``n_last`` counts the numbers that end in the digit and ``n_all`` all its occurrences. ``total`` is
     the exact sum of the numbers.
     """
-    counts = [
+    # Tallying three-digit pieces first leaves the per-digit string work to a few thousand rows.
+    pieces = (
+        numbers.withColumns({"_number": F.col(column).cast("decimal(38,0)"), "_text": F.col(column).cast("string")})
+        .selectExpr("*", "explode(sequence(1, octet_length(_text), 3)) AS _start")
+        .withColumn("is_last", F.expr("_start + 3 > octet_length(_text)"))
+        .groupBy(*by, F.expr("substr(_text, _start, 3) AS piece"), "is_last")
+        .agg(F.count("*").alias("n"), F.expr("sum(IF(is_last, _number, NULL)) AS total"))
+    )
+    counts = (
         f"""named_struct(
               'digit', {digit},
-              'n_last', count_if(endswith(text, '{digit}')),
-              'n_all', nvl(sum(octet_length(text) - octet_length(replace(text, '{digit}'))), 0))"""
+              'n_last', nvl(sum(IF(is_last AND endswith(piece, '{digit}'), n, 0)), 0),
+              'n_all', nvl(sum(n * (length(piece) - length(replace(piece, '{digit}')))), 0))"""
         for digit in range(10)
-    ]
-    profile = (
-        numbers.withColumn("text", F.col(column).cast("string"))
-        .groupBy(*by)
-        .agg(
-            F.expr(f"array({', '.join(counts)}) AS digits"),
-            F.sum(F.col(column).cast("decimal(38,0)")).alias("total"),
-        )
     )
+    profile = pieces.groupBy(*by).agg(F.expr(f"array({', '.join(counts)}) AS digits"), F.sum("total").alias("total"))
     return profile.select(*by, F.inline("digits"), "total")

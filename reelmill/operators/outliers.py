@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.sqltext import double, name, string
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize_summary
 
 SIGMAS = 5.0
 
@@ -51,7 +51,7 @@ def is_outlier(bounds: Bounds) -> Column:
 def outliers_within(rows: DataFrame, column: str, by: Sequence[str], sigmas: float = SIGMAS) -> DataFrame:
     """The rows whose ``column`` is an outlier within their own group, with its standard score ``z``."""
     spread = sigma_bounds(rows, [column], by).where("stddev > 0")
-    spread = materialize(spread.select(*by, F.struct("mean", "stddev").alias("_group")), "group-spread")
+    spread = materialize_summary(spread.select(*by, F.struct("mean", "stddev").alias("_group")), "spread")
     offset, deviation = F.col(column) - F.col("_group.mean"), F.col("_group.stddev")
     far = rows.join(spread, list(by)).where(F.abs(offset) > sigmas * deviation)
     return far.select(*rows.columns, (offset / deviation).alias("z"))

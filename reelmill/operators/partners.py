@@ -10,6 +10,8 @@ are never formed. Instead each movie gets a bit mask of the giants who like it,
 The result is exactly that of counting every pair.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,9 @@ _MASK_BITS = 62
 def top_partners(likes: DataFrame, k: int = 10) -> DataFrame:
     """Each movie's ``k`` most often co-liked movies: ``rank``, ``partner_id`` and ``n_users``."""
     large = co_likes.large_baskets(likes)
-    giants, large = _split_off_giants(large)
-    ordinary = likes.where(~F.col("user_id").isin(giants)).withColumn("active", F.lit(True))
-    counts = co_likes.both_ways(co_likes.count_tiles(co_likes.tiles(ordinary, large)))
-    return _strongest(counts, likes, giants, k)
+    giants = pick_giants(large)
+    counts = co_likes.count_tiles(co_likes.tiles(likes.where(~is_one_of(giants)), large))
+    return strongest(co_likes.both_ways(counts), likes, giants, k)
 
 
 def best_partners(likes: DataFrame) -> DataFrame:
@@ -50,14 +51,14 @@ def estimate_best_partners(
     large enough to meet its best partner ``evidence`` times. The relative error is about
     1/sqrt(evidence), and a movie's work stops growing with its audience. Weaker pairs are counted exactly.
     """
-    likes = materialize(likes, "likes")
-    known = materialize(co_likes.audiences(likes).where(F.col("audience") >= min_users), "audiences")
-    likes = likes.join(known, "movie_id")
+    known = co_likes.like_counts(likes, "movie_id").where(F.col("n_likes") >= min_users)
+    likes = likes.join(materialize(known, "known-movies"), "movie_id")
     rates = materialize(_sampling_rates(likes, evidence), "sampling-rates")
-    giants, large = _split_off_giants(co_likes.large_baskets(likes))
+    large = co_likes.large_baskets(likes)
+    giants = pick_giants(large)
     rate = F.coalesce("rate", F.lit(1.0))
     consulted = (
-        likes.where(~F.col("user_id").isin(giants))
+        likes.where(~is_one_of(giants))
         .join(rates, "movie_id", "left")
         .withColumn("active", uniform("user_id", "movie_id", seed=seed, purpose="likers") < rate)
     )
@@ -71,13 +72,13 @@ def estimate_best_partners(
         .join(rates, "movie_id", "left")
         .select("movie_id", "other_id", (F.col("count") / rate).alias("n_users"))
     )
-    return _strongest(estimates, likes, giants, 1).selectExpr("movie_id", "partner_id", "n_users AS est_users")
+    return strongest(estimates, likes, giants, 1).selectExpr("movie_id", "partner_id", "n_users AS est_users")
 
 
 def with_audience_share(partners: DataFrame, likes: DataFrame) -> DataFrame:
     """Add ``share``: the part of the movie's likers who also like the partner."""
-    joined = partners.join(co_likes.audiences(likes), "movie_id", "left")
-    return joined.withColumn("share", F.col("n_users") / F.col("audience")).drop("audience")
+    joined = partners.join(co_likes.like_counts(likes.distinct(), "movie_id"), "movie_id", "left")
+    return joined.withColumn("share", F.col("n_users") / F.col("n_likes")).drop("n_likes")
 
 
 def recommend_to_users(ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -85,8 +86,9 @@ def recommend_to_users(ratings: DataFrame, k: int = 10) -> DataFrame:
 
     Each liked movie proposes its best partner, weighted by their common likers.
     """
-    likes = materialize(co_likes.liked(ratings), "likes")
-    proposals = _proposals(likes).selectExpr("user_id", "movie_id", "n_users", "false AS rated")
+    likes = co_likes.liked(ratings)
+    best = materialize(best_partners(likes), "best-partners")
+    proposals = _proposals(likes.distinct(), best).withColumn("rated", F.lit(False))
     rated = ratings.selectExpr("user_id", "movie_id", "0L AS n_users", "true AS rated")
     scores = (
         proposals.union(rated)
@@ -110,53 +112,37 @@ def hit_rate(ratings: DataFrame) -> DataFrame:
         F.expr("max(struct(liked_at, movie_id)).movie_id AS movie_id"), F.count("*").alias("size")
     )
     held_out = materialize(latest.where("size >= 2").select(*key), "held-out")
-    proposed = _proposals(likes.select(*key).join(held_out, key, "left_anti"))
+    remaining = likes.select(*key).join(held_out, key, "left_anti")
+    proposed = _proposals(remaining, materialize(best_partners(remaining), "best-partners"))
     outcomes = held_out.join(proposed.groupBy(*key).agg(F.count("*").alias("votes")), key, "left")
     return outcomes.selectExpr(
         "count(*) AS n_users", "count(votes) AS n_hits", "try_divide(count(votes), count(*)) AS hit_rate"
     )
 
 
-def _proposals(likes: DataFrame) -> DataFrame:
-    best = materialize(best_partners(likes), "best-partners")
-    return likes.join(best, "movie_id").selectExpr("user_id", "partner_id AS movie_id", "n_users")
-
-
-def _sampling_rates(likes: DataFrame, evidence: int) -> DataFrame:
-    """A ``rate`` below 1 for the movies known to share more than ``evidence`` likers with some other.
+def pick_giants(large: DataFrame | None, earlier: Sequence[int] = ()) -> list[int]:
+    """The user ids of the ``earlier`` giants and of further ones among ``co_likes.large_baskets``.
 
-    Each basket vouches only for the pairs with its best known movie, which can't overstate a count.
+    Each giant can double the number of distinct masks, so after j of them the next needs over 2**j movies.
     """
-    hits = likes.where(F.col("audience") > evidence)
-    best_known = hits.groupBy("user_id").agg(F.max_by("movie_id", F.struct("audience", "movie_id")))
-    vouched = (
-        hits.join(materialize(best_known.toDF("user_id", "other_id"), "best-known"), "user_id")
-        .where("movie_id <> other_id")
-        .groupBy("movie_id", "other_id")
-        .count()
-        .where(F.col("count") > evidence)
-    )
-    return co_likes.both_ways(vouched).groupBy("movie_id").agg((evidence / F.max("count")).alias("rate"))
-
+    giants = list(earlier)
+    if large is not None:
+        for user, size in large.where(~is_one_of(giants)).orderBy(F.desc("size"), "user_id").take(_MASK_BITS):
+            if size > max(co_likes.CHUNK_SIZE, 2 ** len(giants)):
+                giants.append(user)
+    return giants
 
-def _split_off_giants(large: DataFrame | None) -> tuple[list, DataFrame | None]:
-    """The giants' user ids, and the other large baskets.
 
-    Each further giant can double the number of distinct masks, so the j-th largest basket is a giant
-    only if it has more than 2**j movies.
-    """
-    if large is None:
-        return [], None
-    largest = large.orderBy(F.desc("size"), "user_id").take(_MASK_BITS + 1)
-    giants = [row.user_id for j, row in enumerate(largest[:_MASK_BITS]) if row.size > 2**j]
-    return giants, large.where(~F.col("user_id").isin(giants)) if len(largest) > len(giants) else None
+def is_one_of(users: Sequence[int]) -> Column:
+    """True for the rows of a few given users."""
+    return F.col("user_id").isin(list(users))
 
 
-def _strongest(counts: DataFrame, likes: DataFrame, giants: list, k: int) -> DataFrame:
+def strongest(counts: DataFrame, likes: DataFrame, giants: list, k: int) -> DataFrame:
     """The top ``k`` partners, from directed ``counts`` over everybody but the ``giants``."""
     if giants:
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _giant_number(giants))
-        marked = likes.where(F.col("user_id").isin(giants)).groupBy("movie_id").agg(F.bit_or(bit).alias("mask"))
+        marked = likes.where(is_one_of(giants)).groupBy("movie_id").agg(F.bit_or(bit).alias("mask"))
         masks = materialize(marked, "giant-masks")
         completed = (
             counts.join(masks, "movie_id", "left")
@@ -168,6 +154,28 @@ def _strongest(counts: DataFrame, likes: DataFrame, giants: list, k: int) -> Dat
     return _top(counts, k).selectExpr("movie_id", "rank", "other_id AS partner_id", "n_users")
 
 
+def _proposals(likes: DataFrame, best: DataFrame) -> DataFrame:
+    return likes.join(best, "movie_id").selectExpr("user_id", "partner_id AS movie_id", "n_users")
+
+
+def _sampling_rates(likes: DataFrame, evidence: int) -> DataFrame:
+    """A ``rate`` below 1 for the movies known to share more than ``evidence`` likers with some other.
+
+    Each basket vouches only for the pairs with its best known movie, which can't overstate a count.
+    """
+    hits = likes.where(F.col("n_likes") > evidence)
+    best_known = hits.groupBy("user_id").agg(F.max_by("movie_id", F.struct("n_likes", "movie_id")))
+    vouched = (
+        hits.distinct()
+        .join(materialize(best_known.toDF("user_id", "other_id"), "best-known"), "user_id")
+        .where("movie_id <> other_id")
+        .groupBy("movie_id", "other_id")
+        .count()
+        .where(F.col("count") > evidence)
+    )
+    return co_likes.both_ways(vouched).groupBy("movie_id").agg((evidence / F.max("count")).alias("rate"))
+
+
 def _giant_number(giants: list) -> Column:
     return (F.array_position(F.lit(giants), F.col("user_id")) - 1).cast("int")
 
@@ -200,4 +208,7 @@ def _partners_among_giants(masks: DataFrame, n_giants: int, k: int) -> DataFrame
 
 
 def _top(counts: DataFrame, k: int) -> DataFrame:
+    if k == 1:
+        # A movie's pairs have few different counts, so this leaves next to nothing to sort.
+        counts = counts.groupBy("movie_id", "n_users").agg(F.min("other_id").alias("other_id"))
     return top_per_group(counts, ["movie_id"], [F.desc("n_users"), "other_id"], k)

@@ -11,6 +11,9 @@ from reelmill.operators.ordering import number_rows, top_per_group
 # Each ranking's name, and the column of ``with_scores`` that it sorts by.
 METRICS = {"mean": "mean_rating", "damped": "damped", "popularity": "popularity"}
 
+# Scores are compared at this precision, which hides the noise of summing in a different order.
+_COMPARED_DECIMALS = 9
+
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """The ratings that have a user, a movie and a finite value."""
@@ -39,8 +42,8 @@ def movie_scores(ratings: DataFrame, damping: float = 1.0) -> DataFrame:
 
 
 def best_first() -> list[Column]:
-    """Chart order. Nine decimals hide the noise of summing in a different order; the lowest id wins ties."""
-    return [F.round("score", 9).desc(), F.col("movie_id")]
+    """Chart order: by descending ``score``, and the lowest id wins ties."""
+    return [F.round("score", _COMPARED_DECIMALS).desc(), F.col("movie_id")]
 
 
 def with_titles(chart: DataFrame, movies: DataFrame) -> DataFrame:
@@ -55,7 +58,8 @@ def top_movies(scores: DataFrame, k: int = 10) -> DataFrame:
 
 def overall_ranks(scores: DataFrame) -> DataFrame:
     """Every movie's position among all movies, as one ``<metric>_rank`` column per metric."""
-    ranked = number_rows(_by_metric(scores), best_first(), "rank", by=["metric"])
+    rounded = _by_metric(scores).withColumn("score", F.round("score", _COMPARED_DECIMALS))
+    ranked = number_rows(rounded, [F.desc("score"), "movie_id"], "rank", by=["metric"])
     return ranked.groupBy("movie_id").agg(
         *(F.max(F.when(F.col("metric") == metric, F.col("rank"))).alias(f"{metric}_rank") for metric in METRICS)
     )

@@ -14,12 +14,11 @@ from reelmill.learning import lloyd
 from reelmill.learning.kmeans import fit_kmeans, sweep_cluster_counts
 from reelmill.learning.point_set import PointSet, point_set
 from reelmill.learning.scaling import Scaler, as_point
-from reelmill.learning.tuning import concurrently
 from reelmill.operators import clusters
 from reelmill.plans import inputs
 from reelmill.sources.journal import Journal
 from reelmill.sources.tables import MEASURES, POINT_DIMENSIONS, ROW_ID, table_path
-from reelmill.workspace import new_folder
+from reelmill.workspace import concurrently, new_folder
 
 log = logging.getLogger(__name__)
 

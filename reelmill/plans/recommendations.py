@@ -12,23 +12,23 @@ from reelmill.workspace import materialize, new_folder
 
 def liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who likes what: each user and movie with a rating above three stars, once."""
-    return co_likes.liked(inputs.rating_history(spark, data_dir))
+    return _likes(spark, data_dir).distinct()
 
 
 def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's liked movies as one comma-separated list."""
-    baskets = co_likes.user_baskets(liked_movies(spark, data_dir))
+    baskets = co_likes.user_baskets(_likes(spark, data_dir))
     return baskets.selectExpr("user_id", "bigint(size(movies)) AS n_movies", "array_join(movies, ',') AS movie_ids")
 
 
 def co_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of common likers of every two movies that have any, in both directions."""
-    return co_likes.both_ways(co_likes.pair_counts(liked_movies(spark, data_dir)))
+    return co_likes.both_ways(co_likes.pair_counts(_likes(spark, data_dir)))
 
 
 def best_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the one that its likers most often like too, with both titles where known."""
-    best = materialize(partners.best_partners(liked_movies(spark, data_dir)), "best-partners")
+    best = materialize(partners.best_partners(_likes(spark, data_dir)), "best-partners")
     titles = load(spark, data_dir, "movies").select("movie_id", "title")
     return (
         best.join(titles, "movie_id", "left")
@@ -39,7 +39,7 @@ def best_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shelf of ten co-liked movies per movie, with the share of its likers that each wins."""
-    likes = liked_movies(spark, data_dir)
+    likes = _likes(spark, data_dir)
     return partners.with_audience_share(partners.top_partners(likes, 10), likes)
 
 
@@ -55,12 +55,12 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A near-best partner for each movie with twenty likers or more, at a bounded cost per movie."""
-    return partners.estimate_best_partners(liked_movies(spark, data_dir))
+    return partners.estimate_best_partners(_likes(spark, data_dir))
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of movies that at least one user in a thousand likes together."""
-    return co_likes.frequent_pairs(liked_movies(spark, data_dir)).withColumnRenamed("n_users", "est_users")
+    return co_likes.frequent_pairs(_likes(spark, data_dir)).withColumnRenamed("n_users", "est_users")
 
 
 def recommend_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,7 @@ def refresh_co_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         merge_likes(store, inputs.rating_history(spark, data_dir))
     with store.commit():
         return merge_likes(store, inputs.delivered_ratings(spark, data_dir))
+
+
+def _likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return co_likes.liked(inputs.rating_history(spark, data_dir))

@@ -6,7 +6,7 @@ only its changed rows; nothing is overwritten or deleted.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill.sources.journal import Journal
+from reelmill.workspace import concurrently
 
 # A table that has grown to more folders than this is rewritten as one, which keeps reads cheap.
 MAX_PARTS = 16
@@ -65,6 +66,11 @@ class TableStore:
         """Make ``rows`` the whole table. Like the other writes, returns a scan of what was written."""
         return self._write(table, rows, key, earlier=[])
 
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several independent tables side by side, as a commit of their own."""
+        with self.commit():
+            concurrently(self.spark, lambda table: self.replace(table, tables[table]), tables)
+
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert ``rows``, replacing stored rows with the same key. Keys must be unique and not null."""
         return self._write(table, rows, key, earlier=self._tables[table]["parts"] if table in self else [])

@@ -4,6 +4,8 @@ Ratings can be years late and still count, so none of these jobs sets a watermar
 depend on arrival order, batch boundaries or restarts.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,4 +66,5 @@ def maintain_partners(ratings: DataFrame, root: str, trigger: Trigger = UNTIL_CA
 
     The state is in tables rather than per-user stream state, where one huge basket would be one value.
     """
-    return commit_batches(rankings.usable_ratings(ratings), root, merge_likes, "append", trigger)
+    merge = partial(merge_likes, spare_giants=True)
+    return commit_batches(rankings.usable_ratings(ratings), root, merge, "append", trigger)

@@ -6,19 +6,31 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A result of up to this many rows may be kept as a local table instead of being written.
+LOCAL_ROWS = 50_000
+
+# How many chains of Spark jobs may be under way at once.
+CONCURRENT_JOBS = 15
+
 # With more rows than this for each core, a scan's own splits already keep the cluster busy.
 _ROWS_PER_BUSY_CORE = 2_000_000
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -62,6 +74,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
+def materialize_summary(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize` for narrow rows that are usually few, which are then kept as a local table."""
+    few = rows.limit(LOCAL_ROWS + 1).toArrow()
+    if len(few) > LOCAL_ROWS:
+        return materialize(rows, label)
+    return rows.sparkSession.createDataFrame(few, rows.schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several passes. A lost partition is recomputed from its source."""
@@ -85,6 +105,17 @@ def full_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit the Spark jobs of ``work(item)`` for all items at once, under the caller's job group.
+
+    A chain of jobs, such as a model fit, leaves cores idle between its steps, which the others then use.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in pending]
+
+
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     """All the rows if there are at most ``limit``, else ``None``."""
     taken = rows.take(limit + 1)

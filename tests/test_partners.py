@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from reelmill import workspace
 from reelmill.operators import co_likes, partners
 from tests import brute_force
 from tests.support import assert_rows, rows_of
@@ -21,19 +22,24 @@ def skewed_likes(seed: int) -> list[tuple[int, int]]:
     return [(user, movie) for user, basket in enumerate([*baskets, baskets[1], {999}]) for movie in basket]
 
 
+def with_repeats(likes: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Every other like twice, and one like of a small basket hundreds of times."""
+    return likes + likes[::2] + [next(like for like in likes if like[0] == 20)] * 500
+
+
 @pytest.fixture
 def small_chunks(monkeypatch):
     monkeypatch.setattr(co_likes, "CHUNK_SIZE", 8)
 
 
 def test_tiles_count_every_pair_once(table, small_chunks):
-    likes = skewed_likes(0)
+    likes = with_repeats(skewed_likes(0))
     counted = co_likes.both_ways(co_likes.pair_counts(table(LIKES, likes)))
     assert_rows(counted, [(*pair, n) for pair, n in brute_force.pair_counts(likes).items()])
 
 
 def test_no_tile_holds_a_large_basket(table, small_chunks):
-    likes = table(LIKES, skewed_likes(0)).withColumn("active", F.lit(True))
+    likes = table(LIKES, skewed_likes(0))
     tiles = co_likes.tiles(likes, co_likes.large_baskets(likes))
     assert tiles.agg(F.max(F.size("active"))).first()[0] <= 3 * co_likes.CHUNK_SIZE
 
@@ -42,19 +48,20 @@ def test_added_counts_are_the_difference(table, small_chunks):
     likes = skewed_likes(1)
     random.Random(0).shuffle(likes)
     known, new = likes[:400], likes[400:]
-    added = co_likes.both_ways(co_likes.added_pair_counts(table(LIKES, new), table(LIKES, known)))
+    marked = table(f"{LIKES}, active BOOLEAN", [(*like, like in new) for like in likes])
+    added = co_likes.both_ways(co_likes.pair_counts(marked))
     growth = brute_force.pair_counts(likes) - brute_force.pair_counts(known)
     assert_rows(added, [(*pair, n) for pair, n in growth.items()])
 
 
 @pytest.mark.parametrize(("seed", "k"), [(2, 1), (3, 3), (4, 10)])
 def test_giants_change_no_partner(table, small_chunks, seed, k):
-    likes = skewed_likes(seed)
+    likes = with_repeats(skewed_likes(seed))
     assert_rows(partners.top_partners(table(LIKES, likes), k), brute_force.top_partners(likes, k))
 
 
 def test_partners_need_no_broadcast_or_local_list(table, small_chunks, as_if_large, monkeypatch):
-    monkeypatch.setattr(co_likes, "LOCAL_USER_LIMIT", 2)
+    monkeypatch.setattr(workspace, "LOCAL_ROWS", 2)
     likes = skewed_likes(5)
     assert_rows(partners.best_partners(table(LIKES, likes)), brute_force.best_partners(likes))
 
@@ -69,7 +76,7 @@ def test_baskets_of_the_whole_catalogue_are_never_expanded(spark, table):
 
 
 def test_frequent_pairs_are_exactly_those_above_the_share(table):
-    likes = skewed_likes(6)
+    likes = with_repeats(skewed_likes(6))
     users = len({user for user, _ in likes})
     expected = [(a, b, n) for (a, b), n in brute_force.pair_counts(likes).items() if a < b and n >= 0.09 * users]
     assert expected
@@ -83,7 +90,8 @@ def test_estimated_partners_are_nearly_the_best(table, monkeypatch):
     likes = {(user, movie) for user in range(8_000) for movie in chance.choices(movies, fame, k=6)}
     likes |= {(-1, movie) for movie in movies}
     true, best = brute_force.pair_counts(likes), {movie: n for movie, _, n in brute_force.best_partners(likes)}
-    found = {movie: rest for movie, *rest in rows_of(partners.estimate_best_partners(table(LIKES, likes)))}
+    estimated = partners.estimate_best_partners(table(LIKES, with_repeats(sorted(likes))))
+    found = {movie: rest for movie, *rest in rows_of(estimated)}
     outcomes = Counter()
     for movie in (movie for movie in best if best[movie] >= 20):
         partner, estimate = found[movie]

@@ -144,3 +144,15 @@ def test_merged_likes_equal_a_rebuild(spark, table, tmp_path, monkeypatch):
     assert_rows(store.read("partners"), brute_force.best_partners(likes))
     counts = [(a, b, n) for (a, b), n in brute_force.pair_counts(likes).items() if a < b]
     assert_rows(store.read("pairs").select("movie_id", "other_id", "n_users"), counts)
+
+
+def test_users_who_grow_into_giants_still_count_for_partners(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(co_likes, "CHUNK_SIZE", 50)
+    likes, store, seen = skewed_likes(9), TableStore(spark, str(tmp_path)), []
+    for part, n_giants in ((likes[::3], 0), (likes[::2], 3), ([(500, 7), (500, 8)], 3), (likes, 4)):
+        with store.commit():
+            delivered = table(SCHEMAS["ratings"], [(*like, 4.0, None) for like in part])
+            refresh.merge_likes(store, delivered, spare_giants=True)
+        seen += part
+        assert len(store.notes["giants"]) == n_giants
+        assert_rows(store.read("partners"), brute_force.best_partners(seen))
