@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill.functions.draws import DEFAULT_SEED
 from reelmill.jobs import classification, clustering, ingest, merge, ratings, refresh, regression
 from reelmill.jobs.staged_recommendation import run_stages
-from reelmill.learning.lloyd import ITERATIONS
+from reelmill.learning.kmeans.lloyd import ITERATIONS
 from reelmill.operators import digits
 from reelmill.operators.co_likes import LIKE_THRESHOLD
 from reelmill.session import build_session

@@ -4,8 +4,12 @@ An expression with dozens of terms is far quicker to build as one string than as
 objects, each of which is a call into the JVM.
 """
 
+import json
 import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def name(column: str) -> str:
     """A quoted column name."""
@@ -22,3 +26,8 @@ def double(value: float | None) -> str:
 def string(value: str) -> str:
     """A STRING literal, spelled in bytes so that no quote, backslash or ``${}`` in it is interpreted."""
     return f"string(X'{value.encode().hex()}')"
+
+
+def constant(value: list | dict, kind: str) -> Column:
+    """A lookup table of any nesting as a literal of SQL type ``kind``. Spark parses it once, when it plans."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

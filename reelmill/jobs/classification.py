@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.functions.draws import DEFAULT_SEED
-from reelmill.learning.classifier_search import tune_tree_classifier
-from reelmill.learning.tree_classifier import TreeClassifier
+from reelmill.learning.trees.classifier_search import tune_tree_classifier
+from reelmill.learning.trees.classifier import TreeClassifier
 from reelmill.learning.tuning import Tuning
 from reelmill.operators.classifier_quality import confusion
 from reelmill.operators.cleaning import labelled_categories
@@ -49,7 +49,7 @@ def select_tree(examples: DataFrame, seed: int = DEFAULT_SEED) -> TreeSelection:
     tuning = tune_tree_classifier(train, CATEGORIES, seed=seed)
     tree = tuning.model
     metrics = confusion(tree.transform(validation).selectExpr("probability AS score", "label")).first().asDict()
-    depth, node_count = tree.model.depth, tree.model.numNodes
+    depth, node_count = tree.depth, len(tree.nodes)
     log.info("best tree %s has depth %d and %d nodes; validation: %s", tuning.best, depth, node_count, metrics)
     return TreeSelection(tuning, depth, node_count, metrics)
 
@@ -66,6 +66,8 @@ def classify_table(
     class_counts = dict(sorted(examples.groupBy("label").count().collect()))
     dropped = rows.count() - sum(class_counts.values())
     log.info("labelled rows per class: %s; dropped as unusable: %d", class_counts, dropped)
+    if not class_counts:
+        log.warning("%s has no usable row to learn from, so every prediction is 0", labelled)
 
     selection = select_tree(examples, seed)
     scored = selection.tuning.model.transform(read_feature_table(spark, unlabelled, CATEGORY_SCHEMA))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.draws import DEFAULT_SEED
 from reelmill.functions.geometry import cluster_letter
-from reelmill.learning.kmeans import fit_kmeans
-from reelmill.learning.lloyd import ITERATIONS, Clustering, centre_table, lloyd
-from reelmill.learning.point_set import point_set
+from reelmill.learning.kmeans.restarts import fit_kmeans
+from reelmill.learning.kmeans.lloyd import ITERATIONS, Clustering, centre_table, lloyd
+from reelmill.learning.kmeans.point_set import point_set
 from reelmill.learning.scaling import Scaler
 from reelmill.operators import clusters
 from reelmill.operators.cleaning import finite_rows

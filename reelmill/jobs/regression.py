@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from reelmill.functions.draws import DEFAULT_SEED
 from reelmill.functions.numeric import all_finite
 from reelmill.learning.linear import tune_linear
-from reelmill.learning.tree_regressors import tune_boosted, tune_tree
+from reelmill.learning.trees.boosting import tune_boosted
+from reelmill.learning.trees.regressors import tune_tree
 from reelmill.learning.tuning import Tuning
 from reelmill.operators import outliers
 from reelmill.operators.cleaning import finite_rows
-from reelmill.operators.regressor_quality import BLEND_WEIGHTS, blend, rank_models, regression_metrics
+from reelmill.operators.regressor_quality import (
+    BLEND_WEIGHTS,
+    blend,
+    errors_by_column,
+    rank_models,
+    regression_metrics,
+)
 from reelmill.operators.sampling import train_and_validation
 from reelmill.sources.outputs import write_predictions
 from reelmill.sources.store import TableStore
@@ -82,7 +89,7 @@ def regress_table(
     usable, incomplete, n_outliers = rows.agg(*map(F.count_if, [complete, ~complete, complete & far])).first()
     log.info("labelled rows dropped as incomplete: %d; kept although outliers: %d", incomplete, n_outliers)
     if not usable:
-        raise ValueError(f"{labelled} has no complete row to learn from")
+        log.warning("%s has no complete row to learn from, so every prediction is 0", labelled)
 
     selection = select_model(examples, tune_linear, seed)
     scored = selection.tuning.model.transform(read_feature_table(spark, unlabelled, MEASURE_SCHEMA))
@@ -102,8 +109,7 @@ def compare_regressors(
         log.info("best %s setting: %s", family, tuning.best)
         scored = tuning.model.transform(scored).withColumnRenamed("prediction", family).drop("leaf")
     blends = {f"blend_{weight}": blend(weight, "linear", "boosted") for weight in BLEND_WEIGHTS}
-    by_model = scored.withColumns(blends).unpivot("label", [*tunings, *blends], "model", "prediction")
-    return Comparison(rank_models(regression_metrics(by_model, ["model"]).drop("r2")), tunings)
+    return Comparison(rank_models(errors_by_column(scored.withColumns(blends), [*tunings, *blends])), tunings)
 
 
 def set_outliers_aside(store: TableStore, labelled: DataFrame, sigmas: float = outliers.SIGMAS) -> int:

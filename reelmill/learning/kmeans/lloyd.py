@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.learning.point_set import PointSet
+from reelmill.learning.kmeans.point_set import PointSet
 from reelmill.sources.journal import Journal
 from reelmill.workspace import small_table
 
@@ -112,7 +112,7 @@ def convergence(points: PointSet, start: np.ndarray, iterations: int = ITERATION
     trace = [(i, cost, int(moved) if i else None) for i, (cost, moved) in enumerate(figures)]
     trace += [(i, figures[-1, 0], 0) for i in range(len(history), iterations + 1)]
     schema = "round_no INT, cost DOUBLE, n_moved BIGINT"
-    return small_table(points.blocks.sparkSession, trace if points.count else [], schema)
+    return small_table(points.blocks.spark, trace if points.count else [], schema)
 
 
 def centre_table(spark: SparkSession, **columns: np.ndarray) -> DataFrame:

@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from reelmill.functions.draws import DEFAULT_SEED
-from reelmill.learning.lloyd import Clustering, evaluate, evaluate_all
-from reelmill.learning.point_set import PointSet, point_set
-from reelmill.learning.sketch import POINTS_PER_CENTRE, Sketch
+from reelmill.learning.kmeans.lloyd import Clustering, evaluate, evaluate_all
+from reelmill.learning.kmeans.point_set import PointSet, point_set
+from reelmill.learning.kmeans.sketch import POINTS_PER_CENTRE, Sketch
 from reelmill.workspace import small_table
 
 CLUSTER_COUNTS = range(2, 27)
@@ -96,9 +96,5 @@ def refine(points: PointSet, starts: Sequence[np.ndarray], max_iterations: int)
 
 def silhouettes(points: PointSet, fits: Sequence[Clustering]) -> np.ndarray:
     """Each fit's mean silhouette over all points under squared Euclidean distance, in one pass."""
-    shapes = [
-        (fit.centres, fit.sizes.astype(float), fit.means, (fit.costs - fit.gains).clip(0) / fit.sizes.clip(1))
-        for fit in fits
-    ]
-    sums = points.total(lambda block: np.array([block.silhouette_sum(*shape) for shape in shapes]), (len(fits),))
-    return sums / max(points.count, 1)
+    figures = [(fit.centres, fit.sizes, fit.means, (fit.costs - fit.gains).clip(0) / fit.sizes.clip(1)) for fit in fits]
+    return points.total(lambda block: block.silhouette_sums(*zip(*figures)), (len(fits),)) / max(points.count, 1)

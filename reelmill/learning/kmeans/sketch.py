@@ -9,8 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reelmill.learning.lloyd import evaluate
-from reelmill.learning.point_set import PointSet
+from reelmill.learning.kmeans.lloyd import evaluate
+from reelmill.learning.kmeans.point_set import PointSet
 
 POINTS_PER_CENTRE = 30
 

@@ -23,9 +23,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.sqltext import double, name
+from reelmill.functions.sqltext import constant, double, name
+from reelmill.learning.kernels.branches import LEAF, grow_branch
 from reelmill.learning.scaling import as_point
-from reelmill.learning.subtree import LEAF, grow_subtree
+from reelmill.learning.trees.binning import Binning, find_bins
+from reelmill.learning.trees.growth import NO_FOLD
 from reelmill.operators.ordering import top_per_group
 from reelmill.workspace import full_width, materialize, materialize_summary
 
@@ -36,47 +38,53 @@ _NODES = "tree INT, node BIGINT, depth INT, feature INT, cut INT, mean DOUBLE, h
 _NODE_COLUMNS = [column.split()[0] for column in _NODES.split(", ")]
 _CELL_COLUMNS = ["tree", "held", "bins", "n", "total", "squares"]
 _LEVELS_PER_CHECKPOINT = 6
+_LEVELS_PER_PIECE = 6
 
 
 @dataclass(frozen=True)
 class TableTree:
-    """A fitted tree as a table: node k sends values of ``feature`` below ``threshold`` to node 2k."""
+    """A fitted tree as a table of ``pieces``, each holding a few levels of ``nodes`` below its ``root``.
+
+    Within a piece nodes are numbered from 1 again. Node k sends values of ``feature`` below ``threshold`` to 2k.
+    """
 
     features: Sequence[str]
-    nodes: DataFrame
+    pieces: DataFrame
     depth: int
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``leaf`` and ``prediction``, by one join per level."""
+        """Add ``leaf`` and ``prediction``, by one join per piece on the longest path."""
+        turn = f"IF(_node.feature <> {LEAF}, int(get(_x, _node.feature) >= _node.threshold), NULL)"
+        step = {
+            "leaf": F.expr(f"nvl(2 * leaf + {turn}, leaf)"),
+            "prediction": F.expr("nvl(_node.prediction, prediction)"),
+            "_node": F.expr(f"try_element_at(_nodes, 2 * _node.place + {turn})"),
+        }
         routed = rows.withColumns({"_x": as_point(self.features), "leaf": F.lit(1), "prediction": F.lit(0.0)})
-        step = f"IF(_node.feature <> {LEAF}, 2 * leaf + int(get(_x, _node.feature) >= _node.threshold), leaf)"
-        for depth in range(self.depth + 1):
-            level = self.nodes.where(F.col("depth") == depth).selectExpr("int(node) AS leaf", "struct(*) AS _node")
-            reached = {"leaf": F.expr(step), "prediction": F.coalesce("_node.prediction", "prediction")}
-            routed = routed.join(level, "leaf", "left").withColumns(reached).drop("_node")
+        for depth in range(0, self.depth + 1, _LEVELS_PER_PIECE):
+            pieces = self.pieces.where(F.col("depth") == depth).selectExpr("int(root) AS leaf", "nodes AS _nodes")
+            routed = routed.join(pieces, "leaf", "left").withColumn("_node", F.expr("try_element_at(_nodes, 1)"))
+            for _ in range(_LEVELS_PER_PIECE):
+                routed = routed.withColumns(step)
+            routed = routed.drop("_nodes", "_node")
         return routed.select(*rows.columns, "leaf", "prediction")
 
 
-@dataclass(frozen=True)
-class _Binning:
-    """Bin edges per bin limit and feature. Labels are taken around ``centre`` to keep their squares small."""
-
-    count: int
-    centre: float
-    edges: dict[int, list[list[float]]]
-
-
 def fit_table_tree(rows: DataFrame, features: Sequence[str], max_depth: int, max_bins: int) -> TableTree:
     """Fit a squared-error tree to the ``label`` of all ``rows``."""
-    binning = _find_bins(rows, features, [max_bins])
-    if not binning.count:
-        raise ValueError("there are no labelled rows to fit a tree to")
-    nodes = _grow(rows.withColumn("fold", F.lit(0)), features, binning, [(max_bins, -1)], max_depth)
-    edges = ", ".join(f"array({', '.join(map(double, cuts))})" for cuts in binning.edges[max_bins])
-    threshold, prediction = f"get(get(array({edges}), feature), cut)", f"mean + {double(binning.centre)}"
-    nodes = nodes.selectExpr("node", "depth", "feature", f"{threshold} AS threshold", f"{prediction} AS prediction")
-    nodes = materialize(nodes, "tree-nodes")
-    return TableTree(features, nodes, nodes.agg(F.max("depth")).first()[0])
+    rows = rows.withColumn("fold", F.lit(0))
+    binning = find_bins(rows, features, [max_bins])
+    edges = constant(binning.edges[max_bins], "ARRAY<ARRAY<DOUBLE>>")
+    nodes = (
+        _grow(rows, features, binning, [(max_bins, NO_FOLD)], max_depth)
+        .withColumns({"threshold": F.get(F.get(edges, "feature"), "cut"), "prediction": F.col("mean") + binning.centre})
+        .selectExpr("*", f"depth % {_LEVELS_PER_PIECE} AS below", "shiftright(node, below) AS root")
+        .selectExpr("*", "int(node - shiftleft(root - 1, below)) AS place")
+    )
+    entries = "collect_list(struct(place, struct(place, feature, threshold, prediction)))"
+    pieces = nodes.groupBy("root").agg(F.min("depth").alias("depth"), F.expr(f"map_from_entries({entries}) AS nodes"))
+    pieces = materialize(pieces, "tree-pieces")
+    return TableTree(features, pieces, pieces.agg(F.max("depth")).first()[0] or 0)
 
 
 def cross_validate(
@@ -84,14 +92,12 @@ def cross_validate(
 ) -> dict[tuple[int, int], list[float]]:
     """The held-out RMSE on each ``fold`` of ``rows``, for every depth limit and bin limit."""
     scores = {(depth, bins): [] for depth in depths for bins in bin_limits}
-    folds = sorted(row.fold for row in rows.select("fold").distinct().collect())
-    if len(folds) < 2:
+    binning = find_bins(rows, features, bin_limits)
+    if len(binning.folds) < 2:
         return scores
-    trees = [(bins, fold) for bins in bin_limits for fold in folds]
-    nodes = _grow(rows, features, _find_bins(rows, features, bin_limits), trees, max(depths))
-    errors = (
-        f"sum(IF(depth = {depth} OR depth < {depth} AND feature = {LEAF}, held_error, 0))" for depth in depths
-    )
+    trees = [(bins, fold) for bins in bin_limits for fold in binning.folds]
+    nodes = _grow(rows, features, binning, trees, max(depths))
+    errors = (f"sum(IF(depth = {depth} OR depth < {depth} AND feature = {LEAF}, held_error, 0))" for depth in depths)
     summary = nodes.groupBy("tree").agg(F.max("held_n"), F.expr(f"array({', '.join(errors)})"))
     for tree, held_n, by_depth in summary.collect():
         for depth, error in zip(depths, by_depth):
@@ -99,17 +105,7 @@ def cross_validate(
     return scores
 
 
-def _find_bins(rows: DataFrame, features: Sequence[str], bin_limits: Sequence[int]) -> _Binning:
-    shares = sorted({i / bins for bins in bin_limits for i in range(1, bins)})
-    wanted, accuracy = f"array({', '.join(map(double, shares))})", 10 * max(bin_limits)
-    sketches = (f"percentile_approx(double({name(feature)}), {wanted}, {accuracy})" for feature in features)
-    count, centre, *quantiles = rows.selectExpr("count(*)", "avg(label)", *sketches).first()
-    by_share = [dict(zip(shares, values)) for values in quantiles if values]
-    edges = {bins: [sorted({q[i / bins] + 0.0 for i in range(1, bins)}) for q in by_share] for bins in bin_limits}
-    return _Binning(count, centre, edges)
-
-
-def _cells(rows: DataFrame, features: Sequence[str], binning: _Binning) -> DataFrame:
+def _cells(rows: DataFrame, features: Sequence[str], binning: Binning) -> DataFrame:
     """The cells of each ``max_bins`` and ``fold``."""
     outputs = {bins: [f"_bin_{bins}_{j}" for j in range(len(features))] for bins in binning.edges}
     bucketizer = Bucketizer(
@@ -128,7 +124,7 @@ def _cells(rows: DataFrame, features: Sequence[str], binning: _Binning) -> DataF
 
 
 def _grow(
-    rows: DataFrame, features: Sequence[str], binning: _Binning, trees: Sequence[tuple[int, int]], max_depth: int
+    rows: DataFrame, features: Sequence[str], binning: Binning, trees: Sequence[tuple[int, int]], max_depth: int
 ) -> DataFrame:
     """The nodes of one ``tree`` per given bin limit and held-out fold, numbered in that order."""
     width = full_width(rows.sparkSession)
@@ -151,7 +147,7 @@ def _grow(
         if len(crown) % _LEVELS_PER_CHECKPOINT == 0 and largest > limit:
             cells = materialize(cells, "tree-cells")
     branches = cells.drop("size").repartition(4 * width, "tree", "node").groupBy("tree", "node")
-    finished = branches.applyInArrow(lambda branch: grow_subtree(branch, max_depth), _NODES)
+    finished = branches.applyInArrow(lambda branch: grow_branch(branch, max_depth), _NODES)
     return reduce(DataFrame.union, crown, finished)
 
 

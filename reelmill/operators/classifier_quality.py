@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.numeric import all_finite
+from reelmill.functions.sqltext import double
 from reelmill.operators.ordering import running_sums, top_per_group
 from reelmill.workspace import materialize, materialize_summary
 
@@ -35,18 +36,7 @@ def confusion(scored: DataFrame, by: Sequence[str] = (), threshold: float = 0.5,
 
     Also ``precision``, ``recall`` and ``f_beta``, which are null where undefined.
     """
-    predicted, actual = F.col("score") > threshold, F.col("label") == 1
-    cells = {
-        "tp": predicted & actual,
-        "fp": predicted & ~actual,
-        "tn": ~predicted & ~actual,
-        "fn": ~predicted & actual,
-    }
-    counts = scored.groupBy(*by).agg(*(_cases(scored, test).alias(cell) for cell, test in cells.items()))
-    rates = counts.selectExpr("*", "try_divide(tp, tp + fp) AS precision", "try_divide(tp, tp + fn) AS recall")
-    precision, recall = F.col("precision"), F.col("recall")
-    f_beta = F.try_divide((1 + beta**2) * precision * recall, beta**2 * precision + recall)
-    return rates.withColumn("f_beta", f_beta)
+    return _with_rates(_by_class(scored).groupBy(*by).agg(*_confusion_cells(threshold)), beta)
 
 
 def thresholds(scored: DataFrame, by: Sequence[str] = (), few_scores: bool = False) -> DataFrame:
@@ -56,7 +46,7 @@ def thresholds(scored: DataFrame, by: Sequence[str] = (), few_scores: bool = Fal
     that score, and ``step`` numbers the scores from the highest. Pass ``few_scores`` where the model
     bounds their number, as a tree's leaves do.
     """
-    counts = scored.groupBy(*by, "score").agg(*_class_counts(scored))
+    counts = _by_class(scored).groupBy(*by, "score").agg(*_class_counts())
     sums = {"tp": F.col("positives"), "fp": F.col("negatives"), "step": F.lit(1)}
     return running_sums(counts, [F.desc("score")], sums, by, small=few_scores)
 
@@ -86,16 +76,13 @@ def roc_curves(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_areas(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact ``auc_<ties>`` of the three curves, from :func:`thresholds`; null if a class is absent."""
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    higher = F.col("tp") - F.col("positives")
-    return steps.groupBy(*by).agg(
-        *(
-            F.try_divide(F.sum((higher + credit * F.col("positives")) * F.col("negatives")), pairs).alias(
-                f"auc_{ties}"
-            )
-            for ties, credit in TIE_CREDITS.items()
-        )
-    )
+    return steps.groupBy(*by).agg(*_areas())
+
+
+def report(steps: DataFrame, by: Sequence[str] = (), threshold: float = 0.5, beta: float = BETA) -> DataFrame:
+    """The columns of :func:`confusion` and of :func:`roc_areas` together, from :func:`thresholds`."""
+    figures = _with_rates(steps.groupBy(*by).agg(*_confusion_cells(threshold), *_areas()), beta)
+    return figures.select(*sorted(figures.columns, key=lambda column: column.startswith("auc_")))
 
 
 def best_threshold(steps: DataFrame, by: Sequence[str] = (), beta: float = BETA) -> DataFrame:
@@ -125,7 +112,7 @@ def bounded_roc_area(scored: DataFrame, by: Sequence[str], width: float = 0.002)
     while True:
         rows = rows.withColumn("cell", _grid_cell())
         extremes = F.min("score").alias("low"), F.max("score").alias("high")
-        cells = rows.groupBy(*by, "grid_low", "cell").agg(*_class_counts(rows), *extremes)
+        cells = _by_class(rows).groupBy(*by, "grid_low", "cell").agg(*_class_counts(), *extremes)
         cells = materialize_summary(cells, "cells")
         levels.append(cells.withColumn("level", F.lit(len(levels))))
         limits = _area_limits(reduce(DataFrame.union, levels), by)
@@ -180,12 +167,37 @@ def _area_limits(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _cases(scored: DataFrame, test: Column) -> Column:
-    if "weight" not in scored.columns:
-        return F.count_if(test)
-    return F.coalesce(F.sum(F.when(test, F.col("weight"))), F.lit(0))
+def _by_class(scored: DataFrame) -> DataFrame:
+    """Add how many ``positives`` and ``negatives`` each row stands for."""
+    weight = "weight" if "weight" in scored.columns else "1L"
+    return scored.selectExpr("*", f"IF(label = 1, {weight}, 0) AS positives", f"IF(label = 1, 0, {weight}) AS negatives")
+
+
+def _class_counts() -> list[Column]:
+    return [F.sum(cases).alias(cases) for cases in ("positives", "negatives")]
+
+
+def _confusion_cells(threshold: float) -> list[Column]:
+    above = f"score > {double(threshold)}"
+    cells = {
+        "tp": f"IF({above}, positives, 0)",
+        "fp": f"IF({above}, negatives, 0)",
+        "tn": f"IF({above}, 0, negatives)",
+        "fn": f"IF({above}, 0, positives)",
+    }
+    return [F.expr(f"nvl(sum({cases}), 0) AS {cell}") for cell, cases in cells.items()]
+
+
+def _with_rates(counts: DataFrame, beta: float) -> DataFrame:
+    rates = counts.selectExpr("*", "try_divide(tp, tp + fp) AS precision", "try_divide(tp, tp + fn) AS recall")
+    precision, recall = F.col("precision"), F.col("recall")
+    return rates.withColumn("f_beta", F.try_divide((1 + beta**2) * precision * recall, beta**2 * precision + recall))
 
 
-def _class_counts(scored: DataFrame) -> list[Column]:
-    positive = F.col("label") == 1
-    return [_cases(scored, positive).alias("positives"), _cases(scored, ~positive).alias("negatives")]
+def _areas() -> list[Column]:
+    """Each negative is outscored by the positives above its score, and tied with those at it."""
+    pairs = "double(sum(positives)) * sum(negatives)"
+    return [
+        F.expr(f"try_divide(sum((tp - positives + {double(credit)} * positives) * negatives), {pairs}) AS auc_{ties}")
+        for ties, credit in TIE_CREDITS.items()
+    ]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.numeric import all_finite
+from reelmill.functions.sqltext import double, name
 
 BLEND_WEIGHTS = range(15)
 
@@ -26,6 +27,13 @@ def regression_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def errors_by_column(scored: DataFrame, models: Sequence[str]) -> DataFrame:
+    """``n`` and ``rmse`` of each ``model``, given rows with a ``label`` and a column of predictions per model."""
+    errors = (f"sqrt(avg(pow({model} - label, 2))) AS {model}" for model in map(name, models))
+    summary = scored.selectExpr("count(*) AS n", *errors)
+    return summary.unpivot("n", list(models), "model", "rmse").select("model", "n", "rmse")
+
+
 def rank_models(metrics: DataFrame) -> DataFrame:
     """Add ``rank`` to a table with one row per ``model``: by ascending ``rmse``, then by name."""
     return metrics.withColumn("rank", F.row_number().over(Window.orderBy(F.asc_nulls_last("rmse"), "model")))
@@ -45,16 +53,12 @@ def side_by_side(scored: DataFrame, id_column: str, base: str, other: str) -> Da
     ).dropna(subset=["base", "other"])
 
 
-def blend(weight: Column | float, base: str = "base", other: str = "other") -> Column:
+def blend(weight: float, base: str = "base", other: str = "other") -> Column:
     """The mean of two predictions, with ``other`` counted ``weight`` times."""
-    return (F.col(base) + weight * F.col(other)) / (1 + weight)
+    return F.expr(f"({name(base)} + {double(weight)} * {name(other)}) / {double(1 + weight)}")
 
 
 def blend_sweep(paired: DataFrame, weights: Iterable[int] = BLEND_WEIGHTS) -> DataFrame:
     """``n`` and ``rmse`` of the blend at each ``weight``, from one pass over :func:`side_by_side`."""
-    errors = (
-        f"named_struct('weight', {w}, 'rmse', sqrt(avg(pow((base + {w} * other) / {1 + w} - label, 2))))"
-        for w in weights
-    )
-    summary = paired.selectExpr("count(*) AS n", f"array({', '.join(errors)}) AS errors")
-    return summary.selectExpr("n", "inline(errors)").select("weight", "n", "rmse")
+    blends = {str(weight): blend(weight) for weight in weights}
+    return errors_by_column(paired.withColumns(blends), list(blends)).selectExpr("int(model) AS weight", "n", "rmse")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.jobs.classification import classify_table, select_tree
-from reelmill.learning.classifier_search import holdout_report, sweep_depths
-from reelmill.learning.tree_classifier import TreeClassifier
+from reelmill.learning.trees.classifier_search import holdout_thresholds, sweep_depths
+from reelmill.learning.trees.classifier import TreeClassifier
+from reelmill.operators import classifier_quality
 from reelmill.operators.sampling import train_and_validation, with_split
 from reelmill.plans import inputs
 from reelmill.sources.tables import CATEGORIES, ROW_ID, load, table_path
@@ -21,8 +22,12 @@ def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """That tree's confusion counts, F0.2 and ROC areas on the validation rows."""
-    train, validation = train_and_validation(inputs.categorical_examples(spark, data_dir), "id")
-    return holdout_report(TreeClassifier.fit(train, CATEGORIES), validation)
+    return classifier_quality.report(_holdout_thresholds(spark, data_dir))
+
+
+def tree_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That tree's ROC curve on the validation rows, under three views of the ties within a leaf."""
+    return classifier_quality.roc_curves(_holdout_thresholds(spark, data_dir))
 
 
 def depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +49,15 @@ def decision_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_node_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the tree of all labelled rows: each node's rule and class counts."""
-    examples = inputs.categorical_examples(spark, data_dir)
-    return TreeClassifier.fit(examples, CATEGORIES).node_profile(examples)
+    return TreeClassifier.fit(inputs.categorical_examples(spark, data_dir), CATEGORIES).node_profile(spark)
 
 
 def classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the classification job, and read the predictions that it wrote."""
     labelled, unlabelled = table_path(data_dir, "class_train"), table_path(data_dir, "class_predict")
     return classify_table(spark, labelled, unlabelled, new_folder(spark, "classes")).predictions
+
+
+def _holdout_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, validation = train_and_validation(inputs.categorical_examples(spark, data_dir), "id")
+    return holdout_thresholds(TreeClassifier.fit(train, CATEGORIES), validation)

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.jobs import clustering as jobs
-from reelmill.learning import lloyd
-from reelmill.learning.kmeans import fit_kmeans, sweep_cluster_counts
-from reelmill.learning.point_set import PointSet, point_set
+from reelmill.learning.kmeans import lloyd
+from reelmill.learning.kmeans.restarts import fit_kmeans, sweep_cluster_counts
+from reelmill.learning.kmeans.point_set import PointSet, point_set
 from reelmill.learning.scaling import Scaler, as_point
 from reelmill.operators import clusters
 from reelmill.plans import inputs

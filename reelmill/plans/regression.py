@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.jobs.regression import SEARCHES, compare_regressors, regress_table, select_model
 from reelmill.learning import linear
-from reelmill.learning.tree_regressors import fit_boosted, fit_tree
+from reelmill.learning.trees.regressors import fit_boosted, fit_tree
 from reelmill.operators import outliers, profiles
 from reelmill.operators.moments import Moments, moments, moments_by
 from reelmill.operators.sampling import train_and_validation, with_split

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.learning.lloyd import first_points
+from reelmill.learning.kmeans.lloyd import first_points
 from reelmill.operators.cleaning import complete_points
 from reelmill.operators.rankings import with_titles
 from reelmill.plans import inputs

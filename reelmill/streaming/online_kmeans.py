@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.functions.draws import DEFAULT_SEED
-from reelmill.learning.lloyd import centre_table
-from reelmill.learning.point_set import point_set
-from reelmill.learning.sketch import POINTS_PER_CENTRE, Sketch
+from reelmill.learning.kmeans.lloyd import centre_table
+from reelmill.learning.kmeans.point_set import point_set
+from reelmill.learning.kmeans.sketch import POINTS_PER_CENTRE, Sketch
 from reelmill.sources.store import TableStore
 from reelmill.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, commit_batches
 

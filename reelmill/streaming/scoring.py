@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.functions.numeric import all_finite
 from reelmill.learning.linear import LinearModel, least_squares
-from reelmill.learning.tree_classifier import TreeClassifier
+from reelmill.learning.trees.classifier import TreeClassifier
 from reelmill.operators import outliers
 from reelmill.operators.moments import moments
 from reelmill.sources.journal import Journal
@@ -30,7 +30,7 @@ def score_classes(
     spark, folder = arriving.sparkSession, f"{root}/model"
     tree = TreeClassifier.load(spark, folder)
     if tree is None:
-        TreeClassifier.fit(examples, CATEGORIES).save(folder)
+        TreeClassifier.fit(examples, CATEGORIES).save(spark, folder)
         tree = TreeClassifier.load(spark, folder)
     scored = tree.transform(arriving).select(F.col(ROW_ID).alias("id"), "probability", "prediction")
     return append_to_table(scored, root, "predictions", trigger)

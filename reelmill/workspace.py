@@ -6,9 +6,8 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -82,14 +81,10 @@ def materialize_summary(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.createDataFrame(few, rows.schema)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for several passes. A lost partition is recomputed from its source."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into the shared folder and cut their lineage, keeping their partitions as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def balanced(rows: DataFrame, count: int, rows_per_task: int) -> DataFrame:

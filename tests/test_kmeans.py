@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.jobs.clustering import cluster_point_files, cluster_table
-from reelmill.learning import kmeans, lloyd
-from reelmill.learning import point_set as point_sets
-from reelmill.learning.point_set import point_set
+from reelmill.learning import blocks
+from reelmill.learning.kmeans import lloyd, restarts
+from reelmill.learning.kmeans import point_set as point_sets
+from reelmill.learning.kmeans.point_set import point_set
 from reelmill.operators import clusters
 from reelmill.plans import clustering, inputs
 from reelmill.sources.journal import Journal
@@ -59,7 +60,7 @@ def test_assignment_to_many_centres(frame):
 
 
 def test_partial_sums_can_be_added_on_the_cluster(points, monkeypatch):
-    monkeypatch.setattr(point_sets, "DIRECT_SUM_LIMIT", 0)
+    monkeypatch.setattr(blocks, "DIRECT_SUM_LIMIT", 0)
     monkeypatch.setattr(point_sets, "BLOCK_POINTS", 64)
     with points(CLOUD) as cloud:
         assert lloyd.lloyd(cloud, CLOUD[:4], 3) == pytest.approx(brute_force.lloyd(CLOUD, CLOUD[:4], 3))
@@ -87,21 +88,21 @@ def test_a_stopped_run_continues_to_the_same_centres(spark, points, tmp_path, mo
 
 def test_a_tiny_far_group_beside_many_copies_gets_its_centre(frame):
     x = np.vstack([np.zeros((3000, 3)), CLOUD + 20, CLOUD[:2] + 5000])
-    assert sorted(kmeans.fit_kmeans(frame(x), "id", F.col("x"), 3, k=3).sizes) == [2, 300, 3000]
+    assert sorted(restarts.fit_kmeans(frame(x), "id", F.col("x"), 3, k=3).sizes) == [2, 300, 3000]
 
 
 def test_there_are_no_more_centres_than_distinct_points(frame):
     rows = frame([(0.1, 0.7)] * 2000 + [(0.3, 0.7)] * 5 + [(9.0, 9.0)])
-    fit = kmeans.fit_kmeans(rows, "id", F.col("x"), 2, k=5)
+    fit = restarts.fit_kmeans(rows, "id", F.col("x"), 2, k=5)
     assert sorted(fit.sizes) == [1, 5, 2000] and fit.cost == pytest.approx(0)
-    assert [row.k for row in kmeans.sweep_cluster_counts(rows, "id", F.col("x"), 2).collect()] == [2, 3]
+    assert [row.k for row in restarts.sweep_cluster_counts(rows, "id", F.col("x"), 2).collect()] == [2, 3]
 
 
 def test_shared_pass_silhouettes_equal_pairwise_ones(points):
     x = np.vstack([CLOUD, [(50.0, 0.0, 0.0)]])
     models = [x[:2], x[[0, 0, 1, 2, -1]]]
     with points(x) as cloud:
-        scores = kmeans.silhouettes(cloud, lloyd.evaluate_all(cloud, models))
+        scores = restarts.silhouettes(cloud, lloyd.evaluate_all(cloud, models))
     assigned = [brute_force.squared_distances(x, centres).argmin(axis=1) for centres in models]
     assert scores == pytest.approx([brute_force.silhouettes(x, nearest).mean() for nearest in assigned])
 

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelmill.learning.lloyd import first_points
-from reelmill.learning.tree_classifier import TreeClassifier
+from reelmill.learning.kmeans.lloyd import first_points
+from reelmill.learning.trees.classifier import TreeClassifier
 from reelmill.operators.cleaning import complete_points
 from reelmill.operators.rankings import with_titles
 from reelmill.plans import clustering_sql, evaluation_sql, inputs, recommendations_sql, streams, streams_sql

@@ -4,17 +4,20 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from reelmill.jobs.classification import classify_table
-from reelmill.learning.classifier_search import sweep_depths, tune_tree_classifier
-from reelmill.learning.tree_classifier import TreeClassifier
+from reelmill.learning.categories import CategoryCodes
+from reelmill.learning.trees import growth
+from reelmill.learning.trees.classifier import TreeClassifier
+from reelmill.learning.trees.classifier_search import sweep_depths, tune_tree_classifier
 from reelmill.operators.classifier_quality import confusion
 from reelmill.operators.sampling import train_and_validation, with_fold
 from reelmill.plans import classification, inputs
 from reelmill.sources.tables import CATEGORIES, load
 from tests import brute_force, odd_rows
-from tests.support import assert_rows, text_lines
+from tests.support import assert_rows, rows_of, text_lines
 
 FEATURES = ["a", "b", "c", "d"]
 
@@ -38,8 +41,10 @@ def _route(profile, row):
     return path
 
 
-def test_every_split_has_the_greatest_gini_decrease(planted):
-    profile = {row.node: row for row in TreeClassifier.fit(planted, FEATURES, 3).node_profile(planted).collect()}
+@pytest.mark.parametrize("cells_per_pass", [growth.CELLS_PER_PASS, 60])
+def test_every_split_has_the_greatest_gini_decrease(spark, planted, monkeypatch, cells_per_pass):
+    monkeypatch.setattr(growth, "CELLS_PER_PASS", cells_per_pass)
+    profile = {row.node: row for row in TreeClassifier.fit(planted, FEATURES, 3).node_profile(spark).collect()}
     rows = planted.collect()
     paths = [_route(profile, row) for row in rows]
     x, y = np.array([row[1:5] for row in rows]), np.array([row.label for row in rows])
@@ -101,6 +106,36 @@ def test_cross_validation_equals_a_fit_per_setting_and_fold(planted):
     assert max(node.depth for node in tuning.model.nodes.values()) == 3
 
 
+def test_probabilities_equal_those_of_mllibs_variance_tree(planted):
+    vectors = CategoryCodes.fit(planted, FEATURES).with_vector(planted)
+    expected = DecisionTreeRegressor(maxDepth=3).fit(vectors).transform(vectors).select("id", "prediction")
+    scored = TreeClassifier.fit(planted, FEATURES, 3).transform(planted)
+    assert_rows(scored.select("id", "probability"), rows_of(expected))
+
+
+def test_unknown_categories_follow_the_majority(spark, table, tmp_path):
+    schema = "a STRING, label INT"
+    tree = TreeClassifier.fit(table(schema, [("", 0), ('"\\é😀', 0)] + [("common", 1)] * 3), ["a"])
+    tree.save(spark, str(tmp_path))
+    new = table(schema, [("", 0), ('"\\é😀', 0), ("common", 1), ("unseen", 1), (None, 1)])
+    scored = TreeClassifier.load(spark, str(tmp_path)).transform(new)
+    assert_rows(scored.select("a", "prediction"), rows_of(new))
+
+
+def test_the_holdout_curve_encloses_the_reported_areas(spark, small_tables):
+    curves = classification.tree_roc_curve(spark, small_tables).toPandas().sort_values("seq").groupby("ties")
+    report = classification.tree_holdout_report(spark, small_tables).first()
+    for ties, curve in curves:
+        assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(report[f"auc_{ties}"])
+
+
+def test_no_labelled_rows_make_an_empty_leaf(spark, empty_tables):
+    assert_rows(classification.tree_node_profile(spark, empty_tables), [(1, None, 0, None, None, 0, 0)])
+    assert_rows(classification.tree_holdout_report(spark, empty_tables), [(0,) * 4 + (None,) * 6])
+    assert classification.depth_sweep(spark, empty_tables).count() == 9
+    assert classification.classification_job(spark, empty_tables).isEmpty()
+
+
 def test_a_single_row_makes_a_single_leaf(table):
     rows = table("id STRING, a STRING, label INT", [("only", "x", 1)])
     assert_rows(TreeClassifier.fit(rows, ["a"]).decision_paths(rows, "id"), [("only", 0, 1, None, None, 1)])

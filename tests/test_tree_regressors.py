@@ -9,13 +9,14 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from reelmill.jobs.regression import SEARCHES, compare_regressors
-from reelmill.learning import deep_trees, tree_regressors
 from reelmill.learning.scaling import as_vector
+from reelmill.learning.trees import deep, regressors
+from reelmill.learning.trees.boosting import tune_boosted
 from reelmill.operators.sampling import with_fold
 from reelmill.plans import inputs, regression
 from reelmill.sources.tables import MEASURES, table_path
 from tests import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 FEATURES = ["a", "b", "c"]
 
@@ -34,9 +35,9 @@ def grid_rows(table):
 
 @pytest.mark.parametrize("task_cells", [10_000, 12])
 def test_deep_cross_validation_equals_recursive_trees(grid_rows, monkeypatch, task_cells):
-    monkeypatch.setattr(deep_trees, "TASK_CELLS", task_cells)
+    monkeypatch.setattr(deep, "TASK_CELLS", task_cells)
     dealt, depths = grid_rows.selectExpr("*", "int(id) % 2 AS fold"), [0, 2, 5, 30]
-    scores = deep_trees.cross_validate(dealt, FEATURES, depths, [100])
+    scores = deep.cross_validate(dealt, FEATURES, depths, [100])
     for depth in depths:
         expected = []
         for fold in (0, 1):
@@ -47,8 +48,8 @@ def test_deep_cross_validation_equals_recursive_trees(grid_rows, monkeypatch, ta
 
 
 def test_a_table_tree_predicts_like_a_recursive_tree(grid_rows, monkeypatch):
-    monkeypatch.setattr(deep_trees, "TASK_CELLS", 60)
-    scored = deep_trees.fit_table_tree(grid_rows, FEATURES, 6, 100).transform(grid_rows)
+    monkeypatch.setattr(deep, "TASK_CELLS", 60)
+    scored = deep.fit_table_tree(grid_rows, FEATURES, 6, 100).transform(grid_rows)
     expected = brute_force.tree_predictions(X, Y - 1e6, X, 6, THRESHOLDS) + 1e6
     assert_rows(scored.select("id", "prediction"), zip(map(str, range(600)), expected), tolerance=1e-12)
 
@@ -73,13 +74,13 @@ def test_boosting_follows_its_definition(grid_rows):
     for _ in range(3):
         expected += 0.1 * brute_force.tree_predictions(X, 2 * (Y - 1e6 - expected), X, 2, THRESHOLDS)
     rows = grid_rows.withColumn("label", grid_rows.label - 1e6)
-    scored = tree_regressors.fit_boosted(rows, FEATURES, max_depth=2, n_trees=4).transform(rows)
+    scored = regressors.fit_boosted(rows, FEATURES, max_depth=2, n_trees=4).transform(rows)
     assert_rows(scored.select("id", "prediction"), zip(map(str, range(600)), expected))
 
 
 def test_boosted_search_equals_the_cross_validator(grid_rows):
     rows = grid_rows.withColumn("label", grid_rows.label - 1e6)
-    tuning = tree_regressors.tune_boosted(rows, FEATURES, depths=[1, 2], tree_counts=[1, 3], folds=2)
+    tuning = tune_boosted(rows, FEATURES, depths=[1, 2], tree_counts=[1, 3], folds=2)
     boosting = GBTRegressor()
     grid = ParamGridBuilder().addGrid(boosting.maxDepth, [1, 2]).addGrid(boosting.maxIter, [1, 3]).build()
     validator = CrossValidator(
@@ -91,8 +92,22 @@ def test_boosted_search_equals_the_cross_validator(grid_rows):
     assert tuning.best == {"max_depth": 2, "n_trees": 3}
 
 
+def test_the_search_returns_the_ensemble_of_a_plain_fit(grid_rows):
+    rows = grid_rows.withColumn("label", grid_rows.label - 1e6)
+    found = tune_boosted(rows, FEATURES, depths=[2], tree_counts=[12], folds=2).model
+    assert_rows(found.transform(rows), rows_of(regressors.fit_boosted(rows, FEATURES, 2, 12).transform(rows)))
+
+
+def test_no_labelled_rows_give_no_splits_and_no_errors(spark, empty_tables):
+    assert regression.tree_regressor(spark, empty_tables).isEmpty()
+    assert_rows(regression.feature_importances(spark, empty_tables), zip(MEASURES, [0.0] * 7, range(1, 8)))
+    assert {row.mean_rmse for row in regression.tune_tree_regressor(spark, empty_tables).collect()} == {None}
+    ranking = regression.regressor_selection_job(spark, empty_tables)
+    assert_rows(ranking.select("n", "rmse", "rank"), [(0, None, rank) for rank in range(1, 19)])
+
+
 def test_families_and_blends_are_ranked_on_the_same_rows(spark, small_tables):
-    searches = {**SEARCHES, "boosted": partial(tree_regressors.tune_boosted, depths=[2], tree_counts=[2, 4])}
+    searches = {**SEARCHES, "boosted": partial(tune_boosted, depths=[2], tree_counts=[2, 4])}
     comparison = compare_regressors(spark, table_path(small_tables, "regress_train"), searches=searches)
     ranking = comparison.ranking.sort("rank").collect()
     errors = {row.model: row.rmse for row in ranking}

@@ -34,10 +34,3 @@ def test_a_single_machine_gets_one_temporary_folder():
 def test_collecting_stops_at_its_limit(spark):
     assert len(workspace.collect_if_small(spark.range(3), 3)) == 3
     assert workspace.collect_if_small(spark.range(4), 3) is None
-
-
-def test_cache_is_released_after_a_failure(spark):
-    rows = spark.range(77)
-    with pytest.raises(KeyError), workspace.cached(rows):
-        raise KeyError
-    assert not rows.storageLevel.useMemory
