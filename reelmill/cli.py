@@ -1,4 +1,4 @@
-"""Run one of the batch jobs. The exit status is 0 if it succeeded and 1 if it failed."""
+"""Run one of the jobs. The exit status is 0 if it succeeded and 1 if it failed."""
 
 import argparse
 import logging
@@ -11,12 +11,19 @@ from reelmill.jobs import classification, clustering, ingest, merge, ratings, re
 from reelmill.jobs.staged_recommendation import run_stages
 from reelmill.learning.kmeans.lloyd import ITERATIONS
 from reelmill.operators import digits
+from reelmill.operators.cleaning import complete_points
 from reelmill.operators.co_likes import LIKE_THRESHOLD
+from reelmill.operators.outliers import SIGMAS
 from reelmill.session import build_session
 from reelmill.sources import formats
-from reelmill.sources.lines import read_lines
+from reelmill.sources.lines import read_lines, stream_lines
 from reelmill.sources.store import TableStore
-from reelmill.sources.tables import POINT_DIMENSIONS
+from reelmill.sources.tables import CATEGORY_SCHEMA, MEASURE_SCHEMA, POINT_DIMENSIONS, SCHEMAS, read_feature_table
+from reelmill.streaming import monitoring, online_kmeans, scoring
+from reelmill.streaming import ratings as rating_streams
+from reelmill.streaming.feeds import arriving_files
+from reelmill.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all
+from reelmill.workspace import scratch_scope
 
 log = logging.getLogger("reelmill")
 
@@ -30,9 +37,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        outcome = job(spark or build_session(), **arguments)
-        if isinstance(outcome, DataFrame):
-            outcome.show(_SHOWN_ROWS, truncate=False)
+        spark = spark or build_session()
+        with scratch_scope(spark):
+            outcome = job(spark, **arguments)
+            if isinstance(outcome, DataFrame):
+                outcome.show(_SHOWN_ROWS, truncate=False)
     except Exception:
         log.exception("%s failed", command)
         return 1
@@ -70,7 +79,28 @@ def _parser() -> argparse.ArgumentParser:
     add("classify", classification.classify_table, "labelled", "unlabelled", "output", seed=DEFAULT_SEED)
     add("regress", regression.regress_table, "labelled", "unlabelled", "output", seed=DEFAULT_SEED)
     add("compare-regressors", _compare_regressors, "labelled", seed=DEFAULT_SEED)
+    add("remove-outliers", _remove_outliers, "labelled", "store", sigmas=SIGMAS)
     add("cube-digits", _cube_digits, n=3000)
+
+    streams = [
+        add("stream-ingest", _stream_ingest, "inbox", "root"),
+        add("stream-scores", _stream_scores, "inbox", "root"),
+        add("stream-charts", _stream_charts, "inbox", "root", k=10),
+        add("stream-partners", _stream_partners, "inbox", "root"),
+        add("stream-classes", _stream_classes, "labelled", "inbox", "root"),
+        add("stream-values", _stream_values, "labelled", "inbox", "root"),
+        add("stream-quality", _stream_quality, "inbox", "root"),
+        add("stream-centres", _stream_centres, "inbox", "root", k=7, dimensions=POINT_DIMENSIONS),
+    ]
+    for command in streams:
+        command.add_argument(
+            "--every",
+            dest="trigger",
+            metavar="INTERVAL",
+            type=lambda interval: {"processingTime": interval},
+            default=UNTIL_CAUGHT_UP,
+            help="keep running at an interval such as '1 minute', instead of ending once caught up",
+        )
     return parser
 
 
@@ -127,6 +157,59 @@ def _compare_regressors(spark: SparkSession, **arguments) -> DataFrame:
     return regression.compare_regressors(spark, **arguments).ranking
 
 
+def _remove_outliers(spark: SparkSession, labelled: str, store: str, sigmas: float) -> None:
+    """Divide labelled numeric rows into a table to train on and a table of outliers."""
+    rows = read_feature_table(spark, labelled, MEASURE_SCHEMA)
+    regression.set_outliers_aside(TableStore(spark, store), rows, sigmas)
+
+
 def _cube_digits(spark: SparkSession, n: int) -> DataFrame:
     """Print the exact sum and the digit counts of the first n cubes."""
     return digits.digit_profile(digits.powers(spark, n), "value")
+
+
+def _stream_ingest(spark: SparkSession, inbox: str, root: str, trigger: Trigger) -> None:
+    """Load arriving ratings CSV files into a typed table, dropping records that were sent twice."""
+    await_all(rating_streams.ingest_ratings(stream_lines(spark, inbox), root, trigger))
+
+
+def _stream_scores(spark: SparkSession, inbox: str, **options) -> None:
+    """Keep every movie's scores current as ratings arrive."""
+    rating_streams.maintain_scores(_arriving(spark, inbox, "ratings"), **options).awaitTermination()
+
+
+def _stream_charts(spark: SparkSession, inbox: str, **options) -> None:
+    """Keep each month's chart of popular movies current as ratings arrive."""
+    rating_streams.maintain_monthly_charts(_arriving(spark, inbox, "ratings"), **options).awaitTermination()
+
+
+def _stream_partners(spark: SparkSession, inbox: str, **options) -> None:
+    """Keep each movie's best partner current as ratings arrive."""
+    rating_streams.maintain_partners(_arriving(spark, inbox, "ratings"), **options).awaitTermination()
+
+
+def _stream_classes(spark: SparkSession, labelled: str, inbox: str, **options) -> None:
+    """Classify arriving categorical rows with a stored decision tree."""
+    examples = classification.usable_examples(read_feature_table(spark, labelled, CATEGORY_SCHEMA))
+    scoring.score_classes(examples, _arriving(spark, inbox, "class_predict"), **options).awaitTermination()
+
+
+def _stream_values(spark: SparkSession, labelled: str, inbox: str, **options) -> None:
+    """Predict arriving numeric rows with a stored linear model."""
+    examples = regression.usable_examples(read_feature_table(spark, labelled, MEASURE_SCHEMA))
+    scoring.score_values(examples, _arriving(spark, inbox, "regress_predict"), **options).awaitTermination()
+
+
+def _stream_quality(spark: SparkSession, inbox: str, **options) -> None:
+    """Keep each classifier's confusion counts and F-score current as its log arrives."""
+    monitoring.monitor_classifiers(_arriving(spark, inbox, "classifier_log"), **options).awaitTermination()
+
+
+def _stream_centres(spark: SparkSession, inbox: str, dimensions: int, **options) -> None:
+    """Keep k-means centres learning from arriving points."""
+    points = complete_points(_arriving(spark, inbox, "points"), dimensions)
+    online_kmeans.learn_centres(points, "point_id", dimensions, **options).awaitTermination()
+
+
+def _arriving(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    return arriving_files(spark, inbox, SCHEMAS[table])

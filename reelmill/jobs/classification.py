@@ -4,13 +4,14 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmill.functions.draws import DEFAULT_SEED
-from reelmill.learning.trees.classifier_search import tune_tree_classifier
 from reelmill.learning.trees.classifier import TreeClassifier
+from reelmill.learning.trees.classifier_search import tune_tree_classifier
 from reelmill.learning.tuning import Tuning
 from reelmill.operators.classifier_quality import confusion
-from reelmill.operators.cleaning import labelled_categories
+from reelmill.operators.cleaning import is_labelled, labelled_categories
 from reelmill.operators.sampling import train_and_validation
 from reelmill.sources.outputs import write_predictions
 from reelmill.sources.tables import CATEGORIES, CATEGORY_SCHEMA, CLASS, ROW_ID, read_feature_table
@@ -62,14 +63,14 @@ def classify_table(
     Both inputs are headerless CSV or Parquet with an id, 22 categories and a label.
     """
     rows = read_feature_table(spark, labelled, CATEGORY_SCHEMA)
-    examples = usable_examples(rows)
-    class_counts = dict(sorted(examples.groupBy("label").count().collect()))
-    dropped = rows.count() - sum(class_counts.values())
+    label = F.when(is_labelled(CATEGORIES, CLASS), F.col(CLASS).try_cast("int"))
+    class_counts = dict(rows.groupBy(label).count().collect())
+    dropped = class_counts.pop(None, 0)
     log.info("labelled rows per class: %s; dropped as unusable: %d", class_counts, dropped)
     if not class_counts:
         log.warning("%s has no usable row to learn from, so every prediction is 0", labelled)
 
-    selection = select_tree(examples, seed)
+    selection = select_tree(usable_examples(rows), seed)
     scored = selection.tuning.model.transform(read_feature_table(spark, unlabelled, CATEGORY_SCHEMA))
     scored = scored.selectExpr(ROW_ID, "double(prediction) AS prediction")
     predictions = write_predictions(scored, output, ROW_ID, "prediction")

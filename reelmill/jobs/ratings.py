@@ -12,7 +12,7 @@ from reelmill.operators import co_likes, partners, rankings
 from reelmill.sources import formats
 from reelmill.sources.lines import read_lines
 from reelmill.sources.outputs import read_keyed, write_keyed
-from reelmill.workspace import materialize, materialize_summary
+from reelmill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +48,7 @@ def average_ratings(spark: SparkSession, ratings: str, output_prefix: str) -> Ra
 def best_movies(spark: SparkSession, ratings: str, catalogue: str, k: int = 10) -> RatingsReport:
     """List the best titles by mean, damped and popularity score, each list in rank order."""
     rows, tally = _scan(spark, ratings)
-    charts = materialize_summary(rankings.top_movies(rankings.movie_scores(rows), k), "charts")
-    titled = rankings.with_titles(charts, formats.read_catalogue(spark, catalogue))
-    listed = titled.select("metric", "rank", "movie_id", "title", "score").orderBy("metric", "rank")
-    return _report(listed, tally)
+    return _report(rankings.top_titles(rankings.movie_scores(rows), formats.read_catalogue(spark, catalogue), k), tally)
 
 
 def recommend_movies(

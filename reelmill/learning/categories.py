@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.sqltext import name, string
+from reelmill.functions.sqltext import constant, name, string
 from reelmill.learning.scaling import as_point
 from reelmill.operators.ordering import number_rows
 from reelmill.workspace import collect_if_small, materialize, small_table
@@ -46,8 +46,10 @@ class CategoryCodes:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "CategoryCodes":
         """Learn the codes of all features in one pass."""
-        values = rows.unpivot([], list(features), "feature", "category").dropna()
-        counts = values.groupBy("feature", "category").agg(F.count("*").alias("n"))
+        values = rows.selectExpr(f"posexplode(array({', '.join(map(name, features))})) AS (position, category)")
+        feature = F.get(constant(list(features), "ARRAY<STRING>"), "position").alias("feature")
+        counts = values.dropna().groupBy("position", "category").agg(F.count("*").alias("n"))
+        counts = counts.select(feature, "category", "n")
         few = collect_if_small(counts, LOCAL_CATEGORIES)
         if few is None:
             numbered = number_rows(counts, [F.desc("n"), "category"], "code", by=["feature"])

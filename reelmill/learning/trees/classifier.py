@@ -53,6 +53,11 @@ class Node:
         """The share of class 1; 0 for the root of a tree without rows."""
         return self.n1 / max(self.n0 + self.n1, 1)
 
+    @property
+    def impurity(self) -> float:
+        """The Gini impurity times the number of rows."""
+        return 2 * self.n0 * self.probability
+
 
 @dataclass(frozen=True)
 class TreeClassifier:
@@ -96,6 +101,14 @@ class TreeClassifier:
         """The number of splits on the longest path."""
         return self.nodes[max(self.nodes)].depth
 
+    def importances(self, features: Sequence[str]) -> dict[str, float]:
+        """Each feature's share of the drop in Gini impurity that the splits achieve; 0 if none tests it."""
+        drops = dict.fromkeys(features, 0.0)
+        for number, node in self.nodes.items():
+            if node.feature:
+                drops[node.feature] += node.impurity - sum(self.nodes[2 * number + side].impurity for side in (0, 1))
+        return {feature: drop / (sum(drops.values()) or 1) for feature, drop in drops.items()}
+
     def left_categories(self, node: Node) -> list[str]:
         """The categories that ``node`` sends to its left child."""
         return sorted(self.categories[node.feature][code] for code in node.left)

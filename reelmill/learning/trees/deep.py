@@ -45,7 +45,8 @@ _LEVELS_PER_PIECE = 6
 class TableTree:
     """A fitted tree as a table of ``pieces``, each holding a few levels of ``nodes`` below its ``root``.
 
-    Within a piece nodes are numbered from 1 again. Node k sends values of ``feature`` below ``threshold`` to 2k.
+    Within a piece a node's ``place`` counts from 1 again. Place k sends values of its ``feature`` below its
+    ``threshold`` to place 2k. The deepest piece starts at ``depth``.
     """
 
     features: Sequence[str]
@@ -54,19 +55,18 @@ class TableTree:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf`` and ``prediction``, by one join per piece on the longest path."""
-        turn = f"IF(_node.feature <> {LEAF}, int(get(_x, _node.feature) >= _node.threshold), NULL)"
-        step = {
-            "leaf": F.expr(f"nvl(2 * leaf + {turn}, leaf)"),
-            "prediction": F.expr("nvl(_node.prediction, prediction)"),
-            "_node": F.expr(f"try_element_at(_nodes, 2 * _node.place + {turn})"),
+        turn = "int(get(_x, _at.feature) >= _at.threshold)"
+        walk = f"""aggregate(sequence(2, {_LEVELS_PER_PIECE}), _nodes[1],
+                             (_at, level) -> IF(_at.feature = {LEAF}, _at, _nodes[2 * _at.place + {turn}]))"""
+        reached = {
+            "leaf": F.expr(f"nvl(int(IF(_at.feature = {LEAF}, _at.node, 2 * _at.node + {turn})), leaf)"),
+            "prediction": F.expr("nvl(_at.prediction, prediction)"),
         }
         routed = rows.withColumns({"_x": as_point(self.features), "leaf": F.lit(1), "prediction": F.lit(0.0)})
         for depth in range(0, self.depth + 1, _LEVELS_PER_PIECE):
             pieces = self.pieces.where(F.col("depth") == depth).selectExpr("int(root) AS leaf", "nodes AS _nodes")
-            routed = routed.join(pieces, "leaf", "left").withColumn("_node", F.expr("try_element_at(_nodes, 1)"))
-            for _ in range(_LEVELS_PER_PIECE):
-                routed = routed.withColumns(step)
-            routed = routed.drop("_nodes", "_node")
+            routed = routed.join(pieces, "leaf", "left").withColumn("_at", F.expr(walk))
+            routed = routed.withColumns(reached).drop("_nodes", "_at")
         return routed.select(*rows.columns, "leaf", "prediction")
 
 
@@ -81,7 +81,7 @@ def fit_table_tree(rows: DataFrame, features: Sequence[str], max_depth: int, max
         .selectExpr("*", f"depth % {_LEVELS_PER_PIECE} AS below", "shiftright(node, below) AS root")
         .selectExpr("*", "int(node - shiftleft(root - 1, below)) AS place")
     )
-    entries = "collect_list(struct(place, struct(place, feature, threshold, prediction)))"
+    entries = "collect_list(struct(place, struct(place, node, feature, threshold, prediction)))"
     pieces = nodes.groupBy("root").agg(F.min("depth").alias("depth"), F.expr(f"map_from_entries({entries}) AS nodes"))
     pieces = materialize(pieces, "tree-pieces")
     return TableTree(features, pieces, pieces.agg(F.max("depth")).first()[0] or 0)

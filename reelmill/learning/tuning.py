@@ -1,4 +1,4 @@
-"""What all model searches share: picking the winner of a grid, and the shape of their result."""
+"""What all model selection shares: the result of a search, and rankings of settings and of features."""
 
 import statistics
 from collections.abc import Mapping, Sequence
@@ -21,6 +21,13 @@ class Tuning(Generic[Model]):
     model: Model
 
 
+def rank_features(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
+    """Each ``feature`` with its ``importance`` and ``rank``, the most important first and ties by name."""
+    ranked = sorted(importances, key=lambda feature: (-importances[feature], feature))
+    rows = [(feature, importances[feature], rank) for rank, feature in enumerate(ranked, start=1)]
+    return small_table(spark, rows, "feature STRING, importance DOUBLE, rank INT")
+
+
 def rank_settings(
     spark: SparkSession,
     fold_scores: Mapping[tuple, Sequence[float | None]],

@@ -170,7 +170,8 @@ def _area_limits(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 def _by_class(scored: DataFrame) -> DataFrame:
     """Add how many ``positives`` and ``negatives`` each row stands for."""
     weight = "weight" if "weight" in scored.columns else "1L"
-    return scored.selectExpr("*", f"IF(label = 1, {weight}, 0) AS positives", f"IF(label = 1, 0, {weight}) AS negatives")
+    positives, negatives = f"IF(label = 1, {weight}, 0)", f"IF(label = 1, 0, {weight})"
+    return scored.selectExpr("*", f"{positives} AS positives", f"{negatives} AS negatives")
 
 
 def _class_counts() -> list[Column]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.numeric import all_elements_finite, all_finite
@@ -31,8 +31,14 @@ def complete_points(points: DataFrame, dimensions: int) -> DataFrame:
     return points.where((F.size("x") == dimensions) & all_elements_finite(F.col("x")))
 
 
+def is_labelled(features: Sequence[str], label: str) -> Column:
+    """True for a row of text columns that has all its categories and a label of exactly ``0`` or ``1``."""
+    tests = [f"{name(feature)} IS NOT NULL" for feature in features]
+    return F.expr(" AND ".join([*tests, f"{name(label)} IN ('0', '1')"]))
+
+
 def labelled_categories(rows: DataFrame, id_column: str, features: Sequence[str], label: str) -> DataFrame:
-    """``id``, the features and an integer ``label`` of the complete rows labelled exactly ``0`` or ``1``."""
-    usable = drop_incomplete(rows, features).where(F.col(label).isin("0", "1"))
+    """``id``, the features and an integer ``label`` of the rows that pass :func:`is_labelled`."""
+    usable = rows.where(is_labelled(features, label))
     kept = {feature: (feature, "STRING") for feature in features}
     return conform_columns(usable, {"id": (id_column, "STRING"), **kept, "label": (label, "INT")})

@@ -1,4 +1,4 @@
-"""Assign points to centres and judge the clusters. Points are an array column ``x``."""
+"""Assign points to centres and evaluate the clusters. Points are an array column ``x``."""
 
 from collections.abc import Mapping, Sequence
 

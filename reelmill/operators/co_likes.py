@@ -44,10 +44,17 @@ def like_counts(likes: DataFrame, by: str) -> DataFrame:
     return likes.groupBy(by).agg(F.count("*").alias("n_likes"))
 
 
+def users_above(likes: DataFrame, limit: int) -> DataFrame | None:
+    """The ``user_id`` of the users with more than ``limit`` rows; ``None`` if there are none."""
+    busy = like_counts(likes, "user_id").where(F.col("n_likes") > limit).select("user_id")
+    busy = materialize_summary(busy, "busy-users")
+    return None if busy.isEmpty() else busy
+
+
 def large_baskets(likes: DataFrame) -> DataFrame | None:
     """``user_id`` and basket ``size`` of the users with more rows than a chunk; ``None`` if there are none."""
-    busy = materialize_summary(like_counts(likes, "user_id").where(F.col("n_likes") > CHUNK_SIZE), "busy-users")
-    if busy.isEmpty():
+    busy = users_above(likes, CHUNK_SIZE)
+    if busy is None:
         return None
     theirs = likes.join(busy, "user_id", "left_semi").select("user_id", "movie_id").distinct()
     return materialize_summary(like_counts(theirs, "user_id").toDF("user_id", "size"), "large-baskets")

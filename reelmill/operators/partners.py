@@ -15,16 +15,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.draws import DEFAULT_SEED, uniform
 from reelmill.operators import co_likes
 from reelmill.operators.ordering import top_per_group
 from reelmill.workspace import materialize
 
+# A user with more likes than this is heavy, and is spared by ``near_best_partners``.
+LIGHT_BASKET = 256
+
 _MASK_BITS = 62
 
 
 def top_partners(likes: DataFrame, k: int = 10) -> DataFrame:
-    """Each movie's ``k`` most often co-liked movies: ``rank``, ``partner_id`` and ``n_users``."""
+    """Each movie's ``k`` most often co-liked movies: ``rank``, ``partner_id`` and ``n_users``.
+
+    If a column ``active`` marks the likes of some movies, only those movies' rows are reliable.
+    """
     large = co_likes.large_baskets(likes)
     giants = pick_giants(large)
     counts = co_likes.count_tiles(co_likes.tiles(likes.where(~is_one_of(giants)), large))
@@ -41,38 +46,28 @@ def best_of_counts(counts: DataFrame) -> DataFrame:
     return _top(counts, 1).selectExpr("movie_id", "other_id AS partner_id", "n_users")
 
 
-def estimate_best_partners(
-    likes: DataFrame, min_users: int = 20, evidence: int = 400, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """A near-best ``partner_id`` and its ``est_users`` for every movie with ``min_users`` likers or more.
+def near_best_partners(likes: DataFrame, min_users: int = 20, quality: float = 0.8) -> DataFrame:
+    """A ``partner_id`` with at least ``quality`` times the best count, without forming heavy users' pairs.
 
-    Rarer movies can't be in a pair that strong, so they leave the baskets first. One linear pass then
-    bounds each movie's best count from below, and the movie consults only a random share of its likers,
-    large enough to meet its best partner ``evidence`` times. The relative error is about
-    1/sqrt(evidence), and a movie's work stops growing with its audience. Weaker pairs are counted exactly.
+    Light users alone pick each movie's partner. Heavy users are merely looked up, to make its ``n_users``
+    exact and to bound what any rival could reach. Only a movie whose partner that bound doesn't vouch
+    for is searched in full. Movies that can't have ``min_users`` in common with any other get no row.
     """
-    known = co_likes.like_counts(likes, "movie_id").where(F.col("n_likes") >= min_users)
-    likes = likes.join(materialize(known, "known-movies"), "movie_id")
-    rates = materialize(_sampling_rates(likes, evidence), "sampling-rates")
-    large = co_likes.large_baskets(likes)
-    giants = pick_giants(large)
-    rate = F.coalesce("rate", F.lit(1.0))
-    consulted = (
-        likes.where(~is_one_of(giants))
-        .join(rates, "movie_id", "left")
-        .withColumn("active", uniform("user_id", "movie_id", seed=seed, purpose="likers") < rate)
-    )
-    estimates = (
-        co_likes.tiles(consulted, large)
-        .selectExpr("explode(anchors) AS movie_id", "active", "passive")
-        .selectExpr("movie_id", "explode(concat(active, passive)) AS other_id")
-        .where("movie_id <> other_id")
-        .groupBy("movie_id", "other_id")
-        .count()
-        .join(rates, "movie_id", "left")
-        .select("movie_id", "other_id", (F.col("count") / rate).alias("n_users"))
-    )
-    return strongest(estimates, likes, giants, 1).selectExpr("movie_id", "partner_id", "n_users AS est_users")
+    heavy = co_likes.users_above(likes, LIGHT_BASKET)
+    light = likes if heavy is None else likes.join(heavy, "user_id", "left_anti")
+    picked = best_of_counts(co_likes.both_ways(co_likes.count_tiles(co_likes.tiles(light, None))))
+    if heavy is None:
+        return picked.where(F.col("n_users") >= min_users)
+
+    heavy_likes = materialize(likes.join(heavy, "user_id", "left_semi").distinct(), "heavy-likes")
+    checked = _with_heavy_users(picked, heavy_likes).where(F.col("ceiling") >= min_users)
+    checked = materialize(checked, "checked-partners")
+    vouched_for = F.col("n_users") >= quality * F.col("ceiling")
+    settled, doubtful = checked.where(vouched_for).drop("ceiling"), checked.where(~vouched_for).select("movie_id")
+    if doubtful.isEmpty():
+        return settled
+    marked = likes.join(doubtful.withColumn("active", F.lit(True)), "movie_id", "left").fillna({"active": False})
+    return settled.unionByName(best_partners(marked).join(doubtful, "movie_id", "left_semi"))
 
 
 def with_audience_share(partners: DataFrame, likes: DataFrame) -> DataFrame:
@@ -138,7 +133,7 @@ def is_one_of(users: Sequence[int]) -> Column:
     return F.col("user_id").isin(list(users))
 
 
-def strongest(counts: DataFrame, likes: DataFrame, giants: list, k: int) -> DataFrame:
+def strongest(counts: DataFrame, likes: DataFrame, giants: Sequence[int], k: int) -> DataFrame:
     """The top ``k`` partners, from directed ``counts`` over everybody but the ``giants``."""
     if giants:
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _giant_number(giants))
@@ -158,26 +153,24 @@ def _proposals(likes: DataFrame, best: DataFrame) -> DataFrame:
     return likes.join(best, "movie_id").selectExpr("user_id", "partner_id AS movie_id", "n_users")
 
 
-def _sampling_rates(likes: DataFrame, evidence: int) -> DataFrame:
-    """A ``rate`` below 1 for the movies known to share more than ``evidence`` likers with some other.
+def _with_heavy_users(picked: DataFrame, heavy_likes: DataFrame) -> DataFrame:
+    """Complete the ``n_users`` of partners that light users picked, and add the ``ceiling`` of any rival's.
 
-    Each basket vouches only for the pairs with its best known movie, which can't overstate a count.
+    A rival has no more light users than the partner, and at best all the movie's heavy ones.
     """
-    hits = likes.where(F.col("n_likes") > evidence)
-    best_known = hits.groupBy("user_id").agg(F.max_by("movie_id", F.struct("n_likes", "movie_id")))
-    vouched = (
-        hits.distinct()
-        .join(materialize(best_known.toDF("user_id", "other_id"), "best-known"), "user_id")
-        .where("movie_id <> other_id")
-        .groupBy("movie_id", "other_id")
-        .count()
-        .where(F.col("count") > evidence)
+    picked = materialize(picked, "picked-partners")
+    also_liked = heavy_likes.selectExpr("user_id", "movie_id AS partner_id", "1L AS n_users")
+    votes = (
+        heavy_likes.join(picked.drop("n_users"), "movie_id", "left")
+        .join(also_liked, ["user_id", "partner_id"], "left")
+        .selectExpr("movie_id", "partner_id", "nvl(n_users, 0) AS n_users", "1L AS ceiling")
     )
-    return co_likes.both_ways(vouched).groupBy("movie_id").agg((evidence / F.max("count")).alias("rate"))
+    both = picked.withColumn("ceiling", F.col("n_users")).unionByName(votes)
+    return both.groupBy("movie_id", "partner_id").agg(*(F.sum(c).alias(c) for c in ("n_users", "ceiling")))
 
 
-def _giant_number(giants: list) -> Column:
-    return (F.array_position(F.lit(giants), F.col("user_id")) - 1).cast("int")
+def _giant_number(giants: Sequence[int]) -> Column:
+    return (F.array_position(F.lit(list(giants)), F.col("user_id")) - 1).cast("int")
 
 
 def _partners_among_giants(masks: DataFrame, n_giants: int, k: int) -> DataFrame:

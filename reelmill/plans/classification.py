@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.jobs.classification import classify_table, select_tree
-from reelmill.learning.trees.classifier_search import holdout_thresholds, sweep_depths
 from reelmill.learning.trees.classifier import TreeClassifier
+from reelmill.learning.trees.classifier_search import holdout_thresholds, sweep_depths
+from reelmill.learning.tuning import rank_features
 from reelmill.operators import classifier_quality
 from reelmill.operators.sampling import train_and_validation, with_split
 from reelmill.plans import inputs
@@ -52,6 +53,12 @@ def tree_node_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return TreeClassifier.fit(inputs.categorical_examples(spark, data_dir), CATEGORIES).node_profile(spark)
 
 
+def category_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the categorical features by how much that tree relies on them; most it doesn't test at all."""
+    tree = TreeClassifier.fit(inputs.categorical_examples(spark, data_dir), CATEGORIES)
+    return rank_features(spark, tree.importances(CATEGORIES))
+
+
 def classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the classification job, and read the predictions that it wrote."""
     labelled, unlabelled = table_path(data_dir, "class_train"), table_path(data_dir, "class_predict")

@@ -1,4 +1,4 @@
-"""Judge the classifiers and regressors whose outputs were logged."""
+"""Evaluate the classifiers and regressors whose outputs were logged."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -12,7 +12,7 @@ from reelmill.sources.tables import load
 
 
 def audit_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivered file's valid, header and faulty lines, to judge the delivery before using it."""
+    """Count each delivered file's valid, header and faulty lines, to check the delivery before using it."""
     return formats.audit(formats.parse_ratings(load(spark, data_dir, "rating_lines")))
 
 

@@ -15,6 +15,11 @@ def movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.movie_scores(inputs.rating_history(spark, data_dir))
 
 
+def top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best titles of all time under each score."""
+    return rankings.top_titles(movie_scores(spark, data_dir), load(spark, data_dir, "movies"))
+
+
 def ranked_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated title's position among all rated movies, under each score."""
     ranks = rankings.overall_ranks(movie_scores(spark, data_dir))

@@ -23,9 +23,9 @@ FROM listed JOIN {scores_of(HISTORY)} USING (movie_id) WHERE genre <> '' QUALIFY
 
 DELIVERY_MEANS = f"SELECT movie_id, mean_rating FROM {scores_of(DELIVERY)}"
 
-DELIVERY_CHARTS = f"""
+_CHARTS = """
 WITH scores AS (
-    UNPIVOT (SELECT movie_id, mean_rating AS mean, damped, popularity FROM {scores_of(DELIVERY)})
+    UNPIVOT (SELECT movie_id, mean_rating AS mean, damped, popularity FROM {scores})
     ON mean, damped, popularity INTO NAME metric VALUE score),
 charts AS (
     SELECT *, row_number() OVER (PARTITION BY metric ORDER BY round(score, 9) DESC, movie_id)::INT AS rank
@@ -33,6 +33,10 @@ charts AS (
 SELECT metric, rank, movie_id, title, score FROM charts JOIN movies USING (movie_id)
 """
 
+HISTORY_CHARTS = _CHARTS.format(scores=scores_of(HISTORY))
+
+DELIVERY_CHARTS = _CHARTS.format(scores=scores_of(DELIVERY))
+
 REFRESH_MOVIE_SCORES = f"""
 SELECT movie_id, coalesce(earlier.n, 0) AS n_before, later.* EXCLUDE (movie_id)
 FROM {scores_of(ALL_RATINGS)} later LEFT JOIN {scores_of(HISTORY)} earlier USING (movie_id)

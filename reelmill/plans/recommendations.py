@@ -54,8 +54,9 @@ def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A near-best partner for each movie with twenty likers or more, at a bounded cost per movie."""
-    return partners.estimate_best_partners(_likes(spark, data_dir))
+    """A near-best partner for each movie that shares twenty likers with another, sparing large baskets."""
+    found = partners.near_best_partners(_likes(spark, data_dir))
+    return found.selectExpr("movie_id", "partner_id", "double(n_users) AS est_users")
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.jobs.regression import SEARCHES, compare_regressors, regress_table, select_model
 from reelmill.learning import linear
 from reelmill.learning.trees.regressors import fit_boosted, fit_tree
+from reelmill.learning.tuning import rank_features
 from reelmill.operators import outliers, profiles
 from reelmill.operators.moments import Moments, moments, moments_by
 from reelmill.operators.sampling import train_and_validation, with_split
@@ -65,10 +66,7 @@ def tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how much their splits reduce a tree's squared error."""
-    shares = fit_tree(inputs.numeric_examples(spark, data_dir), MEASURES).importances()
-    ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
-    rows = [(feature, shares[feature], rank) for rank, feature in enumerate(ranked, start=1)]
-    return small_table(spark, rows, "feature STRING, importance DOUBLE, rank INT")
+    return rank_features(spark, fit_tree(inputs.numeric_examples(spark, data_dir), MEASURES).importances())
 
 
 def boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:

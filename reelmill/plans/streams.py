@@ -11,14 +11,14 @@ from reelmill.sources.store import TableStore
 from reelmill.sources.tables import POINT_DIMENSIONS, SCHEMAS, load
 from reelmill.streaming import monitoring, online_kmeans, ratings, scoring
 from reelmill.streaming.feeds import backfill
+from reelmill.streaming.sinks import await_all
 from reelmill.workspace import new_folder
 
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that arriving ratings lines fill, without records that were sent twice."""
     root = new_folder(spark, "ingestion")
-    for query in ratings.ingest_ratings(backfill(load(spark, data_dir, "rating_lines")), root):
-        query.awaitTermination()
+    await_all(ratings.ingest_ratings(backfill(load(spark, data_dir, "rating_lines")), root))
     return spark.read.schema(SCHEMAS["ratings"]).parquet(f"{root}/ratings")
 
 

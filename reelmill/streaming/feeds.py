@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 from reelmill.workspace import new_folder
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int = 1000
+) -> DataFrame:
     """The rows of the Parquet files in ``folder``, present and future, as a stream."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

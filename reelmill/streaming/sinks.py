@@ -4,17 +4,20 @@ Starting a job on the same root again continues it. By default a job works off w
 pass ``trigger={"processingTime": "1 minute"}`` to keep it running.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelmill.sources.store import TableStore
+from reelmill.workspace import scratch_scope
 
 Trigger = Mapping[str, object]
 
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+_POLL_SECONDS = 5
+
 # State that never expires must not live on the heap. These apply unless the session has chosen otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,13 +51,24 @@ def commit_batches(
             # The tables have this batch, but the stream's own state advances only if it is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.commit(batch_id=batch_id):
+        with scratch_scope(spark), store.commit(batch_id=batch_id):
             apply(store, batch)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit)
     return _start(spark, writer, f"{root}/checkpoints/commits", trigger)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for the queries of one job. As soon as any fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     """A query copies the session's settings when it starts, so the session gets its own back afterwards."""
     unset = [setting for setting in _STATE_SETTINGS if spark.conf.get(setting, None) is None]

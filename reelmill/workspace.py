@@ -1,4 +1,4 @@
-"""Where intermediate results live: the cluster's shared folder, executor caches and small local tables."""
+"""Where intermediate results live: the cluster's shared folder, and small local tables."""
 
 import atexit
 import math
@@ -6,8 +6,10 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,11 +24,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_ROWS = 50_000
 
 # How many chains of Spark jobs may be under way at once.
-CONCURRENT_JOBS = 15
+CONCURRENT_JOBS = 4
 
 # With more rows than this for each core, a scan's own splits already keep the cluster busy.
 _ROWS_PER_BUSY_CORE = 2_000_000
 
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -57,12 +61,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/reelmill-{application}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new Parquet folder and return a scan of it."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
@@ -70,7 +68,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     broadcasts them if they are under its threshold, and otherwise sees a plain shuffle join whose hot
     partitions adaptive execution can split.
     """
-    return write_and_read(rows, new_folder(rows.sparkSession, label))
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, mode="errorifexists")
+    _materialized.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that :func:`materialize` made inside, so that they don't pile up.
+
+    DataFrames that were built inside must be used up by then.
+    """
+    made: list[str] = []
+    outer = _materialized.set(made)
+    try:
+        yield
+    finally:
+        _materialized.reset(outer)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize_summary(rows: DataFrame, label: str) -> DataFrame:
@@ -107,7 +124,7 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     """
     shared_folder(spark)
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
 
 

@@ -1,10 +1,13 @@
 """The command line runs jobs and reports through its exit status."""
 
+import shutil
+
 import pytest
 
 from reelmill.cli import main
 from reelmill.jobs.refresh import current_scores
 from reelmill.sources.store import TableStore
+from reelmill.sources.tables import load, table_path
 from tests.support import assert_rows, text_lines
 
 
@@ -36,3 +39,33 @@ def test_incremental_jobs_start_from_an_empty_store(spark, delivery, tmp_path):
     assert_rows(store.read("ratings").select("movie_id", "rating"), [(10, 4.0), (20, 5.0)])
     assert_rows(current_scores(store).select("movie_id", "damped"), [(10, 2.0), (20, 2.5)])
     assert_rows(store.read("partners"), [(10, 20, 1), (20, 10, 1)])
+
+
+def test_ingested_ratings_feed_the_other_streams(spark, delivery, tmp_path):
+    inbox, typed = tmp_path / "inbox", tmp_path / "typed"
+    inbox.mkdir()
+    shutil.copy(delivery, inbox)
+    assert main(["stream-ingest", str(inbox), str(typed)], spark) == 0
+    for job in ("scores", "charts", "partners"):
+        assert main([f"stream-{job}", str(typed / "ratings"), str(tmp_path / job)], spark) == 0
+        assert_rows(TableStore(spark, str(tmp_path / job)).read(job).select("movie_id"), [(10,), (20,)])
+
+
+@pytest.mark.parametrize(("job", "tables"), [("stream-classes", "class"), ("stream-values", "regress")])
+def test_scoring_streams_score_every_arrival(spark, small_tables, tmp_path, job, tables):
+    arrivals, inbox, root = load(spark, small_tables, f"{tables}_predict"), str(tmp_path / "in"), str(tmp_path / "job")
+    arrivals.write.parquet(inbox)
+    assert main([job, table_path(small_tables, f"{tables}_train"), inbox, root], spark) == 0
+    assert spark.read.parquet(f"{root}/predictions").count() == arrivals.count()
+
+
+@pytest.mark.parametrize(("job", "table"), [("stream-quality", "classifier_log"), ("stream-centres", "points")])
+def test_watching_streams_commit_their_batch(spark, small_tables, tmp_path, job, table):
+    load(spark, small_tables, table).write.parquet(str(tmp_path / "in"))
+    assert main([job, str(tmp_path / "in"), str(tmp_path / "job")], spark) == 0
+    assert TableStore(spark, str(tmp_path / "job")).notes["batch_id"] == 0
+
+
+def test_outliers_are_set_aside(spark, odd_tables, tmp_path):
+    assert main(["remove-outliers", table_path(odd_tables, "regress_train"), str(tmp_path)], spark) == 0
+    assert TableStore(spark, str(tmp_path)).read("outliers").count() == 1

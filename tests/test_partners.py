@@ -1,7 +1,6 @@
 """Tiled and masked pair counting gives exactly what counting every pair gives."""
 
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,20 +82,19 @@ def test_frequent_pairs_are_exactly_those_above_the_share(table):
     assert_rows(co_likes.frequent_pairs(table(LIKES, likes), 0.09), expected)
 
 
-def test_estimated_partners_are_nearly_the_best(table, monkeypatch):
+@pytest.mark.parametrize("collectors", [0, 25])
+def test_near_best_partners_keep_their_guarantee(table, monkeypatch, collectors):
+    """One user likes everything. The collectors are heavy too, and the only ones to like movies 900 and 901."""
     monkeypatch.setattr(co_likes, "CHUNK_SIZE", 64)
+    monkeypatch.setattr(partners, "LIGHT_BASKET", 32)
     chance, movies = random.Random(7), range(400)
     fame = [1 / (1 + movie) for movie in movies]
     likes = {(user, movie) for user in range(8_000) for movie in chance.choices(movies, fame, k=6)}
     likes |= {(-1, movie) for movie in movies}
+    likes |= {(-2 - user, movie) for user in range(collectors) for movie in [900, 901, *chance.sample(movies, 40)]}
     true, best = brute_force.pair_counts(likes), {movie: n for movie, _, n in brute_force.best_partners(likes)}
-    estimated = partners.estimate_best_partners(table(LIKES, with_repeats(sorted(likes))))
+    estimated = partners.near_best_partners(table(LIKES, with_repeats(sorted(likes))))
     found = {movie: rest for movie, *rest in rows_of(estimated)}
-    outcomes = Counter()
-    for movie in (movie for movie in best if best[movie] >= 20):
-        partner, estimate = found[movie]
-        assert true[movie, partner] >= 0.8 * best[movie]
-        assert estimate == pytest.approx(true[movie, partner], rel=0.2)
-        outcomes["exact" if estimate == best[movie] else "sampled"] += 1
-    assert outcomes["exact"] and outcomes["sampled"]
-    assert all(true[movie, partner] for movie, (partner, _) in found.items())
+    assert {movie for movie in best if best[movie] >= 20} <= set(found)
+    for movie, (partner, n_users) in found.items():
+        assert n_users == true[movie, partner] >= 0.8 * best[movie]

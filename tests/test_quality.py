@@ -1,7 +1,6 @@
 """Model metrics against hand-worked cases, pair counting and MLlib's evaluators."""
 
 import numpy as np
-import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from reelmill.operators import classifier_quality as quality

@@ -42,6 +42,7 @@ STATEMENTS = {
     recommendations.recommend_movies_job: recommendations_sql.DELIVERY_PARTNERS,
     recommendations.refresh_co_like_counts: recommendations_sql.REFRESH_CO_LIKE_COUNTS,
     rankings.movie_scores: rankings_sql.MOVIE_SCORES,
+    rankings.top_titles: rankings_sql.HISTORY_CHARTS,
     rankings.ranked_titles: rankings_sql.RANKED_TITLES,
     rankings.top_movies_per_genre: rankings_sql.TOP_MOVIES_PER_GENRE,
     rankings.average_rating_job: rankings_sql.DELIVERY_MEANS,

@@ -88,7 +88,7 @@ def test_quality_survives_a_restart(spark, small_tables, run_with_restart):
 
 def test_drift_survives_a_restart(spark, small_tables, run_with_restart):
     centres = first_points(inputs.points(spark, small_tables), "point_id", 7, 10)
-    root = run_with_restart("points", lambda x, root: monitoring.monitor_clusters(complete_points(x, 10), centres, root))
+    root = run_with_restart("points", lambda x, job: monitoring.monitor_clusters(complete_points(x, 10), centres, job))
     assert_matches_sql(TableStore(spark, root).read("drift"), small_tables, clustering_sql.CLUSTER_DRIFT)
 
 

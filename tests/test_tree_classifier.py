@@ -108,9 +108,18 @@ def test_cross_validation_equals_a_fit_per_setting_and_fold(planted):
 
 def test_probabilities_equal_those_of_mllibs_variance_tree(planted):
     vectors = CategoryCodes.fit(planted, FEATURES).with_vector(planted)
-    expected = DecisionTreeRegressor(maxDepth=3).fit(vectors).transform(vectors).select("id", "prediction")
-    scored = TreeClassifier.fit(planted, FEATURES, 3).transform(planted)
-    assert_rows(scored.select("id", "probability"), rows_of(expected))
+    tree, theirs = TreeClassifier.fit(planted, FEATURES, 3), DecisionTreeRegressor(maxDepth=3).fit(vectors)
+    expected = rows_of(theirs.transform(vectors).select("id", "prediction"))
+    assert_rows(tree.transform(planted).select("id", "probability"), expected)
+    assert list(tree.importances(FEATURES).values()) == pytest.approx(theirs.featureImportances.toArray())
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_only_tested_features_are_important(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    tested = {row.feature for row in classification.tree_node_profile(spark, data_dir).collect()} - {None}
+    shares = {row.feature: row.importance for row in classification.category_importances(spark, data_dir).collect()}
+    assert len(shares) == 22 and {feature for feature in shares if shares[feature]} == tested
 
 
 def test_unknown_categories_follow_the_majority(spark, table, tmp_path):

@@ -1,6 +1,8 @@
 """Intermediate results go to the shared folder, and nothing unbounded is collected."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,6 +16,17 @@ def test_materialized_rows_lie_in_the_named_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_only_what_was_materialized_inside(spark):
+    def folder_of(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    before = folder_of(workspace.materialize(spark.range(5), "before"))
+    with workspace.scratch_scope(spark):
+        inside = workspace.concurrently(spark, lambda n: folder_of(workspace.materialize(spark.range(n), "in")), [1, 2])
+        assert all(folder.exists() for folder in inside)
+    assert before.exists() and not any(folder.exists() for folder in inside)
+
+
 def _session_without_folder(master):
     chosen = [None]
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
