@@ -55,3 +55,12 @@ def unquoted_field(text: Column) -> Column:
     """A well-formed CSV field without its enclosing quotes, or null if nothing is left."""
     inside = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
     return text_field(F.when(text.startswith('"'), inside).otherwise(text))
+
+
+def quoted_field(text: Column) -> Column:
+    """Text as a CSV field, in quotes wherever a reader might not return it as it is.
+
+    Besides separators and line breaks that goes for a byte order mark, which readers drop at a file's start.
+    """
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(r'[",\x00-\x1f\ufeff]'), quoted), text, F.lit(""))

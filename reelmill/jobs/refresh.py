@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators import co_likes, partners, rankings
+from reelmill.operators import co_likes, giants, partners, rankings
 from reelmill.sources import formats
 from reelmill.sources.store import TableStore
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, sized
 
 _PAIR = ["movie_id", "other_id"]
 
@@ -48,25 +48,28 @@ def merge_likes(store: TableStore, ratings: DataFrame, spare_giants: bool = Fals
     ``baskets`` has a row per like, so that no user makes a large row, and ``pairs`` has each pair once,
     lower id first. Only pairs with a new like are formed, and likes seen before change nothing.
 
-    With ``spare_giants``, the few largest baskets stay out of ``pairs`` (see ``operators.partners``) and
+    With ``spare_giants``, the few largest baskets stay out of ``pairs`` (see ``operators.giants``) and
     are listed in the store's notes. They still count in full for ``partners``.
 
     Returns the changed pairs in both directions, with ``n_before`` and ``n_after``.
     """
     touched = _add_to_baskets(store, co_likes.liked(ratings))
     large, earlier = co_likes.large_baskets(touched), store.notes.get("giants", [])
-    giants = store.notes["giants"] = partners.pick_giants(large if spare_giants else None, earlier)
-
-    changes = co_likes.count_tiles(co_likes.tiles(touched.where(~partners.is_one_of(giants)), large))
-    if promoted := giants[len(earlier) :]:
-        counted = touched.where(partners.is_one_of(promoted) & ~F.col("active")).drop("active")
-        withdrawn = co_likes.pair_counts(counted).withColumn("n_users", -F.col("n_users"))
-        changes = changes.union(withdrawn).groupBy(*_PAIR).agg(F.sum("n_users").alias("n_users"))
+    spared = store.notes["giants"] = giants.pick(large if spare_giants else None, earlier)
+
+    changes = giants.count_others(touched, large, spared)
+    if promoted := spared[len(earlier) :]:
+        # What a new giant liked before is in the stored counts, and has to come out again.
+        counted = touched.where(giants.is_one_of(promoted) & ~F.col("active")).drop("active")
+        if not counted.isEmpty():
+            withdrawn = co_likes.pair_counts(counted).withColumn("n_users", -F.col("n_users"))
+            changes = changes.union(withdrawn).groupBy(*_PAIR).agg(F.sum("n_users").alias("n_users"))
     changed = _add_to_pairs(store, changes)
 
-    giants_grew = giants and not touched.where(partners.is_one_of(giants) & F.col("active")).isEmpty()
-    rivals = co_likes.both_ways((store.read("pairs") if giants_grew else changed).drop("n_before"))
-    _challenge_partners(store, partners.strongest(rivals, store.read("baskets"), giants, 1).drop("rank"))
+    # A giant's new like raises pairs whose stored counts stay as they are.
+    giants_grew = spared and not touched.where(giants.is_one_of(spared) & F.col("active")).isEmpty()
+    rivals = (store.read("pairs") if giants_grew else changed).drop("n_before")
+    _challenge_partners(store, partners.top_of_counts(rivals, store.read("baskets"), spared, 1).drop("rank"))
     return co_likes.both_ways(changed).selectExpr(*_PAIR, "n_before", "n_users AS n_after")
 
 
@@ -86,8 +89,8 @@ def _add_to_pairs(store: TableStore, changes: DataFrame) -> DataFrame:
     if "pairs" not in store:
         return store.replace("pairs", changes.selectExpr("*", "0L AS n_before"), _PAIR)
     changes = materialize(changes, "pair-changes")
-    before = store.lookup("pairs", changes.select(*_PAIR)).selectExpr(*_PAIR, "n_users AS n_before")
-    counts = changes.join(before, _PAIR, "left").fillna({"n_before": 0})
+    before = store.lookup("pairs", sized(changes).select(*_PAIR)).selectExpr(*_PAIR, "n_users AS n_before")
+    counts = changes.join(before.hint("shuffle_hash"), _PAIR, "left").fillna({"n_before": 0})
     return store.upsert("pairs", counts.withColumn("n_users", F.expr("n_users + n_before")), _PAIR)
 
 

@@ -29,7 +29,7 @@ from reelmill.learning.scaling import as_point
 from reelmill.learning.trees.binning import Binning, find_bins
 from reelmill.learning.trees.growth import NO_FOLD
 from reelmill.operators.ordering import top_per_group
-from reelmill.workspace import full_width, materialize, materialize_summary
+from reelmill.workspace import full_width, materialize, materialize_summary, sized
 
 # A task takes over a node with at most this many cells, and never more than two thirds of the rows.
 TASK_CELLS = 200_000
@@ -189,7 +189,7 @@ def _split_nodes(cells: DataFrame, depth: int, max_depth: int) -> DataFrame:
 
 def _descend(cells: DataFrame, level: DataFrame) -> DataFrame:
     """Move the cells of split nodes to a child. Those of new leaves are done; all others stay put."""
-    splits = level.select("tree", "node", "feature", "cut", "left_size", "right_size")
+    splits = sized(level).select("tree", "node", "feature", "cut", "left_size", "right_size")
     moving = cells.join(splits, ["tree", "node"], "left").where(f"feature IS DISTINCT FROM {LEAF}")
     return moving.withColumn("right", F.expr("get(bins, feature) > cut")).selectExpr(
         *_CELL_COLUMNS,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.numeric import all_finite
 from reelmill.functions.sqltext import double
 from reelmill.operators.ordering import running_sums, top_per_group
-from reelmill.workspace import materialize, materialize_summary
+from reelmill.workspace import materialize, materialize_summary, sized
 
 # The F-score's beta. Below 1 it prizes precision over recall.
 BETA = 0.2
@@ -124,7 +124,7 @@ def bounded_roc_area(scored: DataFrame, by: Sequence[str], width: float = 0.002)
             (F.col("low") < F.col("high")) & (F.col("positives") > width / 2 * F.col("all_positives"))
         )
         crowded = materialize_summary(crowded.select(*by, "grid_low", "cell", "low", "high"), "crowded")
-        rows = rows.join(crowded, [*by, "grid_low", "cell"])
+        rows = rows.join(sized(crowded), [*by, "grid_low", "cell"])
         rows = rows.select(*scored.columns, F.col("low").alias("grid_low"), F.col("high").alias("grid_high"))
         rows = materialize(rows, "crowded-rows")
     return limits.select(

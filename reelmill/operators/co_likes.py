@@ -5,14 +5,14 @@ is therefore expanded as a whole: a large one is dealt into chunks of bounded si
 of two chunks, a tile, is a unit of work that any task can take. Pairs are summed inside the task that
 forms them. A hit movie needs no such care, because its pairs spread over the other movie's id.
 
-Where only the strongest partners matter, ``reelmill.operators.partners`` avoids the largest baskets'
+Where only the strongest partners matter, ``reelmill.operators.giants`` avoids the largest baskets'
 pairs altogether.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.workspace import full_width, materialize, materialize_summary
+from reelmill.workspace import full_width, materialize, materialize_summary, sized
 
 # A rating counts as a like if it is strictly above this.
 LIKE_THRESHOLD = 3.0
@@ -56,7 +56,7 @@ def large_baskets(likes: DataFrame) -> DataFrame | None:
     busy = users_above(likes, CHUNK_SIZE)
     if busy is None:
         return None
-    theirs = likes.join(busy, "user_id", "left_semi").select("user_id", "movie_id").distinct()
+    theirs = likes.join(sized(busy), "user_id", "left_semi").select("user_id", "movie_id").distinct()
     return materialize_summary(like_counts(theirs, "user_id").toDF("user_id", "size"), "large-baskets")
 
 
@@ -85,14 +85,14 @@ def tiles(likes: DataFrame, large: DataFrame | None) -> DataFrame:
     if "active" not in likes.columns:
         likes = likes.withColumn("active", F.lit(True))
     width = full_width(likes.sparkSession)
-    small = likes if large is None else likes.join(large, "user_id", "left_anti")
+    small = likes if large is None else likes.join(sized(large), "user_id", "left_anti")
     whole = _gather(small.repartition(width, "user_id"), "user_id").selectExpr(
         "0 AS chunk", "0 AS other_chunk", "active AS anchors", "active", "passive"
     )
     if large is None:
         return whole
     dealt = (
-        likes.join(large, "user_id")
+        likes.join(sized(large), "user_id")
         .withColumn("chunks", F.ceil(F.col("size") / CHUNK_SIZE).cast("int"))
         .withColumn("chunk", F.expr("int(pmod(xxhash64(movie_id), chunks))"))
     )
@@ -127,7 +127,7 @@ def frequent_pairs(likes: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     support = min_share * likes.select("user_id").distinct().count() * (1 - 1e-12)
     frequent = like_counts(likes, "movie_id").where(F.col("n_likes") >= support)
-    frequent = materialize_summary(frequent, "frequent-movies")
+    frequent = sized(materialize_summary(frequent, "frequent-movies"))
     return pair_counts(likes.join(frequent, "movie_id", "left_semi")).where(F.col("n_users") >= support)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, materialize_summary, sized
 
 Order = Sequence[Column | str]
 
@@ -79,4 +79,5 @@ def running_sums(
 def _join_ranges(placed: DataFrame, shifts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach each range's figures to its rows. The key is a struct so that a null group matches too."""
     key = F.struct("_range", *by)
-    return placed.withColumn("_key", key).join(shifts.withColumn("_key", key).drop("_range", *by), "_key")
+    keyed = materialize_summary(shifts.withColumn("_key", key).drop("_range", *by), "shifts")
+    return placed.withColumn("_key", key).join(sized(keyed), "_key")

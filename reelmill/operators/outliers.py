@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.sqltext import double, name, string
-from reelmill.workspace import materialize_summary
+from reelmill.workspace import materialize_summary, sized
 
 SIGMAS = 5.0
 
@@ -53,7 +53,7 @@ def outliers_within(rows: DataFrame, column: str, by: Sequence[str], sigmas: flo
     spread = sigma_bounds(rows, [column], by).where("stddev > 0")
     spread = materialize_summary(spread.select(*by, F.struct("mean", "stddev").alias("_group")), "spread")
     offset, deviation = F.col(column) - F.col("_group.mean"), F.col("_group.stddev")
-    far = rows.join(spread, list(by)).where(F.abs(offset) > sigmas * deviation)
+    far = rows.join(sized(spread), list(by)).where(F.abs(offset) > sigmas * deviation)
     return far.select(*rows.columns, (offset / deviation).alias("z"))
 
 

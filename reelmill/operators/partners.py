@@ -1,23 +1,13 @@
-"""Item-to-item recommendations: the movies most often liked by the same users.
-
-Basket sizes follow a power law, so a handful of users, the giants, account for most pairs. Their pairs
-are never formed. Instead each movie gets a bit mask of the giants who like it, and:
-
-* a pair that other users have in common gains the number of bits that its masks share;
-* of the pairs that only giants have in common, just a few can win. Movies with equal masks are
-  interchangeable there and the lowest id wins ties, so each mask is represented by its lowest ids.
-
-The result is exactly that of counting every pair.
-"""
+"""Item-to-item recommendations: the movies most often liked by the same users."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators import co_likes
+from reelmill.operators import co_likes, giants
 from reelmill.operators.ordering import top_per_group
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, sized
 
 # A user with more likes than this is heavy, and is spared by ``near_best_partners``.
 LIGHT_BASKET = 256
@@ -31,9 +21,21 @@ def top_partners(likes: DataFrame, k: int = 10) -> DataFrame:
     If a column ``active`` marks the likes of some movies, only those movies' rows are reliable.
     """
     large = co_likes.large_baskets(likes)
-    giants = pick_giants(large)
-    counts = co_likes.count_tiles(co_likes.tiles(likes.where(~is_one_of(giants)), large))
-    return strongest(co_likes.both_ways(counts), likes, giants, k)
+    spared = giants.pick(large)
+    return top_of_counts(giants.count_others(likes, large, spared), likes, spared, k)
+
+
+def top_of_counts(pairs: DataFrame, likes: DataFrame, spared: Sequence[int], k: int) -> DataFrame:
+    """Like :func:`top_partners`, from ``pairs`` that were counted once each and without the ``spared`` giants."""
+    if spared:
+        masks = giants.movie_masks(likes, spared)
+        counted = _top(co_likes.both_ways(giants.add_to_counts(pairs, masks)), k).drop("rank")
+        # A movie now has at most 2k + 1 rivals. Of one that is listed twice, the higher count is the whole.
+        listed = counted.unionByName(giants.shortlists(masks, k)).repartition("movie_id")
+        rivals = listed.groupBy("movie_id", "other_id").agg(F.max("n_users").alias("n_users"))
+    else:
+        rivals = co_likes.both_ways(pairs)
+    return _top(rivals, k).selectExpr("movie_id", "rank", "other_id AS partner_id", "n_users")
 
 
 def best_partners(likes: DataFrame) -> DataFrame:
@@ -54,18 +56,19 @@ def near_best_partners(likes: DataFrame, min_users: int = 20, quality: float = 0
     for is searched in full. Movies that can't have ``min_users`` in common with any other get no row.
     """
     heavy = co_likes.users_above(likes, LIGHT_BASKET)
-    light = likes if heavy is None else likes.join(heavy, "user_id", "left_anti")
+    light = likes if heavy is None else likes.join(sized(heavy), "user_id", "left_anti")
     picked = best_of_counts(co_likes.both_ways(co_likes.count_tiles(co_likes.tiles(light, None))))
     if heavy is None:
         return picked.where(F.col("n_users") >= min_users)
 
-    heavy_likes = materialize(likes.join(heavy, "user_id", "left_semi").distinct(), "heavy-likes")
+    heavy_likes = materialize(likes.join(sized(heavy), "user_id", "left_semi").distinct(), "heavy-likes")
     checked = _with_heavy_users(picked, heavy_likes).where(F.col("ceiling") >= min_users)
     checked = materialize(checked, "checked-partners")
     vouched_for = F.col("n_users") >= quality * F.col("ceiling")
     settled, doubtful = checked.where(vouched_for).drop("ceiling"), checked.where(~vouched_for).select("movie_id")
     if doubtful.isEmpty():
         return settled
+    doubtful = sized(doubtful)
     marked = likes.join(doubtful.withColumn("active", F.lit(True)), "movie_id", "left").fillna({"active": False})
     return settled.unionByName(best_partners(marked).join(doubtful, "movie_id", "left_semi"))
 
@@ -115,42 +118,8 @@ def hit_rate(ratings: DataFrame) -> DataFrame:
     )
 
 
-def pick_giants(large: DataFrame | None, earlier: Sequence[int] = ()) -> list[int]:
-    """The user ids of the ``earlier`` giants and of further ones among ``co_likes.large_baskets``.
-
-    Each giant can double the number of distinct masks, so after j of them the next needs over 2**j movies.
-    """
-    giants = list(earlier)
-    if large is not None:
-        for user, size in large.where(~is_one_of(giants)).orderBy(F.desc("size"), "user_id").take(_MASK_BITS):
-            if size > max(co_likes.CHUNK_SIZE, 2 ** len(giants)):
-                giants.append(user)
-    return giants
-
-
-def is_one_of(users: Sequence[int]) -> Column:
-    """True for the rows of a few given users."""
-    return F.col("user_id").isin(list(users))
-
-
-def strongest(counts: DataFrame, likes: DataFrame, giants: Sequence[int], k: int) -> DataFrame:
-    """The top ``k`` partners, from directed ``counts`` over everybody but the ``giants``."""
-    if giants:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _giant_number(giants))
-        marked = likes.where(is_one_of(giants)).groupBy("movie_id").agg(F.bit_or(bit).alias("mask"))
-        masks = materialize(marked, "giant-masks")
-        completed = (
-            counts.join(masks, "movie_id", "left")
-            .join(masks.toDF("other_id", "other_mask"), "other_id", "left")
-            .selectExpr("movie_id", "other_id", "n_users + nvl(bit_count(mask & other_mask), 0) AS n_users")
-        )
-        candidates = _top(completed, k).drop("rank").unionByName(_partners_among_giants(masks, len(giants), k))
-        counts = candidates.groupBy("movie_id", "other_id").agg(F.max("n_users").alias("n_users"))
-    return _top(counts, k).selectExpr("movie_id", "rank", "other_id AS partner_id", "n_users")
-
-
 def _proposals(likes: DataFrame, best: DataFrame) -> DataFrame:
-    return likes.join(best, "movie_id").selectExpr("user_id", "partner_id AS movie_id", "n_users")
+    return likes.join(sized(best), "movie_id").selectExpr("user_id", "partner_id AS movie_id", "n_users")
 
 
 def _with_heavy_users(picked: DataFrame, heavy_likes: DataFrame) -> DataFrame:
@@ -161,7 +130,7 @@ def _with_heavy_users(picked: DataFrame, heavy_likes: DataFrame) -> DataFrame:
     picked = materialize(picked, "picked-partners")
     also_liked = heavy_likes.selectExpr("user_id", "movie_id AS partner_id", "1L AS n_users")
     votes = (
-        heavy_likes.join(picked.drop("n_users"), "movie_id", "left")
+        heavy_likes.join(sized(picked).drop("n_users"), "movie_id", "left")
         .join(also_liked, ["user_id", "partner_id"], "left")
         .selectExpr("movie_id", "partner_id", "nvl(n_users, 0) AS n_users", "1L AS ceiling")
     )
@@ -169,37 +138,6 @@ def _with_heavy_users(picked: DataFrame, heavy_likes: DataFrame) -> DataFrame:
     return both.groupBy("movie_id", "partner_id").agg(*(F.sum(c).alias(c) for c in ("n_users", "ceiling")))
 
 
-def _giant_number(giants: Sequence[int]) -> Column:
-    return (F.array_position(F.lit(list(giants)), F.col("user_id")) - 1).cast("int")
-
-
-def _partners_among_giants(masks: DataFrame, n_giants: int, k: int) -> DataFrame:
-    """At least the top ``k`` partners of each movie if only the giants' likes counted.
-
-    All movies of a mask share one shortlist. It has ``k + 1`` entries, since a movie may find itself on it.
-    """
-    lowest = top_per_group(masks, ["mask"], ["movie_id"], k + 1)
-    leaders = materialize(
-        lowest.groupBy("mask").agg(F.min("movie_id").alias("movie_id"), F.collect_list("movie_id").alias("ids")),
-        "mask-leaders",
-    )
-    leader_likes = (
-        leaders.withColumn("user_id", F.explode(F.lit(list(range(n_giants)))))
-        .where("getbit(mask, user_id) = 1")
-        .select("user_id", "movie_id")
-    )
-    overlaps = co_likes.both_ways(co_likes.pair_counts(leader_likes)).unionByName(
-        leaders.selectExpr("movie_id", "movie_id AS other_id", "bit_count(mask) AS n_users")
-    )
-    nearby = (
-        _top(overlaps, k + 1)
-        .join(leaders.selectExpr("movie_id AS other_id", "ids"), "other_id")
-        .selectExpr("movie_id", "explode(ids) AS other_id", "n_users")
-    )
-    shortlists = _top(nearby, k + 1).join(leaders, "movie_id").select("mask", "other_id", "n_users")
-    return masks.join(materialize(shortlists, "shortlists"), "mask").where("movie_id <> other_id").drop("mask")
-
-
 def _top(counts: DataFrame, k: int) -> DataFrame:
     if k == 1:
         # A movie's pairs have few different counts, so this leaves next to nothing to sort.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.numeric import all_finite
 from reelmill.operators.ordering import number_rows, top_per_group
-from reelmill.workspace import materialize_summary
+from reelmill.workspace import materialize_summary, sized
 
 # Each ranking's name, and the column of ``with_scores`` that it sorts by.
 METRICS = {"mean": "mean_rating", "damped": "damped", "popularity": "popularity"}
@@ -54,7 +54,7 @@ def with_titles(chart: DataFrame, movies: DataFrame) -> DataFrame:
 
 def top_titles(scores: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best movies under each ``metric`` with their ``title`` and ``score``, in order of ``rank``."""
-    charts = materialize_summary(top_per_group(_by_metric(scores), ["metric"], best_first(), k), "charts")
+    charts = sized(materialize_summary(top_per_group(_by_metric(scores), ["metric"], best_first(), k), "charts"))
     return with_titles(charts, movies).select("metric", "rank", "movie_id", "title", "score").orderBy("metric", "rank")
 
 

@@ -6,7 +6,7 @@ from reelmill.jobs import classification, regression
 from reelmill.operators.cleaning import complete_points, finite_rows
 from reelmill.operators.rankings import usable_ratings
 from reelmill.sources.formats import read_ratings
-from reelmill.sources.lines import read_lines, write_lines
+from reelmill.sources.lines import read_lines
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import MEASURES, POINT_DIMENSIONS, TARGET, load, table_path
 from reelmill.workspace import new_folder
@@ -17,14 +17,14 @@ def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_ratings(load(spark, data_dir, "ratings"))
 
 
-def delivered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid ratings of the archived delivery."""
-    return read_ratings(spark, table_path(data_dir, "rating_lines"))
+def delivery(data_dir: str) -> str:
+    """Where the delivered ratings CSV files lie, as an archive of their lines."""
+    return table_path(data_dir, "rating_lines")
 
 
-def rating_files(spark: SparkSession, data_dir: str) -> str:
-    """A folder with the archived delivery unpacked into CSV files."""
-    return write_lines(load(spark, data_dir, "rating_lines"), new_folder(spark, "rating-files"))
+def delivered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid ratings of that delivery."""
+    return read_ratings(spark, delivery(data_dir))
 
 
 def uploads(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

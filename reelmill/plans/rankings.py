@@ -35,12 +35,12 @@ def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the mean-rating job on the delivered CSV files, and read its text output."""
-    return average_ratings(spark, inputs.rating_files(spark, data_dir), new_folder(spark, "means")).rows
+    return average_ratings(spark, inputs.delivery(data_dir), new_folder(spark, "means")).rows
 
 
 def best_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best titles of the delivered CSV files under each score."""
-    return best_movies(spark, inputs.rating_files(spark, data_dir), table_path(data_dir, "movies")).rows
+    return best_movies(spark, inputs.delivery(data_dir), table_path(data_dir, "movies")).rows
 
 
 def refresh_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the text-to-text recommendation job on the delivered CSV files."""
-    return recommend_movies(spark, inputs.rating_files(spark, data_dir), new_folder(spark, "recommended")).rows
+    return recommend_movies(spark, inputs.delivery(data_dir), new_folder(spark, "recommended")).rows
 
 
 def refresh_co_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from reelmill.operators.rankings import with_titles
 from reelmill.plans import inputs
 from reelmill.plans.clustering import POINT_CLUSTERS
 from reelmill.sources.store import TableStore
-from reelmill.sources.tables import POINT_DIMENSIONS, SCHEMAS, load
+from reelmill.sources.tables import POINT_DIMENSIONS, SCHEMAS, load, table_path
 from reelmill.streaming import monitoring, online_kmeans, ratings, scoring
 from reelmill.streaming.feeds import backfill
 from reelmill.streaming.sinks import await_all
@@ -18,21 +18,21 @@ from reelmill.workspace import new_folder
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that arriving ratings lines fill, without records that were sent twice."""
     root = new_folder(spark, "ingestion")
-    await_all(ratings.ingest_ratings(backfill(load(spark, data_dir, "rating_lines")), root))
+    await_all(ratings.ingest_ratings(_arriving(spark, data_dir, "rating_lines"), root))
     return spark.read.schema(SCHEMAS["ratings"]).parquet(f"{root}/ratings")
 
 
 def stream_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's three scores and latest rating time, kept current batch by batch."""
     root = new_folder(spark, "scores")
-    ratings.maintain_scores(backfill(load(spark, data_dir, "ratings")), root).awaitTermination()
+    ratings.maintain_scores(_arriving(spark, data_dir, "ratings"), root).awaitTermination()
     return TableStore(spark, root).read("scores")
 
 
 def stream_monthly_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten most popular titles, corrected whenever late ratings arrive."""
     root = new_folder(spark, "charts")
-    ratings.maintain_monthly_charts(backfill(load(spark, data_dir, "ratings")), root).awaitTermination()
+    ratings.maintain_monthly_charts(_arriving(spark, data_dir, "ratings"), root).awaitTermination()
     charts = with_titles(TableStore(spark, root).read("charts"), load(spark, data_dir, "movies"))
     return charts.select("month", "rank", "movie_id", "title", "n", "score")
 
@@ -40,20 +40,20 @@ def stream_monthly_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's best partner, kept current batch by batch."""
     root = new_folder(spark, "partners")
-    ratings.maintain_partners(backfill(load(spark, data_dir, "ratings")), root).awaitTermination()
+    ratings.maintain_partners(_arriving(spark, data_dir, "ratings"), root).awaitTermination()
     return TableStore(spark, root).read("partners")
 
 
 def stream_class_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes that a stored decision tree gives to arriving categorical rows."""
-    root, arriving = new_folder(spark, "classes"), backfill(load(spark, data_dir, "class_predict"))
+    root, arriving = new_folder(spark, "classes"), _arriving(spark, data_dir, "class_predict")
     scoring.score_classes(inputs.categorical_examples(spark, data_dir), arriving, root).awaitTermination()
     return spark.read.schema(scoring.CLASS_PREDICTIONS).parquet(f"{root}/predictions")
 
 
 def stream_regression_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that a stored linear model gives to arriving numeric rows, with warnings."""
-    root, arriving = new_folder(spark, "values"), backfill(load(spark, data_dir, "regress_predict"))
+    root, arriving = new_folder(spark, "values"), _arriving(spark, data_dir, "regress_predict")
     scoring.score_values(inputs.numeric_examples(spark, data_dir), arriving, root).awaitTermination()
     return spark.read.schema(scoring.VALUE_PREDICTIONS).parquet(f"{root}/predictions")
 
@@ -61,7 +61,7 @@ def stream_regression_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_classifier_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's running confusion counts and F0.2, from a log that may repeat rows."""
     root = new_folder(spark, "quality")
-    monitoring.monitor_classifiers(backfill(load(spark, data_dir, "classifier_log")), root).awaitTermination()
+    monitoring.monitor_classifiers(_arriving(spark, data_dir, "classifier_log"), root).awaitTermination()
     return TableStore(spark, root).read("quality")
 
 
@@ -80,5 +80,9 @@ def stream_online_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return online_kmeans.current_centres(TableStore(spark, root), POINT_DIMENSIONS)
 
 
+def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return backfill(spark, table_path(data_dir, table), SCHEMAS[table])
+
+
 def _arriving_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return complete_points(backfill(load(spark, data_dir, "points")), POINT_DIMENSIONS)
+    return complete_points(_arriving(spark, data_dir, "points"), POINT_DIMENSIONS)

@@ -38,9 +38,3 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     """``file_name`` and ``line`` of the text files that arrive in ``folder``, as a stream."""
     files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
     return files.selectExpr("_metadata.file_path AS file_name", "value AS line")
-
-
-def write_lines(lines: DataFrame, folder: str) -> str:
-    """Unpack a line table into text files in a new folder, and return that folder."""
-    lines.select("line").write.text(folder)
-    return folder

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from reelmill.functions.fields import quoted_field
+
 
 def write_keyed(rows: DataFrame, path: str, keys: Sequence[str], values: Sequence[str]) -> None:
     """Write numeric columns as ``key TAB value`` lines. Several columns, or an array, are comma-joined."""
@@ -38,6 +40,7 @@ def read_keyed(spark: SparkSession, path: str, key_schema: str, value_schema: st
 def write_predictions(rows: DataFrame, path: str, id_column: str, prediction: str) -> DataFrame:
     """Write headerless ``id,prediction`` lines and return the rows that the folder then holds."""
     pairs = rows.select(F.col(id_column).alias("id"), prediction)
-    pairs.write.csv(path, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    # An id may hold a line break or be empty text; only a field with nothing in it is null.
-    return rows.sparkSession.read.csv(path, pairs.schema, escape='"', multiLine=True, nullValue="\0")
+    value = F.coalesce(F.col(prediction).cast("string"), F.lit(""))
+    pairs.select(F.concat(quoted_field(F.col("id")), F.lit(","), value)).write.text(path)
+    written = rows.sparkSession.read.csv(path, pairs.schema, escape='"', multiLine=True, lineSep="\n")
+    return written.fillna({"id": ""})

@@ -15,13 +15,14 @@ def arriving_files(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def backfill(table: DataFrame, batches: int = 3) -> DataFrame:
-    """All rows of a stored table, unchanged, as a stream of about ``batches`` batches.
+def backfill(spark: SparkSession, location: str, schema: str | StructType, batches: int = 3) -> DataFrame:
+    """All rows of a stored Parquet table, unchanged, as a stream of about ``batches`` batches.
 
-    A batch takes whole files, so the rows are first copied into enough of them, without a shuffle.
+    A batch takes whole files, so a table that has too few is first copied into enough of them.
     """
-    spark = table.sparkSession
-    folder = new_folder(spark, "backfill")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return arriving_files(spark, folder, table.schema, max(1, math.ceil(files / batches)))
+    table = spark.read.schema(schema).parquet(location)
+    if len(table.inputFiles()) < max(batches, 2):
+        location = new_folder(spark, "backfill")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(location)
+        table = spark.read.schema(schema).parquet(location)
+    return arriving_files(spark, location, schema, max(1, math.ceil(len(table.inputFiles()) / batches)))

@@ -23,6 +23,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A result of up to this many rows may be kept as a local table instead of being written.
 LOCAL_ROWS = 50_000
 
+# Up to this many narrow rows may be sent to every executor for a join.
+BROADCAST_ROWS = 200_000
+
 # How many chains of Spark jobs may be under way at once.
 CONCURRENT_JOBS = 4
 
@@ -62,12 +65,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor.
-
-    This also makes them a safe side for a join on a hot key. Spark now knows their real size, so it
-    broadcasts them if they are under its threshold, and otherwise sees a plain shuffle join whose hot
-    partitions adaptive execution can split.
-    """
+    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     folder = new_folder(rows.sparkSession, label)
     rows.write.parquet(folder, mode="errorifexists")
     _materialized.get([]).append(folder)
@@ -98,6 +96,17 @@ def materialize_summary(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.createDataFrame(few, rows.schema)
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """Prepare narrow, materialized rows as the side of a join in which the other side's keys are looked up.
+
+    They are broadcast only if their number allows it. Spark would go by the size of their files, which says
+    little about well-compressed ids. Otherwise both sides are shuffled, and adaptive execution splits the
+    partition of any key that is hot on the other side.
+    """
+    few = rows.isLocal() or rows.count() <= BROADCAST_ROWS
+    return rows.hint("broadcast" if few else "shuffle_hash")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder and cut their lineage, keeping their partitions as they are."""
     shared_folder(rows.sparkSession)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelmill import workspace
 from reelmill.session import build_session
 from reelmill.workspace import small_table
 from tests import odd_rows
@@ -68,8 +69,10 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Plans small inputs like large ones: many partitions, and nothing small enough to broadcast."""
+def as_if_large(configure, monkeypatch):
+    """Plans small inputs like large ones: many partitions, and nothing small enough to collect or broadcast."""
+    monkeypatch.setattr(workspace, "LOCAL_ROWS", 0)
+    monkeypatch.setattr(workspace, "BROADCAST_ROWS", 0)
     configure(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     )

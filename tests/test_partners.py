@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill import workspace
-from reelmill.operators import co_likes, partners
+from reelmill.operators import co_likes, giants, partners
 from tests import brute_force
 from tests.support import assert_rows, rows_of
 
@@ -59,6 +59,12 @@ def test_giants_change_no_partner(table, small_chunks, seed, k):
     assert_rows(partners.top_partners(table(LIKES, likes), k), brute_force.top_partners(likes, k))
 
 
+def test_large_baskets_beyond_the_giants_count_in_full(table, small_chunks, monkeypatch):
+    monkeypatch.setattr(giants, "MAX_GIANTS", 3)
+    likes = with_repeats(skewed_likes(10))
+    assert_rows(partners.top_partners(table(LIKES, likes), 4), brute_force.top_partners(likes, 4))
+
+
 def test_partners_need_no_broadcast_or_local_list(table, small_chunks, as_if_large, monkeypatch):
     monkeypatch.setattr(workspace, "LOCAL_ROWS", 2)
     likes = skewed_likes(5)

@@ -96,3 +96,10 @@ def test_an_existing_output_is_left_alone(table, tmp_path):
     with pytest.raises(AnalysisException):
         write_predictions(table("id STRING, p DOUBLE", [("a", 1.0)]), str(tmp_path), "id", "p")
     assert (tmp_path / "precious").read_text() == "keep me"
+
+
+def test_awkward_ids_read_back_at_the_start_of_a_file(table, tmp_path, configure):
+    # These ids are made up for the test.
+    rows = [(name, 0.5) for name in ["\ufeff1", "\0", "a\r\nb", "\r", "#2", " ", "\u2028", '"', '\\"']] + [("", None)]
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    assert_rows(write_predictions(table("c0 STRING, p DOUBLE", rows), str(tmp_path / "out"), "c0", "p"), rows)

@@ -47,9 +47,11 @@ def run_with_restart(spark, small_tables, tmp_path):
     return run
 
 
-def test_backfill_delivers_every_row_in_several_batches(spark, small_tables, tmp_path):
-    rows = load(spark, small_tables, "movies")
-    query = append_to_table(backfill(rows, batches=3), str(tmp_path), "copy", UNTIL_CAUGHT_UP)
+@pytest.mark.parametrize("files", [1, 8])
+def test_backfill_delivers_every_row_in_several_batches(spark, small_tables, tmp_path, files):
+    rows, stored = load(spark, small_tables, "movies"), str(tmp_path / "stored")
+    rows.repartition(files).write.parquet(stored)
+    query = append_to_table(backfill(spark, stored, rows.schema, batches=3), str(tmp_path), "copy", UNTIL_CAUGHT_UP)
     query.awaitTermination()
     assert len(query.recentProgress) == 3
     assert rows_of(spark.read.parquet(str(tmp_path / "copy"))) == rows_of(rows)

@@ -27,6 +27,13 @@ def test_a_scope_removes_only_what_was_materialized_inside(spark):
     assert before.exists() and not any(folder.exists() for folder in inside)
 
 
+@pytest.mark.parametrize(("n", "join"), [(10, "BroadcastHashJoin"), (11, "ShuffledHashJoin")])
+def test_only_counted_rows_are_broadcast(spark, monkeypatch, capsys, n, join):
+    monkeypatch.setattr(workspace, "BROADCAST_ROWS", 10)
+    spark.range(100).join(workspace.sized(workspace.materialize(spark.range(n), "ids")), "id", "left").explain()
+    assert join in capsys.readouterr().out
+
+
 def _session_without_folder(master):
     chosen = [None]
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
