@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill import plans
 from reelmill.functions.draws import DEFAULT_SEED
 from reelmill.jobs import classification, clustering, ingest, merge, ratings, refresh, regression
 from reelmill.jobs.staged_recommendation import run_stages
@@ -54,8 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
 
     def add(name: str, job: Callable, *locations: str, **defaults: float) -> argparse.ArgumentParser:
-        summary = job.__doc__.splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(name, help=_summary(job), description=_summary(job))
         command.set_defaults(job=job)
         for location in locations:
             command.add_argument(location)
@@ -82,6 +82,14 @@ def _parser() -> argparse.ArgumentParser:
     add("remove-outliers", _remove_outliers, "labelled", "store", sigmas=SIGMAS)
     add("cube-digits", _cube_digits, n=3000)
 
+    queries = plans.catalogue()
+    query = add("query", _query)
+    query.add_argument("name", choices=queries, metavar="name")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="a new Parquet folder for the whole result; otherwise its start is printed")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name}: {_summary(function)}" for name, function in queries.items())
+
     streams = [
         add("stream-ingest", _stream_ingest, "inbox", "root"),
         add("stream-scores", _stream_scores, "inbox", "root"),
@@ -104,6 +112,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(job: Callable) -> str:
+    return job.__doc__.splitlines()[0].replace("``", "")
+
+
+def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame | None:
+    """Run a ready-made query over a folder of the standard tables."""
+    result = plans.catalogue()[name](spark, data_dir)
+    return result.write.parquet(output) if output else result
+
+
 def _recommend_in_stages(spark: SparkSession, ratings: str, store: str) -> DataFrame:
     """Find best partners in three stored stages; run it again to continue after a stop."""
     return run_stages(TableStore(spark, store), lambda: formats.read_ratings(spark, ratings))

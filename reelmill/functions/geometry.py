@@ -17,8 +17,10 @@ def squared_distances(points: str, centres: np.ndarray, offsets: np.ndarray | No
     """An array with the squared Euclidean distance to each centre, plus that centre's offset."""
     offsets = np.zeros(len(centres)) if offsets is None else offsets
     if centres.size <= _COMPILED_TERMS:
+        # A coordinate that can't be null spares every term its null checks, which are most of the code.
+        coordinates = [f"nvl(get({name(points)}, {j}), double('NaN'))" for j in range(centres.shape[1])]
         sums = (
-            " + ".join(f"pow(get({name(points)}, {j}) - {double(value)}, 2)" for j, value in enumerate(centre))
+            " + ".join(f"pow({x} - {double(value)}, 2)" for x, value in zip(coordinates, centre))
             + (f" + {double(offset)}" if offset else "")
             for centre, offset in zip(centres, offsets)
         )

@@ -28,9 +28,9 @@ def route(levels: Sequence[Level], bins: np.ndarray) -> np.ndarray:
 
 
 def tally(cells: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """The number of rows and the sum of their ``values`` in each cell below ``size``; others are ignored.
+    """The number of rows and the sum of their ``values`` in each of ``size`` cells.
 
     A row counts once for each line of ``cells``.
     """
     keys, weights = cells.ravel(), np.broadcast_to(values, cells.shape).ravel()
-    return np.array([np.bincount(keys, minlength=size)[:size], np.bincount(keys, weights, size)[:size]])
+    return np.array([np.bincount(keys, minlength=size), np.bincount(keys, weights, size)])

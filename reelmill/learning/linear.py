@@ -8,10 +8,10 @@ every ``Moments`` here, the last column is the target.
 import itertools
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.functions.draws import DEFAULT_SEED
@@ -20,6 +20,7 @@ from reelmill.functions.sqltext import double, name
 from reelmill.learning.tuning import Tuning, rank_settings
 from reelmill.operators.moments import Moments, moments_by
 from reelmill.operators.sampling import with_fold
+from reelmill.sources.journal import Journal
 
 # The settings that ``tune_linear`` searches.
 PENALTIES = (0.01, 0.001, 0.0001, 0.00001)
@@ -39,6 +40,16 @@ class LinearModel:
     coefficients: Sequence[float]
     scales: Sequence[float]
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LinearModel | None":
+        """The model last saved in ``folder``, or ``None`` if no save was finished."""
+        record = Journal(spark, folder).latest()
+        return record and cls(**record)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, which includes its training scale."""
+        Journal(spark, folder).append(asdict(self))
+
     def terms(self, scaled: bool = False) -> dict[str, float]:
         """The intercept and each feature's coefficient, per standard deviation if ``scaled``."""
         values = np.multiply(self.coefficients, self.scales if scaled else 1.0)

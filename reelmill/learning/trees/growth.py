@@ -90,71 +90,111 @@ class _Splits:
         return _Splits(self.feature[leaves], self.left[leaves], self.n[leaves], self.total[leaves])
 
 
+@dataclass(frozen=True)
+class _Frontier:
+    """Leaves that may still split, in the order of their ``tree``, and at their ``place`` in it.
+
+    ``histograms`` has their rows in ``[0]`` and their targets' totals in ``[1]``, by leaf and then by bin,
+    the bins of all features side by side.
+    """
+
+    tree: np.ndarray
+    place: np.ndarray
+    histograms: np.ndarray
+
+    def __getitem__(self, leaves: np.ndarray) -> "_Frontier":
+        return _Frontier(self.tree[leaves], self.place[leaves], self.histograms[:, leaves])
+
+
 def grow_trees(blocks: Blocks, requests: Sequence[Request], bin_counts: Sequence[int], ordered: bool) -> list[Tree]:
     """A tree per request. Bins that are ``ordered`` are split at a threshold, others into any two sets."""
-    if any(request.max_depth > MAX_DEPTH for request in requests):
+    limits = np.array([request.max_depth for request in requests])
+    if limits.max() > MAX_DEPTH:
         raise ValueError(f"these trees can be up to {MAX_DEPTH} levels deep")
-    trees = [Tree([], []) for _ in requests]
-    growing = {index: np.array([0]) for index in range(len(trees))}
-    while growing:
-        owners = np.concatenate([np.full(len(places), index) for index, places in growing.items()])
-        places = np.concatenate(list(growing.values()))
-        step = max(1, CELLS_PER_PASS // sum(bin_counts))
-        parts = []
-        for part in (slice(start, start + step) for start in range(0, len(places), step)):
-            histograms = _histograms(blocks, requests, trees, owners[part], places[part], bin_counts)
-            parts.append(_best_splits(histograms, bin_counts, ordered))
-        splits = _Splits(*map(np.concatenate, zip(*parts)))
-        for index in list(growing):
-            growing[index] = _extend(trees[index], growing[index], splits[owners == index], requests[index].max_depth)
-            if not len(growing[index]):
-                del growing[index]
-    return trees
-
-
-def _histograms(
-    blocks: Blocks,
-    requests: Sequence[Request],
-    trees: Sequence[Tree],
-    owners: np.ndarray,
-    places: np.ndarray,
-    bin_counts: Sequence[int],
-) -> np.ndarray:
-    """The rows and their targets' total at the given leaves of the given trees, in the bins of all features."""
-    width, first_bins = sum(bin_counts), np.cumsum([0, *bin_counts[:-1]])[:, None]
-    plans = []
-    for index in np.unique(owners):
-        tree, own = trees[index], places[owners == index]
-        size = len(own) * width
-        # Rows at any other leaf are tallied beyond the end, and so ignored.
-        starts = np.full(len(tree.leaves[-1].n) if tree.leaves else 1, size)
-        starts[own] = np.arange(0, size, width)
-        plans.append((list(tree.levels), starts, size, requests[index].held_out, requests[index].target))
-
-    def measure(block: Block) -> np.ndarray:
-        cells, sums = block["bins"] + first_bins, []
-        for levels, starts, size, held_out, target in plans:
-            start = np.where(block["fold"] == held_out, size, starts.take(route(levels, block["bins"])))
-            sums.append(tally(start + cells, block["targets"][target], size))
-        return np.hstack(sums)
-
-    return blocks.total(measure, (2, len(places) * width)).reshape(2, len(places), width)
-
-
-def _best_splits(histograms: np.ndarray, bin_counts: Sequence[int], ordered: bool) -> tuple[np.ndarray, ...]:
-    """The fields of :class:`_Splits`. The first feature wins ties; without a useful split, no bin goes left."""
+    forest = _Forest(blocks, requests, bin_counts)
+    frontier = forest.roots()
+    for depth in range(limits.max()):
+        splits = _best_splits(frontier.histograms, bin_counts, ordered)
+        useful = splits.left.any(axis=1) & (depth < limits[frontier.tree])
+        frontier, splits = frontier[useful], splits[useful]
+        children = forest.split(frontier, splits)
+        going_on = (splits.n.max(axis=1) > 1) & (depth + 1 < limits[frontier.tree])
+        frontier = forest.below(frontier[going_on], children[going_on])
+    return forest.trees
+
+
+class _Forest:
+    """The growing ``trees`` of some requests, and the passes that measure their leaves."""
+
+    def __init__(self, blocks: Blocks, requests: Sequence[Request], bin_counts: Sequence[int]):
+        self._blocks, self._requests, self._bin_counts = blocks, requests, bin_counts
+        self.trees = [Tree([], []) for _ in requests]
+
+    def roots(self) -> _Frontier:
+        """Start every tree as a single leaf."""
+        tree, place = np.arange(len(self.trees)), np.zeros(len(self.trees), dtype=int)
+        histograms = self._measure(tree, place)
+        n, total = histograms[:, :, : self._bin_counts[0]].sum(axis=2, keepdims=True)
+        for index in tree:
+            self.trees[index].leaves.append(Leaves(np.array([1]), n[index], total[index]))
+        return _Frontier(tree, place, histograms)
+
+    def split(self, leaves: _Frontier, splits: _Splits) -> np.ndarray:
+        """Add a level to the trees of ``leaves``. Returns the places of each one's children, the smaller first."""
+        children = np.zeros(splits.n.shape, dtype=int)
+        for index in np.unique(leaves.tree):
+            own = leaves.tree == index
+            children[own] = _add_level(self.trees[index], leaves.place[own], splits[own])
+        return np.take_along_axis(children, splits.n.argsort(axis=1), axis=1)
+
+    def below(self, parents: _Frontier, children: np.ndarray) -> _Frontier:
+        """The ``children`` with their histograms. Only the smaller is measured; the other has its parent's rest."""
+        smaller = self._measure(parents.tree, children[:, 0])
+        larger = parents.histograms - smaller
+        larger[1] *= larger[0] > 0
+        both = np.stack([smaller, larger], axis=2).reshape(2, -1, smaller.shape[2])
+        return _Frontier(parents.tree.repeat(2), children.ravel(), both)
+
+    def _measure(self, tree: np.ndarray, place: np.ndarray) -> np.ndarray:
+        width = sum(self._bin_counts)
+        histograms, step = np.empty((2, len(place), width)), max(1, CELLS_PER_PASS // width)
+        for part in (slice(start, start + step) for start in range(0, len(place), step)):
+            histograms[:, part] = self._one_pass(tree[part], place[part], width).reshape(2, -1, width)
+        return histograms
+
+    def _one_pass(self, tree: np.ndarray, place: np.ndarray, width: int) -> np.ndarray:
+        first_bins, plans = np.cumsum([0, *self._bin_counts[:-1]])[:, None], []
+        for index in np.unique(tree):
+            grown, request, wanted = self.trees[index], self._requests[index], place[tree == index]
+            first_cells = np.full(len(grown.leaves[-1].n) if grown.leaves else 1, -1)
+            first_cells[wanted] = np.arange(len(wanted)) * width
+            plans.append((grown.levels, first_cells, len(wanted) * width, request.held_out, request.target))
+
+        def measure(block: Block) -> np.ndarray:
+            bins, sums = block["bins"], []
+            for levels, first_cells, size, held_out, target in plans:
+                first = first_cells.take(route(levels, bins))
+                rows = np.flatnonzero((first >= 0) & (block["fold"] != held_out))
+                cells = first.take(rows) + first_bins + bins.take(rows, axis=1)
+                sums.append(tally(cells, block["targets"][target].take(rows), size))
+            return np.hstack(sums)
+
+        return self._blocks.total(measure, (2, len(place) * width))
+
+
+def _best_splits(histograms: np.ndarray, bin_counts: Sequence[int], ordered: bool) -> _Splits:
+    """The first feature wins ties. Where no split is of any use, no bin goes left."""
     count = histograms.shape[1]
     best, feature = np.zeros(count), np.zeros(count, dtype=np.intp)
     left, sides = np.zeros((count, max(bin_counts)), dtype=bool), np.zeros((2, count, 2))
-    sides[:, :, 1] = histograms[:, :, : bin_counts[0]].sum(axis=2)
-    for j, sums in enumerate(np.split(histograms, np.cumsum(bin_counts[:-1]), axis=2)):
+    for j, sums in enumerate(np.split(histograms, np.cumsum(bin_counts)[:-1], axis=2)):
         gain, chosen = _best_threshold(*sums) if ordered else _best_subset(*sums)
         better = gain > best * (1 + 1e-12)
         chosen, sums = chosen[better], sums[:, better]
-        best[better], feature[better] = gain[better], j
-        left[better] = np.pad(chosen, [(0, 0), (0, left.shape[1] - bin_counts[j])])
+        best[better], feature[better], left[better] = gain[better], j, False
+        left[better, : bin_counts[j]] = chosen
         sides[:, better] = np.stack([(sums * chosen).sum(axis=2), (sums * ~chosen).sum(axis=2)], axis=2)
-    return feature, left, *sides
+    return _Splits(feature, left, *sides)
 
 
 def _best_threshold(n: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,16 +219,12 @@ def _best_subset(n: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return gain, (low == is_smaller[:, None]) & (n > 0)
 
 
-def _extend(tree: Tree, places: np.ndarray, splits: _Splits, max_depth: int) -> np.ndarray:
-    """Split the leaves at ``places`` where that helps. Returns the places of the new leaves that may split too."""
-    if not tree.leaves:
-        tree.leaves.append(Leaves(np.array([1]), splits.n.sum(axis=1), splits.total.sum(axis=1)))
-    useful = splits.left.any(axis=1) & (len(tree.levels) < max_depth)
-    places, splits, old = places[useful], splits[useful], tree.leaves[-1]
-    if not len(places):
-        return places
+def _add_level(tree: Tree, places: np.ndarray, splits: _Splits) -> np.ndarray:
+    """Split the leaves at ``places``, and return the places of their left and right children.
 
-    # A leaf that stays whole is carried over to the next level, and one that splits takes two places there.
+    A leaf that stays whole is carried over to the new level, and one that splits takes two places there.
+    """
+    old = tree.leaves[-1]
     widths = np.ones(len(old.n), dtype=int)
     widths[places] = 2
     firsts = widths.cumsum() - widths
@@ -203,4 +239,4 @@ def _extend(tree: Tree, places: np.ndarray, splits: _Splits, max_depth: int) ->
     new.n[children], new.total[children] = splits.n, splits.total
     tree.levels.append((feature, onward))
     tree.leaves.append(new)
-    return children[(splits.n > 1) & (len(tree.levels) < max_depth)]
+    return children

@@ -4,3 +4,35 @@ Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Whe
 the result, the module ending in ``_sql`` beside it does so in DuckDB's dialect, and the tests compare
 the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_TOPICS = (
+    "ingestion",
+    "rankings",
+    "recommendations",
+    "preparation",
+    "exploration",
+    "clustering",
+    "classification",
+    "regression",
+    "evaluation",
+    "streams",
+)
+
+
+def catalogue() -> dict[str, Query]:
+    """Every query by name: the public functions of the modules above."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

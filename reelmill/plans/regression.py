@@ -1,5 +1,7 @@
 """Linear, tree and boosted models of the numeric rows' target."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from reelmill.plans import inputs
 from reelmill.sources.tables import MEASURES, table_path
 from reelmill.workspace import new_folder, small_table
 
+log = logging.getLogger(__name__)
+
 _COLUMNS = (*MEASURES, "label")
 
 
@@ -29,10 +33,12 @@ def linear_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sparse linear model with penalty 0.3 and L1 share 0.8: its scaled coefficients and training fit."""
+    """Fit and store a sparse linear model (penalty 0.3, L1 share 0.8); give its scaled coefficients and fit."""
     data, rows = moments(inputs.numeric_examples(spark, data_dir), _COLUMNS), []
     if data.varies[-1]:
         model = linear.elastic_net(data, penalty=0.3, l1_share=0.8)
+        model.save(spark, folder := new_folder(spark, "elastic-net"))
+        log.info("the model is stored in %s", folder)
         rows = [(*term, model.rmse(data), model.r2(data)) for term in model.terms(scaled=True).items()]
     return small_table(spark, rows, "term STRING, coefficient DOUBLE, rmse DOUBLE, r2 DOUBLE")
 

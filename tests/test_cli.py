@@ -69,3 +69,11 @@ def test_watching_streams_commit_their_batch(spark, small_tables, tmp_path, job,
 def test_outliers_are_set_aside(spark, odd_tables, tmp_path):
     assert main(["remove-outliers", table_path(odd_tables, "regress_train"), str(tmp_path)], spark) == 0
     assert TableStore(spark, str(tmp_path)).read("outliers").count() == 1
+
+
+def test_any_query_can_be_listed_and_written(spark, small_tables, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"], spark)
+    assert "sample_fraction: A repeatable 80% sample" in capsys.readouterr().out
+    assert main(["query", "sigma_bounds", small_tables, "--output", str(tmp_path / "out")], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 7

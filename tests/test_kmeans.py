@@ -188,6 +188,7 @@ def test_clustering_job_from_csv_to_csv(spark, small_tables, tmp_path):
 def test_point_job_follows_from_its_drawn_lines(spark, tmp_path):
     truth = (CLOUD[:, 0] > 0) * 4
     lines = ["\t".join(map(str, [*x, label])) for x, label in zip(CLOUD, truth)]
+    # The two faulty lines are made up for the test.
     (tmp_path / "points.tsv").write_text("\n".join([*lines, "1\t2\t3", "nonsense"]))
     report = cluster_point_files(spark, str(tmp_path), k=3, iterations=4, dimensions=3)
     starts = {row.cluster: row.start_line_id for row in report.table.collect()}

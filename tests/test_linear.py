@@ -12,7 +12,7 @@ from reelmill.operators.moments import moments, moments_by
 from reelmill.operators.sampling import train_and_validation, with_fold
 from reelmill.plans import inputs, regression
 from reelmill.sources.tables import MEASURES, load
-from tests.support import assert_rows, text_lines
+from tests.support import assert_rows, rows_of, text_lines
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,14 @@ def test_summary_equals_the_textbook_formulas(spark, medium_tables, examples):
     assert_rows(regression.linear_summary(spark, medium_tables), expected)
 
 
+def test_a_stored_model_scores_new_rows_alike(spark, small_tables, tmp_path):
+    model = linear.elastic_net(moments(inputs.numeric_examples(spark, small_tables), [*MEASURES, "label"]))
+    assert linear.LinearModel.load(spark, str(tmp_path)) is None
+    model.save(spark, str(tmp_path))
+    new = load(spark, small_tables, "regress_predict")
+    assert_rows(linear.LinearModel.load(spark, str(tmp_path)).transform(new), rows_of(model.transform(new)), 0)
+
+
 def test_refit_drops_exactly_the_outliers(spark, medium_tables, examples):
     x = examples[list(MEASURES)]
     variants = {"all": examples, "inliers": examples[((x - x.mean()).abs() <= 5 * x.std()).all(axis=1)]}

@@ -17,6 +17,7 @@ from tests import brute_force
 from tests.support import assert_rows, rows_of, text_lines
 from tests.test_partners import skewed_likes
 
+# Made up for the tests, the faulty line included.
 FILES = {
     "a.csv": "userId,movieId,rating,timestamp\n1,10,5.0,100\n1,20,4.0,101\n1,30,3.5,102\n2,10,4.0,103\noops\n",
     "b.csv": "2,20,4.5,104\n2,30,3.0,105\nuserId,movieId,rating,timestamp\n3,40,5.0,106\n3,20,3.5,107\n",

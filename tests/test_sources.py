@@ -26,6 +26,7 @@ def test_text_lines_are_numbered_by_file_and_position(spark, tmp_path, configure
 
 
 def test_each_rating_line_gets_the_first_status_that_applies(table):
+    # The faulty lines are made up for the test.
     expected = {
         " 1 , 2 , 3.5 , later": "valid",
         "  ": "blank",

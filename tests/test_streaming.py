@@ -97,6 +97,7 @@ def test_drift_survives_a_restart(spark, small_tables, run_with_restart):
 def test_text_files_are_ingested_once_across_a_restart(spark, tmp_path):
     inbox, root = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()
+    # The faulty lines are made up for the test.
     for name, text in {"a.csv": "userId,movieId\n1,2,3,x\nbad\n", "b.csv": "1, 2, 3.0,\n1,2,4,\nbad\n"}.items():
         forget_last_batch(root)
         (inbox / name).write_text(text)
