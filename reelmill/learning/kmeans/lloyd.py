@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmill.learning.kmeans.point_set import PointSet
+from reelmill.operators.clusters import assign_nearest, cluster_means
 from reelmill.sources.journal import Journal
 from reelmill.workspace import small_table
 
@@ -50,6 +52,15 @@ def first_points(points: DataFrame, id_column: str, k: int, dimensions: int) ->
     return np.array([row.x for row in lowest]).reshape(-1, dimensions)
 
 
+def evaluate_once(points: DataFrame, centres: np.ndarray) -> Clustering:
+    """:func:`evaluate` as one aggregation over an array column ``x``, where a single pass won't repay a cache."""
+    sizes, means, costs = np.zeros(len(centres), dtype=np.int64), centres.astype(float), np.zeros(len(centres))
+    totals = cluster_means(assign_nearest(points, centres), "cluster", centres.shape[1], F.sum("dist2"))
+    for cluster, *figures in totals.collect():
+        sizes[cluster], means[cluster], costs[cluster] = figures
+    return Clustering(centres, sizes, means, costs)
+
+
 def evaluate(points: PointSet, centres: np.ndarray) -> Clustering:
     """Assign every point to the nearest centre, the lowest on ties."""
     return evaluate_all(points, [centres])[0]

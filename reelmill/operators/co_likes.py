@@ -17,8 +17,8 @@ from reelmill.workspace import full_width, materialize, materialize_summary, siz
 # A rating counts as a like if it is strictly above this.
 LIKE_THRESHOLD = 3.0
 
-# The mean number of movies in a chunk at most; a tile then forms up to about four million pairs.
-CHUNK_SIZE = 2048
+# The mean number of movies in a chunk at most; a tile then forms up to about a million pairs.
+CHUNK_SIZE = 1024
 
 
 def liked(ratings: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame:
@@ -101,9 +101,10 @@ def tiles(likes: DataFrame, large: DataFrame | None) -> DataFrame:
     key = ["user_id", "chunk", "other_chunk"]
     left = chunks.selectExpr("user_id", "chunk", f"{every} AS other_chunk", "active AS anchors")
     right = chunks.selectExpr("user_id", f"{every} AS chunk", "chunk AS other_chunk", "active", "passive")
+    # Tiles are few and heavy, so they get several tasks per core to even out.
+    left, right = (side.repartition(4 * width, *key) for side in (left, right))
     # Spark underestimates both sides, which the explode multiplies; the hint rules out a broadcast.
-    split = left.repartition(width, *key).join(right.repartition(width, *key).hint("merge"), key)
-    return whole.unionByName(split.drop("user_id"))
+    return whole.unionByName(left.join(right.hint("merge"), key).drop("user_id"))
 
 
 def count_tiles(basket_tiles: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def assign_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """One k-means step from the seven lowest ids, under both the mean and the log-weighted update."""
-    with _points_and_start(spark, data_dir) as (points, start):
-        step = lloyd.evaluate(points, start)
+    rows = inputs.points(spark, data_dir)
+    step = lloyd.evaluate_once(rows, lloyd.first_points(rows, "point_id", POINT_CLUSTERS, POINT_DIMENSIONS))
     weighted = step.updated("log_weighted")
     return lloyd.centre_table(spark, n=step.sizes, mean_value=step.means, log_weighted=weighted)
 

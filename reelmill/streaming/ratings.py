@@ -16,6 +16,7 @@ from reelmill.operators.ordering import top_per_group
 from reelmill.sources import formats
 from reelmill.sources.store import TableStore
 from reelmill.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, append_to_table, commit_batches
+from reelmill.workspace import materialize_summary, sized
 
 
 def ingest_ratings(lines: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
@@ -54,7 +55,8 @@ def maintain_monthly_charts(
 
     def revise(store: TableStore, changed: DataFrame) -> None:
         changed = store.upsert("monthly_scores", changed, ["month", "movie_id"])
-        touched = store.lookup("monthly_scores", changed.select("month").distinct())
+        months = materialize_summary(changed.select("month").distinct(), "months")
+        touched = store.lookup("monthly_scores", sized(months))
         store.upsert("charts", top_per_group(touched, ["month"], rankings.best_first(), k), ["month", "rank"])
 
     changes = scores.selectExpr("month", "movie_id", "n", "popularity AS score")

@@ -8,19 +8,11 @@ from pyspark.sql import functions as F
 from reelmill import workspace
 from reelmill.operators import co_likes, giants, partners
 from tests import brute_force
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, skewed_likes
 
 LIKES = "user_id BIGINT, movie_id BIGINT"
 
 
-def skewed_likes(seed: int) -> list[tuple[int, int]]:
-    """Many small baskets, a dozen large ones, two of them equal, and a movie that a third of users like."""
-    chance, movies = random.Random(seed), range(-5, 115)
-    sizes = [110, 100, 70, 40, 30, 25, 20, 20, 15, 12, 10, *(chance.randint(1, 5) for _ in range(60))]
-    baskets = [set(chance.sample(movies, size)) | ({50} if i % 3 == 0 else set()) for i, size in enumerate(sizes)]
-    return [(user, movie) for user, basket in enumerate([*baskets, baskets[1], {999}]) for movie in basket]
-
-
 def with_repeats(likes: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Every other like twice, and one like of a small basket hundreds of times."""
     return likes + likes[::2] + [next(like for like in likes if like[0] == 20)] * 500

@@ -14,8 +14,7 @@ from reelmill.sources.formats import read_ratings
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import assert_rows, rows_of, text_lines
-from tests.test_partners import skewed_likes
+from tests.support import assert_rows, rows_of, skewed_likes, text_lines
 
 # Made up for the tests, the faulty line included.
 FILES = {

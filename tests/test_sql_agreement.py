@@ -89,3 +89,19 @@ STATEMENTS = {
 def test_query_matches_its_statement(spark, request, query, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        recommendations.user_recommendations,
+        recommendations.approx_frequent_pairs,
+        recommendations.refresh_co_like_counts,
+        rankings.ranked_titles,
+        evaluation.roc_curve,
+        streams.stream_monthly_top_movies,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_matches_when_nothing_is_small_enough_to_broadcast(spark, small_tables, as_if_large, query):
+    assert_matches_sql(query(spark, small_tables), small_tables, STATEMENTS[query])
