@@ -6,6 +6,7 @@ Only model-sized sums ever leave the executors, and a lost partition is recomput
 """
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from reelmill.learning.kernels.packing import Block, add_cells, cut_into_blocks, pack, unpack
-from reelmill.workspace import checkpointed
+from reelmill.workspace import checkpointed, layout
 
 BLOCK_ROWS = 10_000
 
@@ -31,8 +32,8 @@ _SUBTOTALS = StructType().add("task", LongType()).add("subtotal", BinaryType())
 class Blocks:
     """The ``count`` rows of a DataFrame without nulls. Use it in a ``with`` statement, which frees the cache.
 
-    ``prepare`` may turn each block into a more compact one. ``rows_per_task`` is the least that repays a
-    task's launch; input that comes in too few partitions is spread over the cores accordingly.
+    ``prepare`` may turn each block into a more compact one. Input that comes in too few partitions is
+    spread over the cores, with at least ``rows_per_task`` for each.
     """
 
     def __init__(
@@ -44,13 +45,11 @@ class Blocks:
     ):
         self.spark = rows.sparkSession
         self._changes = 0
-        self._table = rows.mapInArrow(
-            lambda batches: pack(map(prepare, cut_into_blocks(batches, block_rows))), _PACKED
-        ).persist()
+        packed = rows.mapInArrow(lambda batches: pack(map(prepare, cut_into_blocks(batches, block_rows))), _PACKED)
+        # Spark gives equal plans one cache, which the first of two fits to finish would take from the other.
+        self._table = packed.selectExpr("*", f"'{uuid.uuid4().hex}' AS owner").persist()
         self._superseded: list[DataFrame] = []
-        placed = self._table.selectExpr("size", "spark_partition_id() + 1 AS tasks")
-        self.count, self._tasks = placed.selectExpr("nvl(sum(size), 0)", "nvl(max(tasks), 0)").collect()[0]
-        wanted = min(self.spark.sparkContext.defaultParallelism, self.count // rows_per_task)
+        self.count, self._tasks, wanted = layout(self._table, rows_per_task, weight="size")
         if self._tasks < wanted:
             self._replace(checkpointed(self._table.repartition(wanted)))
             self._tasks = wanted

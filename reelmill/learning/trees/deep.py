@@ -29,7 +29,7 @@ from reelmill.learning.scaling import as_point
 from reelmill.learning.trees.binning import Binning, find_bins
 from reelmill.learning.trees.growth import NO_FOLD
 from reelmill.operators.ordering import top_per_group
-from reelmill.workspace import full_width, materialize, materialize_summary, sized
+from reelmill.workspace import BROADCAST_ROWS, full_width, materialize, materialize_summary, sized
 
 # A task takes over a node with at most this many cells, and never more than two thirds of the rows.
 TASK_CELLS = 200_000
@@ -54,7 +54,7 @@ class TableTree:
     depth: int
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``leaf`` and ``prediction``, by one join per piece on the longest path."""
+        """Add ``leaf`` and ``prediction``, by one join per further piece on the longest path."""
         turn = "int(get(_x, _at.feature) >= _at.threshold)"
         walk = f"""aggregate(sequence(2, {_LEVELS_PER_PIECE}), _nodes[1],
                              (_at, level) -> IF(_at.feature = {LEAF}, _at, _nodes[2 * _at.place + {turn}]))"""
@@ -64,11 +64,18 @@ class TableTree:
         }
         routed = rows.withColumns({"_x": as_point(self.features), "leaf": F.lit(1), "prediction": F.lit(0.0)})
         for depth in range(0, self.depth + 1, _LEVELS_PER_PIECE):
-            pieces = self.pieces.where(F.col("depth") == depth).selectExpr("int(root) AS leaf", "nodes AS _nodes")
-            routed = routed.join(pieces, "leaf", "left").withColumn("_at", F.expr(walk))
+            routed = self._with_piece(routed, depth).withColumn("_at", F.expr(walk))
             routed = routed.withColumns(reached).drop("_nodes", "_at")
         return routed.select(*rows.columns, "leaf", "prediction")
 
+    def _with_piece(self, routed: DataFrame, depth: int) -> DataFrame:
+        """The top pieces are hot, but there are at most 2**depth of them, so they travel to the rows."""
+        pieces = self.pieces.where(F.col("depth") == depth).selectExpr("int(root) AS leaf", "nodes AS _nodes")
+        if depth == 0:
+            return routed.withColumn("_nodes", pieces.select("_nodes").scalar())
+        few = 2 ** (depth + _LEVELS_PER_PIECE) <= BROADCAST_ROWS
+        return routed.join(F.broadcast(pieces) if few else pieces, "leaf", "left")
+
 
 def fit_table_tree(rows: DataFrame, features: Sequence[str], max_depth: int, max_bins: int) -> TableTree:
     """Fit a squared-error tree to the ``label`` of all ``rows``."""

@@ -21,13 +21,13 @@ from reelmill.learning.trees import deep
 from reelmill.learning.trees.growth import MAX_DEPTH
 from reelmill.learning.tuning import Tuning, rank_settings
 from reelmill.operators.sampling import with_fold
-from reelmill.workspace import balanced, shared_folder
+from reelmill.workspace import layout, shared_folder
 
 # The settings that are searched.
 DEPTHS = (2, 5, 10, 20, 30)
 BIN_LIMITS = (10, 40, 100)
 
-_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,10 @@ def tune_tree(
 
 def _vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """MLlib's input. It refuses an empty one, so no rows are fitted like a row of zeros: to a leaf that predicts 0."""
-    columns, count = [*features, "label"], rows.count()
+    rows = rows.select(*features, "label")
+    count, tasks, wanted = layout(rows, _ROWS_PER_TASK)
     if not count:
-        rows = rows.sparkSession.range(1).withColumns({column: F.lit(0.0) for column in columns})
-    return balanced(rows.select(*columns), count, _ROWS_PER_TASK).select(as_vector(features).alias("features"), "label")
+        rows = rows.sparkSession.range(1).withColumns({column: F.lit(0.0) for column in rows.columns})
+    elif tasks < wanted:
+        rows = rows.repartition(wanted)
+    return rows.select(as_vector(features).alias("features"), "label")

@@ -12,8 +12,6 @@ from reelmill.workspace import materialize, sized
 # A user with more likes than this is heavy, and is spared by ``near_best_partners``.
 LIGHT_BASKET = 256
 
-_MASK_BITS = 62
-
 
 def top_partners(likes: DataFrame, k: int = 10) -> DataFrame:
     """Each movie's ``k`` most often co-liked movies: ``rank``, ``partner_id`` and ``n_users``.

@@ -1,7 +1,6 @@
 """Where intermediate results live: the cluster's shared folder, and small local tables."""
 
 import atexit
-import math
 import re
 import shutil
 import tempfile
@@ -10,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -29,15 +28,20 @@ BROADCAST_ROWS = 200_000
 # How many chains of Spark jobs may be under way at once.
 CONCURRENT_JOBS = 4
 
-# With more rows than this for each core, a scan's own splits already keep the cluster busy.
-_ROWS_PER_BUSY_CORE = 2_000_000
-
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class Layout(NamedTuple):
+    """``size`` rows that come in so many ``tasks``, and should be spread over at least ``wanted_tasks``."""
+
+    size: int
+    tasks: int
+    wanted_tasks: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
@@ -113,12 +117,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def balanced(rows: DataFrame, count: int, rows_per_task: int) -> DataFrame:
-    """Lay out ``count`` rows for many passes: no idle cores, and no task too small to repay its launch."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if count > cores * _ROWS_PER_BUSY_CORE:
-        return rows
-    return rows.repartition(max(1, min(cores, math.ceil(count / rows_per_task))))
+def layout(rows: DataFrame, rows_per_task: int, weight: str = "1") -> Layout:
+    """Count ``rows``, each for its ``weight``, before many passes over them.
+
+    ``rows_per_task`` is the least that repays a task's launch; within that, every core should get one.
+    """
+    placed = rows.selectExpr(f"{weight} AS weight", "spark_partition_id() + 1 AS task")
+    size, tasks = placed.selectExpr("nvl(sum(weight), 0)", "nvl(max(task), 0)").collect()[0]
+    return Layout(size, tasks, min(rows.sparkSession.sparkContext.defaultParallelism, size // rows_per_task))
 
 
 def full_width(spark: SparkSession) -> int:

@@ -44,6 +44,14 @@ def test_cache_is_released_after_a_failure(spark):
     assert _cached_tables(spark) <= before
 
 
+def test_equal_rows_get_caches_of_their_own(spark):
+    rows = spark.range(5)
+    with Blocks(rows, rows_per_task=10) as outer:
+        with Blocks(rows, rows_per_task=10):
+            pass
+        assert "InMemoryTableScan" in outer.scan(iter, "n INT")._jdf.queryExecution().toString()
+
+
 def test_no_rows_sum_to_zero(spark):
     with Blocks(spark.range(0), rows_per_task=10) as blocks:
         assert blocks.count == 0 and np.array_equal(blocks.total(len, (2, 3)), np.zeros((2, 3)))

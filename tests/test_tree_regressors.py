@@ -47,11 +47,14 @@ def test_deep_cross_validation_equals_recursive_trees(grid_rows, monkeypatch, ta
         assert sorted(scores[depth, 100]) == pytest.approx(sorted(expected))
 
 
-def test_a_table_tree_predicts_like_a_recursive_tree(grid_rows, monkeypatch):
+@pytest.mark.parametrize("depth", [6, 30])
+def test_a_table_tree_predicts_like_a_recursive_tree(grid_rows, monkeypatch, capsys, depth):
     monkeypatch.setattr(deep, "TASK_CELLS", 60)
-    scored = deep.fit_table_tree(grid_rows, FEATURES, 6, 100).transform(grid_rows)
-    expected = brute_force.tree_predictions(X, Y - 1e6, X, 6, THRESHOLDS) + 1e6
+    scored = deep.fit_table_tree(grid_rows, FEATURES, depth, 100).transform(grid_rows)
+    expected = brute_force.tree_predictions(X, Y - 1e6, X, depth, THRESHOLDS) + 1e6
     assert_rows(scored.select("id", "prediction"), zip(map(str, range(600)), expected), tolerance=1e-12)
+    scored.explain()
+    assert "NestedLoop" not in capsys.readouterr().out
 
 
 def test_leaves_predict_their_training_mean_and_fit_well(spark, medium_tables):
@@ -106,6 +109,18 @@ def test_no_labelled_rows_give_no_splits_and_no_errors(spark, empty_tables):
     assert_rows(ranking.select("n", "rmse", "rank"), [(0, None, rank) for rank in range(1, 19)])
 
 
+def test_a_table_tree_can_be_compared_with_the_other_families(spark, small_tables):
+    searches = {
+        **SEARCHES,
+        "tree": partial(regressors.tune_tree, depths=[20], bin_limits=[10], folds=2),
+        "boosted": partial(tune_boosted, depths=[1], tree_counts=[1], folds=2),
+    }
+    comparison = compare_regressors(spark, table_path(small_tables, "regress_train"), searches=searches)
+    errors = {row.model: row.rmse for row in comparison.ranking.collect()}
+    assert isinstance(comparison.tunings["tree"].model, deep.TableTree)
+    assert errors["linear"] < errors["tree"] < errors["boosted"]
+
+
 def test_families_and_blends_are_ranked_on_the_same_rows(spark, small_tables):
     searches = {**SEARCHES, "boosted": partial(tune_boosted, depths=[2], tree_counts=[2, 4])}
     comparison = compare_regressors(spark, table_path(small_tables, "regress_train"), searches=searches)
