@@ -84,10 +84,12 @@ def point_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit five clusters to the unscaled rows, and give each row its cluster and squared distance."""
+    """Fit and store five centres of the unscaled rows, and give each row its cluster and squared distance."""
     rows = inputs.unlabelled_measures(spark, data_dir).withColumn("x", as_point(MEASURES))
     fit = fit_kmeans(rows, ROW_ID, F.col("x"), len(MEASURES), ROW_CLUSTERS)
-    log.info("centres %s have cost %s", fit.centres.tolist(), fit.cost)
+    folder = new_folder(spark, "centres")
+    Journal(spark, folder).append({"centres": fit.centres.tolist(), "cost": fit.cost})
+    log.info("centres %s have cost %s, and are stored in %s", fit.centres.tolist(), fit.cost, folder)
     return clusters.assign_nearest(rows, fit.centres).selectExpr(f"{ROW_ID} AS id", "cluster", "dist2")
 
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the hot partitions of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Long fits checkpoint their rows again and again; let Spark drop the copies that nothing reads any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Parquet files of ids and codes are several times smaller than the same rows in a broadcast.
     "spark.sql.sources.fileCompressionFactor": "4",
     # Jobs repeat more generated classes than the default cache of 100 holds.
