@@ -35,11 +35,11 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def ranges_by_document(ranges: DataFrame) -> DataFrame:
-    """Materialized ``(doc_id, start, end)`` rows as sorted ``starts`` and ``ends``, to be joined to the texts.
+def lists_by_document(rows: DataFrame, name: str) -> DataFrame:
+    """Narrow, materialized rows as one sorted list of structs per ``doc_id``, to be joined to the texts.
 
-    They are broadcast only if the number of ranges allows it. Otherwise the texts are shuffled, but not sorted.
+    They are broadcast only if the number of rows allows it. Otherwise the texts are shuffled, but not sorted.
     """
-    listed = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
-    listed = listed.select("doc_id", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends"))
-    return listed.hint("broadcast" if ranges.count() <= workspace.BROADCAST_ROWS else "shuffle_hash")
+    fields = F.struct(*rows.drop("doc_id").columns)
+    listed = rows.groupBy("doc_id").agg(F.sort_array(F.collect_list(fields)).alias(name))
+    return listed.hint("broadcast" if rows.count() <= workspace.BROADCAST_ROWS else "shuffle_hash")

@@ -87,6 +87,9 @@ class KeyTable:
         self._slots = np.full((1 << self._bits) + len(keys) + 1, -1, np.int32)
         self._slots[np.maximum.accumulate(homes[order] - steps) + steps] = order
 
+    def __len__(self) -> int:
+        return len(self.keys) - 1
+
     def _homes(self, keys: np.ndarray) -> np.ndarray:
         return (keys.view(np.uint64) * GOLDEN >> 64 - self._bits).view(np.int64)
 
@@ -100,3 +103,9 @@ class KeyTable:
             found[pending] = held = self._slots.take(slots[pending])
             pending = pending[(held >= 0) & (self.keys.take(held) != keys[pending])]
         return found
+
+    def members(self, keys: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Segments of keys as segments of the indices of those that are present."""
+        found = self.find(keys)
+        present = np.flatnonzero(found >= 0)
+        return found[present], np.searchsorted(present, offsets)
