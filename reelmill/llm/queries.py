@@ -3,13 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.llm import bpe, packing, search, warc
-from reelmill.llm.corpus import load
+from reelmill.llm import bpe, jaccard, language_models, packing, quality, search, substrings, warc
+from reelmill.llm.corpus import BLANK, in_fold, load
+from reelmill.llm.language_models import PpmModel, UnigramModel
+from reelmill.llm.pii.candidates import STRICT
+from reelmill.llm.pii.detector import PiiDetector
+from reelmill.llm.pii.examples import synthetic_examples
+from reelmill.llm.toxicity import ToxicityModel
 from reelmill.workspace import new_folder
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 
+# The number of folds, and the one that is held out of training.
+TOXICITY_HOLD_OUT = 3, 1
+LANGUAGE_MODEL_HOLD_OUT = 7, 2
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under links of at least 80 % equal five-word shingles, and its number of links."""
+    return jaccard.similarity_join(load(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, by a model that never saw the labels of the held-out third."""
+    scored = fit_toxicity(spark, data_dir).transform(load(spark, data_dir, "documents"))
+    return scored.select("doc_id", in_fold(*TOXICITY_HOLD_OUT).alias("held_out"), "score", "predicted")
+
+
+def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from the labelled documents that are not held out."""
+    labels = load(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLD_OUT))
+    return ToxicityModel.fit(load(spark, data_dir, "documents"), labels)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those that the strict patterns find."""
+
+    def written(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = fit_pii_detector(spark).find(load(spark, data_dir, "documents"))
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in STRICT),
+        f"sha2({written('filter(spans, span -> span.strict)')}, 256) AS base_sha256",
+        f"{written('spans')} AS spans",
+    )
+
+
+def fit_pii_detector(spark: SparkSession) -> PiiDetector:
+    """The detector learned from made-up examples, since no table marks personal data."""
+    return PiiDetector.fit(synthetic_examples(spark))
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded bytes."""
@@ -31,9 +77,44 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    pieces = packing.pack(load(spark, data_dir, "documents"), bpe.load_vocabulary(TRAINING_TOKENIZER))
+    return training_pieces(load(spark, data_dir, "documents")).drop("ids")
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The packed pieces under the training tokenizer, each with its ids and their checksum."""
+    pieces = packing.pack(docs, bpe.load_vocabulary(TRAINING_TOKENIZER))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, and whether they are usual enough for its language and source to keep it."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality.judge(load(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under PPM and under word unigrams, trained on all but a seventh."""
+    docs, held_out = load(spark, data_dir, "documents"), in_fold(*LANGUAGE_MODEL_HOLD_OUT)
+    words, ppm = UnigramModel.fit(docs.where(~held_out)), PpmModel.fit(docs.where(~held_out))
+    return language_models.score(docs, {"words": words, "ppm": ppm}).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("words.n_events").alias("n_tokens"),
+        F.col("words.n_known").alias("n_known"),
+        F.lit(words.total).cast("long").alias("train_tokens"),
+        F.col("words.log10_p").alias("base_score"),
+        F.col("ppm.log10_p").alias("score"),
+        F.expr("-ppm.log10_p / log10(2) / ppm.n_events").alias("bits_per_byte"),
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to runs of 20 that stood earlier, and a digest of the words it keeps."""
+    cut = substrings.remove_repeats(load(spark, data_dir, "documents"))
+    kept_words = F.trim(F.regexp_replace("text", rf"[{BLANK}]{{2,}}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
