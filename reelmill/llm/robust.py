@@ -21,8 +21,9 @@ from reelmill.workspace import materialize, sized
 
 # The squared distances in a shell differ by about one part in so many.
 _SHELLS_PER_E = 64
-# Rows within this quantile of the raw estimate make the final one.
-_REWEIGHT_QUANTILE = 0.975
+# Rows within this quantile of the raw estimate make the final one. That is done twice, because many outliers
+# leave the raw estimate too wide, and so the first cut too generous.
+_REWEIGHT_QUANTILE, _REWEIGHTINGS = 0.975, 2
 # The steps end once no log-determinant falls by more.
 _TOLERANCE = 0.005
 
@@ -62,10 +63,13 @@ class MinimumCovarianceDeterminant:
             if estimates.where(F.expr(f"nvl(earlier - log_det > {_TOLERANCE}, true)")).isEmpty():
                 break
         best = estimates.groupBy("group").agg(F.min(F.struct("log_det", "start", "centre", "factor")).alias("best"))
-        near = self.distances(rows, materialize(best.select("group", "best.*"), "mcd-raw"))
-        near = near.where(F.col("distance") <= chi_square_quantile(_REWEIGHT_QUANTILE, len(self._axes)))
-        sums = near.groupBy("group").agg(*(F.sum(moment).alias(name) for name, moment in self._moments().items()))
-        return materialize(self._estimate(sums, _REWEIGHT_QUANTILE, ["group"]), "mcd")
+        estimates = materialize(best.select("group", "best.*"), "mcd-raw")
+        limit = chi_square_quantile(_REWEIGHT_QUANTILE, len(self._axes))
+        for _ in range(_REWEIGHTINGS):
+            near = self.distances(rows, estimates).where(F.col("distance") <= limit)
+            sums = near.groupBy("group").agg(*(F.sum(moment).alias(name) for name, moment in self._moments().items()))
+            estimates = materialize(self._estimate(sums, _REWEIGHT_QUANTILE, ["group"]), "mcd")
+        return estimates
 
     def distances(self, rows: DataFrame, estimates: DataFrame) -> DataFrame:
         """The rows with their group's estimates and squared ``distance``, which is null where there is none."""
