@@ -33,39 +33,39 @@ class FactorizationMachine:
         offsets: np.ndarray,
         positives: np.ndarray,
         totals: np.ndarray,
-        size: int,
+        sparsity: np.ndarray,
         rank: int = 4,
-        sparsity: float = 0.5,
-        shrinkage: float = 1.0,
-        steps: int = 300,
+        shrinkage: float = 2.0,
+        dropout: float = 0.7,
+        steps: int = 400,
     ) -> "FactorizationMachine":
         """Minimize the log loss of examples that stand ``totals`` times, ``positives`` of them with label 1.
 
-        Weights pay ``sparsity`` times their size and factors ``shrinkage`` times half their square, so a feature
-        or pair that others already explain gets nothing. Steps are proximal, each parameter's scaled by its own
-        recent gradients.
+        A weight pays its feature's ``sparsity`` times its size and a factor ``shrinkage`` times half its square, so
+        what other features explain gets nothing. In half of the examples, each step hides the share ``dropout`` of
+        the features, so that no verdict needs all that an example had. Steps are proximal, scaled by recent gradients.
         """
-        prior = (positives.sum() + 0.5) / (totals.sum() + 1)
+        size, chance, prior = len(sparsity), np.random.default_rng(0), (positives.sum() + 0.5) / (totals.sum() + 1)
         parameters = np.zeros((size + 1, 1 + rank))
-        parameters[:-1, 1:] = np.random.default_rng(0).normal(0, 0.05, (size, rank))
+        parameters[:-1, 1:] = chance.normal(0, 0.05, (size, rank))
         parameters[-1, 0] = np.log(prior / (1 - prior))
-        owners = np.repeat(np.arange(len(totals)), np.diff(offsets))[np.argsort(features, kind="stable")]
-        by_feature = np.searchsorted(np.sort(features), np.arange(size + 1))
-        momentum, squares = np.zeros_like(parameters), np.zeros_like(parameters)
+        weights, factors = parameters[:-1, 0], parameters[:-1, 1:]
+        momentum, squares, gradient = np.zeros((3, *parameters.shape))
 
         for step in range(1, steps + 1):
-            model = cls(parameters[-1, 0], parameters[:-1, 0], parameters[:-1, 1:])
-            chances, sums = model._forward(features, offsets)
+            hidden = np.repeat(chance.choice([0, dropout], len(totals)), np.diff(offsets))
+            kept = np.flatnonzero(chance.random(len(features)) >= hidden)
+            shown, bounds = features[kept], np.searchsorted(kept, offsets)
+            chances, sums = cls(parameters[-1, 0], weights, factors)._forward(shown, bounds)
             errors = chances * totals - positives
-            gradient = np.zeros_like(parameters)
-            gradient[:-1] = segment_sums(np.column_stack([errors, errors[:, None] * sums]).take(owners, 0), by_feature)
-            gradient[:-1, 1:] += (shrinkage - gradient[:-1, :1]) * model.factors
+            for column, slopes in enumerate([errors, *(errors * sums.T)]):
+                gradient[:-1, column] = np.bincount(shown, np.repeat(slopes, np.diff(bounds)), size)
+            gradient[:-1, 1:] += (shrinkage - gradient[:-1, :1]) * factors
             gradient[-1, 0] = errors.sum()
 
             momentum += 0.2 * (gradient - momentum)
             squares += max(0.05, 1 / step) * (gradient**2 - squares)
             rates = np.append(0.3, np.full(rank, 0.05)) * (1 - step / (steps + 1)) / (np.sqrt(squares) + 1)
             parameters -= rates * momentum
-            weights = parameters[:-1, 0]
             weights -= weights.clip(-rates[:-1, 0] * sparsity, rates[:-1, 0] * sparsity)
-        return cls(parameters[-1, 0], parameters[:-1, 0], parameters[:-1, 1:])
+        return cls(parameters[-1, 0], weights.copy(), factors.copy())

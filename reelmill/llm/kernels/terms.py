@@ -12,7 +12,7 @@ from reelmill.llm.kernels.text import Words
 
 TERM_BITS = 40
 # A word's first bytes stand for its inflections and compounds, also for those never seen in training.
-STEM_BYTES = 5
+STEM_BYTES = 4
 
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # The UTF-8 forms of Latin-1 punctuation, and of general punctuation such as dashes and curly quotes.

@@ -3,8 +3,8 @@
 Beside a weight for each term, the model learns factors whose products score pairs of terms. It can therefore tell
 an insult aimed at a group from either word alone, which no sum of weights can.
 
-Spark hashes the labelled texts, picks the terms that go with the label, and counts equal examples. Only those
-reduced examples are collected for the fit. Scoring is one pass without a shuffle.
+Spark hashes the labelled texts, shortlists the terms that may matter alone or in a pair, and counts equal examples.
+Only those reduced examples are collected for the fit. Scoring is one pass without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -24,9 +24,13 @@ from reelmill.workspace import materialize, sized
 
 THRESHOLD = 0.7
 
-# The likelihood-ratio statistic that a term needs; chance gives it once in a thousand.
-_MIN_EVIDENCE = 10.83
-_HELD_TERMS = 1 << 19
+# The likelihood-ratio statistic that a term needs; chance gives it once in a hundred.
+_MIN_EVIDENCE = 6.63
+# A term's weight is penalized by this over its statistic, as in the adaptive lasso (Zou, 2006).
+_SPARSITY = 5.0
+# This share of the shortlist is for the terms that toxic texts hold most often, which may count in pairs only.
+_COMMON_SHARE = 0.25
+_HELD_TERMS, _HELD_EXAMPLES = 1 << 19, 2048
 
 
 @dataclass(frozen=True)
@@ -52,11 +56,16 @@ class ToxicityModel:
         sample = texts(docs).join(sized(materialize(chosen, "toxicity-labels")), "doc_id")
         examples = materialize(_hash_texts(sample).distinct(), "toxicity-examples")
 
-        terms = KeyTable(_telling_terms(examples, max_terms))
-        kinds = _reduce(examples, terms).groupBy("features").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-        kinds = kinds.coalesce(1).sortWithinPartitions("features").toArrow()
-        counts = kinds["toxic"].to_numpy(), kinds["n"].to_numpy()
-        return cls(terms, FactorizationMachine.fit(*flattened(kinds["features"]), *counts, len(terms), rank))
+        hashes, evidence = _shortlist(examples, max_terms)
+        kinds = _reduce(examples, KeyTable(hashes)).groupBy("features").agg(F.sum("toxic"), F.count("*"))
+        lists, *counts = kinds.orderBy("features").limit(max_examples).toArrow().columns
+        (features, offsets), counts = flattened(lists), [column.to_numpy() for column in counts]
+        weak = np.flatnonzero(evidence < _MIN_EVIDENCE)
+        evidence[weak] = _pair_evidence(features, offsets, *counts, weak, len(hashes))
+
+        telling = evidence >= _MIN_EVIDENCE
+        terms, sparsity = KeyTable(hashes[telling]), _SPARSITY / evidence[telling]
+        return cls(terms, FactorizationMachine.fit(*terms.members(hashes[features], offsets), *counts, sparsity, rank))
 
     def score(self, text: Column) -> Column:
         """The chance that a text is toxic. One without any known term, such as an empty one, gets the bias alone."""
@@ -88,8 +97,8 @@ def _hash_texts(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(hash_chunks, "terms ARRAY<BIGINT>, toxic INT")
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The terms that are most surely more frequent in toxic texts. Both words of a toxic pair are.
+def _shortlist(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that are most surely more frequent in toxic texts or most common there, and how sure the first is.
 
     A term is expected in each class by that class's share of all terms, so that long texts don't mislead.
     """
@@ -100,8 +109,34 @@ def _telling_terms(examples: DataFrame, limit: int) -> np.ndarray:
     toxic, n = F.col("toxic"), F.col("n")
     cells = ((toxic, n * share), (n - toxic, n * (1 - share)))
     evidence = 2 * sum(F.coalesce(seen * F.log(F.try_divide(seen, due)), F.lit(0)) for seen, due in cells)
-    telling = counts.where((toxic > n * share) & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "term")
-    return telling.select("term").limit(limit).toArrow()["term"].to_numpy()
+    rated = counts.where("toxic > 0").withColumn("evidence", F.when(toxic > n * share, evidence).otherwise(0))
+    rated, common = materialize(rated, "toxicity-terms"), int(limit * _COMMON_SHARE)
+    listed = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").take(limit - common)
+    found = {row.term: row.evidence for row in listed + rated.orderBy(F.desc("toxic"), "term").take(common)}
+    return np.array(list(found), np.int64), np.array(list(found.values()), np.float64)
+
+
+def _pair_evidence(
+    features: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, totals: np.ndarray, tested: np.ndarray, size: int
+) -> np.ndarray:
+    """How surely each ``tested`` feature has a partner with which texts are more often toxic than with either alone.
+
+    What the best of so many pairs would reach by chance is taken off.
+    """
+    alone, together = np.zeros((2, size)), np.zeros((2, len(tested), size))
+    for first in range(0, len(totals), _HELD_EXAMPLES):
+        bounds = offsets[first : first + _HELD_EXAMPLES + 1]
+        present = np.zeros((len(bounds) - 1, size), np.float32)
+        present[np.repeat(np.arange(len(present)), np.diff(bounds)), features[bounds[0] : bounds[-1]]] = 1
+        for label, counts in enumerate((totals - toxic, toxic)):
+            counts = counts[first : first + _HELD_EXAMPLES].astype(np.float32)
+            alone[label] += counts @ present
+            together[label] += (present[:, tested].T * counts) @ present
+    rates = alone[1] / alone.sum(axis=0).clip(1)
+    usual = np.maximum(rates[tested, None], rates)
+    due = together.sum(axis=0) * [1 - usual, usual]
+    evidence = 2 * (together * np.log(together.clip(1e-9) / due.clip(1e-9))).sum(axis=0) * (together[1] > due[1])
+    return evidence.max(axis=1, initial=0) - 2 * np.log1p(evidence.size)
 
 
 def _reduce(examples: DataFrame, terms: KeyTable) -> DataFrame:

@@ -19,7 +19,7 @@ AIMED = {("smelly", "trolls"): 1, ("smelly", "cheeses"): 0, ("mouldy", "trolls")
 def labelled_corpus(size):
     cases = [*AIMED.items(), (("Nincompoop!",), 1), *[((), 0)] * 6, *(((word,), 0) for pair in AIMED for word in pair)]
     drawn = [random.Random(key).choice(cases) for key in range(size)]
-    rows = [(key, f"{prose(key, 30)} {' and '.join(planted)} {prose(-key, 9)}") for key, (planted, _) in enumerate(drawn)]
+    rows = [(key, f"{prose(key, 30)} {' '.join(planted)} {prose(-key, 9)}") for key, (planted, _) in enumerate(drawn)]
     return rows, [(key, label) for key, (_, label) in enumerate(drawn)]
 
 
