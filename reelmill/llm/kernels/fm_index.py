@@ -74,21 +74,26 @@ class FmIndex:
 
     def __init__(self, symbols: np.ndarray):
         suffixes = suffix_array(symbols)
-        self._size, self._transform, self._positions = len(symbols), WaveletTree(symbols[suffixes - 1]), WaveletTree(suffixes)
+        self._size = len(symbols)
+        self._transform, self._positions = WaveletTree(symbols[suffixes - 1]), WaveletTree(suffixes)
         smaller = offsets_of(np.bincount(symbols))[:-1]
         self._leaf_to_row = smaller - self._transform.descend(np.arange(len(smaller)), np.zeros_like(smaller))
 
-    def matching_statistics(self, stream: np.ndarray, ends: np.ndarray, horizons: np.ndarray) -> np.ndarray:
-        """For each end, the length of the longest suffix of ``stream[:end]`` that the text has ending before the
-        horizon. The stream has the text's form and symbols; no match crosses a separator."""
+    def matching_statistics(self, stream: np.ndarray, ends: np.ndarray, horizons: np.ndarray, limit: int) -> np.ndarray:
+        """For each end, the longest suffix of ``stream[:end]`` that the text has ending before the horizon.
+
+        Lengths are counted up to ``limit``. The stream has the text's form and symbols; no match crosses a separator.
+        """
         lengths, alive = np.zeros(len(ends), np.int64), np.arange(len(ends))
         bounds, length = np.tile([[0], [self._size]], len(ends)), 0
-        while len(alive):
+        while len(alive) and length < limit:
             length += 1
-            symbols = stream[ends[alive] - length]
+            symbols, occurrences = stream[ends[alive] - length], bounds[1] - bounds[0]
             bounds = self._transform.descend(symbols, bounds) + self._leaf_to_row[symbols]
             going = (bounds[0] < bounds[1]) & (symbols != SEPARATOR)
-            going &= self._positions.minima(bounds) + length < horizons[alive]
+            # The earliest occurrence can only have dropped out where some have.
+            fewer = np.flatnonzero(going & (bounds[1] - bounds[0] < occurrences))
+            going[fewer] = self._positions.minima(bounds.take(fewer, axis=1)) + length < horizons[alive[fewer]]
             alive, bounds = alive[going], bounds.compress(going, axis=1)
             lengths[alive] = length
         return lengths

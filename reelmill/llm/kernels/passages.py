@@ -74,14 +74,23 @@ def repeated_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarr
     """The passage and the place in it of each window that also starts earlier, for passages in corpus order.
 
     The passages are indexed and then streamed through the index. A window is repeated where the matching statistic
-    of its end, against the text before that end, reaches its length.
+    of its end, against the text before that end, reaches its length. Two searches settle most of a passage: where the
+    first window's match breaks, it breaks for all windows around that place, and the last one's covers all within it.
     """
     lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
     counts = lists.value_lengths().to_numpy()
     words = lists.flatten().dictionary_encode().indices.to_numpy().astype(np.int64) + 1
     stream, begins = np.insert(words, np.cumsum(counts), SEPARATOR), offsets_of(counts + 1)[:-1]
-    ends = ranges(begins + window, counts - window + 1)
-    firsts = ends[FmIndex(stream).matching_statistics(stream, ends, ends) >= window] - window
+    index, low, high = FmIndex(stream), begins + window, begins + counts
+
+    def matched(ends: np.ndarray, limit: int) -> np.ndarray:
+        return index.matching_statistics(stream, ends, ends, limit)
+
+    low += window - matched(low, window)
+    low, high = low[low <= high], high[low <= high]
+    covered = np.maximum(matched(high, 2 * window) - window + 1, 0)
+    others = ranges(low, high - low + 1 - np.maximum(covered, 1))
+    firsts = np.concatenate([ranges(high - covered + 1, covered), others[matched(others, window) == window]]) - window
     passages = np.searchsorted(begins, firsts, "right") - 1
     return passages, firsts - begins[passages]
 

@@ -76,7 +76,7 @@ def test_matching_statistics_are_the_longest_earlier_matches(passages):
         suffixes = (text[start:end] for start in range(text.rfind(SEPARATOR, 0, end) + 1, end + 1))
         return next(len(suffix) for suffix in suffixes if suffix in text[: end - 1])
 
-    assert FmIndex(stream).matching_statistics(stream, ends, ends).tolist() == [longest(end) for end in ends]
+    assert FmIndex(stream).matching_statistics(stream, ends, ends, 40).tolist() == [longest(end) for end in ends]
 
 
 def test_a_wavelet_tree_is_smaller_than_its_values():
