@@ -10,6 +10,7 @@ content: texts are cut into overlapping passages, so that equal windows always l
 
 Hashes only decide where a passage goes; words are compared exactly. Hot grams are never anchors, and the copies of
 a passage are reduced to their first both before the shuffle and in the shard, so no boilerplate overloads a task.
+The texts meet first their suspect windows and then their spans, and one shuffle of them serves both joins.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmill.llm.corpus import boxed, lists_by_document, texts, whole_text
+from reelmill.llm.corpus import boxed, texts, whole_text
 from reelmill.llm.kernels import parcels
 from reelmill.llm.kernels.arrays import Columns, regrouped, runs
 from reelmill.llm.kernels.grams import TALLY_SCHEMA, HotGrams, repeated, tally
@@ -51,14 +52,14 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     A span takes the white space after it along, and everything else stays as it was.
     """
-    return _cut(texts(docs), repeated_spans(docs, window))
+    return _cut(texts(docs), window)
 
 
 def drop_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Every row with all its columns, and with ``text`` as :func:`remove_repeats` leaves it. A null text stays null."""
     rows = boxed(docs).select("doc_id", whole_text("row.text").alias("text"), F.col("row"))
     hollow = rows.withColumn("row", F.col("row").withField("text", F.substring("row.text", 1, 0)))
-    cut = _cut(hollow, repeated_spans(docs, window))
+    cut = _cut(hollow, window)
     return cut.select(F.col("row").withField("text", F.concat("row.text", "text")).alias("row")).select("row.*")
 
 
@@ -69,19 +70,29 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     document with a smaller id, or earlier in the same one. Shorter texts have none. Rows without an id take no
     part. Repeated rows are one document; should different texts share an id, their spans are pooled under it.
     """
+    return _spans(texts(docs), window)
+
+
+def _spans(rows: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
-    spark, rows = docs.sparkSession, texts(docs).where("doc_id IS NOT NULL")
-    tallies = materialize(_tally_anchor_grams(rows, window), "anchor-tallies")
+    spark, identified = rows.sparkSession, rows.select("doc_id", "text").where("doc_id IS NOT NULL")
+    tallies = materialize(_tally_anchor_grams(identified, window), "anchor-tallies")
     hot = hot_grams(tallies.where("gram IS NOT NULL"))
     grams = tallies.where("gram IS NULL").agg(F.sum("times")).first()[0] or 0
     # The least of n random hashes lasts for (n + 1) / 2 windows on average.
     buckets = bucket_count(spark, 2 * grams // (window - anchor_words(window) + 2))
 
-    suspects = materialize(_suspect_windows(rows, hot, window, buckets), "suspects")
+    suspects = materialize(_suspect_windows(identified, hot, window, buckets), "suspects")
     shards = bucket_count(spark, suspects.agg(F.sum(F.expr("end - start"))).first()[0] or 0, SHARD_WINDOWS)
-    passages = _passages(rows.join(lists_by_document(suspects, "suspects"), "doc_id"), hot, window, shards)
-    return materialize(_merged(_search_shards(passages, window, buckets), stretch=window - 1), "spans")
+    passages = _passages(_with_ranges(rows, suspects), hot, window, shards)
+    return _merged(_search_shards(passages, window, buckets), stretch=window - 1)
+
+
+def _with_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add each document's sorted ``ranges``. An outer join leaves ``rows`` as they are, so Spark reuses their shuffle."""
+    listed = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
+    return rows.join(listed.hint("shuffle_hash"), "doc_id", "left")
 
 
 def _tally_anchor_grams(rows: DataFrame, window: int) -> DataFrame:
@@ -129,8 +140,8 @@ def _passages(rows: DataFrame, hot: HotGrams, window: int, shards: int) -> DataF
     """The suspect passages with their shard as ``bucket``. Ranges without a text are copies of an earlier one."""
 
     def suspect_passages(batches: Batches) -> Iterator[Columns]:
-        for chunk in chunks(batches):
-            words, lists = Words(utf8(chunk["text"])), chunk["suspects"]
+        for chunk in chunks(batch.filter(batch["ranges"].is_valid()) for batch in batches):
+            words, lists = Words(utf8(chunk["text"])), chunk["ranges"]
             found, owners = Passages(words, hot, window), np.repeat(np.arange(len(chunk)), lists.value_lengths())
             edges = np.column_stack([owners << 32 | edge.to_numpy() for edge in lists.flatten().flatten()]).ravel()
             inside = np.searchsorted(edges, found.rows << 32 | found.starts, "right") % 2 == 1
@@ -184,12 +195,12 @@ def _merged(by_document: DataFrame, stretch: int = 0) -> DataFrame:
     return by_bucket(by_document, merge, _RANGES)
 
 
-def _cut(rows: DataFrame, spans: DataFrame) -> DataFrame:
+def _cut(rows: DataFrame, window: int) -> DataFrame:
     def cut(batches: Batches) -> Batches:
         for chunk in chunks(batches):
-            kept, n_words, n_removed = cut_out(utf8(chunk["text"]), chunk["spans"].to_pylist())
+            kept, n_words, n_removed = cut_out(utf8(chunk["text"]), chunk["ranges"].to_pylist())
             changed = {"text": pa.array(kept, pa.binary()).view(pa.string()), "n_words": n_words, "n_removed": n_removed}
-            yield pa.record_batch({name: chunk[name] for name in chunk.column_names if name != "spans"} | changed)
+            yield pa.record_batch({name: chunk[name] for name in chunk.column_names if name != "ranges"} | changed)
 
     schema = StructType(list(rows.schema)).add("n_words", "long").add("n_removed", "long")
-    return rows.join(lists_by_document(spans, "spans"), "doc_id", "left").mapInArrow(cut, schema)
+    return _with_ranges(rows, _spans(rows, window)).mapInArrow(cut, schema)
