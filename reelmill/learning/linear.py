@@ -1,7 +1,7 @@
 """Least squares and elastic nets from the rows' moments.
 
-A linear model's squared error depends on the rows only through their moments. Spark therefore makes one
-pass, and any number of fits, folds and held-out errors follow from matrices as wide as the features. In
+A linear model's squared error depends on the rows only through their moments. Spark therefore sums those
+once, and any number of fits, folds and held-out errors follow from matrices as wide as the features. In
 every ``Moments`` here, the last column is the target.
 """
 
@@ -130,7 +130,7 @@ def tune_linear(
     folds: int = 4,
     seed: int = DEFAULT_SEED,
 ) -> Tuning[LinearModel]:
-    """Cross-validate elastic nets by RMSE and refit the best, all from one pass over ``id``/``label`` rows."""
+    """Cross-validate elastic nets by RMSE and refit the best, all from one summary of ``id``/``label`` rows."""
     columns = [*features, "label"]
     nothing = Moments.empty(columns)
     by_fold = moments_by(with_fold(train, "id", folds, seed), columns, F.col("fold"))

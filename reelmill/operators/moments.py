@@ -7,9 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelmill.functions.sqltext import double, name
-
-_PIVOT_ROWS = 101
+from reelmill.functions.sqltext import constant, name
 
 
 @dataclass(frozen=True)
@@ -59,21 +57,23 @@ class Moments:
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    """Summarise finite ``columns`` over all rows, in one pass."""
+    """Summarise finite ``columns`` over all rows."""
     return moments_by(rows, columns, F.lit(True)).get(True, Moments.empty(columns))
 
 
 def moments_by(rows: DataFrame, columns: Sequence[str], group: Column) -> dict[object, Moments]:
-    """Summarise finite ``columns`` for each of a few groups, such as folds, in one pass over all rows.
+    """Summarise finite ``columns`` for each of a few groups, such as folds, in two passes over all rows.
 
-    Sums of products cancel badly far from zero, so they are taken around a pivot. Any typical value will
-    do, and the result doesn't depend on it; this is several times faster than ``covar_pop`` per pair.
+    Sums of products cancel badly unless they are taken around the group's own mean, which the first pass finds.
+    Both together are faster than one pass of ``covar_pop`` per pair.
     """
-    typical = rows.select(*columns).take(_PIVOT_ROWS)
-    if not typical:
+    averages = F.expr(f"array({', '.join(f'double(avg({name(column)}))' for column in columns)})")
+    pivots = dict(rows.groupBy(group).agg(averages).collect())
+    if not pivots:
         return {}
-    pivot = np.median(np.array(typical, dtype=float), axis=0)
-    shifted = [f"({name(column)} - {double(value)})" for column, value in zip(columns, pivot)]
+    own = (F.when(group.eqNullSafe(key), constant(pivot, "ARRAY<DOUBLE>")) for key, pivot in pivots.items())
+    rows = rows.withColumn("_pivot", F.coalesce(*own))
+    shifted = [f"({name(column)} - get(_pivot, {j}))" for j, column in enumerate(columns)]
     upper = np.triu_indices(len(columns))
     figures = {
         "sums": [f"sum({value})" for value in shifted],
@@ -87,7 +87,8 @@ def moments_by(rows: DataFrame, columns: Sequence[str], group: Column) -> dict[o
         sums, products = np.array(row.sums), np.zeros((len(columns), len(columns)))
         products[upper] = products.T[upper] = row.products
         scatter = products - np.outer(sums, sums / row.n)
-        return Moments(tuple(columns), row.n, pivot + sums / row.n, scatter, np.array(row.low), np.array(row.high))
+        mean = pivots[row.group] + sums / row.n
+        return Moments(tuple(columns), row.n, mean, scatter, np.array(row.low), np.array(row.high))
 
     groups = rows.groupBy(group.alias("group")).agg(F.count("*").alias("n"), *arrays).collect()
     return {row.group: summary(row) for row in groups}
