@@ -12,27 +12,48 @@ from reelmill.functions.sqltext import double, name
 # Up to this many terms the distances compile to JVM code; beyond it the method gets too long to optimise.
 _COMPILED_TERMS = 100
 
+# Beyond that, a task holds about so many distances at a time.
+_HELD_DISTANCES = 1_000_000
 
-def squared_distances(points: str, centres: np.ndarray, offsets: np.ndarray | None = None) -> Column:
-    """An array with the squared Euclidean distance to each centre, plus that centre's offset."""
+
+def nearest_centre(points: str, centres: np.ndarray, offsets: np.ndarray | None = None, but: str = "-1") -> Column:
+    """A struct of the least squared Euclidean distance ``dist2`` to a centre, and that centre's ``position`` from 0.
+
+    Each centre's offset is added to its distance, and the first wins ties. The centre at the position that the SQL
+    expression ``but`` gives counts as infinitely far. There must be a centre.
+    """
     offsets = np.zeros(len(centres)) if offsets is None else offsets
     if centres.size <= _COMPILED_TERMS:
-        # A coordinate that can't be null spares every term its null checks, which are most of the code.
-        coordinates = [f"nvl(get({name(points)}, {j}), double('NaN'))" for j in range(centres.shape[1])]
-        sums = (
-            " + ".join(f"pow({x} - {double(value)}, 2)" for x, value in zip(coordinates, centre))
-            + (f" + {double(offset)}" if offset else "")
-            for centre, offset in zip(centres, offsets)
-        )
-        return F.expr(f"CAST(array({', '.join(sums)}) AS ARRAY<DOUBLE>)")
-
-    @F.arrow_udf("array<double>")
-    def distances(batch: pa.Array) -> pa.Array:
-        x = batch.flatten().to_numpy().reshape(len(batch), centres.shape[1])
-        table = sum((x[:, [j]] - centres[:, j]) ** 2 for j in range(x.shape[1])) + offsets
-        return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * len(centres), table.ravel())
-
-    return distances(points)
+        coordinates, options = _coordinates(points, centres.shape[1]), []
+        for position, (centre, offset) in enumerate(zip(centres, offsets)):
+            total = " + ".join(f"pow({x} - {double(value)}, 2)" for x, value in zip(coordinates, centre))
+            # Inside a condition, Spark would no longer read each coordinate just once.
+            total += f" + IF({but} = {position}, double('inf'), {double(offset)})"
+            options.append(f"struct({total} AS dist2, {position} AS position)")
+        return F.expr(f"least({', '.join(options)})" if len(options) > 1 else options[0])
+
+    @F.arrow_udf("dist2 DOUBLE, position INT")
+    def nearest(batch: pa.Array, skipped: pa.Array) -> pa.Array:
+        x, skipped = batch.flatten().to_numpy().reshape(len(batch), centres.shape[1]), skipped.to_numpy()
+        least, positions = np.empty(len(x)), np.empty(len(x), np.int32)
+        for rows in np.array_split(np.arange(len(x)), 1 + len(x) * len(centres) // _HELD_DISTANCES):
+            table = sum((x[rows, j, None] - centres[:, j]) ** 2 for j in range(x.shape[1])) + offsets
+            table[skipped[rows, None] == np.arange(len(centres))] = np.inf
+            least[rows], positions[rows] = table.min(axis=1), table.argmin(axis=1)
+        return pa.StructArray.from_arrays([least, positions], ["dist2", "position"])
+
+    return nearest(points, F.expr(but))
+
+
+def distance_to(points: str, centres: np.ndarray, position: str) -> Column:
+    """The squared Euclidean distance to the centre whose ``position`` from 0 stands in that column."""
+    own = (f"nvl(get(array({', '.join(map(double, values))}), {name(position)}), 0D)" for values in centres.T)
+    return F.expr(" + ".join(f"pow({x} - {value}, 2)" for x, value in zip(_coordinates(points, centres.shape[1]), own)))
+
+
+def _coordinates(points: str, dimensions: int) -> list[str]:
+    """A coordinate that can't be null spares every term its null checks, which are most of the code."""
+    return [f"nvl(get({name(points)}, {j}), double('NaN'))" for j in range(dimensions)]
 
 
 def cluster_letter(cluster: Column) -> Column:

@@ -7,27 +7,39 @@ import numpy as np
 # Distances from the matrix product are trusted only where they differ by more than this, relatively.
 _NEAR_TIE = 1e-12
 
+# A distance below this share of the point's squared offset from the origin has lost too many digits in the product.
+_CANCELLED = 1e-6
+
 
 class PointBlock:
     """Points ``x``, a line per dimension, with 64 random bits ``keys`` for each."""
 
     def __init__(self, x: np.ndarray, keys: np.ndarray):
         self.x, self.keys = x, keys.view(np.uint64)
-        self._origin = np.median(x[:, :9], axis=1)
-        shifted = x - self._origin[:, None]
-        self._lifted = np.vstack([shifted, np.ones(len(keys)), np.einsum("ij,ij->j", shifted, shifted)])
 
-    def distances(self, models: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-        """For each set of centres the squared distances, a line per centre. Each overwrites the one before.
+    def distances(self, models: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each set of centres: the squared distances, a line per centre; the least; and how far rounding reaches.
 
-        They come from one matrix product, and so are subject to rounding.
+        They come from one matrix product around an origin amid the centres. Where that would cancel, they come from
+        plain subtraction, so all are good to about nine digits wherever the origin lies. Each table overwrites the last.
         """
-        shifted = np.vstack(models) - self._origin
+        stacked = np.vstack(models)
+        origin = np.sort(stacked, axis=0)[len(stacked) // 2]
+        points, shifted = self.x - origin[:, None], stacked - origin
+        lifted = np.vstack([points, np.ones(len(self.keys)), np.einsum("ij,ij->j", points, points)])
         weights = np.column_stack([-2 * shifted, (shifted**2).sum(axis=1), np.ones(len(shifted))])
+        floor, margin = _CANCELLED * lifted[-1], _NEAR_TIE * lifted[-1]
         space, start = np.empty((max(map(len, models)), len(self.keys))), 0
-        for k in map(len, models):
-            yield np.matmul(weights[start : start + k], self._lifted, out=space[:k])
-            start += k
+        for centres in models:
+            table = np.matmul(weights[start : start + len(centres)], lifted, out=space[: len(centres)])
+            least, start = table.min(axis=0), start + len(centres)
+            if len(blurred := np.flatnonzero(~(least > floor))):
+                table[:, blurred] = direct = self._subtracted(centres, blurred)
+                least[blurred] = direct.min(axis=0)
+            yield table, least, margin
+
+    def _subtracted(self, centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+        return sum((line - column[:, None]) ** 2 for line, column in zip(self.x[:, points], centres.T))
 
     def nearest(self, models: Sequence[np.ndarray], exact: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each set of centres, a 0/1 matrix that marks each point's nearest, and the squared distances to it.
@@ -35,14 +47,11 @@ class PointBlock:
         Near ties are settled by plain subtraction, the first centre winning true ones, so the marks are
         always exact. The distances are too, unless ``exact`` is waived for speed.
         """
-        margin = _NEAR_TIE * self._lifted[-1]
-        for centres, table in zip(models, self.distances(models)):
-            least = table.min(axis=0)
+        for centres, (table, least, margin) in zip(models, self.distances(models)):
             marks = table <= least * (1 + _NEAR_TIE) + margin
-            if np.count_nonzero(marks) != len(least) or not np.isfinite(least.sum()):
-                unsure = np.flatnonzero((marks.sum(axis=0) != 1) | ~np.isfinite(least))
-                direct = sum((line[unsure] - centres[:, [j]]) ** 2 for j, line in enumerate(self.x))
-                marks[:, unsure] = np.arange(len(centres))[:, None] == direct.argmin(axis=0)
+            if np.count_nonzero(marks) != len(least):
+                unsure = np.flatnonzero(marks.sum(axis=0) != 1)
+                marks[:, unsure] = np.arange(len(centres))[:, None] == self._subtracted(centres, unsure).argmin(axis=0)
             table[:] = marks.view(np.uint8)
             if exact:
                 gaps = self.x - centres.T @ table
@@ -78,7 +87,7 @@ class PointBlock:
         """For each set of centres the points' summed silhouettes, given the figures of its clusters."""
         sums, points = [], np.arange(len(self.keys))
         assigned = self.nearest(models, exact=False)
-        for (marks, _), reach, size, variance in zip(assigned, self.distances(means), sizes, variances):
+        for (marks, _), (reach, *_), size, variance in zip(assigned, self.distances(means), sizes, variances):
             own = (np.arange(len(marks), dtype=float) @ marks).astype(int)
             reach += np.where(size > 0, variance, np.inf)[:, None]
             inside = np.maximum(reach[own, points], 0) * (size / (size - 1.0))[own]

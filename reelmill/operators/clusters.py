@@ -6,11 +6,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.geometry import squared_distances
+from reelmill.functions.geometry import distance_to, nearest_centre
+from reelmill.functions.sqltext import constant
 from reelmill.operators.ordering import top_per_group
 from reelmill.workspace import collect_if_small, materialize_summary
 
-# Centres and class names are sent to every task, so their number is checked against this first.
+# Centres and class names are sent to every task, so their number is checked first, by default against this.
 MAX_CLUSTERS = 10_000
 
 
@@ -22,11 +23,10 @@ def assign_nearest(
     The first centre wins ties. Clusters count from 0 unless ``names`` are given. Without centres no
     point can be assigned, and there are no rows.
     """
-    position = "int(array_position(_distances, array_min(_distances))) - 1"
-    measured = points.withColumn("_distances", squared_distances(column, centres))
-    cluster = position if names is None else f"get({_integers(names)}, {position})"
-    assigned = measured.withColumns({"cluster": F.expr(cluster), "dist2": F.array_min("_distances")})
-    return assigned.drop("_distances").where(F.lit(len(centres) > 0))
+    measured = points.withColumn("_nearest", nearest_centre(column, _or_origin(centres)))
+    cluster = "_nearest.position" if names is None else f"get({_integers(names)}, _nearest.position)"
+    assigned = measured.withColumns({"cluster": F.expr(cluster), "dist2": F.col("_nearest.dist2")})
+    return assigned.drop("_nearest").where(F.lit(len(centres) > 0))
 
 
 def cluster_means(points: DataFrame, cluster: str, dimensions: int, *extra: Column) -> DataFrame:
@@ -35,9 +35,11 @@ def cluster_means(points: DataFrame, cluster: str, dimensions: int, *extra: Colu
     return points.groupBy(cluster).agg(F.count("*").alias("n"), mean, *extra)
 
 
-def class_centres(points: DataFrame, label: str, dimensions: int) -> tuple[list[int], np.ndarray]:
+def class_centres(
+    points: DataFrame, label: str, dimensions: int, max_clusters: int = MAX_CLUSTERS
+) -> tuple[list[int], np.ndarray]:
     """The non-null classes in ascending order, and the mean point of each."""
-    classes = _collect_clusters(cluster_means(points.dropna(subset=label), label, dimensions), label)
+    classes = _collect_clusters(cluster_means(points.dropna(subset=label), label, dimensions), label, max_clusters)
     return [row[label] for row in classes], np.array([row.mean for row in classes]).reshape(-1, dimensions)
 
 
@@ -47,10 +49,10 @@ def class_counts(assigned: DataFrame) -> DataFrame:
     return materialize_summary(counts, "class-counts")
 
 
-def majority_classes(counts: DataFrame) -> dict[int, int]:
+def majority_classes(counts: DataFrame, max_clusters: int = MAX_CLUSTERS) -> dict[int, int]:
     """Each cluster's most frequent class, the lowest on ties, from :func:`class_counts`."""
     winners = top_per_group(counts, ["cluster"], [F.desc("n"), "truth"], 1)
-    return {row.cluster: row.truth for row in _collect_clusters(winners, "cluster")}
+    return {row.cluster: row.truth for row in _collect_clusters(winners, "cluster", max_clusters)}
 
 
 def align(assigned: DataFrame, classes: Mapping[int, int]) -> DataFrame:
@@ -59,10 +61,10 @@ def align(assigned: DataFrame, classes: Mapping[int, int]) -> DataFrame:
     return assigned.withColumn("aligned", F.expr(f"try_element_at({lookup}, cluster)"))
 
 
-def confusion_matrix(counts: DataFrame) -> DataFrame:
+def confusion_matrix(counts: DataFrame, max_clusters: int = MAX_CLUSTERS) -> DataFrame:
     """``n`` points for every ``predicted`` and true class, each cluster predicting its majority class."""
-    classes = [row.truth for row in _collect_clusters(counts.select("truth").distinct(), "truth")]
-    predicted = align(counts, majority_classes(counts)).withColumnRenamed("aligned", "predicted")
+    classes = [row.truth for row in _collect_clusters(counts.select("truth").distinct(), "truth", max_clusters)]
+    predicted = align(counts, majority_classes(counts, max_clusters)).withColumnRenamed("aligned", "predicted")
     cells = predicted.groupBy("predicted", "truth").agg(F.sum("n").alias("n"))
     return with_zero_cells(cells, "predicted", classes, "truth")
 
@@ -83,7 +85,9 @@ def agreement(rows: DataFrame, first: str, second: str, k: int) -> DataFrame:
     return cells.withColumn("share", F.nvl(share, F.lit(0.0)))
 
 
-def silhouette_and_cost(points: DataFrame, cluster: str, dimensions: int) -> DataFrame:
+def silhouette_and_cost(
+    points: DataFrame, cluster: str, dimensions: int, max_clusters: int = MAX_CLUSTERS
+) -> DataFrame:
     """Per ``cluster``: ``n``, the ``cost`` around its mean, its mean ``silhouette`` and the ``overall`` one.
 
     A point's mean squared distance to a cluster's members is its squared distance to their mean plus
@@ -92,16 +96,17 @@ def silhouette_and_cost(points: DataFrame, cluster: str, dimensions: int) -> Dat
     points = points.dropna(subset=cluster).select(F.col(cluster).alias("cluster"), "x")
     variance = F.expr(" + ".join(f"var_pop(x[{j}])" for j in range(dimensions))).alias("variance")
     lowest = F.expr(f"array({', '.join(f'min(x[{j}])' for j in range(dimensions))}) AS lowest")
-    groups = _collect_clusters(cluster_means(points, "cluster", dimensions, variance, lowest), "cluster")
+    groups = _collect_clusters(cluster_means(points, "cluster", dimensions, variance, lowest), "cluster", max_clusters)
     # Equal points must be at distance 0 from their mean, which averaging misses by a rounding error.
     means = np.array([row.mean if row.variance else row.lowest for row in groups]).reshape(-1, dimensions)
-    reach = squared_distances("x", means, np.array([row.variance for row in groups]))
-    place = F.expr(f"int(array_position({_integers([row.cluster for row in groups])}, cluster))")
-    measured = points.withColumns({"reach": reach, "place": place}).selectExpr(
+    variances, sizes = [row.variance for row in groups] or [0.0], [row.n for row in groups]
+    place = f"int(nvl(array_position({_integers([row.cluster for row in groups])}, cluster), 0)) - 1"
+    other = nearest_centre("x", _or_origin(means), np.array(variances), but="place")
+    measured = points.withColumn("place", F.expr(place)).select(
         "cluster",
-        f"element_at(CAST(array({', '.join(str(row.n) for row in groups)}) AS ARRAY<BIGINT>), place) AS size",
-        "element_at(reach, place) AS own",
-        "array_min(concat(slice(reach, 1, place - 1), slice(reach, place + 1, size(reach)))) AS b",
+        F.get(constant(sizes, "ARRAY<BIGINT>"), "place").alias("size"),
+        (distance_to("x", means, "place") + F.get(constant(variances, "ARRAY<DOUBLE>"), "place")).alias("own"),
+        F.when(F.lit(len(groups) > 1), other["dist2"]).alias("b"),
     )
     scored = measured.selectExpr("*", "try_divide(own * size, size - 1) AS a").selectExpr(
         "cluster", "own", "IF(b IS NULL, NULL, nvl(try_divide(b - a, greatest(a, b)), 0)) AS silhouette"
@@ -112,10 +117,15 @@ def silhouette_and_cost(points: DataFrame, cluster: str, dimensions: int) -> Dat
     return summary.selectExpr("*", "sum(n * silhouette) OVER () / sum(n) OVER () AS overall")
 
 
-def _collect_clusters(per_cluster: DataFrame, cluster: str) -> list[Row]:
-    rows = collect_if_small(per_cluster, MAX_CLUSTERS)
+def _or_origin(centres: np.ndarray) -> np.ndarray:
+    """An expression needs a centre to be built, even where no row will reach it."""
+    return centres if len(centres) else np.zeros((1, centres.shape[1]))
+
+
+def _collect_clusters(per_cluster: DataFrame, cluster: str, limit: int) -> list[Row]:
+    rows = collect_if_small(per_cluster, limit)
     if rows is None:
-        raise ValueError(f"{cluster} has more than {MAX_CLUSTERS} values, too many to be cluster or class names")
+        raise ValueError(f"{cluster} has too many values to be cluster or class names; max_clusters is {limit}")
     return sorted(rows, key=lambda row: row[cluster])
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmill.functions.geometry import squared_distances
+from reelmill.functions.geometry import distance_to
 from reelmill.operators.classifier_quality import confusion, usable_scores
 from reelmill.operators.clusters import assign_nearest, cluster_means
 from reelmill.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, commit_batches
@@ -28,7 +28,7 @@ def monitor_clusters(
     """
     assigned = assign_nearest(points, centres)
     totals = cluster_means(assigned, "cluster", centres.shape[1], F.sum("dist2").alias("cost"))
-    drift = F.sqrt(F.get(squared_distances("mean", centres), "cluster"))
+    drift = F.sqrt(distance_to("mean", centres, "cluster"))
     return _keep_current(totals.select("cluster", "n", "cost", drift.alias("drift")), root, "drift", trigger)
 
 
