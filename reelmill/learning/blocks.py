@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from reelmill.learning.kernels.packing import Block, add_cells, cut_into_blocks, pack, unpack
+from reelmill.learning.kernels.packing import Block, add_cells, cut_into_blocks, pack, sparse_cell, unpack
 from reelmill.workspace import checkpointed, layout
 
 BLOCK_ROWS = 10_000
@@ -23,6 +23,9 @@ BLOCK_ROWS = 10_000
 # The tasks' partial sums are fetched directly up to this many numbers in all; beyond it Spark adds them up.
 DIRECT_SUM_LIMIT = 16_000_000
 
+# Beyond the number of cores, a task gets at least this many times ``rows_per_task``.
+_AMPLE = 100
+
 _FAN_IN = 16
 _CHANGES_PER_CHECKPOINT = 10
 _PACKED = StructType().add("size", LongType()).add("block", BinaryType())
@@ -33,7 +36,8 @@ class Blocks:
     """The ``count`` rows of a DataFrame without nulls. Use it in a ``with`` statement, which frees the cache.
 
     ``prepare`` may turn each block into a more compact one. Input that comes in too few partitions is
-    spread over the cores, with at least ``rows_per_task`` for each.
+    spread evenly over the cores, with at least ``rows_per_task`` for each. Input that comes in many small ones is
+    gathered into fewer, since every task returns sums of the same size however few its rows.
     """
 
     def __init__(
@@ -45,14 +49,17 @@ class Blocks:
     ):
         self.spark = rows.sparkSession
         self._changes = 0
+        self.count, tasks, wanted = layout(rows, rows_per_task)
+        most = max(self.spark.sparkContext.defaultParallelism, self.count // (_AMPLE * rows_per_task))
+        self._tasks = min(max(tasks, wanted), most)
+        if self._tasks != tasks:
+            rows = rows.repartition(self._tasks) if self._tasks > tasks else rows.coalesce(self._tasks)
         packed = rows.mapInArrow(lambda batches: pack(map(prepare, cut_into_blocks(batches, block_rows))), _PACKED)
         # Spark gives equal plans one cache, which the first of two fits to finish would take from the other.
-        self._table = packed.selectExpr("*", f"'{uuid.uuid4().hex}' AS owner").persist()
+        packed = packed.selectExpr("*", f"'{uuid.uuid4().hex}' AS owner")
+        # A shuffle in the cached plan would make every pass an adaptive query, which is slower to start.
+        self._table = (checkpointed(packed) if self._tasks > tasks else packed).persist()
         self._superseded: list[DataFrame] = []
-        self.count, self._tasks, wanted = layout(self._table, rows_per_task, weight="size")
-        if self._tasks < wanted:
-            self._replace(checkpointed(self._table.repartition(wanted)))
-            self._tasks = wanted
 
     def __enter__(self) -> "Blocks":
         return self
@@ -81,17 +88,17 @@ class Blocks:
             with np.errstate(all="ignore"):
                 for block in blocks:
                     subtotal += measure(block)
-            yield pa.record_batch({"task": [TaskContext.get().partitionId()], "subtotal": [subtotal.tobytes()]})
+            yield pa.record_batch({"task": [TaskContext.get().partitionId()], "subtotal": [sparse_cell(subtotal)]})
 
         def add_neighbours(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-            subtotal = add_cells(group.sort_by("task")["subtotal"])
-            return pa.table({"task": [key[0].as_py()], "subtotal": [subtotal.tobytes()]})
+            subtotal = add_cells(group.sort_by("task")["subtotal"], size)
+            return pa.table({"task": [key[0].as_py()], "subtotal": [sparse_cell(subtotal)]})
 
         subtotals, tasks = self.scan(add_blocks, _SUBTOTALS), self._tasks
         while tasks > 1 and tasks * size > DIRECT_SUM_LIMIT:
             neighbours = subtotals.selectExpr("*", f"task DIV {_FAN_IN} AS team").groupBy("team")
             subtotals, tasks = neighbours.applyInArrow(add_neighbours, _SUBTOTALS), math.ceil(tasks / _FAN_IN)
-        total = add_cells(subtotals.toArrow()["subtotal"]).reshape(shape)
+        total = add_cells(subtotals.toArrow()["subtotal"], size).reshape(shape)
         self._release_superseded()
         return total
 

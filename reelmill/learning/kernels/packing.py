@@ -38,6 +38,15 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             yield pickle.loads(cell.as_buffer())
 
 
-def add_cells(cells: pa.ChunkedArray) -> np.ndarray:
-    """The sum, in the given order, of equally long arrays of doubles that are stored as bytes."""
-    return sum(np.frombuffer(cell.as_buffer()) for cell in cells)
+def sparse_cell(sums: np.ndarray) -> bytes:
+    """An array of doubles as those that aren't zero, followed by a bit for each that tells if it is among them."""
+    filled = sums.ravel() != 0
+    return sums.compress(filled).tobytes() + np.packbits(filled).tobytes()
+
+
+def add_cells(cells: pa.ChunkedArray, size: int) -> np.ndarray:
+    """The sum, in the given order, of arrays of this ``size`` that :func:`sparse_cell` has stored."""
+    total, flags = np.zeros(size), -(-size // 8)
+    for cell in (np.frombuffer(cell.as_buffer(), np.uint8) for cell in cells):
+        total[np.flatnonzero(np.unpackbits(cell[-flags:]).view(bool))] += cell[:-flags].view(np.float64)
+    return total
