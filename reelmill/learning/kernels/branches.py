@@ -1,35 +1,36 @@
-"""Finishes one branch of a deep regression tree, once its cells are few enough for a task."""
+"""Finishes the branches of deep regression trees that Spark has split down to a few cells."""
 
 import numpy as np
 import pyarrow as pa
 
+from reelmill.learning.kernels.trees import TIE
+
 LEAF = -1
 
 # Sums by key are counted in an array if that has at most this many entries per row, and else found by sorting.
 _ENTRIES_PER_ROW = 10
 
 
-def grow_branch(cells: pa.Table, max_depth: int) -> pa.Table:
-    """The nodes at and below the one that all ``cells`` have reached, a whole level at a time.
+def grow_branches(cells: pa.Table, max_depth: int) -> pa.Table:
+    """The nodes at and below those that ``cells`` have reached, which must be all their cells.
 
     For the columns of both tables see ``reelmill.learning.trees.deep``.
     """
     bins = cells["bins"].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
     held, n, total, squares = (cells[column].to_numpy() for column in ("held", "n", "total", "squares"))
-    n, numbers = n.astype(float), np.array([cells["node"][0].as_py()])
-    alive, slot, levels = np.arange(len(cells)), np.zeros(len(cells), dtype=np.int64), []
+    roots, slot = np.unique(cells["tree"].to_numpy().astype(np.int64) << 32 | cells["node"].to_numpy(), return_inverse=True)
+    n, (trees, numbers), alive, levels = n.astype(float), np.divmod(roots, 2**32), np.arange(len(cells)), []
     while len(numbers):
-        depth, width, tested = int(numbers[0]).bit_length() - 1, len(numbers), held[alive]
+        depths, width, tested = np.frexp(numbers)[1] - 1, len(numbers), held[alive]
         train, at, test, test_at = alive[~tested], slot[~tested], alive[tested], slot[tested]
         mean = np.bincount(at, total[train]) / np.bincount(at, n[train])
         errors = squares[test] - mean[test_at] * (2 * total[test] - n[test] * mean[test_at])
-        feature, cut = np.full(width, LEAF), np.zeros(width)
-        if depth < max_depth:
-            feature, cut = _best_splits(at, bins[train], n[train], total[train] - n[train] * mean[at])
+        feature, cut = _best_splits(at, bins[train], n[train], total[train] - n[train] * mean[at])
+        feature[depths >= max_depth] = LEAF
         level = {
-            "tree": np.full(width, cells["tree"][0].as_py(), dtype=np.int32),
+            "tree": trees.astype(np.int32),
             "node": numbers,
-            "depth": np.full(width, depth, dtype=np.int32),
+            "depth": depths,
             "feature": feature.astype(np.int32),
             "cut": cut.astype(np.int32),
             "mean": mean,
@@ -41,17 +42,17 @@ def grow_branch(cells: pa.Table, max_depth: int) -> pa.Table:
         splits = feature != LEAF
         alive, slot = alive[splits[slot]], slot[splits[slot]]
         slot = 2 * (np.cumsum(splits) - 1)[slot] + (bins[alive, feature[slot]] > cut[slot])
-        numbers = (2 * numbers[splits, None] + [0, 1]).ravel()
+        trees, numbers = trees[splits].repeat(2), (2 * numbers[splits, None] + [0, 1]).ravel()
     return pa.concat_tables(levels).combine_chunks()
 
 
 def _best_splits(
     slot: np.ndarray, bins: np.ndarray, n: np.ndarray, residual: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per node slot, the feature and last left bin that most reduce squared error; the first wins ties.
+    """Per node slot, the feature and last left bin that most reduce squared error.
 
-    In the order of node and bin every possible left side is a running sum, and since each node's
-    residuals add up to zero, theirs starts afresh by itself.
+    In the order of node and bin every possible left side is a running sum. Each node's residuals add up to
+    zero, so only a rounding error has to be taken off where the next one starts.
     """
     rows = np.bincount(slot, n)
     rows_before, width, bits = np.cumsum(rows) - rows, len(rows), int(bins.max()).bit_length()
@@ -64,10 +65,11 @@ def _best_splits(
         balance = left_rows * (rows[node] - left_rows)
         ends = np.flatnonzero(balance == 0)
         balance[ends] = np.inf
+        left_residual -= np.append(0, left_residual[ends[:-1]])[node]
         gain, starts = left_residual**2 / balance, np.append(0, ends[:-1] + 1)
         top = np.maximum.reduceat(gain, starts)
-        winners = np.flatnonzero(gain >= (top * (1 - 1e-9))[node])
-        better = np.flatnonzero(top > best * (1 + 1e-9))
+        winners = np.flatnonzero(gain >= (top * (1 - TIE))[node])
+        better = np.flatnonzero(top > best * (1 + TIE))
         first = keys[winners[np.searchsorted(winners, starts[better])]]
         best[better], feature[better], cut[better] = top[better], j, first - (better << bits)
     return feature, cut

@@ -10,6 +10,9 @@ import numpy as np
 # One level of a tree: the feature that each node tests, and by node and bin the place on the next level.
 Level = tuple[np.ndarray, np.ndarray]
 
+# Splits whose gains differ by less than this share are tied. The first feature wins, and then the lowest cut.
+TIE = 1e-9
+
 
 def to_bins(x: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
     """For each value, the number of its feature's ``edges`` that it reaches."""

@@ -3,10 +3,10 @@
 At depth 20 or 30 a tree has about as many nodes as the data has rows, and MLlib keeps all of them in one
 process. Here the tree is a table, grown as in PLANET (Panda et al., 2009):
 
-1. Rows are binned and merged into cells: ``bins``, with the count ``n`` and the labels' ``total`` and
-   ``squares``. Copies of a row become a single cell.
-2. While a node has many cells, it is split by a grouped aggregation over the cluster.
-3. Each smaller node goes to a task, which finishes its branch.
+1. The top ten levels, the crown, grow from histograms over one cached, binned copy of the rows (see ``growth``).
+2. Below them a row is a cell: ``bins``, with the count ``n`` and the labels' ``total`` and ``squares``. While a
+   node has many cells, it is split by a grouped aggregation over the cluster, copies of a row being one cell.
+3. A node with few cells is set aside, and a task finishes its branch.
 
 Several trees grow in the same passes. ``held`` cells travel down a tree without shaping it, so each node
 knows the ``held_n`` rows that reach it and its ``held_error`` on them, and every depth limit can be scored
@@ -14,31 +14,40 @@ from the one table. Node k, at ``depth``, predicts ``mean`` and sends the bins o
 to node 2k, the rest to 2k + 1.
 """
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.sqltext import constant, double, name
-from reelmill.learning.kernels.branches import LEAF, grow_branch
+from reelmill.functions.sqltext import constant
+from reelmill.learning.blocks import Blocks
+from reelmill.learning.kernels.branches import LEAF, grow_branches
+from reelmill.learning.kernels.packing import Block
+from reelmill.learning.kernels.trees import TIE, route, to_bins
 from reelmill.learning.scaling import as_point
 from reelmill.learning.trees.binning import Binning, find_bins
-from reelmill.learning.trees.growth import NO_FOLD
+from reelmill.learning.trees.growth import NO_FOLD, Request, Tree, grow_trees
 from reelmill.operators.ordering import top_per_group
-from reelmill.workspace import BROADCAST_ROWS, full_width, materialize, materialize_summary, sized
+from reelmill.workspace import BROADCAST_ROWS, concurrently, full_width, materialize, materialize_summary, sized
 
-# A task takes over a node with at most this many cells, and never more than two thirds of the rows.
-TASK_CELLS = 200_000
+CROWN_DEPTH = 10
+
+# A task finishes a node with at most this many cells. It gets such nodes in bundles of about so many cells.
+BRANCH_CELLS = 10_000
+_BUNDLE_CELLS = 20_000
 
 _NODES = "tree INT, node BIGINT, depth INT, feature INT, cut INT, mean DOUBLE, held_n BIGINT, held_error DOUBLE"
-_NODE_COLUMNS = [column.split()[0] for column in _NODES.split(", ")]
-_CELL_COLUMNS = ["tree", "held", "bins", "n", "total", "squares"]
-_LEVELS_PER_CHECKPOINT = 6
+_CELLS = "tree INT, node BIGINT, held BOOLEAN, bins ARRAY<SMALLINT>, n BIGINT, total DOUBLE, squares DOUBLE"
+_NODE_COLUMNS, _CELL_COLUMNS = ([column.split()[0] for column in table.split(", ")] for table in (_NODES, _CELLS))
 _LEVELS_PER_PIECE = 6
+_ROWS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -82,15 +91,16 @@ def fit_table_tree(rows: DataFrame, features: Sequence[str], max_depth: int, max
     rows = rows.withColumn("fold", F.lit(0))
     binning = find_bins(rows, features, [max_bins])
     edges = constant(binning.edges[max_bins], "ARRAY<ARRAY<DOUBLE>>")
-    nodes = (
-        _grow(rows, features, binning, [(max_bins, NO_FOLD)], max_depth)
-        .withColumns({"threshold": F.get(F.get(edges, "feature"), "cut"), "prediction": F.col("mean") + binning.centre})
-        .selectExpr("*", f"depth % {_LEVELS_PER_PIECE} AS below", "shiftright(node, below) AS root")
-        .selectExpr("*", "int(node - shiftleft(root - 1, below)) AS place")
-    )
-    entries = "collect_list(struct(place, struct(place, node, feature, threshold, prediction)))"
-    pieces = nodes.groupBy("root").agg(F.min("depth").alias("depth"), F.expr(f"map_from_entries({entries}) AS nodes"))
-    pieces = materialize(pieces, "tree-pieces")
+    with _grown(rows, features, binning, [NO_FOLD], max_depth) as nodes:
+        nodes = (
+            nodes.withColumn("threshold", F.get(F.get(edges, "feature"), "cut"))
+            .withColumn("prediction", F.col("mean") + binning.centre)
+            .selectExpr("*", f"depth % {_LEVELS_PER_PIECE} AS below", "shiftright(node, below) AS root")
+            .selectExpr("*", "int(node - shiftleft(root - 1, below)) AS place")
+        )
+        entries = "map_from_entries(collect_list(struct(place, struct(place, node, feature, threshold, prediction))))"
+        pieces = nodes.groupBy("root").agg(F.min("depth").alias("depth"), F.expr(entries).alias("nodes"))
+        pieces = materialize(pieces, "tree-pieces")
     return TableTree(features, pieces, pieces.agg(F.max("depth")).first()[0] or 0)
 
 
@@ -102,60 +112,111 @@ def cross_validate(
     binning = find_bins(rows, features, bin_limits)
     if len(binning.folds) < 2:
         return scores
-    trees = [(bins, fold) for bins in bin_limits for fold in binning.folds]
-    nodes = _grow(rows, features, binning, trees, max(depths))
     errors = (f"sum(IF(depth = {depth} OR depth < {depth} AND feature = {LEAF}, held_error, 0))" for depth in depths)
-    summary = nodes.groupBy("tree").agg(F.max("held_n"), F.expr(f"array({', '.join(errors)})"))
-    for tree, held_n, by_depth in summary.collect():
+    with _grown(rows, features, binning, binning.folds, max(depths)) as nodes:
+        summary = nodes.groupBy("tree").agg(F.max("held_n"), F.expr(f"array({', '.join(errors)})")).collect()
+    for tree, held_n, by_depth in sorted(summary):
         for depth, error in zip(depths, by_depth):
-            scores[depth, trees[tree][0]].append(math.sqrt(max(error, 0) / held_n))
+            scores[depth, bin_limits[tree // len(binning.folds)]].append(math.sqrt(max(error, 0) / held_n))
     return scores
 
 
-def _cells(rows: DataFrame, features: Sequence[str], binning: Binning) -> DataFrame:
-    """The cells of each ``max_bins`` and ``fold``."""
-    outputs = {bins: [f"_bin_{bins}_{j}" for j in range(len(features))] for bins in binning.edges}
-    bucketizer = Bucketizer(
-        inputCols=list(features) * len(outputs),
-        outputCols=[column for columns in outputs.values() for column in columns],
-        splitsArray=[[-math.inf, *cuts, math.inf] for edges in binning.edges.values() for cuts in edges],
-    )
-    variants = (f"named_struct('max_bins', {b}, 'bins', array({', '.join(outputs[b])}))" for b in outputs)
-    # Adding zero turns -0.0, which the bucketizer would put below 0.0, into 0.0.
-    values = (f"{name(feature)} + 0D AS {name(feature)}" for feature in features)
-    centred = rows.selectExpr("fold", f"label - {double(binning.centre)} AS y", *values)
-    binned = bucketizer.transform(centred).selectExpr("fold", "y", f"inline(array({', '.join(variants)}))")
-    return binned.groupBy("max_bins", "fold", F.col("bins").cast("array<smallint>").alias("bins")).agg(
-        F.count("*").alias("n"), F.sum("y").alias("total"), F.expr("sum(y * y) AS squares")
-    )
+@contextmanager
+def _grown(
+    rows: DataFrame, features: Sequence[str], binning: Binning, folds: Sequence[int], max_depth: int
+) -> Iterator[DataFrame]:
+    """The nodes of one ``tree`` per bin limit and held-out fold, numbered in that order. Use them up inside."""
+    spark, edges, centre = rows.sparkSession, binning.edges, binning.centre
+    depth = min(CROWN_DEPTH, max_depth)
+    requests = {limit: [Request(depth, fold, bins=f"bins_{limit}") for fold in folds] for limit in edges}
 
+    def prepare(block: Block) -> Block:
+        binned = {f"bins_{limit}": to_bins(block["x"], cuts) for limit, cuts in edges.items()}
+        return {**binned, "fold": block["fold"], "targets": block["label"][None] - centre}
 
-def _grow(
-    rows: DataFrame, features: Sequence[str], binning: Binning, trees: Sequence[tuple[int, int]], max_depth: int
-) -> DataFrame:
-    """The nodes of one ``tree`` per given bin limit and held-out fold, numbered in that order."""
-    width = full_width(rows.sparkSession)
-    limit = min(TASK_CELLS, max(1000, 2 * binning.count // 3))
-    plans = ", ".join(f"{tree}, {bins}, {fold}" for tree, (bins, fold) in enumerate(trees))
-    cells = (
-        materialize(_cells(rows, features, binning).repartition(width), "tree-cells")
-        .selectExpr("*", f"stack({len(trees)}, {plans}) AS (tree, tree_bins, held_fold)")
-        .where("max_bins = tree_bins")
-        .withColumn("held", F.expr("fold = held_fold"))
-        .selectExpr(*_CELL_COLUMNS, "1L AS node", f"{binning.count}L AS size")
-    )
-    crown, largest = [], binning.count
-    while largest > limit:
-        level = _split_nodes(cells.where(F.col("size") > limit), len(crown), max_depth)
-        level = materialize_summary(level, "tree-level")
-        crown.append(level.select(*_NODE_COLUMNS))
-        children = level.where(F.col("feature") != LEAF).agg(F.max(F.greatest("left_size", "right_size")))
-        cells, largest = _descend(cells, level), children.first()[0] or 0
-        if len(crown) % _LEVELS_PER_CHECKPOINT == 0 and largest > limit:
-            cells = materialize(cells, "tree-cells")
-    branches = cells.drop("size").repartition(4 * width, "tree", "node").groupBy("tree", "node")
-    finished = branches.applyInArrow(lambda branch: grow_branch(branch, max_depth), _NODES)
-    return reduce(DataFrame.union, crown, finished)
+    def grow_crowns(limit: int) -> list[Tree]:
+        return grow_trees(blocks, requests[limit], [len(cuts) + 1 for cuts in edges[limit]], ordered=True)
+
+    points = rows.select(as_point(features).alias("x"), "label", F.col("fold").cast("tinyint"))
+    with Blocks(points, _ROWS_PER_TASK, prepare=prepare) as blocks:
+        trees = itertools.chain(*concurrently(spark, grow_crowns, edges))
+        crowns = _Crowns(blocks, list(itertools.chain(*requests.values())), list(trees), depth)
+        nodes, (small, large) = [crowns.nodes()], crowns.cells()
+        for depth in itertools.count(depth):
+            if large is None or large.isEmpty():
+                break
+            level = materialize_summary(_split_nodes(large, depth, max_depth), "tree-level")
+            nodes.append(level.select(*_NODE_COLUMNS))
+            moved = materialize(_descend(large, level), "tree-cells")
+            small = small.union(moved.where(F.col("size") <= BRANCH_CELLS).drop("size"))
+            large = moved.where(F.col("size") > BRANCH_CELLS).drop("size")
+
+        bundles = 1 + binning.count * len(edges) * len(folds) // _BUNDLE_CELLS
+        bundled = small.selectExpr("*", f"pmod(xxhash64(tree, node), {bundles}) AS bundle")
+        bundled = bundled.repartition(min(bundles, 4 * full_width(spark)), "bundle").groupBy("bundle")
+        yield reduce(DataFrame.union, nodes, bundled.applyInArrow(lambda cells: grow_branches(cells, max_depth), _NODES))
+
+
+class _Crowns:
+    """Trees that were grown down to ``depth``, as the nodes above that depth and the cells of the nodes at it."""
+
+    def __init__(self, blocks: Blocks, requests: Sequence[Request], trees: Sequence[Tree], depth: int):
+        self._blocks, self._trees, self._depth = blocks, trees, depth
+        self._routes = routes = [(tree.levels, asked.bins, asked.held_out) for tree, asked in zip(trees, requests)]
+
+        def measure(block: Block) -> np.ndarray:
+            sums = []
+            for levels, bins, held_out in routes:
+                held = block["fold"] == held_out
+                places, labels = route(levels, block[bins].compress(held, axis=1)), block["targets"][0, held]
+                sums.append([np.bincount(places, labels**power, 2**depth) for power in range(3)])
+            return np.array(sums)
+
+        # The number, sum and sum of squares of the held-out labels in each tree's last leaves.
+        self._held = blocks.total(measure, (len(trees), 3, 2**depth))
+
+    def nodes(self) -> DataFrame:
+        """The nodes above the crowns' depth, of which a tree has fewer than ``2**depth``."""
+        nodes = []
+        for index, (tree, held) in enumerate(zip(self._trees, self._held)):
+            held = held[:, : len(tree.leaves[-1].n)]
+            for depth, leaves in reversed(list(enumerate(tree.leaves))):
+                feature = cut = np.full(len(leaves.n), LEAF)
+                if depth < len(tree.levels):
+                    feature, onward = tree.levels[depth]
+                    held, cut = np.add.reduceat(held, onward[:, 0], axis=1), onward.argmax(axis=1) - 1
+                    feature = np.where(cut < 0, LEAF, feature)
+                error = held[2] - leaves.means * (2 * held[1] - held[0] * leaves.means)
+                columns = np.broadcast_arrays(index, leaves.number, depth, feature, cut, leaves.means, held[0], error)
+                is_new = (leaves.number >= 2**depth) & (depth < self._depth)
+                nodes.append(pa.table([column[is_new] for column in columns], _NODE_COLUMNS))
+        return self._blocks.spark.createDataFrame(pa.concat_tables(nodes).combine_chunks(), _NODES)
+
+    def cells(self) -> tuple[DataFrame, DataFrame | None]:
+        """The cells of the nodes at the crowns' depth: of those with few rows, and of the others if there are any."""
+        lasts = [tree.leaves[-1] for tree in self._trees]
+        sizes = [(leaves.n + held[0, : len(leaves.n)]) * (leaves.number >= 2**self._depth) for leaves, held in zip(lasts, self._held)]
+        small = self._cells_at([leaves.number * ((0 < n) & (n <= BRANCH_CELLS)) for leaves, n in zip(lasts, sizes)])
+        if max(n.max() for n in sizes) <= BRANCH_CELLS:
+            return small, None
+        large = self._cells_at([leaves.number * (n > BRANCH_CELLS) for leaves, n in zip(lasts, sizes)])
+        merged = large.groupBy(*_CELL_COLUMNS[:4]).agg(*(F.sum(figure).alias(figure) for figure in _CELL_COLUMNS[4:]))
+        return small, materialize(merged, "tree-cells")
+
+    def _cells_at(self, numbers: Sequence[np.ndarray]) -> DataFrame:
+        """A cell for each tree and each row whose last leaf has a number other than 0 here."""
+        routes = self._routes
+
+        def emit(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+            for block, (tree, (levels, column, held_out)) in ((b, r) for b in blocks for r in enumerate(routes)):
+                nodes = numbers[tree].take(route(levels, block[column]))
+                rows = np.flatnonzero(nodes)
+                bins, labels = block[column].take(rows, axis=1).T.astype(np.int16), block["targets"][0, rows]
+                lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * bins.shape[1], bins.ravel())
+                keys = np.full(len(rows), tree, np.int32), nodes[rows], block["fold"][rows] == held_out, lists
+                yield pa.record_batch([*keys, np.ones(len(rows), np.int64), labels, labels**2], _CELL_COLUMNS)
+
+        return self._blocks.scan(emit, _CELLS)
 
 
 def _split_nodes(cells: DataFrame, depth: int, max_depth: int) -> DataFrame:
@@ -180,7 +241,8 @@ def _split_nodes(cells: DataFrame, depth: int, max_depth: int) -> DataFrame:
     )
     gain = "try_divide(pow(left_total - left_rows * mean, 2), double(left_rows) * (rows - left_rows))"
     rated = sides.withColumn("mean", F.expr("total / rows")).withColumn("gain", F.expr(gain))
-    return top_per_group(rated, ["tree", "node"], [F.desc_nulls_last("gain"), "feature", "cut"], 1).selectExpr(
+    rated = rated.selectExpr("*", f"gain >= max(gain) OVER (PARTITION BY tree, node) * {1 - TIE}D AS is_best")
+    return top_per_group(rated, ["tree", "node"], [F.desc_nulls_last("is_best"), "feature", "cut"], 1).selectExpr(
         "tree",
         "node",
         f"{depth} AS depth",
@@ -195,11 +257,9 @@ def _split_nodes(cells: DataFrame, depth: int, max_depth: int) -> DataFrame:
 
 
 def _descend(cells: DataFrame, level: DataFrame) -> DataFrame:
-    """Move the cells of split nodes to a child. Those of new leaves are done; all others stay put."""
+    """Move the cells of split nodes to a child, whose ``size`` they learn. Those of new leaves are done."""
     splits = sized(level).select("tree", "node", "feature", "cut", "left_size", "right_size")
-    moving = cells.join(splits, ["tree", "node"], "left").where(f"feature IS DISTINCT FROM {LEAF}")
-    return moving.withColumn("right", F.expr("get(bins, feature) > cut")).selectExpr(
-        *_CELL_COLUMNS,
-        "nvl(2 * node + int(right), node) AS node",
-        "nvl(IF(right, right_size, left_size), size) AS size",
-    )
+    moving = cells.join(splits.where(F.col("feature") != LEAF), ["tree", "node"])
+    right = "get(bins, feature) > cut"
+    moved = moving.withColumn("node", F.expr(f"2 * node + int({right})"))
+    return moved.selectExpr(*_CELL_COLUMNS, f"IF({right}, right_size, left_size) AS size")

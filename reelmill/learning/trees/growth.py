@@ -4,7 +4,7 @@ Each pass sums, for every leaf that may still split, the number of rows and thei
 bin. That is all that choosing a split takes, and its size doesn't depend on the number of rows. The trees
 of all folds and settings of a search read the same cached blocks, which must have:
 
-* ``bins``: the rows' bin numbers, a line per feature;
+* ``bins``, or the column that a request names: the rows' bin numbers, a line per feature;
 * ``fold``: a tree leaves out the rows of the fold that it is to be tested on;
 * ``targets``: the values to fit, in one or more lines.
 
@@ -13,13 +13,13 @@ the greatest Gini decrease.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 
 from reelmill.learning.blocks import Blocks
 from reelmill.learning.kernels.packing import Block
-from reelmill.learning.kernels.trees import Level, route, tally
+from reelmill.learning.kernels.trees import TIE, Level, route, tally
 
 # The fold to leave out for a tree that learns from all rows.
 NO_FOLD = -1
@@ -38,6 +38,7 @@ class Request:
     max_depth: int
     held_out: int = NO_FOLD
     target: int = 0
+    bins: str = "bins"
 
 
 @dataclass(frozen=True)
@@ -168,11 +169,12 @@ class _Forest:
             grown, request, wanted = self.trees[index], self._requests[index], place[tree == index]
             first_cells = np.full(len(grown.leaves[-1].n) if grown.leaves else 1, -1)
             first_cells[wanted] = np.arange(len(wanted)) * width
-            plans.append((grown.levels, first_cells, len(wanted) * width, request.held_out, request.target))
+            plans.append((grown.levels, first_cells, len(wanted) * width, *astuple(request)[1:]))
 
         def measure(block: Block) -> np.ndarray:
-            bins, sums = block["bins"], []
-            for levels, first_cells, size, held_out, target in plans:
+            sums = []
+            for levels, first_cells, size, held_out, target, column in plans:
+                bins = block[column]
                 first = first_cells.take(route(levels, bins))
                 rows = np.flatnonzero((first >= 0) & (block["fold"] != held_out))
                 cells = first.take(rows) + first_bins + bins.take(rows, axis=1)
@@ -189,7 +191,7 @@ def _best_splits(histograms: np.ndarray, bin_counts: Sequence[int], ordered: boo
     left, sides = np.zeros((count, max(bin_counts)), dtype=bool), np.zeros((2, count, 2))
     for j, sums in enumerate(np.split(histograms, np.cumsum(bin_counts)[:-1], axis=2)):
         gain, chosen = _best_threshold(*sums) if ordered else _best_subset(*sums)
-        better = gain > best * (1 + 1e-12)
+        better = gain > best * (1 + TIE)
         chosen, sums = chosen[better], sums[:, better]
         best[better], feature[better], left[better] = gain[better], j, False
         left[better, : bin_counts[j]] = chosen
@@ -203,7 +205,8 @@ def _best_threshold(n: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.nd
     all_n, all_total = left_n[:, -1:], left_total[:, -1:]
     balance = left_n * (all_n - left_n) * all_n
     gains = np.divide((left_total * all_n - left_n * all_total) ** 2, balance, out=np.zeros(n.shape), where=balance > 0)
-    return gains.max(axis=1), np.arange(n.shape[1]) <= gains.argmax(axis=1)[:, None]
+    best = gains.max(axis=1)
+    return best, np.arange(n.shape[1]) <= (gains >= best[:, None] * (1 - TIE)).argmax(axis=1)[:, None]
 
 
 def _best_subset(n: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -70,13 +70,11 @@ def cost_around_means(x: np.ndarray, clusters: np.ndarray) -> float:
 
 def silhouettes(x: np.ndarray, clusters: np.ndarray) -> np.ndarray:
     """Each point's silhouette, from all pairwise squared distances."""
-    scores = []
-    for distances, own in zip(squared_distances(x, x), clusters):
-        others = (clusters == own).sum() - 1
-        a = distances[clusters == own].sum() / max(others, 1)
-        b = min(distances[clusters == c].mean() for c in set(clusters) - {own})
-        scores.append((b - a) / max(a, b) if others and max(a, b) else 0.0)
-    return np.array(scores)
+    members = clusters[:, None] == np.unique(clusters)
+    totals, sizes = sum((column[:, None] - column) ** 2 for column in x.T) @ members, members.sum(axis=0)
+    others = members @ sizes - 1
+    a, b = totals[members] / others.clip(1), np.where(members, np.inf, totals / sizes).min(axis=1)
+    return np.divide(b - a, np.maximum(a, b), out=np.zeros(len(x)), where=(others > 0) & (np.maximum(a, b) > 0))
 
 
 def roc_area(scores, labels, tie_credit: float = 0.5) -> float:
@@ -117,3 +115,23 @@ def tree_predictions(x: np.ndarray, y: np.ndarray, new: np.ndarray, depth: int,
         for side, arrivals in ((left, goes_left), (~left, ~goes_left)):
             predictions[arrivals] = tree_predictions(x[side], y[side], new[arrivals], depth - 1, thresholds)
     return predictions
+
+
+def binned(x: np.ndarray, edges) -> np.ndarray:
+    """For each value, how many of its column's edges it reaches."""
+    return np.column_stack([(column[:, None] >= cuts).sum(axis=1) for column, cuts in zip(x.T, edges)])
+
+
+def predictions_by_depth(bins: np.ndarray, y: np.ndarray, new: np.ndarray, depth: int) -> np.ndarray:
+    """Like :func:`tree_predictions` for every depth limit from 0, by sorting each node's rows along every feature."""
+    predictions = np.full((depth + 1, len(new)), y.mean())
+    if depth and len(y) > 1 and len(new):
+        order, sizes = bins.T.argsort(axis=1), np.arange(1, len(y))
+        ordered = np.take_along_axis(bins.T, order, axis=1)
+        gains = (y - y.mean())[order].cumsum(axis=1)[:, :-1] ** 2 / (sizes * sizes[::-1]) * (np.diff(ordered) > 0)
+        if gains.max() > 0:
+            j, at = np.argwhere(gains >= gains.max() * (1 - 1e-9))[0]
+            left, goes_left = bins[:, j] <= ordered[j, at], new[:, j] <= ordered[j, at]
+            for side, arrivals in ((left, goes_left), (~left, ~goes_left)):
+                predictions[1:, arrivals] = predictions_by_depth(bins[side], y[side], new[arrivals], depth - 1)
+    return predictions
