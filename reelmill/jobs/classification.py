@@ -15,9 +15,15 @@ from reelmill.operators.cleaning import is_labelled, labelled_categories
 from reelmill.operators.sampling import train_and_validation
 from reelmill.sources.outputs import write_predictions
 from reelmill.sources.tables import CATEGORIES, CATEGORY_SCHEMA, CLASS, ROW_ID, read_feature_table
+from reelmill.workspace import small_table
 
 log = logging.getLogger(__name__)
 
+_REPORT = (
+    "max_depth INT, max_bins INT, mean_auc DOUBLE, depth INT, n_nodes INT, n_train BIGINT, "
+    "tp BIGINT, fp BIGINT, tn BIGINT, fn BIGINT, precision DOUBLE, recall DOUBLE, f_beta DOUBLE"
+)
+
 
 @dataclass(frozen=True)
 class TreeSelection:
@@ -28,6 +34,12 @@ class TreeSelection:
     node_count: int
     validation: dict
 
+    def report(self) -> DataFrame:
+        """All of that as one row, with the winning setting and the number of training rows."""
+        root, figures = self.tuning.model.nodes[1], ("tp", "fp", "tn", "fn", "precision", "recall", "f_beta")
+        tree = (*self.tuning.winner.values(), self.depth, self.node_count, root.n0 + root.n1)
+        return small_table(self.tuning.grid.sparkSession, [(*tree, *map(self.validation.get, figures))], _REPORT)
+
 
 @dataclass(frozen=True)
 class ClassificationReport:

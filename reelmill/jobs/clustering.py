@@ -12,7 +12,7 @@ from reelmill.functions.draws import DEFAULT_SEED
 from reelmill.functions.geometry import cluster_letter
 from reelmill.learning.kmeans.lloyd import ITERATIONS, Clustering, centre_table, lloyd
 from reelmill.learning.kmeans.point_set import point_set
-from reelmill.learning.kmeans.restarts import fit_kmeans
+from reelmill.learning.kmeans.restarts import fit_kmeans, sweep_cluster_counts
 from reelmill.learning.scaling import Scaler
 from reelmill.operators import clusters
 from reelmill.operators.cleaning import finite_rows
@@ -46,6 +46,14 @@ class ClusteringReport:
     incomplete_rows: int
 
 
+@dataclass(frozen=True)
+class ClusterSelection:
+    """The written ``letters`` with the chosen ``k`` and their ``silhouette``, and the ``curves`` of all ``k``."""
+
+    letters: DataFrame
+    curves: DataFrame
+
+
 def cluster_point_files(
     spark: SparkSession,
     location: str,
@@ -105,6 +113,26 @@ def cluster_table(
     return ClusteringReport(write_predictions(lettered, output, ROW_ID, "letter"), fit, incomplete)
 
 
+def select_clusters(spark: SparkSession, location: str, output: str, seed: int = DEFAULT_SEED) -> ClusterSelection:
+    """Find how many clusters numeric rows hold, form them, and write ``id,letter`` for each complete row.
+
+    The input is that of :func:`cluster_table`. Of 2 to 26 clusters, the number whose ten fits have the highest mean
+    silhouette wins, the lowest on ties. With fewer than two distinct rows there is no choice, and no line is written.
+    """
+    rows = finite_rows(read_feature_table(spark, location, CLUSTER_SCHEMA), MEASURES)
+    rows, dimensions = rows.withColumn("x", Scaler.fit(rows, MEASURES).point()), len(MEASURES)
+    curves = sweep_cluster_counts(rows, ROW_ID, F.col("x"), dimensions, seed=seed)
+    best = max(sorted(curves.collect()), key=lambda row: row.mean_silhouette, default=None)
+    centres = np.empty((0, dimensions))
+    if best:
+        centres = fit_kmeans(rows, ROW_ID, F.col("x"), dimensions, best.k, seed=seed).centres
+    assigned = clusters.assign_nearest(rows, centres).withColumn("letter", cluster_letter(F.col("cluster")))
+    silhouette = clusters.silhouette_and_cost(assigned, "cluster", dimensions).agg(F.max("overall")).first()[0]
+    log.info("%d clusters fit best, with silhouette %s", len(centres), silhouette)
+    figures = {"k": F.lit(len(centres)), "silhouette": F.lit(silhouette).cast("double")}
+    return ClusterSelection(write_predictions(assigned, output, ROW_ID, "letter").withColumns(figures), curves)
+
+
 def cluster_movies(ratings: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Group movies by how they were received: by ``n`` ratings, ``mean_rating`` and ``like_share``.
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmill.functions.draws import DEFAULT_SEED
 from reelmill.functions.numeric import all_finite
@@ -26,7 +27,7 @@ from reelmill.operators.sampling import train_and_validation
 from reelmill.sources.outputs import write_predictions
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import MEASURE_SCHEMA, MEASURES, ROW_ID, TARGET, read_feature_table
-from reelmill.workspace import concurrently
+from reelmill.workspace import concurrently, small_table
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,11 @@ Search = Callable[..., Tuning]
 
 SEARCHES: Mapping[str, Search] = {"linear": tune_linear, "tree": tune_tree, "boosted": tune_boosted}
 
+_WINNERS = (
+    "model STRING, penalty DOUBLE, l1_share DOUBLE, max_iter INT, max_depth INT, max_bins INT, n_trees INT, "
+    "mean_rmse DOUBLE, n BIGINT, rmse DOUBLE, r2 DOUBLE"
+)
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -75,6 +81,17 @@ def select_model(examples: DataFrame, search: Search, seed: int = DEFAULT_SEED)
     return Selection(tuning, metrics)
 
 
+def report_winners(examples: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A row per ``model`` family: its best setting, that setting's ``mean_rmse``, and the validation figures.
+
+    The settings that a family doesn't have are null.
+    """
+    spark, schema = examples.sparkSession, StructType.fromDDL(_WINNERS)
+    selections = concurrently(spark, lambda search: select_model(examples, search, seed), SEARCHES.values())
+    figures = [{"model": family} | s.tuning.winner | s.validation for family, s in zip(SEARCHES, selections)]
+    return small_table(spark, [list(map(own.get, schema.names)) for own in figures], schema)
+
+
 def regress_table(
     spark: SparkSession, labelled: str, unlabelled: str, output: str, seed: int = DEFAULT_SEED
 ) -> RegressionReport:

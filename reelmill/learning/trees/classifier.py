@@ -23,7 +23,7 @@ from reelmill.learning.trees.growth import Request, Tree, grow_trees
 from reelmill.sources.journal import Journal
 from reelmill.workspace import small_table
 
-# Every task keeps a counter per node and category, so a feature that is really an id has to be refused.
+# Every task keeps a counter per node and category, so by default a feature that is really an id is refused.
 MAX_CATEGORIES = 100_000
 
 _ROWS_PER_TASK = 25_000
@@ -67,10 +67,12 @@ class TreeClassifier:
     categories: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], max_depth: int = 5) -> "TreeClassifier":
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], max_depth: int = 5, max_categories: int = MAX_CATEGORIES
+    ) -> "TreeClassifier":
         """Learn category codes and a tree from labelled rows."""
         codes = CategoryCodes.fit(rows, features)
-        with encoded_blocks(rows.withColumn("fold", F.lit(0)), codes) as blocks:
+        with encoded_blocks(rows.withColumn("fold", F.lit(0)), codes, max_categories) as blocks:
             return cls.from_tree(grow_on_codes(blocks, codes, [Request(max_depth)])[0], codes)
 
     @classmethod
@@ -168,16 +170,23 @@ class TreeClassifier:
         schema = "node INT, parent INT, depth INT, feature STRING, rule STRING, n0 BIGINT, n1 BIGINT"
         return small_table(spark, profile, schema)
 
+    def class_counts(self, rows: DataFrame) -> DataFrame:
+        """``n0`` and ``n1``, the labelled rows of each class, for every ``node`` that any of them reaches."""
+        counts = [F.count_if(F.col("label") == label).alias(f"n{label}") for label in (0, 1)]
+        at_leaves = self.transform(rows).groupBy("leaf").agg(*counts)
+        above = "explode(transform(sequence(0, length(bin(leaf)) - 1), up -> shiftright(leaf, up))) AS node"
+        return at_leaves.selectExpr(above, "n0", "n1").groupBy("node").agg(*(F.sum(n).alias(n) for n in ("n0", "n1")))
+
     def _by_node(self, figure: Callable[[Node], object], kind: str) -> Column:
         """A figure of the node that the row has reached."""
         return F.get(constant([figure(node) for node in self.nodes.values()], f"ARRAY<{kind}>"), "_place")
 
 
-def encoded_blocks(rows: DataFrame, codes: CategoryCodes) -> Blocks:
+def encoded_blocks(rows: DataFrame, codes: CategoryCodes, max_categories: int) -> Blocks:
     """Labelled rows with a ``fold``, cached with their category codes as bins."""
     largest = max(codes.sizes.values(), default=0)
-    if largest > MAX_CATEGORIES:
-        raise ValueError(f"a tree takes up to {MAX_CATEGORIES} categories per feature, not {largest}")
+    if largest > max_categories:
+        raise ValueError(f"a feature has {largest} categories, and max_categories is {max_categories}")
     outputs, code_type = codes.outputs, np.min_scalar_type(largest)
 
     def prepare(block: Block) -> Block:

@@ -18,7 +18,7 @@ from reelmill.learning.blocks import Blocks
 from reelmill.learning.categories import CategoryCodes
 from reelmill.learning.kernels.packing import Block
 from reelmill.learning.kernels.trees import route, tally
-from reelmill.learning.trees.classifier import TreeClassifier, encoded_blocks, grow_on_codes
+from reelmill.learning.trees.classifier import MAX_CATEGORIES, TreeClassifier, encoded_blocks, grow_on_codes
 from reelmill.learning.trees.growth import NO_FOLD, Request, Tree
 from reelmill.learning.tuning import Tuning, rank_settings
 from reelmill.operators import classifier_quality as quality
@@ -46,12 +46,16 @@ def holdout_thresholds(tree: TreeClassifier, validation: DataFrame) -> DataFrame
 
 
 def sweep_depths(
-    train: DataFrame, validation: DataFrame, features: Sequence[str], depths: Sequence[int] = DEPTHS
+    train: DataFrame,
+    validation: DataFrame,
+    features: Sequence[str],
+    depths: Sequence[int] = DEPTHS,
+    max_categories: int = MAX_CATEGORIES,
 ) -> DepthSweep:
     """Compare depths on the validation rows, by their quality and by the time that scoring takes."""
     codes = CategoryCodes.fit(train, features)
     rows = train.withColumn("fold", F.lit(0)).unionByName(validation.withColumn("fold", F.lit(1)))
-    with encoded_blocks(rows, codes) as blocks:
+    with encoded_blocks(rows, codes, max_categories) as blocks:
         [tree] = grow_on_codes(blocks, codes, [Request(max(depths), held_out=1)])
         scores, seconds = _held_out_scores(blocks, {1: tree}, depths)
     log.info("seconds to score the validation rows, by depth: %s", seconds)
@@ -65,6 +69,7 @@ def tune_tree_classifier(
     bin_limits: Sequence[int] = BIN_LIMITS,
     folds: int = 5,
     seed: int = DEFAULT_SEED,
+    max_categories: int = MAX_CATEGORIES,
 ) -> Tuning[TreeClassifier]:
     """Cross-validate depths and bin limits by ROC area, and return the best as fitted to all of ``train``.
 
@@ -73,7 +78,7 @@ def tune_tree_classifier(
     """
     codes = CategoryCodes.fit(train, features)
     requests = [Request(max(depths), held_out=fold) for fold in [NO_FOLD, *range(folds)]]
-    with encoded_blocks(with_fold(train, "id", folds, seed), codes) as blocks:
+    with encoded_blocks(with_fold(train, "id", folds, seed), codes, max_categories) as blocks:
         refit, *tested = grow_on_codes(blocks, codes, requests)
         scores, _ = _held_out_scores(blocks, dict(enumerate(tested)), depths)
 

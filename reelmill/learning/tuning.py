@@ -20,6 +20,11 @@ class Tuning(Generic[Model]):
     best: dict
     model: Model
 
+    @property
+    def winner(self) -> dict:
+        """The best setting together with its cross-validated score."""
+        return self.grid.where("is_best").drop("is_best").first().asDict()
+
 
 def rank_features(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
     """Each ``feature`` with its ``importance`` and ``rank``, the most important first and ties by name."""

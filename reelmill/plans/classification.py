@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.jobs.classification import classify_table, select_tree
+from reelmill.learning.trees import classifier_search
 from reelmill.learning.trees.classifier import TreeClassifier
 from reelmill.learning.trees.classifier_search import holdout_thresholds, sweep_depths
 from reelmill.learning.tuning import rank_features
@@ -42,6 +43,25 @@ def tune_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_tree(inputs.categorical_examples(spark, data_dir)).tuning.grid
 
 
+def tuned_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning setting, the size of its refitted tree, and that tree's figures on the validation rows."""
+    return select_tree(inputs.categorical_examples(spark, data_dir)).report()
+
+
+def tuned_tree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe that tree: each node's rule, and the class counts of the training and validation rows there."""
+    tree, validation = _tuned_tree(spark, data_dir)
+    nodes = tree.node_profile(spark).withColumnsRenamed({"n0": "train_n0", "n1": "train_n1"})
+    held_out = tree.class_counts(validation).toDF("node", "validation_n0", "validation_n1")
+    return nodes.join(held_out, "node", "left").fillna(0, held_out.columns[1:])
+
+
+def tuned_tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the class that the tuned tree gives each unlabelled row by the splits that it passes through."""
+    tree, _ = _tuned_tree(spark, data_dir)
+    return tree.decision_paths(load(spark, data_dir, "class_predict"), ROW_ID)
+
+
 def decision_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each unlabelled row's class by the splits that it passes through."""
     tree = TreeClassifier.fit(inputs.categorical_examples(spark, data_dir), CATEGORIES)
@@ -65,6 +85,11 @@ def classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_table(spark, labelled, unlabelled, new_folder(spark, "classes")).predictions
 
 
+def _tuned_tree(spark: SparkSession, data_dir: str) -> tuple[TreeClassifier, DataFrame]:
+    train, validation = train_and_validation(inputs.categorical_examples(spark, data_dir), "id")
+    return classifier_search.tune_tree_classifier(train, CATEGORIES).model, validation
+
+
 def _holdout_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     train, validation = train_and_validation(inputs.categorical_examples(spark, data_dir), "id")
     return holdout_thresholds(TreeClassifier.fit(train, CATEGORIES), validation)

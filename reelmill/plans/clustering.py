@@ -124,6 +124,11 @@ def clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.cluster_table(spark, table_path(data_dir, "cluster_rows"), new_folder(spark, "letters")).letters
 
 
+def cluster_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the number of clusters of the unlabelled rows by silhouette, and read the letters that the job wrote."""
+    return jobs.select_clusters(spark, table_path(data_dir, "cluster_rows"), new_folder(spark, "letters")).letters
+
+
 def cluster_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the rated movies into five kinds of reception."""
     return jobs.cluster_movies(inputs.rating_history(spark, data_dir))

@@ -1,20 +1,22 @@
 """Linear, tree and boosted models of the numeric rows' target."""
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.jobs.regression import SEARCHES, compare_regressors, regress_table, select_model
+from reelmill.jobs.regression import SEARCHES, compare_regressors, regress_table, report_winners, select_model
 from reelmill.learning import linear
 from reelmill.learning.trees.regressors import fit_boosted, fit_tree
 from reelmill.learning.tuning import rank_features
 from reelmill.operators import outliers, profiles
 from reelmill.operators.moments import Moments, moments, moments_by
-from reelmill.operators.sampling import train_and_validation, with_split
+from reelmill.operators.regressor_quality import regression_metrics
+from reelmill.operators.sampling import TRAIN, VALIDATION, train_and_validation, with_split
 from reelmill.plans import inputs
 from reelmill.sources.tables import MEASURES, table_path
-from reelmill.workspace import new_folder, small_table
+from reelmill.workspace import concurrently, new_folder, small_table
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +84,23 @@ def boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble.transform(with_split(examples, "id")).select("id", "subset", "label", "prediction")
 
 
+def regressor_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE and R2 of the untuned elastic net, tree and boosted trees, on their training rows and on the others."""
+    examples = inputs.numeric_examples(spark, data_dir)
+    train, scored = train_and_validation(examples, "id")[0], with_split(examples, "id")
+    fits = {
+        "linear": lambda: linear.elastic_net(moments(train, _COLUMNS), penalty=0.3, l1_share=0.8),
+        "tree": lambda: fit_tree(train, MEASURES),
+        "boosted": lambda: fit_boosted(train, MEASURES),
+    }
+    for family, model in zip(fits, concurrently(spark, lambda fit: fit(), fits.values())):
+        scored = model.transform(scored).withColumnRenamed("prediction", family)
+    predictions = scored.unpivot(["subset", "label"], list(fits), "model", "prediction")
+    found = {row[:2]: row[2:] for row in regression_metrics(predictions, ["model", "subset"]).collect()}
+    rows = [(*key, *found.get(key, (0, None, None))) for key in itertools.product(fits, (TRAIN, VALIDATION))]
+    return small_table(spark, rows, "model STRING, subset STRING, n BIGINT, rmse DOUBLE, r2 DOUBLE")
+
+
 def tune_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated RMSE of 24 elastic-net settings; the best is refitted and validated."""
     return select_model(inputs.numeric_examples(spark, data_dir), SEARCHES["linear"]).tuning.grid
@@ -97,6 +116,17 @@ def tune_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_model(inputs.numeric_examples(spark, data_dir), SEARCHES["boosted"]).tuning.grid
 
 
+def tuned_regressor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning setting of each of those three searches, with its RMSE and R2 on the validation rows."""
+    return report_winners(inputs.numeric_examples(spark, data_dir))
+
+
+def tuned_linear_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned linear model's predictions for the validation rows beside each feature, in order of target."""
+    train, validation = train_and_validation(inputs.numeric_examples(spark, data_dir), "id")
+    return profiles.prediction_profile(linear.tune_linear(train, MEASURES).model.transform(validation), MEASURES)
+
+
 def regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the regression job, and read the predictions that it wrote."""
     labelled, unlabelled = table_path(data_dir, "regress_train"), table_path(data_dir, "regress_predict")

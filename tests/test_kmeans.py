@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.jobs.clustering import cluster_point_files, cluster_table
+from reelmill.jobs.clustering import cluster_point_files, cluster_table, select_clusters
 from reelmill.learning import blocks
 from reelmill.learning.kmeans import lloyd, restarts
 from reelmill.learning.kmeans import point_set as point_sets
@@ -14,7 +14,7 @@ from reelmill.plans import clustering, inputs
 from reelmill.sources.journal import Journal
 from reelmill.sources.tables import MEASURES, load
 from tests import brute_force
-from tests.support import assert_rows, rows_of, text_lines
+from tests.support import assert_rows, rows_of, text_lines, write_tables
 
 CLOUD = np.random.default_rng(0).normal(size=(300, 3))
 
@@ -126,10 +126,32 @@ def test_degenerate_silhouettes(table):
     assert_rows(clusters.silhouette_and_cost(rows.where("truth = 1"), "truth", 1), [(1, 3, 0.0, None, None)])
 
 
-def test_too_many_classes_are_refused(table, monkeypatch):
-    monkeypatch.setattr(clusters, "MAX_CLUSTERS", 2)
+def test_too_many_classes_are_refused(table):
+    rows = table("truth INT, x ARRAY<DOUBLE>", [(i, [0.0]) for i in range(3)])
+    assert clusters.class_centres(rows, "truth", 1, max_clusters=3)[0] == [0, 1, 2]
     with pytest.raises(ValueError, match="too many"):
-        clusters.class_centres(table("truth INT, x ARRAY<DOUBLE>", [(i, [0.0]) for i in range(3)]), "truth", 1)
+        clusters.class_centres(rows, "truth", 1, max_clusters=2)
+
+
+def test_silhouettes_of_many_classes(frame):
+    classes = np.arange(300) % 40
+    scored = clusters.silhouette_and_cost(frame(CLOUD).selectExpr("x", "id % 40 AS truth"), "truth", 3)
+    assert scored.first().overall == pytest.approx(brute_force.silhouettes(CLOUD, classes).mean())
+
+
+@pytest.mark.parametrize("place", ["first", "last", "repartitioned"])
+@pytest.mark.parametrize("far", [1e15, -1e9])
+def test_far_strays_blur_no_silhouette_wherever_they_stand(frame, place, far):
+    strays = CLOUD[:5] + [far, 0, 0]
+    x = np.vstack([CLOUD, strays] if place == "last" else [strays, CLOUD])
+    models = [np.vstack([strays[:1], CLOUD[:k]]) for k in (1, 5, 25)] + [np.vstack([strays, CLOUD[:2]])]
+    with point_set(frame(x).repartition(7) if place == "repartitioned" else frame(x), "id", F.col("x"), 3) as cloud:
+        for centres in models:
+            distances = brute_force.squared_distances(x, centres)
+            [quick] = lloyd.evaluate_all(cloud, [centres], exact_costs=False)
+            assert quick.cost == pytest.approx(distances.min(axis=1).sum())
+            expected = brute_force.silhouettes(x, distances.argmin(axis=1)).mean()
+            assert restarts.silhouettes(cloud, [quick])[0] == pytest.approx(expected, abs=1e-3)
 
 
 def test_unscaled_fit_is_near_the_lowest_cost(spark, medium_tables):
@@ -150,14 +172,22 @@ def test_few_passes_give_good_centres_and_exact_costs(spark, medium_tables):
     assert figures.cost.sum() <= 1.05 * brute_force.lowest_cost(x, 7)
 
 
-def test_sweep_agrees_with_independent_fits(spark, small_tables):
-    x = inputs.unlabelled_measures(spark, small_tables).toPandas()[list(MEASURES)].to_numpy()
-    curves = clustering.k_sweep(spark, small_tables).toPandas().set_index(["features", "k"])
-    assert len(curves) == 50 and (curves.min_cost <= curves.mean_cost).all()
+def test_sweep_is_unmoved_by_strays_that_come_first(frame):
+    x = np.vstack([CLOUD[:5] + [1e15, 0, 0], CLOUD + 30 * np.eye(3).repeat(100, axis=0)])
+    swept = restarts.sweep_cluster_counts(frame(x), "id", F.col("x"), 3, counts=[4]).first()
+    groups = np.repeat(range(4), [5, 100, 100, 100])
+    assert swept.mean_silhouette == pytest.approx(brute_force.silhouettes(x, groups).mean())
+
+
+def test_sweep_agrees_with_independent_fits(spark, medium_tables):
+    x = inputs.unlabelled_measures(spark, medium_tables).toPandas()[list(MEASURES)].to_numpy()
+    curves = clustering.k_sweep(spark, medium_tables).toPandas().set_index(["features", "k"])
+    assert len(x) >= 2000 and len(curves) == 50 and (curves.min_cost <= curves.mean_cost).all()
     for space, values in {"raw": x, "scaled": _scaled(x)}.items():
         for k in (2, 5, 12, 26):
-            assert curves.min_cost[space, k] <= 1.1 * brute_force.lowest_cost(values, k)
-            scores = [brute_force.silhouettes(values, fit.argmin(axis=1)) for fit in brute_force.kmeans_fits(values, k)]
+            fits = brute_force.kmeans_fits(values, k, restarts=5)
+            assert curves.min_cost[space, k] <= 1.1 * min(fit.min(axis=1).sum() for fit in fits)
+            scores = [brute_force.silhouettes(values, fit.argmin(axis=1)) for fit in fits]
             assert curves.mean_silhouette[space, k] == pytest.approx(np.mean(scores), abs=0.15)
 
 
@@ -167,6 +197,32 @@ def test_agreement_has_every_cell(spark, small_tables):
     assert cells.groupby("cluster_raw").share.sum().tolist() == pytest.approx([1] * 5)
 
 
+def test_agreement_compares_raw_with_scaled_features(spark, tmp_path):
+    """Raw distances follow the first feature alone, and scaled ones the other six, which cut across it."""
+    noise = np.random.default_rng(0).normal(0, 0.01, (500, 7))
+    x = np.column_stack([np.arange(500) % 5 * 1e6, np.eye(5, 6).repeat(100, axis=0) + np.eye(5, 6, 1).repeat(100, axis=0)])
+    data_dir = write_tables(tmp_path, cluster_rows=[(str(i), *row) for i, row in enumerate((x + noise).tolist())])
+    assert {(row.n, row.share) for row in clustering.cluster_agreement(spark, data_dir).collect()} == {(20, 0.2)}
+
+
+def test_the_number_of_clusters_is_found_from_csv_to_csv(spark, tmp_path):
+    x = np.random.default_rng(0).normal(size=(240, 7)) + 40 * np.random.default_rng(1).normal(size=(4, 7)).repeat(60, 0)
+    (tmp_path / "in.csv").write_text("".join(f"r{i},{','.join(map(str, row))}\n" for i, row in enumerate(x)) + "short,1")
+    report = select_clusters(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+    found = report.letters.toPandas().set_index("id").loc[[f"r{i}" for i in range(240)]]
+    assert set(found.k) == {4} and len(set(zip(found.letter, np.arange(240) // 60))) == 4
+    assert found.silhouette.tolist() == pytest.approx([brute_force.silhouettes(_scaled(x), np.arange(240) // 60).mean()] * 240)
+    assert text_lines(tmp_path / "out") == sorted(f"{name},{letter}" for name, letter in found.letter.items())
+    assert report.curves.count() == 25 and report.curves.orderBy(F.desc("mean_silhouette")).first().k == 4
+
+
+def test_two_distinct_rows_are_the_least_to_choose_among(spark, tmp_path):
+    rows = [(str(i), *[1.0] * 7) for i in range(5)]
+    assert clustering.cluster_selection_job(spark, write_tables(tmp_path / "one", cluster_rows=rows)).isEmpty()
+    chosen = clustering.cluster_selection_job(spark, write_tables(tmp_path / "two", cluster_rows=[*rows, ("x", *[2.0] * 7)]))
+    assert_rows(chosen.groupBy("letter", "k", "silhouette").count().drop("letter"), [(2, 5 / 6, 1), (2, 5 / 6, 5)])
+
+
 def test_movie_profiles_are_near_the_lowest_cost(spark, medium_tables):
     movies = clustering.cluster_movies(spark, medium_tables).toPandas()
     x = _scaled(np.column_stack([np.log(movies.n + 1), movies.mean_rating, movies.like_share]))
@@ -214,6 +270,7 @@ def test_point_job_follows_from_its_drawn_lines(spark, tmp_path):
         clustering.kmeans_fit,
         clustering.k_sweep,
         clustering.clustering_job,
+        clustering.cluster_selection_job,
         clustering.cluster_movies,
     ],
 )

@@ -11,8 +11,8 @@ from reelmill.learning.scaling import Scaler
 from reelmill.operators.moments import moments, moments_by
 from reelmill.operators.sampling import train_and_validation, with_fold
 from reelmill.plans import inputs, regression
-from reelmill.sources.tables import MEASURES, load
-from tests.support import assert_rows, rows_of, text_lines
+from reelmill.sources.tables import MEASURES, load, table_path
+from tests.support import assert_rows, rows_of, text_lines, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +66,32 @@ def test_refit_drops_exactly_the_outliers(spark, medium_tables, examples):
     assert_rows(regression.refit_without_outliers(spark, medium_tables), expected)
 
 
+@pytest.mark.parametrize("place", ["first", "last", "repartitioned"])
+@pytest.mark.parametrize("far", [1e8, 999_999_999.0, 1e12])
+def test_far_rows_leave_the_inliers_fit_alone_wherever_they_stand(spark, examples, tmp_path, place, far):
+    rows = list(examples.itertuples(index=False))
+    strays = [(f"stray {row.id}", far, *row[2:]) for row in rows[:60]]
+    data_dir = write_tables(tmp_path, regress_train=rows + strays if place == "last" else strays + rows)
+    if place == "repartitioned":
+        load(spark, data_dir, "regress_train").repartition(5).write.parquet(table_path(f"{data_dir}/dealt", "regress_train"))
+        data_dir = f"{data_dir}/dealt"
+    stored = inputs.numeric_examples(spark, data_dir).toPandas()
+    x = stored[list(MEASURES)]
+    coefficients, rmse = _solve(stored[((x - x.mean()).abs() <= 5 * x.std()).all(axis=1)])
+    fitted = regression.refit_without_outliers(spark, data_dir).where("variant = 'inliers'").drop("variant", "n")
+    assert_rows(fitted, [(*term, rmse) for term in zip(["intercept", *MEASURES], coefficients)])
+
+
+def test_the_tuned_profile_shows_held_out_rows_under_a_fit_to_the_others(spark, medium_tables, examples):
+    profile = regression.tuned_linear_profile(spark, medium_tables).toPandas()
+    shown = profile[profile.feature == "c3"].sort_values("seq")
+    held = examples[examples.id.isin(shown.id)].sort_values(["label", "id"])
+    assert len(profile) == 7 * len(held) and abs(len(held) - 0.2 * len(examples)) < 2 * len(examples) ** 0.5
+    assert shown.seq.tolist() == list(range(1, len(held) + 1)) and shown.value.tolist() == held.c3.tolist()
+    expected = _design(held) @ _solve(examples.drop(held.index))[0]
+    assert np.sqrt(np.mean((shown.prediction - expected) ** 2)) < 0.02 * examples.label.std()
+
+
 def test_profile_orders_rows_by_label_and_id(spark, medium_tables, examples):
     fitted = examples.assign(prediction=_design(examples) @ _solve(examples)[0]).sort_values(["label", "id"])
     expected = [

@@ -5,6 +5,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 
 from reelmill.operators import classifier_quality as quality
 from reelmill.operators import regressor_quality
+from reelmill.plans import evaluation, exploration, inputs
 from tests import brute_force
 from tests.support import assert_rows
 
@@ -51,6 +52,23 @@ def test_area_limits_are_narrow_and_hold(table):
         assert row.auc_low <= row.auc <= row.auc_high <= row.auc_low + 0.002
 
 
+def test_estimated_areas_of_the_log_enclose_the_exact_ones(spark, medium_tables):
+    exact = {row.model: row.auc for row in evaluation.roc_auc(spark, medium_tables).where("ties = 'linear'").collect()}
+    estimates = evaluation.approx_roc_auc(spark, medium_tables).collect()
+    assert len(estimates) == len(exact) == 3
+    for row in estimates:
+        assert row.auc_low - 1e-12 <= exact[row.model] <= row.auc_high + 1e-12 <= row.auc_low + 0.002
+
+
+def test_estimated_deciles_are_off_by_a_thousandth_of_the_rows_at_most(spark, medium_tables):
+    rows, cuts = inputs.measures(spark, medium_tables).toPandas(), exploration.approx_feature_deciles(spark, medium_tables)
+    assert cuts.count() == 8 * 9
+    for feature, decile, value in cuts.collect():
+        below, reached = (rows[feature] < value).sum(), (rows[feature] <= value).sum()
+        assert below - 1 <= (decile / 10 + 0.001) * len(rows) and (decile / 10 - 0.001) * len(rows) <= reached + 1
+        assert below < reached
+
+
 def test_regression_metrics_equal_the_evaluator(table):
     scored = table("prediction DOUBLE, label DOUBLE", np.random.default_rng(0).normal(size=(100, 2)).tolist())
     expected = [RegressionEvaluator(metricName=metric).evaluate(scored) for metric in ("rmse", "r2")]

@@ -1,6 +1,7 @@
 """Decision trees split optimally, explain themselves truthfully, and are tuned without leaks."""
 
 import json
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from reelmill.learning.trees import growth
 from reelmill.learning.trees.classifier import TreeClassifier
 from reelmill.learning.trees.classifier_search import sweep_depths, tune_tree_classifier
 from reelmill.operators.classifier_quality import confusion
-from reelmill.operators.sampling import train_and_validation, with_fold
+from reelmill.operators.sampling import train_and_validation, with_fold, with_split
 from reelmill.plans import classification, inputs
 from reelmill.sources.tables import CATEGORIES, load
 from tests import brute_force, odd_rows
@@ -70,6 +71,40 @@ def test_paths_follow_the_published_rules(spark, request, tables):
     assert_rows(classification.decision_paths(spark, data_dir), expected)
 
 
+def test_the_tuned_trees_reports_follow_from_its_published_rules(spark, medium_tables):
+    profile = {row.node: row for row in classification.tuned_tree_profile(spark, medium_tables).collect()}
+    predicted = {node: int(row.train_n1 > row.train_n0) for node, row in profile.items()}
+    reached, outcomes = Counter(), Counter()
+    for row in with_split(inputs.categorical_examples(spark, medium_tables), "id").collect():
+        path = list(_route(profile, row))
+        reached.update((node, f"{row.subset}_n{row.label}") for node in path)
+        outcomes[row.subset, predicted[path[-1]], row.label] += 1
+    assert all(row[name] == reached[node, name] for node, row in profile.items() for name in row.__fields__[5:])
+
+    grid = classification.tune_tree_classifier(spark, medium_tables).collect()
+    best = min(grid, key=lambda row: (-row.mean_auc, row.max_depth, row.max_bins))
+    assert len(grid) == 27 and [row for row in grid if row.is_best] == [best]
+    tp, fp, tn, fn = (outcomes["validation", *cell] for cell in [(1, 1), (1, 0), (0, 0), (0, 1)])
+    precision, recall = tp / (tp + fp), tp / (tp + fn)
+    tree = max(row.depth for row in profile.values()), len(profile), profile[1].train_n0 + profile[1].train_n1
+    figures = tp, fp, tn, fn, precision, recall, 1.04 * precision * recall / (0.04 * precision + recall)
+    assert_rows(classification.tuned_classifier_report(spark, medium_tables), [(*best[:3], *tree, *figures)])
+
+    expected = []
+    for row in load(spark, medium_tables, "class_predict").collect():
+        *_, leaf = path = [profile[node] for node in _route(profile, row)]
+        steps = ((at.depth, at.node, at.feature, at.feature and row[at.feature]) for at in path)
+        expected += [(row.c0, *step, predicted[leaf.node]) for step in steps]
+    assert_rows(classification.tuned_tree_paths(spark, medium_tables), expected)
+
+
+def test_the_limit_on_categories_is_the_callers(table):
+    rows = table("a STRING, label INT", [("x", 0), ("y", 1), ("z", 1)])
+    assert TreeClassifier.fit(rows, ["a"], max_categories=3).depth == 1
+    with pytest.raises(ValueError, match="max_categories"):
+        TreeClassifier.fit(rows, ["a"], max_categories=2)
+
+
 def test_probabilities_and_report_follow_from_the_leaves(spark, medium_tables):
     scored = classification.tree_classifier(spark, medium_tables).toPandas()
     shares = scored[scored.subset == "train"].groupby("leaf").label.mean()
@@ -134,13 +169,17 @@ def test_unknown_categories_follow_the_majority(spark, table, tmp_path):
 def test_the_holdout_curve_encloses_the_reported_areas(spark, small_tables):
     curves = classification.tree_roc_curve(spark, small_tables).toPandas().sort_values("seq").groupby("ties")
     report = classification.tree_holdout_report(spark, small_tables).first()
+    assert set(curves.groups) == {"pessimistic", "linear", "optimistic"}
     for ties, curve in curves:
+        assert curve[["fpr", "tpr"]].iloc[[0, -1]].to_numpy().tolist() == [[0, 0], [1, 1]]
         assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(report[f"auc_{ties}"])
 
 
 def test_no_labelled_rows_make_an_empty_leaf(spark, empty_tables):
     assert_rows(classification.tree_node_profile(spark, empty_tables), [(1, None, 0, None, None, 0, 0)])
     assert_rows(classification.tree_holdout_report(spark, empty_tables), [(0,) * 4 + (None,) * 6])
+    assert_rows(classification.tuned_tree_profile(spark, empty_tables), [(1, None, 0, None, None, 0, 0, 0, 0)])
+    assert classification.tuned_classifier_report(spark, empty_tables).first()[2:6] == (None, 0, 1, 0)
     assert classification.depth_sweep(spark, empty_tables).count() == 9
     assert classification.classification_job(spark, empty_tables).isEmpty()
 

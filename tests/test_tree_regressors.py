@@ -9,14 +9,17 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from reelmill.jobs.regression import SEARCHES, compare_regressors
+from reelmill.learning import linear
 from reelmill.learning.scaling import as_vector
 from reelmill.learning.trees import deep, regressors
+from reelmill.learning.trees.binning import find_bins
 from reelmill.learning.trees.boosting import tune_boosted
-from reelmill.operators.sampling import with_fold
+from reelmill.operators.moments import moments
+from reelmill.operators.sampling import train_and_validation, with_fold, with_split
 from reelmill.plans import inputs, regression
 from reelmill.sources.tables import MEASURES, table_path
 from tests import brute_force
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, write_tables
 
 FEATURES = ["a", "b", "c"]
 
@@ -33,9 +36,11 @@ def grid_rows(table):
     return table("id STRING, a DOUBLE, b DOUBLE, c DOUBLE, label DOUBLE", rows)
 
 
-@pytest.mark.parametrize("task_cells", [10_000, 12])
-def test_deep_cross_validation_equals_recursive_trees(grid_rows, monkeypatch, task_cells):
-    monkeypatch.setattr(deep, "TASK_CELLS", task_cells)
+@pytest.mark.parametrize(("crown_depth", "branch_cells"), [(10, 10_000), (2, 12), (0, 10_000)])
+def test_deep_cross_validation_equals_recursive_trees(grid_rows, monkeypatch, crown_depth, branch_cells):
+    """Whichever of the three ways splits a node, ties fall the same way."""
+    monkeypatch.setattr(deep, "CROWN_DEPTH", crown_depth)
+    monkeypatch.setattr(deep, "BRANCH_CELLS", branch_cells)
     dealt, depths = grid_rows.selectExpr("*", "int(id) % 2 AS fold"), [0, 2, 5, 30]
     scores = deep.cross_validate(dealt, FEATURES, depths, [100])
     for depth in depths:
@@ -49,7 +54,8 @@ def test_deep_cross_validation_equals_recursive_trees(grid_rows, monkeypatch, ta
 
 @pytest.mark.parametrize("depth", [6, 30])
 def test_a_table_tree_predicts_like_a_recursive_tree(grid_rows, monkeypatch, capsys, depth):
-    monkeypatch.setattr(deep, "TASK_CELLS", 60)
+    monkeypatch.setattr(deep, "CROWN_DEPTH", 3)
+    monkeypatch.setattr(deep, "BRANCH_CELLS", 30)
     scored = deep.fit_table_tree(grid_rows, FEATURES, depth, 100).transform(grid_rows)
     expected = brute_force.tree_predictions(X, Y - 1e6, X, depth, THRESHOLDS) + 1e6
     assert_rows(scored.select("id", "prediction"), zip(map(str, range(600)), expected), tolerance=1e-12)
@@ -57,6 +63,20 @@ def test_a_table_tree_predicts_like_a_recursive_tree(grid_rows, monkeypatch, cap
     assert "NestedLoop" not in capsys.readouterr().out
 
 
+def test_all_tree_settings_match_independent_trees(spark, medium_tables):
+    train = with_fold(train_and_validation(inputs.numeric_examples(spark, medium_tables), "id")[0], "id", 5)
+    rows, edges = train.toPandas(), find_bins(train, MEASURES, regressors.BIN_LIMITS).edges
+    x, y, expected = rows[list(MEASURES)].to_numpy(), rows.label.to_numpy(), []
+    for limit, cuts in edges.items():
+        bins, errors = brute_force.binned(x, cuts), []
+        for held in (rows.fold.to_numpy() == fold for fold in range(5)):
+            by_depth = brute_force.predictions_by_depth(bins[~held], y[~held], bins[held], 30)
+            errors.append(np.sqrt(np.mean((by_depth - y[held]) ** 2, axis=1)))
+        expected += [(depth, limit, np.mean(errors, axis=0)[depth]) for depth in regressors.DEPTHS]
+    assert len(rows) >= 2000
+    assert_rows(regression.tune_tree_regressor(spark, medium_tables).drop("is_best"), expected, tolerance=1e-6)
+
+
 def test_leaves_predict_their_training_mean_and_fit_well(spark, medium_tables):
     scored = regression.tree_regressor(spark, medium_tables).toPandas()
     train = scored[scored.subset == "train"]
@@ -72,6 +92,72 @@ def test_importances_are_shares_in_rank_order(spark, medium_tables):
     assert len(shares) == 7 and sum(shares) == pytest.approx(1) and shares == sorted(shares, reverse=True)
 
 
+def test_importances_belong_to_their_features(spark, tmp_path):
+    x = np.random.default_rng(0).integers(0, 2, (2000, 7)).astype(float)
+    rows = [(str(i), *row, 3 * row[4] + 2 * row[1] + row[5]) for i, row in enumerate(x.tolist())]
+    ranked = regression.feature_importances(spark, write_tables(tmp_path, regress_train=rows)).where("rank <= 3")
+    assert_rows(ranked, [("c5", 9 / 14, 1), ("c2", 4 / 14, 2), ("c6", 1 / 14, 3)], tolerance=0.03)
+
+
+def test_the_holdout_report_follows_from_the_scored_rows(spark, small_tables):
+    examples = inputs.numeric_examples(spark, small_tables)
+    net = linear.elastic_net(moments(train_and_validation(examples, "id")[0], [*MEASURES, "label"]), 0.3, 0.8)
+    scored = {
+        "linear": net.transform(with_split(examples, "id")),
+        "tree": regression.tree_regressor(spark, small_tables),
+        "boosted": regression.boosted_regressor(spark, small_tables),
+    }
+    expected = []
+    for model, rows in scored.items():
+        for subset, own in rows.toPandas().groupby("subset"):
+            mean_square = ((own.prediction - own.label) ** 2).mean()
+            expected.append((model, subset, len(own), mean_square**0.5, 1 - mean_square / own.label.var(ddof=0)))
+    assert len(expected) == 6 and expected[4][3] < expected[2][3]
+    assert_rows(regression.regressor_holdout_report(spark, small_tables), expected)
+
+
+def test_deep_boosting_matches_an_independent_fit(spark, medium_tables):
+    examples = inputs.numeric_examples(spark, medium_tables)
+    rows = with_fold(examples, "id", 2)
+    edges, rows = find_bins(rows, MEASURES, [32]).edges[32], rows.toPandas()
+    bins, expected = brute_force.binned(rows[list(MEASURES)].to_numpy(), edges), []
+    for depth in (5, 10):
+        errors = []
+        for held in (rows.fold.to_numpy() == fold for fold in range(2)):
+            left = rows.label.to_numpy()
+            for weight in (1, 0.2, 0.2, 0.2):
+                left = left - weight * brute_force.predictions_by_depth(bins[~held], left[~held], bins, depth)[-1]
+            errors.append(np.sqrt(np.mean(left[held] ** 2)))
+        expected.append((depth, 4, np.mean(errors)))
+    assert_rows(tune_boosted(examples, MEASURES, [5, 10], [4], folds=2).grid.drop("is_best"), expected, tolerance=1e-6)
+
+
+def test_the_full_searches_agree_in_every_report(spark, medium_tables, monkeypatch):
+    """All these queries search on the same split, so each search is run once and its result reused."""
+    found = {}
+
+    def once(family, search, *arguments, **options):
+        return found.get(family) or found.setdefault(family, search(*arguments, **options))
+
+    for family, search in SEARCHES.items():
+        monkeypatch.setitem(SEARCHES, family, partial(once, family, search))
+    grid = {row[:2]: row for row in regression.tune_boosted(spark, medium_tables).collect()}
+    [best] = [row for row in grid.values() if row.is_best]
+    assert len(grid) == 6 and best.mean_rmse == min(row.mean_rmse for row in grid.values())
+    assert grid[2, 50].mean_rmse < grid[2, 10].mean_rmse
+
+    report = {row.model: row for row in regression.tuned_regressor_report(spark, medium_tables).collect()}
+    ranking = {row.model: row for row in regression.regressor_selection_job(spark, medium_tables).collect()}
+    assert report["boosted"][1:8] == (None, None, None, best.max_depth, None, best.n_trees, best.mean_rmse)
+    assert len(ranking) == 18 and len(report) == 3
+    validation = train_and_validation(inputs.numeric_examples(spark, medium_tables), "id")[1]
+    for family, tuning in found.items():
+        own = tuning.model.transform(validation).toPandas()
+        rmse = ((own.prediction - own.label) ** 2).mean() ** 0.5
+        assert report[family][8:] == pytest.approx((len(own), rmse, 1 - rmse**2 / own.label.var(ddof=0)))
+        assert ranking[family].rmse == pytest.approx(rmse) and tuning.best.items() <= report[family].asDict().items()
+
+
 def test_boosting_follows_its_definition(grid_rows):
     expected = brute_force.tree_predictions(X, Y - 1e6, X, 2, THRESHOLDS)
     for _ in range(3):
@@ -105,6 +191,8 @@ def test_no_labelled_rows_give_no_splits_and_no_errors(spark, empty_tables):
     assert regression.tree_regressor(spark, empty_tables).isEmpty()
     assert_rows(regression.feature_importances(spark, empty_tables), zip(MEASURES, [0.0] * 7, range(1, 8)))
     assert {row.mean_rmse for row in regression.tune_tree_regressor(spark, empty_tables).collect()} == {None}
+    for query, size in ((regression.regressor_holdout_report, 6), (regression.tuned_regressor_report, 3)):
+        assert_rows(query(spark, empty_tables).select("n", "rmse", "r2"), [(0, None, None)] * size)
     ranking = regression.regressor_selection_job(spark, empty_tables)
     assert_rows(ranking.select("n", "rmse", "rank"), [(0, None, rank) for rank in range(1, 19)])
 
