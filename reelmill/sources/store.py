@@ -2,24 +2,34 @@
 
 Every write goes to a new folder, and a journal record then names the folders that make up each table.
 Until that record exists readers see the earlier tables, so a job may stop anywhere. An update writes
-only its changed rows; nothing is overwritten or deleted.
+only its changed rows, and nothing is overwritten.
+
+A table may be partitioned by hashes of some key columns. A lookup then reads only the partitions that its keys
+fall in, and only a partition that many updates have touched is rewritten.
 """
 
+import math
+import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill.sources.journal import Journal
-from reelmill.workspace import concurrently
+from reelmill.workspace import concurrently, remove_folders, small_table
 
-# A table that has grown to more folders than this is rewritten as one, which keeps reads cheap.
+# A partition that has grown to more folders than this is rewritten as one, which keeps reads cheap.
 MAX_PARTS = 16
 
+# The levels of a partition's path, such as ``_user_id=7/``, just above a file.
+_PARTITION = re.compile(r"((?:_\w+=\d+/)+)[^/]+$")
+
 
 class TableStore:
     """The tables under ``root``, as of the last finished commit. ``notes`` says what they contain so far."""
@@ -28,23 +38,28 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._journal = Journal(spark, f"{self.root}/commits")
-        self._committing = False
+        self._committing, self._written = False, set()
         self._load()
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def bind(self, **facts: object) -> None:
+        """Note ``facts`` with the next commit, such as the input that the tables come from. Refuses to change one."""
+        for fact, value in facts.items():
+            if self.notes.setdefault(fact, value) != value:
+                raise ValueError(f"the tables in {self.root} have {fact} {self.notes[fact]!r}, not {value!r}")
+
     def read(self, table: str) -> DataFrame:
         """The table's current rows. Small updates are applied without shuffling the bulk of it."""
-        key, (base, *updates) = self._tables[table]["key"], self._parts(table)
-        if not key or not updates:
-            return reduce(DataFrame.union, updates, base)
-        changed = updates[0] if len(updates) == 1 else _newest(_stacked(updates), key)
-        return base.join(_stacked(updates), key, "left_anti").unionByName(changed).select(*base.columns)
+        return self._current(table, self._depths(table))
 
     def lookup(self, table: str, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, whose columns are all or part of the key."""
-        key, parts = self._tables[table]["key"], self._parts(table)
+        """The current rows that match a row of ``wanted``, whose columns are all or part of the key.
+
+        ``wanted`` is read twice, the first time to tell which partitions can hold any.
+        """
+        key, parts = self._tables[table]["key"], self._scans(table, self._partitions_of(table, wanted))
         found = _stacked(parts).join(wanted, wanted.columns, "left_semi")
         return (_newest(found, key) if key and len(parts) > 1 else found).select(*parts[0].columns)
 
@@ -62,39 +77,101 @@ class TableStore:
         finally:
             self._committing = False
 
-    def replace(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table. Like the other writes, returns a scan of what was written."""
-        return self._write(table, rows, key, earlier=[])
+    def replace(
+        self, table: str, rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make ``rows`` the whole table. Like the other writes, returns a scan of what was written.
+
+        With ``partition_by``, the table gets about as many partitions as the session's shuffles, and keeps them.
+        """
+        self._require_commit()
+        total = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = {column: math.ceil(total ** (1 / len(partition_by))) for column in partition_by}
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "key": list(key), "buckets": buckets, "parts": {}}
+        return self._write(table, rows)
 
     def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several independent tables side by side, as a commit of their own."""
         with self.commit():
             concurrently(self.spark, lambda table: self.replace(table, tables[table]), tables)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
         """Insert ``rows``, replacing stored rows with the same key. Keys must be unique and not null."""
-        return self._write(table, rows, key, earlier=self._tables[table]["parts"] if table in self else [])
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        self._require_commit()
+        if table not in self:
+            return self.replace(table, rows, key, partition_by)
+        written = self._write(table, rows)
+        if crowded := {partition for partition, depth in self._depths(table).items() if depth > MAX_PARTS}:
+            merged, parts = self._current(table, crowded), self._tables[table]["parts"]
+            self._tables[table]["parts"] = {part: left for part in parts if (left := sorted({*parts[part]} - crowded))}
+            self._write(table, merged)
+        return written
+
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to a table without a key."""
-        return self.upsert(table, rows, key=())
+        return self.upsert(table, rows, (), partition_by)
+
+    def remove_replaced(self) -> None:
+        """Remove the folders that this object wrote and that the last commit no longer uses. Earlier reads go stale."""
+        if self._committing:
+            raise RuntimeError("finish the commit first, since it may still fall back on what it replaces")
+        unused = self._written - {part for table in self._tables.values() for part in table["parts"]}
+        remove_folders(self.spark, [f"{self.root}/{part}" for part in unused])
+        self._written -= unused
 
-    def _write(self, table: str, rows: DataFrame, key: Sequence[str], earlier: list[str]) -> DataFrame:
+    def _require_commit(self) -> None:
         if not self._committing:
             raise RuntimeError("write to a store inside 'with store.commit():'")
-        part = f"{table}/{self._journal.length + 1:06d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.root}/{part}")
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "key": list(key), "parts": [*earlier, part]}
-        if len(earlier) >= MAX_PARTS:
-            self.replace(table, self.read(table), key)
-        return self._scan(table, part)
-
-    def _scan(self, table: str, part: str) -> DataFrame:
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{part}")
 
-    def _parts(self, table: str) -> list[DataFrame]:
-        return [self._scan(table, part) for part in self._tables[table]["parts"]]
+    def _write(self, table: str, rows: DataFrame) -> DataFrame:
+        part, levels = f"{table}/{self._journal.length + 1:06d}-{uuid.uuid4().hex[:8]}", self._levels(table)
+        self._written.add(part)
+        if levels:
+            # Unlike a repartition, this splits the partition of a hot key over several tasks.
+            rows = rows.withColumns(levels).hint("rebalance", *levels)
+        rows.write.partitionBy(*levels).parquet(f"{self.root}/{part}")
+        written = self._scan(table, [part])
+        partitions = {_PARTITION.search(file)[1] for file in written.inputFiles()} if levels else {""}
+        if partitions:
+            self._tables[table]["parts"][part] = sorted(partitions)
+        return written
+
+    def _levels(self, table: str) -> dict[str, Column]:
+        buckets = self._tables[table]["buckets"]
+        return {f"_{column}": F.pmod(F.xxhash64(F.col(column).cast("string")), buckets[column]) for column in buckets}
+
+    def _depths(self, table: str) -> Counter[str]:
+        """Each partition, with the number of folders that hold some of it."""
+        return Counter(partition for partitions in self._tables[table]["parts"].values() for partition in partitions)
+
+    def _partitions_of(self, table: str, wanted: DataFrame) -> list[str]:
+        levels = {name: bucket for name, bucket in self._levels(table).items() if name[1:] in wanted.columns}
+        asked = set(map(tuple, wanted.select(*levels.values()).distinct().collect())) if levels else {()}
+        buckets = {partition: dict(re.findall(r"(\w+)=(\d+)", partition)) for partition in self._depths(table)}
+        return [partition for partition, own in buckets.items() if tuple(int(own[name]) for name in levels) in asked]
+
+    def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        if not folders:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def _scans(self, table: str, partitions: Collection[str]) -> list[DataFrame]:
+        """The oldest folder of each of these partitions, then the second oldest, and so on; at least one scan."""
+        folders = {partition: [] for partition in partitions}
+        for part, held in self._tables[table]["parts"].items():
+            for partition in filter(folders.__contains__, held):
+                folders[partition].append(f"{part}/{partition}")
+        layers = list(zip_longest(*folders.values())) or [()]
+        return [self._scan(table, list(filter(None, layer))) for layer in layers]
+
+    def _current(self, table: str, partitions: Collection[str]) -> DataFrame:
+        key, (base, *updates) = self._tables[table]["key"], self._scans(table, partitions)
+        if not key or not updates:
+            return reduce(DataFrame.union, updates, base)
+        changed = updates[0] if len(updates) == 1 else _newest(_stacked(updates), key)
+        return base.join(_stacked(updates), key, "left_anti").unionByName(changed).select(*base.columns)
 
     def _load(self) -> None:
         record = self._journal.latest() or {"tables": {}, "notes": {}}

@@ -14,6 +14,7 @@ from typing import NamedTuple, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -88,16 +89,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _materialized.reset(outer)
-        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_folders(spark, made)
+
+
+def remove_folders(spark: SparkSession, made: Iterable[str]) -> None:
+    """Remove folders that the caller has itself named and written in this run."""
+    for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize_summary(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`materialize` for narrow rows that are usually few, which are then kept as a local table."""
-    few = rows.limit(LOCAL_ROWS + 1).toArrow()
-    if len(few) > LOCAL_ROWS:
-        return materialize(rows, label)
-    return rows.sparkSession.createDataFrame(few, rows.schema)
+    # The cache lets the rows be computed once, whichever way they go. Spark gives equal plans one cache, so the
+    # column keeps this call from releasing another's.
+    cached = rows.withColumn("_owner", F.lit(uuid.uuid4().hex)).persist()
+    try:
+        few = cached.drop("_owner").limit(LOCAL_ROWS + 1).toArrow()
+        if len(few) > LOCAL_ROWS:
+            return materialize(cached.drop("_owner"), label)
+        return rows.sparkSession.createDataFrame(few, rows.schema)
+    finally:
+        cached.unpersist()
 
 
 def sized(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stored tables change all at once or not at all."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,39 @@ def test_upserts_replace_by_key_across_compaction(spark, table, tmp_path, monkey
         assert_rows(store.lookup("t", table("k INT", [(2,), (9,)])), [(2, expected[2])])
 
 
+def test_an_update_of_one_key_reads_and_rewrites_only_its_partition(spark, table, tmp_path, monkeypatch):
+    def partitions(files):
+        return {Path(file).parent.name for file in files}
+
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    store, expected = TableStore(spark, str(tmp_path)), dict.fromkeys(range(100), "old")
+    with store.commit():
+        store.replace("t", table(SCHEMA, expected.items()), ["k"], partition_by=["k"])
+    first_files = set(tmp_path.rglob("*.parquet"))
+    for value in "abc":
+        with store.commit():
+            store.upsert("t", table(SCHEMA, [(7, value)]), ["k"])
+    found = TableStore(spark, str(tmp_path)).lookup("t", table("k BIGINT", [(7,)]))
+    assert_rows(found, [(7, "c")])
+    assert len(partitions(first_files)) == 4 and len(partitions(found.inputFiles())) == 1
+    assert partitions(set(tmp_path.rglob("*.parquet")) - first_files) == partitions(found.inputFiles())
+
+    store.remove_replaced()
+    assert len(list((tmp_path / "t").iterdir())) == 3
+    assert_rows(TableStore(spark, str(tmp_path)).read("t"), (expected | {7: "c"}).items())
+
+
+def test_either_of_two_partition_columns_prunes_a_lookup(spark, table, tmp_path):
+    store, cells = TableStore(spark, str(tmp_path)), [(a, b) for a in range(10) for b in range(10)]
+    with store.commit():
+        store.append("t", table("a INT, b INT", cells), partition_by=["a", "b"])
+    for position, column in enumerate("ab"):
+        found = store.lookup("t", table(f"{column} INT", [(3,)]))
+        assert_rows(found, [cell for cell in cells if cell[position] == 3])
+        assert 2 * len(found.inputFiles()) == len(store.read("t").inputFiles())
+    assert store.lookup("t", table("a INT", [])).isEmpty()
+
+
 def test_a_failed_commit_changes_no_table(spark, table, tmp_path):
     store = TableStore(spark, str(tmp_path))
     with store.commit(step=1):

@@ -27,6 +27,15 @@ def test_a_scope_removes_only_what_was_materialized_inside(spark):
     assert before.exists() and not any(folder.exists() for folder in inside)
 
 
+@pytest.mark.parametrize("n", [3, 30])
+def test_a_summary_is_computed_once_whatever_its_size(spark, monkeypatch, n):
+    monkeypatch.setattr(workspace, "LOCAL_ROWS", 10)
+    computed = spark.sparkContext.accumulator(0)
+    rows = spark.range(n).mapInArrow(lambda batches: (computed.add(len(b)) or b for b in batches), "id BIGINT")
+    assert rows_of(workspace.materialize_summary(rows, "summary")) == rows_of(spark.range(n))
+    assert computed.value == n
+
+
 @pytest.mark.parametrize(("n", "join"), [(10, "BroadcastHashJoin"), (11, "ShuffledHashJoin")])
 def test_only_counted_rows_are_broadcast(spark, monkeypatch, capsys, n, join):
     monkeypatch.setattr(workspace, "BROADCAST_ROWS", 10)
