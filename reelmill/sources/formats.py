@@ -12,9 +12,9 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
 from reelmill.functions import fields
 from reelmill.functions.fields import CLASS_LABEL, DECIMAL, IDENTIFIER, RATING, matches, padded
-from reelmill.functions.numeric import all_elements_finite
+from reelmill.functions.numeric import all_elements_finite, all_finite
 from reelmill.sources.lines import read_lines
-from reelmill.sources.tables import SCHEMAS, is_parquet
+from reelmill.sources.tables import SCHEMAS, is_parquet, missing_columns, read_parquet
 
 VALID = "valid"
 HEADER = "header"
@@ -148,13 +148,25 @@ def audit(parsed: DataFrame) -> DataFrame:
     )
 
 
+def scan_ratings(spark: SparkSession, location: str) -> DataFrame:
+    """Ratings with a ``status``, from CSV files, a Parquet archive of their lines, or a typed Parquet table.
+
+    A typed row is valid if it has both ids and a finite rating. Any other Parquet table is refused.
+    """
+    if is_parquet(location) and not missing_columns(spark, location, SCHEMAS["ratings"]):
+        complete = F.expr("user_id IS NOT NULL AND movie_id IS NOT NULL") & all_finite(["rating"])
+        typed = spark.read.schema(SCHEMAS["ratings"]).parquet(location)
+        return typed.withColumn("status", F.when(complete, VALID).otherwise("incomplete"))
+    return parse_ratings(read_lines(spark, location).select("line"))
+
+
 def read_ratings(spark: SparkSession, location: str) -> DataFrame:
-    """The valid ratings of a delivery."""
-    return valid_rows(parse_ratings(read_lines(spark, location))).drop("line_id")
+    """The valid ratings of :func:`scan_ratings`."""
+    return valid_rows(scan_ratings(spark, location))
 
 
 def read_catalogue(spark: SparkSession, location: str) -> DataFrame:
     """The catalogue, from a typed Parquet table or from CSV files."""
     if is_parquet(location):
-        return spark.read.schema(SCHEMAS["movies"]).parquet(location)
+        return read_parquet(spark, location, SCHEMAS["movies"])
     return valid_rows(parse_movies(read_lines(spark, location))).drop("line_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.ordering import number_rows
-from reelmill.sources.tables import SCHEMAS, is_parquet
+from reelmill.sources.tables import SCHEMAS, is_parquet, read_parquet
 
 
 def read_lines(spark: SparkSession, location: str, kind: str = "ratings", in_order: bool = False) -> DataFrame:
@@ -18,10 +18,8 @@ def read_lines(spark: SparkSession, location: str, kind: str = "ratings", in_ord
     file name and position, at the price of a sort; ask for that when the result depends on the ids.
     """
     if is_parquet(location):
-        if kind == "ratings":
-            return spark.read.schema(SCHEMAS["rating_lines"]).parquet(location)
-        archive = spark.read.schema(SCHEMAS["upload_lines"]).parquet(location)
-        return archive.where(F.col("kind") == kind).drop("kind")
+        archive = read_parquet(spark, location, SCHEMAS["rating_lines" if kind == "ratings" else "upload_lines"])
+        return archive if kind == "ratings" else archive.where(F.col("kind") == kind).drop("kind")
     lines = spark.read.text(location).selectExpr(
         "monotonically_increasing_id() AS line_id",
         "_metadata.file_path AS file_name",

@@ -1,6 +1,12 @@
 """The standard tables, each ``<data_dir>/<name>.parquet``, and readers for tables laid out like them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
+
+from reelmill.functions.fields import decimal_field
 
 # Feature tables name their columns by position: the row id, the features, then what is to be predicted.
 ROW_ID = "c0"
@@ -45,7 +51,27 @@ def is_parquet(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def missing_columns(spark: SparkSession, location: str, schema: str) -> list[str]:
+    """The columns of a declared schema that a Parquet table lacks."""
+    stored = {column.lower() for column in spark.read.parquet(location).columns}
+    return [column for column in StructType.fromDDL(schema).names if column not in stored]
+
+
+def read_parquet(spark: SparkSession, location: str, schema: str, optional: Collection[str] = ()) -> DataFrame:
+    """Scan Parquet under a declared schema. Only ``optional`` columns may be absent, and are then read as nulls."""
+    if missing := [column for column in missing_columns(spark, location, schema) if column not in optional]:
+        raise ValueError(f"{location} is not the kind of table expected here: it lacks {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(location)
+
+
 def read_feature_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Scan Parquet or headerless CSV under a declared schema. Unreadable CSV numbers become null."""
-    reader = spark.read.schema(schema)
-    return reader.parquet(location) if is_parquet(location) else reader.csv(location, escape='"')
+    """Scan Parquet or headerless CSV under a declared schema. What is to be predicted may be left out.
+
+    CSV numbers are read as strictly as ingestion reads them, and any other text in their place becomes null.
+    """
+    if is_parquet(location):
+        return read_parquet(spark, location, schema, optional=[CLASS if schema == CATEGORY_SCHEMA else TARGET])
+    declared = StructType.fromDDL(schema)
+    fields = spark.read.csv(location, ", ".join(f"{column} STRING" for column in declared.names), escape='"')
+    numbers = (field.name for field in declared if field.dataType == DoubleType())
+    return fields.withColumns({column: decimal_field(F.col(column)) for column in numbers})

@@ -53,8 +53,9 @@ def test_quoted_titles_keep_commas_and_quotes(spark, tmp_path):
 
 
 def test_feature_csv_turns_unreadable_numbers_into_nulls(spark, tmp_path):
-    (tmp_path / "rows.csv").write_text("a,1,2,3,4,5,6,7\nb,1,n/a,3,,5\n")
+    (tmp_path / "rows.csv").write_text("a,1,2,3,4,5,6,7\nb,1,n/a,3,,5\nc,1.5d,2f,0x1p3,NaN,1e999, 6 ,-.7e1\n")
     expected = [("a", 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0), ("b", 1.0, None, 3.0, None, 5.0, None, None)]
+    expected.append(("c", None, None, None, None, None, 6.0, -7.0))
     assert_rows(read_feature_table(spark, str(tmp_path), CLUSTER_SCHEMA), expected)
 
 
