@@ -9,54 +9,65 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.ordering import top_per_group
 from reelmill.sources.store import TableStore
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, sized
+
+CURRENT_RATINGS = "current_ratings"
+RATING_KEY = ["user_id", "movie_id"]
 
-_RATING_KEY = ["user_id", "movie_id"]
 _MOVIE_COLUMNS = ["movie_id", "title", "genres"]
 
 
 def store_ratings(store: TableStore, ratings: DataFrame) -> None:
-    """Start table ``ratings`` with each user's latest rating of each movie, marked ``stored``."""
+    """Start table ``current_ratings`` with each user's latest rating of each movie, marked ``stored``."""
+    store.bind(ratings_kept_by="merges")
     with store.commit():
-        store.replace("ratings", _winners(_from_source(ratings, "stored")), _RATING_KEY)
+        store.replace(CURRENT_RATINGS, _latest(ratings, "stored"), RATING_KEY, ["user_id"])
 
 
 def merge_ratings(store: TableStore, delivery: DataFrame) -> None:
-    """Merge typed ratings, marked ``delivered``, into table ``ratings``.
+    """Merge typed ratings, marked ``delivered``, into table ``current_ratings``.
 
     The latest time wins, no time being earliest; then a delivered rating, then the higher one. So a
     late line never replaces a newer rating, and deliveries may be merged in any order.
     """
-    contenders = _from_source(delivery, "delivered")
-    if "ratings" in store:
-        contenders = materialize(_winners(contenders), "delivery")
-        contenders = contenders.unionByName(store.lookup("ratings", contenders.select(*_RATING_KEY)))
+    store.bind(ratings_kept_by="merges")
+    changes = rating_changes(store, delivery, "delivered").drop("replaced")
     with store.commit():
-        store.upsert("ratings", _winners(contenders).where("source = 'delivered'"), _RATING_KEY)
+        store.upsert(CURRENT_RATINGS, changes, RATING_KEY, ["user_id"])
+
+
+def rating_changes(store: TableStore, ratings: DataFrame, source: str) -> DataFrame:
+    """The ratings that win against the stored ones, each with the rating that it ``replaced``, if any."""
+    contenders = _latest(ratings, source)
+    if CURRENT_RATINGS not in store:
+        return contenders.withColumn("replaced", F.lit(None).cast("double"))
+    contenders = materialize(contenders, "delivery")
+    strength = F.expr("struct(rated_at, source = 'delivered' AS delivered, rating)")
+    holders = store.lookup(CURRENT_RATINGS, sized(contenders).select(*RATING_KEY))
+    contests = contenders.join(holders.select(*RATING_KEY, strength.alias("holder")), RATING_KEY, "left")
+    won = contests.where(F.col("holder").isNull() | (strength > F.col("holder")))
+    return won.select(*contenders.columns, F.col("holder.rating").alias("replaced"))
 
 
 def store_catalogue(store: TableStore, movies: DataFrame) -> None:
     """Start table ``movies``, with ``action`` ``kept`` on every row."""
     with store.commit():
-        store.replace("movies", movies.selectExpr(*_MOVIE_COLUMNS, "'kept' AS action"), ["movie_id"])
+        store.replace("movies", movies.selectExpr(*_MOVIE_COLUMNS, "'kept' AS action"), ["movie_id"], ["movie_id"])
 
 
 def merge_catalogue(store: TableStore, upload: DataFrame) -> None:
     """Apply each movie's last uploaded line to table ``movies``, as ``inserted`` or ``updated``."""
     latest = top_per_group(upload, ["movie_id"], [F.desc("line_id")], 1)
     if "movies" in store:
-        known = store.read("movies").selectExpr("movie_id", "'updated' AS action")
+        latest = materialize(latest, "upload")
+        known = store.lookup("movies", latest.select("movie_id")).selectExpr("movie_id", "'updated' AS action")
         changes = latest.join(known, "movie_id", "left").fillna({"action": "inserted"})
     else:
         changes = latest.withColumn("action", F.lit("inserted"))
     with store.commit():
-        store.upsert("movies", changes.select(*_MOVIE_COLUMNS, "action"), ["movie_id"])
-
-
-def _from_source(ratings: DataFrame, source: str) -> DataFrame:
-    return ratings.select(*_RATING_KEY, "rating", "rated_at", F.lit(source).alias("source"))
+        store.upsert("movies", changes.select(*_MOVIE_COLUMNS, "action"), ["movie_id"], ["movie_id"])
 
 
-def _winners(records: DataFrame) -> DataFrame:
-    order = [F.desc_nulls_last("rated_at"), (F.col("source") == "delivered").desc(), F.desc("rating")]
-    return top_per_group(records, _RATING_KEY, order, 1).drop("rank")
+def _latest(ratings: DataFrame, source: str) -> DataFrame:
+    records = ratings.select(*RATING_KEY, "rating", "rated_at", F.lit(source).alias("source"))
+    return top_per_group(records, RATING_KEY, [F.desc_nulls_last("rated_at"), F.desc("rating")], 1).drop("rank")

@@ -1,4 +1,4 @@
-"""Jobs that start from ratings CSV files: mean ratings, best-movie charts and recommendations.
+"""Jobs that start from ratings CSV files or a typed table: mean ratings, best-movie charts and recommendations.
 
 Outputs are new folders named ``<prefix>.<suffix>``. A job that fails raises, and writes no later folder.
 """
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.operators import co_likes, partners, rankings
 from reelmill.sources import formats
-from reelmill.sources.lines import read_lines
 from reelmill.sources.outputs import read_keyed, write_keyed
 from reelmill.workspace import materialize
 
@@ -62,7 +61,7 @@ def recommend_movies(
     baskets = co_likes.user_baskets(co_likes.liked(rows, threshold))
     write_keyed(baskets, f"{output_prefix}.a1", ["user_id"], ["movies"])
 
-    pairs = co_likes.pair_counts(co_likes.basket_likes(read_output(spark, output_prefix, "a1")))
+    pairs = co_likes.basket_pair_counts(read_output(spark, output_prefix, "a1"))
     write_keyed(co_likes.both_ways(pairs), f"{output_prefix}.a2", ["movie_id", "other_id"], ["n_users"])
 
     best = materialize(partners.best_of_counts(read_output(spark, output_prefix, "a2")), "best-partners")
@@ -71,7 +70,7 @@ def recommend_movies(
 
 
 def _scan(spark: SparkSession, location: str) -> tuple[DataFrame, formats.LineTally]:
-    tally = formats.LineTally(formats.parse_ratings(read_lines(spark, location).select("line")).drop("rated_at"))
+    tally = formats.LineTally(formats.scan_ratings(spark, location).drop("rated_at"))
     return formats.valid_rows(tally.lines), tally
 
 

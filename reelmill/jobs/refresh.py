@@ -1,21 +1,22 @@
 """Bring stored movie scores and recommendations up to date without reading the rating history again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators import co_likes, giants, partners, rankings
+from reelmill.jobs import pair_store
+from reelmill.operators import co_likes, rankings
 from reelmill.sources import formats
 from reelmill.sources.store import TableStore
-from reelmill.workspace import materialize, sized
-
-_PAIR = ["movie_id", "other_id"]
+from reelmill.workspace import materialize
 
 
 def store_totals(store: TableStore, history: DataFrame) -> None:
     """Start table ``totals`` from the rating history. ``n_before`` remembers the history's part of ``n``."""
     totals = rankings.rating_totals(history).withColumn("n_before", F.col("n"))
     with store.commit():
-        store.replace("totals", totals, ["movie_id"])
+        store.replace("totals", totals, ["movie_id"], ["movie_id"])
 
 
 def add_rating_files(store: TableStore, lines: DataFrame) -> None:
@@ -33,7 +34,7 @@ def add_rating_files(store: TableStore, lines: DataFrame) -> None:
         parts = parts.unionByName(store.lookup("totals", per_file.select("movie_id")))
     totals = parts.groupBy("movie_id").agg(*(F.sum(c).alias(c) for c in ("n", "total", "n_before")))
     with store.commit():
-        store.upsert("totals", totals, ["movie_id"])
+        store.upsert("totals", totals, ["movie_id"], ["movie_id"])
         store.append("applied_files", per_file.select("file_name").distinct())
 
 
@@ -42,62 +43,38 @@ def current_scores(store: TableStore) -> DataFrame:
     return rankings.with_scores(store.read("totals").select("movie_id", "n_before", "n", "total"))
 
 
-def merge_likes(store: TableStore, ratings: DataFrame, spare_giants: bool = False) -> DataFrame:
-    """Within a commit, add the likes among ``ratings`` to tables ``baskets``, ``pairs`` and ``partners``.
-
-    ``baskets`` has a row per like, so that no user makes a large row, and ``pairs`` has each pair once,
-    lower id first. Only pairs with a new like are formed, and likes seen before change nothing.
-
-    With ``spare_giants``, the few largest baskets stay out of ``pairs`` (see ``operators.giants``) and
-    are listed in the store's notes. They still count in full for ``partners``.
+def merge_likes(store: TableStore, ratings: DataFrame) -> DataFrame:
+    """Within a commit, add the likes among ``ratings`` to the stored baskets, pair counts and ``partners``.
 
-    Returns the changed pairs in both directions, with ``n_before`` and ``n_after``.
+    Table ``baskets`` has a row per like, so that no user makes a large row. Likes are never withdrawn, and those
+    seen before change nothing. Returns the pairs that grew in both directions, with ``n_before`` and ``n_after``.
     """
-    touched = _add_to_baskets(store, co_likes.liked(ratings))
-    large, earlier = co_likes.large_baskets(touched), store.notes.get("giants", [])
-    spared = store.notes["giants"] = giants.pick(large if spare_giants else None, earlier)
-
-    changes = giants.count_others(touched, large, spared)
-    if promoted := spared[len(earlier) :]:
-        # What a new giant liked before is in the stored counts, and has to come out again.
-        counted = touched.where(giants.is_one_of(promoted) & ~F.col("active")).drop("active")
-        if not counted.isEmpty():
-            withdrawn = co_likes.pair_counts(counted).withColumn("n_users", -F.col("n_users"))
-            changes = changes.union(withdrawn).groupBy(*_PAIR).agg(F.sum("n_users").alias("n_users"))
-    changed = _add_to_pairs(store, changes)
-
-    # A giant's new like raises pairs whose stored counts stay as they are.
-    giants_grew = spared and not touched.where(giants.is_one_of(spared) & F.col("active")).isEmpty()
-    rivals = (store.read("pairs") if giants_grew else changed).drop("n_before")
-    _challenge_partners(store, partners.top_of_counts(rivals, store.read("baskets"), spared, 1).drop("rank"))
-    return co_likes.both_ways(changed).selectExpr(*_PAIR, "n_before", "n_users AS n_after")
-
-
-def _add_to_baskets(store: TableStore, offered: DataFrame) -> DataFrame:
-    """Store the likes that are new. Returns the whole baskets of the offering users, new likes ``active``."""
-    if "baskets" not in store:
-        return store.append("baskets", offered.distinct()).withColumn("active", F.lit(True))
-    known = store.lookup("baskets", offered.select("user_id").distinct())
-    both = known.selectExpr("*", "false AS active").union(offered.selectExpr("*", "true AS active"))
-    touched = materialize(both.groupBy(*offered.columns).agg(F.bool_and("active").alias("active")), "touched")
-    store.append("baskets", touched.where("active").drop("active"))
-    return touched
-
-
-def _add_to_pairs(store: TableStore, changes: DataFrame) -> DataFrame:
-    """Add ``changes`` to the stored counts. Returns the changed pairs, with their ``n_before``."""
-    if "pairs" not in store:
-        return store.replace("pairs", changes.selectExpr("*", "0L AS n_before"), _PAIR)
-    changes = materialize(changes, "pair-changes")
-    before = store.lookup("pairs", sized(changes).select(*_PAIR)).selectExpr(*_PAIR, "n_users AS n_before")
-    counts = changes.join(before.hint("shuffle_hash"), _PAIR, "left").fillna({"n_before": 0})
-    return store.upsert("pairs", counts.withColumn("n_users", F.expr("n_users + n_before")), _PAIR)
-
-
-def _challenge_partners(store: TableStore, challengers: DataFrame) -> None:
-    """Common likers are never lost, so a stored partner stays until a challenger beats it."""
-    if "partners" in store:
-        holders = store.read("partners").toDF("movie_id", "holder_id", "holder_users")
-        wins = "n_users > nvl(holder_users, 0) OR (n_users = holder_users AND partner_id < holder_id)"
-        challengers = challengers.join(holders, "movie_id", "left").where(wins).select(*challengers.columns)
-    store.upsert("partners", challengers, ["movie_id"])
+    if store.notes.get("giants"):
+        _add_likes(store, ratings.limit(0), spare_giants=False)
+    grown = co_likes.both_ways(_add_likes(store, ratings, spare_giants=False))
+    return grown.selectExpr("movie_id", "other_id", "n_before", "n_users AS n_after")
+
+
+def merge_partners(store: TableStore, ratings: DataFrame) -> None:
+    """Like :func:`merge_likes` without the report, and so without forming the pairs of the largest baskets."""
+    _add_likes(store, ratings, spare_giants=True)
+
+
+def stored_pair_counts(store: TableStore) -> DataFrame:
+    """``n_users`` of every pair, lower id first, over all likes that either kind of merge has stored."""
+    return pair_store.pair_counts(store, partial(store.lookup, "baskets"))
+
+
+def _add_likes(store: TableStore, ratings: DataFrame, spare_giants: bool) -> DataFrame:
+    store.bind(likes_kept_by="merges")
+    offered = co_likes.liked(ratings)
+    if "baskets" in store:
+        offered = materialize(offered, "offered-likes")
+        known = store.lookup("baskets", offered.select("user_id").distinct())
+        both = known.selectExpr("*", "true AS were").union(offered.selectExpr("*", "false AS were"))
+        touched = materialize(both.groupBy(*offered.columns).agg(F.bool_or("were").alias("were")), "touched")
+        store.append("baskets", touched.where("NOT were").drop("were"))
+    else:
+        touched = store.append("baskets", offered.distinct(), ["user_id"]).withColumn("were", F.lit(False))
+    touched = touched.withColumn("are", F.lit(True))
+    return pair_store.update(store, touched, partial(store.lookup, "baskets"), spare_giants)

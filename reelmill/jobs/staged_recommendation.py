@@ -6,7 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from reelmill.operators import co_likes, partners, rankings
+from reelmill.operators import co_likes, partners
+from reelmill.sources.formats import read_ratings
 from reelmill.sources.store import TableStore
 
 
@@ -20,11 +21,11 @@ class Stage:
 
 
 def _baskets(ratings: DataFrame) -> DataFrame:
-    return co_likes.user_baskets(co_likes.liked(rankings.usable_ratings(ratings)))
+    return co_likes.user_baskets(co_likes.liked(ratings))
 
 
 def _pairs(baskets: DataFrame) -> DataFrame:
-    return co_likes.both_ways(co_likes.pair_counts(co_likes.basket_likes(baskets)))
+    return co_likes.both_ways(co_likes.basket_pair_counts(baskets))
 
 
 STAGES = (
@@ -34,20 +35,20 @@ STAGES = (
 )
 
 
-def run_stages(
-    store: TableStore, read_ratings: Callable[[], DataFrame], stages: Sequence[Stage] = STAGES
-) -> DataFrame:
+def run_stages(store: TableStore, ratings: str, stages: Sequence[Stage] = STAGES) -> DataFrame:
     """Run the stages that ``store`` doesn't hold yet. A stage counts as held only once it is committed.
 
-    ``read_ratings`` is called only if the first stage has to run. Returns a row per ``stage`` with its
-    ``n_records``, the ``total`` of their weights, and whether it was ``reused``.
+    The location ``ratings`` is read only if the first stage has to run, and a store that was begun from another
+    is refused. Returns a row per ``stage`` with its ``n_records``, the ``total`` of their weights, and whether it
+    was ``reused``.
     """
+    store.bind(input=ratings.rstrip("/"), likes_kept_by="stages")
     records, reports = None, []
     for stage in stages:
         reused = stage.name in store
         if not reused:
             with store.commit():
-                store.replace(stage.name, stage.build(read_ratings() if records is None else records))
+                store.replace(stage.name, stage.build(read_ratings(store.spark, ratings) if records is None else records))
         records = store.read(stage.name)
         reports.append(
             records.selectExpr(

@@ -34,11 +34,6 @@ def user_baskets(likes: DataFrame) -> DataFrame:
     return likes.groupBy("user_id").agg(F.sort_array(F.collect_set("movie_id")).alias("movies"))
 
 
-def basket_likes(baskets: DataFrame) -> DataFrame:
-    """The inverse of :func:`user_baskets`."""
-    return baskets.select("user_id", F.explode("movies").alias("movie_id"))
-
-
 def like_counts(likes: DataFrame, by: str) -> DataFrame:
     """The number of rows per user or movie, ``n_likes``; with repeats, an upper bound on distinct likes."""
     return likes.groupBy(by).agg(F.count("*").alias("n_likes"))
@@ -69,6 +64,26 @@ def pair_counts(likes: DataFrame) -> DataFrame:
     return count_tiles(tiles(likes, large_baskets(likes)))
 
 
+def basket_pair_counts(baskets: DataFrame) -> DataFrame:
+    """:func:`pair_counts` from stored :func:`user_baskets`. Small ones are paired where they lie, without a shuffle."""
+    none, is_small = "slice(movies, 1, 0) AS passive", F.size("movies") <= CHUNK_SIZE
+    whole = _as_tiles(baskets.where(is_small).selectExpr("movies AS active", none))
+    if baskets.where(~is_small).isEmpty():
+        return count_tiles(whole)
+    chunks = (
+        baskets.where(~is_small)
+        .selectExpr("*", f"int(ceil(size(movies) / {CHUNK_SIZE})) AS chunks")
+        .selectExpr(
+            "user_id",
+            "chunks",
+            f"posexplode(transform(sequence(1, size(movies), {CHUNK_SIZE}), at -> slice(movies, at, {CHUNK_SIZE})))"
+            " AS (chunk, active)",
+            none,
+        )
+    )
+    return count_tiles(whole.unionByName(_pair_chunks(chunks)))
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair and its mirror image, without computing the pairs twice."""
     values = [column for column in pairs.columns if column not in ("movie_id", "other_id")]
@@ -84,11 +99,8 @@ def tiles(likes: DataFrame, large: DataFrame | None) -> DataFrame:
     """
     if "active" not in likes.columns:
         likes = likes.withColumn("active", F.lit(True))
-    width = full_width(likes.sparkSession)
     small = likes if large is None else likes.join(sized(large), "user_id", "left_anti")
-    whole = _gather(small.repartition(width, "user_id"), "user_id").selectExpr(
-        "0 AS chunk", "0 AS other_chunk", "active AS anchors", "active", "passive"
-    )
+    whole = _as_tiles(_gather(small.repartition(full_width(likes.sparkSession), "user_id"), "user_id"))
     if large is None:
         return whole
     dealt = (
@@ -96,7 +108,16 @@ def tiles(likes: DataFrame, large: DataFrame | None) -> DataFrame:
         .withColumn("chunks", F.ceil(F.col("size") / CHUNK_SIZE).cast("int"))
         .withColumn("chunk", F.expr("int(pmod(xxhash64(movie_id), chunks))"))
     )
-    chunks = materialize(_gather(dealt, "user_id", "chunks", "chunk"), "chunks").repartition(width)
+    return whole.unionByName(_pair_chunks(_gather(dealt, "user_id", "chunks", "chunk")))
+
+
+def _as_tiles(baskets: DataFrame) -> DataFrame:
+    return baskets.selectExpr("0 AS chunk", "0 AS other_chunk", "active AS anchors", "active", "passive")
+
+
+def _pair_chunks(chunks: DataFrame) -> DataFrame:
+    width = full_width(chunks.sparkSession)
+    chunks = materialize(chunks, "chunks").repartition(width)
     every = "explode(sequence(0, chunks - 1))"
     key = ["user_id", "chunk", "other_chunk"]
     left = chunks.selectExpr("user_id", "chunk", f"{every} AS other_chunk", "active AS anchors")
@@ -104,7 +125,7 @@ def tiles(likes: DataFrame, large: DataFrame | None) -> DataFrame:
     # Tiles are few and heavy, so they get several tasks per core to even out.
     left, right = (side.repartition(4 * width, *key) for side in (left, right))
     # Spark underestimates both sides, which the explode multiplies; the hint rules out a broadcast.
-    return whole.unionByName(left.join(right.hint("merge"), key).drop("user_id"))
+    return left.join(right.hint("merge"), key).drop("user_id")
 
 
 def count_tiles(basket_tiles: DataFrame) -> DataFrame:

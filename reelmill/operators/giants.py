@@ -10,7 +10,7 @@ expanding their baskets, each movie gets a bit mask of the giants who like it. T
 A movie's top partners come out exactly as if every pair had been counted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,13 +24,16 @@ from reelmill.workspace import materialize, sized, small_table
 MAX_GIANTS = 12
 
 
-def pick(large: DataFrame | None, earlier: Sequence[int] = ()) -> list[int]:
-    """The user ids of the ``earlier`` giants, followed by the largest of ``co_likes.large_baskets``."""
-    if large is None:
-        return list(earlier)
-    candidates = large.where(~is_one_of(earlier) & (F.col("size") > co_likes.CHUNK_SIZE))
-    largest = candidates.orderBy(F.desc("size"), "user_id").take(MAX_GIANTS - len(earlier))
-    return [*earlier, *(row.user_id for row in largest)]
+def pick(large: DataFrame | None, earlier: Mapping[int, int] | None = None) -> dict[int, int]:
+    """The giants' basket sizes by user: the largest among ``co_likes.large_baskets`` and the ``earlier`` giants.
+
+    So a larger basket displaces a smaller one, however late it arrives. The lowest user id wins ties.
+    """
+    sizes = dict(earlier or {})
+    if large is not None:
+        sizes |= large.where(is_one_of(list(sizes))).collect() if sizes else []
+        sizes |= large.where(F.col("size") > co_likes.CHUNK_SIZE).orderBy(F.desc("size"), "user_id").take(MAX_GIANTS)
+    return dict(sorted(sizes.items(), key=lambda basket: (-basket[1], basket[0]))[:MAX_GIANTS])
 
 
 def is_one_of(giants: Sequence[int]) -> Column:

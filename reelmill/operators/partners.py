@@ -19,7 +19,7 @@ def top_partners(likes: DataFrame, k: int = 10) -> DataFrame:
     If a column ``active`` marks the likes of some movies, only those movies' rows are reliable.
     """
     large = co_likes.large_baskets(likes)
-    spared = giants.pick(large)
+    spared = list(giants.pick(large))
     return top_of_counts(giants.count_others(likes, large, spared), likes, spared, k)
 
 

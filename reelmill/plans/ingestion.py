@@ -47,7 +47,7 @@ def merge_rating_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     store = inputs.new_store(spark, "ratings")
     merge.store_ratings(store, inputs.rating_history(spark, data_dir))
     merge.merge_ratings(store, inputs.delivered_ratings(spark, data_dir))
-    return store.read("ratings")
+    return store.read(merge.CURRENT_RATINGS)
 
 
 def upsert_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.jobs.delivery import deliver_ratings
 from reelmill.jobs.ratings import recommend_movies
 from reelmill.jobs.refresh import merge_likes
 from reelmill.operators import co_likes, partners
 from reelmill.plans import inputs
-from reelmill.sources.tables import load
+from reelmill.sources.tables import load, table_path
 from reelmill.workspace import materialize, new_folder
 
 
@@ -78,5 +79,10 @@ def refresh_co_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         return merge_likes(store, inputs.delivered_ratings(spark, data_dir))
 
 
+def rating_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's mean and best partner over current ratings, after the delivery has been applied to the history."""
+    return deliver_ratings(spark, table_path(data_dir, "ratings"), inputs.delivery(data_dir), new_folder(spark, "store"))
+
+
 def _likes(spark: SparkSession, data_dir: str) -> DataFrame:
     return co_likes.liked(inputs.rating_history(spark, data_dir))

@@ -1,5 +1,6 @@
 """The results of ``reelmill.plans.recommendations`` as DuckDB statements."""
 
+from reelmill.plans.ingestion_sql import MERGE_RATING_DELIVERY
 from reelmill.plans.inputs_sql import ALL_RATINGS, DELIVERY, HISTORY, co_likes_of, partners_of
 
 _FROM_HISTORY = f"WITH {co_likes_of(HISTORY)}"
@@ -63,3 +64,10 @@ FROM (WITH {co_likes_of(ALL_RATINGS)} SELECT * FROM pairs) later
 LEFT JOIN ({CO_LIKE_COUNTS}) earlier USING (movie_id, other_id)
 WHERE n_after > n_before
 """
+
+CURRENT_MOVIE_FIGURES = f"""
+WITH current_ratings AS ({MERGE_RATING_DELIVERY}), {co_likes_of("current_ratings")}
+SELECT movie_id, n, mean_rating, partner_id, coalesce(n_users, 0) AS n_users
+FROM (SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating FROM current_ratings GROUP BY movie_id)
+LEFT JOIN best USING (movie_id)
+"""

@@ -4,13 +4,11 @@ Ratings can be years late and still count, so none of these jobs sets a watermar
 depend on arrival order, batch boundaries or restarts.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmill.jobs.refresh import merge_likes
+from reelmill.jobs.refresh import merge_partners
 from reelmill.operators import rankings
 from reelmill.operators.ordering import top_per_group
 from reelmill.sources import formats
@@ -54,7 +52,7 @@ def maintain_monthly_charts(
     scores = rankings.with_scores(rankings.rating_totals(dated, by=["month"]))
 
     def revise(store: TableStore, changed: DataFrame) -> None:
-        changed = store.upsert("monthly_scores", changed, ["month", "movie_id"])
+        changed = store.upsert("monthly_scores", changed, ["month", "movie_id"], ["month"])
         months = materialize_summary(changed.select("month").distinct(), "months")
         touched = store.lookup("monthly_scores", sized(months))
         store.upsert("charts", top_per_group(touched, ["month"], rankings.best_first(), k), ["month", "rank"])
@@ -64,9 +62,8 @@ def maintain_monthly_charts(
 
 
 def maintain_partners(ratings: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep tables ``baskets``, ``pairs`` and ``partners`` current; see :func:`merge_likes`.
+    """Keep table ``partners`` current, with the baskets and pair counts that ``jobs.refresh`` reads and extends.
 
     The state is in tables rather than per-user stream state, where one huge basket would be one value.
     """
-    merge = partial(merge_likes, spare_giants=True)
-    return commit_batches(rankings.usable_ratings(ratings), root, merge, "append", trigger)
+    return commit_batches(rankings.usable_ratings(ratings), root, merge_partners, "append", trigger)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill import workspace
 from reelmill.operators import co_likes, giants, partners
+from reelmill.plans import recommendations
 from tests import brute_force
 from tests.support import assert_rows, rows_of, skewed_likes
 
@@ -96,3 +97,10 @@ def test_near_best_partners_keep_their_guarantee(table, monkeypatch, collectors)
     assert {movie for movie in best if best[movie] >= 20} <= set(found)
     for movie, (partner, n_users) in found.items():
         assert n_users == true[movie, partner] >= 0.8 * best[movie]
+
+
+def test_near_best_partners_of_the_history_cover_every_well_liked_movie(spark, medium_tables):
+    likes = rows_of(recommendations.liked_movies(spark, medium_tables))
+    true, best = brute_force.pair_counts(likes), {movie: n for movie, _, n in brute_force.best_partners(likes) if n >= 20}
+    found = {movie: rest for movie, *rest in recommendations.approx_recommendations(spark, medium_tables).collect()}
+    assert best and all(found[movie][1] == true[movie, found[movie][0]] >= 0.8 * n for movie, n in best.items())

@@ -1,16 +1,20 @@
 """The jobs over ratings, from files to files and from one run to the next."""
 
+import random
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
+from statistics import fmean
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelmill.jobs import merge, ratings, refresh
+from reelmill.jobs.delivery import apply_ratings, deliver_ratings, movie_figures
 from reelmill.jobs.staged_recommendation import STAGES, run_stages
-from reelmill.operators import co_likes
-from reelmill.sources.formats import read_ratings
+from reelmill.operators import co_likes, giants, partners
+from reelmill.sources.journal import Journal
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import SCHEMAS
 from tests import brute_force
@@ -24,6 +28,19 @@ FILES = {
 }
 
 
+def true_counts(likes):
+    return [(a, b, n) for (a, b), n in brute_force.pair_counts(likes).items() if a < b]
+
+
+@pytest.fixture
+def merge_partners(table):
+    def run(store, likes):
+        with store.commit():
+            refresh.merge_partners(store, table(SCHEMAS["ratings"], [(*like, 4.0, None) for like in likes]))
+
+    return run
+
+
 @pytest.fixture
 def delivery(tmp_path):
     folder = tmp_path / "delivery"
@@ -81,19 +98,32 @@ def test_staged_job_continues_from_finished_stages(spark, delivery, tmp_path):
         count = F.when(F.col("movie_id") == 40, F.raise_error(F.lit("lost executor"))).otherwise(F.col("n_users"))
         return pairs.build(stored).withColumn("n_users", count)
 
-    def no_ratings():
-        raise AssertionError("the ratings were read again")
-
     stopping = [baskets, replace(pairs, build=failing_pairs), partners]
     with pytest.raises(Exception, match="lost executor"):
-        run_stages(TableStore(spark, str(root)), lambda: read_ratings(spark, delivery), stopping)
+        run_stages(TableStore(spark, str(root)), delivery, stopping)
     assert (root / "pairs").exists()
 
-    report = run_stages(TableStore(spark, str(root)), no_ratings)
+    for file in Path(delivery).iterdir():
+        file.write_text("")
+    report = run_stages(TableStore(spark, str(root)), delivery)
     assert_rows(report, [("baskets", 4, 8, True), ("pairs", 8, 10, False), ("partners", 4, 6, False)])
     files = set(root.rglob("*"))
-    assert all(row.reused for row in run_stages(TableStore(spark, str(root)), no_ratings).collect())
+    assert all(row.reused for row in run_stages(TableStore(spark, str(root)), delivery).collect())
     assert set(root.rglob("*")) <= files
+    with pytest.raises(ValueError, match="input"):
+        run_stages(TableStore(spark, str(root)), f"{delivery}/a.csv")
+
+
+def test_stored_baskets_are_paired_where_they_lie(spark, table, tmp_path, monkeypatch, capsys):
+    likes = skewed_likes(3)
+    co_likes.user_baskets(table("user_id BIGINT, movie_id BIGINT", likes)).write.parquet(str(tmp_path / "baskets"))
+    baskets = spark.read.parquet(str(tmp_path / "baskets"))
+    co_likes.basket_pair_counts(baskets).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "hashpartitioning(user_id" not in plan
+    for chunk_size in (1024, 20):
+        monkeypatch.setattr(co_likes, "CHUNK_SIZE", chunk_size)
+        assert_rows(co_likes.basket_pair_counts(baskets), true_counts(likes))
 
 
 def test_deliveries_merge_in_any_order_and_more_than_once(spark, table, tmp_path):
@@ -112,7 +142,7 @@ def test_deliveries_merge_in_any_order_and_more_than_once(spark, table, tmp_path
         merge.store_ratings(store, stored)
         for delivered in deliveries:
             merge.merge_ratings(store, delivered)
-        assert_rows(store.read("ratings"), expected)
+        assert_rows(store.read("current_ratings"), expected)
 
 
 def test_an_upload_can_be_applied_again(spark, table, tmp_path):
@@ -142,17 +172,87 @@ def test_merged_likes_equal_a_rebuild(spark, table, tmp_path, monkeypatch):
     assert rows_of(grown) == []
     assert_rows(store.read("baskets"), likes)
     assert_rows(store.read("partners"), brute_force.best_partners(likes))
-    counts = [(a, b, n) for (a, b), n in brute_force.pair_counts(likes).items() if a < b]
-    assert_rows(store.read("pairs").select("movie_id", "other_id", "n_users"), counts)
+    assert_rows(refresh.stored_pair_counts(store), true_counts(likes))
 
 
-def test_users_who_grow_into_giants_still_count_for_partners(spark, table, tmp_path, monkeypatch):
+def test_users_who_grow_into_giants_still_count(spark, table, merge_partners, tmp_path, monkeypatch):
     monkeypatch.setattr(co_likes, "CHUNK_SIZE", 50)
     likes, store, seen = skewed_likes(9), TableStore(spark, str(tmp_path)), []
     for part, n_giants in ((likes[::3], 0), (likes[::2], 3), ([(500, 7), (500, 8)], 3), (likes, 4)):
-        with store.commit():
-            delivered = table(SCHEMAS["ratings"], [(*like, 4.0, None) for like in part])
-            refresh.merge_likes(store, delivered, spare_giants=True)
+        merge_partners(store, part)
         seen += part
         assert len(store.notes["giants"]) == n_giants
         assert_rows(store.read("partners"), brute_force.best_partners(seen))
+    assert_rows(refresh.stored_pair_counts(store), true_counts(seen))
+
+    with store.commit():
+        grown = refresh.merge_likes(store, table(SCHEMAS["ratings"], [(600, 7, 4.0, None), (600, 50, 4.0, None)]))
+    before = brute_force.pair_counts(seen)[7, 50]
+    assert_rows(grown, [(7, 50, before, before + 1), (50, 7, before, before + 1)])
+
+
+def test_the_like_that_makes_a_giant_loses_no_pair(spark, merge_partners, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for size in (1024, 1025):
+        merge_partners(store, [(1, movie) for movie in range(size)])
+        assert len(store.notes["giants"]) == size - 1024
+        assert_rows(refresh.stored_pair_counts(store).groupBy("n_users").count(), [(1, size * (size - 1) // 2)])
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_largest_baskets_are_the_giants_in_any_arrival_order(spark, merge_partners, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(co_likes, "CHUNK_SIZE", 16)
+    baskets = [[(user, movie) for movie in random.Random(user).sample(range(90), 20 + 3 * user)] for user in range(15)]
+    store, arriving = TableStore(spark, str(tmp_path)), baskets[::order]
+    for batch in (arriving[:12], arriving[12:]):
+        merge_partners(store, sum(batch, []))
+    assert sorted(dict(store.notes["giants"])) == list(range(3, 15))
+    assert_rows(store.read("partners"), brute_force.best_partners(sum(baskets, [])))
+    assert_rows(refresh.stored_pair_counts(store), true_counts(sum(baskets, [])))
+
+
+def test_a_giants_new_like_ranks_only_that_movies_pairs(spark, merge_partners, tmp_path, monkeypatch):
+    monkeypatch.setattr(co_likes, "CHUNK_SIZE", 50)
+    likes, store, ranked = [*skewed_likes(9), (70, 777), (70, 3)], TableStore(spark, str(tmp_path)), []
+    merge_partners(store, likes)
+    rank = partners.top_of_counts
+    monkeypatch.setattr(partners, "top_of_counts", lambda pairs, *rest: ranked.extend(rows_of(pairs)) or rank(pairs, *rest))
+    merge_partners(store, [(0, 777)])
+    assert ranked and all(777 in pair[:2] for pair in ranked)
+    assert_rows(store.read("partners"), brute_force.best_partners([*likes, (0, 777)]))
+
+
+def test_withdrawn_likes_leave_what_a_rebuild_gives(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(co_likes, "CHUNK_SIZE", 28)
+    monkeypatch.setattr(giants, "MAX_GIANTS", 3)
+    chance, likes = random.Random(0), [*skewed_likes(4), (200, 500), (200, 501)]
+    deliveries = [
+        dict.fromkeys(likes, 4.0) | {(201, 500): 1e300},
+        {like: chance.choice([1.0, 3.0, 5.0]) for like in likes[::3]} | {(200, 500): 2.0, (201, 500): 0.5},
+        {(3, movie): 4.5 for movie in range(200, 330)} | {like: 2.5 for like in likes if like[0] == 1},
+        {like: 1.5 for like in likes if like[0] == 0 and like[1] < 5},
+    ]
+    store, current = TableStore(spark, str(tmp_path)), {}
+    for day, delivered in enumerate(deliveries, 1):
+        rows = [(*key, rating, datetime(2020, 1, day)) for key, rating in delivered.items()]
+        apply_ratings(store, table(SCHEMAS["ratings"], rows), "delivered")
+        current |= delivered
+        best = {movie: rest for movie, *rest in brute_force.best_partners([key for key in current if current[key] > 3])}
+        rated = {movie: [current[key] for key in current if key[1] == movie] for _, movie in current}
+        expected = [(movie, len(own), fmean(own), *best.get(movie, (None, 0))) for movie, own in rated.items()]
+        assert_rows(movie_figures(store), expected)
+
+
+def test_a_stopped_delivery_continues_and_a_repeated_one_changes_nothing(spark, delivery, tmp_path, monkeypatch):
+    (tmp_path / "new.csv").write_text("2,20,1.0,200\n3,40,2.0,50\n4,40,4.5,201\n")
+    locations, append = (delivery, str(tmp_path / "new.csv"), str(tmp_path / "store")), Journal.append
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Journal, "append", lambda journal, record: 1 / 0 if journal.length else append(journal, record))
+        deliver_ratings(spark, *locations)
+    expected = [(10, 3, 3.5, 20, 1), (20, 3, 8.5 / 3, 10, 1), (30, 2, 3.25, 10, 1), (40, 2, 4.75, 20, 1), (50, 1, 4.0, 40, 1)]
+    assert_rows(deliver_ratings(spark, *locations), expected)
+    files = set((tmp_path / "store").rglob("*"))
+    assert_rows(deliver_ratings(spark, *locations), expected)
+    assert set((tmp_path / "store").rglob("*")) == files
+    with pytest.raises(ValueError, match="kept_by"):
+        merge.merge_ratings(TableStore(spark, locations[2]), spark.range(0))

@@ -32,6 +32,7 @@ STATEMENTS = {
     ingestion.merge_rating_delivery: ingestion_sql.MERGE_RATING_DELIVERY,
     ingestion.upsert_catalogue: ingestion_sql.UPSERT_CATALOGUE,
     recommendations.liked_movies: recommendations_sql.LIKED_MOVIES,
+    recommendations.rating_delivery_job: recommendations_sql.CURRENT_MOVIE_FIGURES,
     recommendations.user_baskets: recommendations_sql.USER_BASKETS,
     recommendations.co_like_counts: recommendations_sql.CO_LIKE_COUNTS,
     recommendations.best_partners: recommendations_sql.BEST_PARTNERS,
@@ -97,6 +98,7 @@ def test_query_matches_its_statement(spark, request, query, tables):
         recommendations.user_recommendations,
         recommendations.approx_frequent_pairs,
         recommendations.refresh_co_like_counts,
+        recommendations.rating_delivery_job,
         rankings.ranked_titles,
         evaluation.roc_curve,
         streams.stream_monthly_top_movies,

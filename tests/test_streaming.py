@@ -1,5 +1,6 @@
 """Streams that are stopped and started again end with what a batch job computes."""
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -116,6 +117,31 @@ def test_class_scoring_keeps_its_first_model(spark, small_tables, run_with_resta
     assert_rows(spark.read.parquet(f"{root}/predictions"), rows_of(expected.select("c0", "probability", "prediction")))
 
 
+def test_backfilled_class_scores_are_those_of_the_stored_tree(spark, small_tables):
+    tree = TreeClassifier.fit(inputs.categorical_examples(spark, small_tables), CATEGORIES)
+    expected = tree.transform(load(spark, small_tables, "class_predict")).select("c0", "probability", "prediction")
+    assert_rows(streams.stream_class_scoring(spark, small_tables), rows_of(expected))
+
+
+def test_backfilled_online_centres_are_near_the_lowest_cost(spark, medium_tables):
+    found = streams.stream_online_kmeans(spark, medium_tables).toPandas()
+    x, centres = np.stack(inputs.points(spark, medium_tables).toPandas().x), found.pivot(index="cluster", columns="dim")
+    assert centres.value.shape == (7, 10) and centres.n[1].sum() == len(x)
+    cost = brute_force.squared_distances(x, centres.value.to_numpy()).min(axis=1).sum()
+    assert cost <= 1.1 * brute_force.lowest_cost(x, 7)
+
+
+def test_a_late_rating_rewrites_only_its_months_partition(spark, table, tmp_path):
+    inbox, root, seen = str(tmp_path / "inbox"), tmp_path / "job", set()
+    for months in (range(1, 13), [5]):
+        table(SCHEMAS["ratings"], [(1, 1, 4.0, datetime(2020, month, 9)) for month in months]).write.parquet(inbox, "append")
+        ratings.maintain_monthly_charts(arriving_files(spark, inbox, SCHEMAS["ratings"]), str(root)).awaitTermination()
+        written = set(root.glob("monthly_scores/*/_month=*")) - seen
+        assert len(written) == 1 if months == [5] else len(written) > 2
+        seen |= written
+    assert_rows(TableStore(spark, str(root)).read("charts").where("n > 1").select("month", "n"), [("2020-05", 2)])
+
+
 def test_value_scoring_keeps_its_first_model(spark, small_tables, run_with_restart):
     examples = inputs.numeric_examples(spark, small_tables)
     offered = iter([examples, examples.withColumn("label", -examples.label)])
