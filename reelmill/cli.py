@@ -1,14 +1,16 @@
 """Run one of the jobs. The exit status is 0 if it succeeded and 1 if it failed."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import plans
 from reelmill.functions.draws import DEFAULT_SEED
-from reelmill.jobs import classification, clustering, ingest, merge, ratings, refresh, regression
+from reelmill.jobs import classification, clustering, delivery, ingest, merge, ratings, refresh, regression
 from reelmill.jobs.staged_recommendation import run_stages
 from reelmill.learning.kmeans.lloyd import ITERATIONS
 from reelmill.operators import digits
@@ -19,7 +21,14 @@ from reelmill.session import build_session
 from reelmill.sources import formats
 from reelmill.sources.lines import read_lines, stream_lines
 from reelmill.sources.store import TableStore
-from reelmill.sources.tables import CATEGORY_SCHEMA, MEASURE_SCHEMA, POINT_DIMENSIONS, SCHEMAS, read_feature_table
+from reelmill.sources.tables import (
+    CATEGORY_SCHEMA,
+    MEASURE_SCHEMA,
+    POINT_DIMENSIONS,
+    SCHEMAS,
+    read_feature_table,
+    read_parquet,
+)
 from reelmill.streaming import monitoring, online_kmeans, scoring
 from reelmill.streaming import ratings as rating_streams
 from reelmill.streaming.feeds import arriving_files
@@ -28,13 +37,11 @@ from reelmill.workspace import scratch_scope
 
 log = logging.getLogger("reelmill")
 
-_SHOWN_ROWS = 100
-
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Parse the command line, run its job, and print the job's report table if it has one."""
+    """Parse the command line, run its job, and print or write the whole of its report table if it has one."""
     arguments = vars(_parser().parse_args(argv))
-    command, job = arguments.pop("command"), arguments.pop("job")
+    command, job, report = arguments.pop("command"), arguments.pop("job"), arguments.pop("report", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -42,7 +49,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         with scratch_scope(spark):
             outcome = job(spark, **arguments)
             if isinstance(outcome, DataFrame):
-                outcome.show(_SHOWN_ROWS, truncate=False)
+                _deliver(outcome, report)
     except Exception:
         log.exception("%s failed", command)
         return 1
@@ -50,6 +57,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _deliver(report: DataFrame, folder: str | None) -> None:
+    if folder:
+        report.write.parquet(folder)
+        return
+    lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    lines.writerow(report.columns)
+    lines.writerows(report.toLocalIterator())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
@@ -61,6 +77,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(location)
         for option, default in defaults.items():
             command.add_argument(f"--{option}", type=type(default), default=default, help=f"default {default}")
+        if job.__annotations__["return"] is DataFrame:
+            command.add_argument("--output", dest="report", help="a new Parquet folder; otherwise all rows are printed")
         return command
 
     add("average-ratings", ratings.average_ratings, "ratings", "output_prefix")
@@ -69,13 +87,19 @@ def _parser() -> argparse.ArgumentParser:
     add("best-movies", _best_movies, "ratings", "catalogue", k=10)
     add("audit", _audit, "ratings")
     add("ingest", _ingest, "delivery", "store").add_argument("--kind", choices=ingest.PARSERS, required=True)
+    add("seed-ratings", _seed_ratings, "history", "store")
+    add("seed-scores", _seed_scores, "history", "store")
+    add("seed-catalogue", _seed_catalogue, "catalogue", "store")
+    add("deliver-ratings", delivery.deliver_ratings, "history", "delivery", "store")
     add("merge-ratings", _merge_ratings, "delivery", "store")
     add("merge-catalogue", _merge_catalogue, "delivery", "store")
     add("refresh-scores", _refresh_scores, "delivery", "store")
     add("refresh-partners", _refresh_partners, "delivery", "store")
+    add("pair-counts", _pair_counts, "store")
     point_options = {"k": 7, "iterations": ITERATIONS, "seed": DEFAULT_SEED, "dimensions": POINT_DIMENSIONS}
     add("cluster-points", _cluster_points, "location", **point_options)
     add("cluster", clustering.cluster_table, "location", "output", k=5, seed=DEFAULT_SEED)
+    add("select-clusters", _select_clusters, "location", "letters", seed=DEFAULT_SEED)
     add("classify", classification.classify_table, "labelled", "unlabelled", "output", seed=DEFAULT_SEED)
     add("regress", regression.regress_table, "labelled", "unlabelled", "output", seed=DEFAULT_SEED)
     add("compare-regressors", _compare_regressors, "labelled", seed=DEFAULT_SEED)
@@ -86,7 +110,6 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query)
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="a new Parquet folder for the whole result; otherwise its start is printed")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "queries:\n" + "\n".join(f"  {name}: {_summary(function)}" for name, function in queries.items())
 
@@ -116,15 +139,14 @@ def _summary(job: Callable) -> str:
     return job.__doc__.splitlines()[0].replace("``", "")
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame | None:
+def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a ready-made query over a folder of the standard tables."""
-    result = plans.catalogue()[name](spark, data_dir)
-    return result.write.parquet(output) if output else result
+    return plans.catalogue()[name](spark, data_dir)
 
 
 def _recommend_in_stages(spark: SparkSession, ratings: str, store: str) -> DataFrame:
     """Find best partners in three stored stages; run it again to continue after a stop."""
-    return run_stages(TableStore(spark, store), lambda: formats.read_ratings(spark, ratings))
+    return run_stages(TableStore(spark, store), ratings)
 
 
 def _best_movies(spark: SparkSession, **arguments) -> DataFrame:
@@ -142,6 +164,28 @@ def _ingest(spark: SparkSession, delivery: str, store: str, kind: str) -> None:
     ingest.ingest(TableStore(spark, store), kind, read_lines(spark, delivery, kind))
 
 
+def _unseeded(spark: SparkSession, store: str, table: str) -> TableStore:
+    tables = TableStore(spark, store)
+    if table in tables:
+        raise ValueError(f"{store} has a table {table} already, which seeding would replace")
+    return tables
+
+
+def _seed_ratings(spark: SparkSession, history: str, store: str) -> None:
+    """Start the stored ratings, which merge-ratings updates, from a rating history."""
+    merge.store_ratings(_unseeded(spark, store, merge.CURRENT_RATINGS), formats.read_ratings(spark, history))
+
+
+def _seed_scores(spark: SparkSession, history: str, store: str) -> None:
+    """Start the stored movie totals, which refresh-scores updates, from a rating history."""
+    refresh.store_totals(_unseeded(spark, store, "totals"), formats.read_ratings(spark, history))
+
+
+def _seed_catalogue(spark: SparkSession, catalogue: str, store: str) -> None:
+    """Start the stored catalogue, which merge-catalogue updates, from a typed table."""
+    merge.store_catalogue(_unseeded(spark, store, "movies"), read_parquet(spark, catalogue, SCHEMAS["movies"]))
+
+
 def _merge_ratings(spark: SparkSession, delivery: str, store: str) -> None:
     """Upsert ratings files into the stored ratings, keeping each user's latest rating of a movie."""
     merge.merge_ratings(TableStore(spark, store), formats.read_ratings(spark, delivery))
@@ -162,7 +206,17 @@ def _refresh_partners(spark: SparkSession, delivery: str, store: str) -> None:
     """Add the likes in ratings files to the stored baskets, pair counts and best partners."""
     tables = TableStore(spark, store)
     with tables.commit():
-        refresh.merge_likes(tables, formats.read_ratings(spark, delivery))
+        refresh.merge_partners(tables, formats.read_ratings(spark, delivery))
+
+
+def _pair_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Print the number of common likers of every pair that refresh-partners or stream-partners has stored."""
+    return refresh.stored_pair_counts(TableStore(spark, store))
+
+
+def _select_clusters(spark: SparkSession, location: str, letters: str, seed: int) -> DataFrame:
+    """Choose the number of clusters by silhouette, write id,letter lines, and print the curves of all numbers."""
+    return clustering.select_clusters(spark, location, letters, seed).curves
 
 
 def _cluster_points(spark: SparkSession, **arguments) -> DataFrame:

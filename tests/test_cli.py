@@ -5,10 +5,12 @@ import shutil
 import pytest
 
 from reelmill.cli import main
+from reelmill.jobs.ratings import read_output
 from reelmill.jobs.refresh import current_scores
+from reelmill.plans import rankings
 from reelmill.sources.store import TableStore
-from reelmill.sources.tables import load, table_path
-from tests.support import assert_rows, text_lines
+from reelmill.sources.tables import SCHEMAS, load, table_path
+from tests.support import assert_rows, rows_of, text_lines
 
 
 @pytest.fixture
@@ -28,6 +30,37 @@ def test_report_tables_are_printed(spark, capsys):
     assert "20236502250000" in capsys.readouterr().out
 
 
+def test_reports_are_whole_whether_printed_or_written(spark, small_tables, tmp_path, capsys):
+    command = ["best-movies", table_path(small_tables, "ratings"), table_path(small_tables, "movies"), "--k", "60"]
+    assert main(command, spark) == main([*command, "--output", str(tmp_path / "out")], spark) == 0
+    header, *lines = capsys.readouterr().out.splitlines()
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert header.split("\t") == written.columns and len(lines) == written.count() > 150
+
+
+def test_typed_ratings_are_read_and_other_tables_refused(spark, small_tables, tmp_path):
+    assert main(["average-ratings", table_path(small_tables, "ratings"), str(tmp_path / "out")], spark) == 0
+    expected = rankings.movie_scores(spark, small_tables).select("movie_id", "mean_rating")
+    assert_rows(read_output(spark, str(tmp_path / "out"), "avg"), rows_of(expected))
+    for job in ("average-ratings", "cluster"):
+        assert main([job, table_path(small_tables, "movies"), str(tmp_path / "wrong")], spark) == 1
+    assert main(["audit", table_path(small_tables, "ratings")], spark) == 1
+    assert not list(tmp_path.glob("wrong*"))
+
+
+def test_one_store_takes_a_seed_an_ingestion_and_merges(spark, table, delivery, tmp_path):
+    history, root = str(tmp_path / "history.parquet"), str(tmp_path / "store")
+    table(SCHEMAS["ratings"], [(1, 10, 1.0, None), (2, 10, 2.0, None), (None, 10, 5.0, None)]).write.parquet(history)
+    assert main(["ingest", delivery, root, "--kind", "ratings"], spark) == 0
+    for job in ("seed-ratings", "seed-scores"):
+        assert [main([job, history, root], spark) for _ in range(2)] == [0, 1]
+    assert main(["merge-ratings", delivery, root], spark) == main(["refresh-scores", delivery, root], spark) == 0
+    store = TableStore(spark, root)
+    assert store.read("ratings").count() == 2
+    assert_rows(store.read("current_ratings").drop("rated_at", "source"), [(1, 10, 4.0), (1, 20, 5.0), (2, 10, 2.0)])
+    assert_rows(current_scores(store).select("movie_id", "n_before", "n"), [(10, 2, 3), (20, 0, 1)])
+
+
 def test_incremental_jobs_start_from_an_empty_store(spark, delivery, tmp_path):
     root = str(tmp_path / "store")
     (tmp_path / "movies.csv").write_text("10,First,x\n10,Second,y\n")
@@ -36,7 +69,7 @@ def test_incremental_jobs_start_from_an_empty_store(spark, delivery, tmp_path):
         assert main([job, delivery, root], spark) == 0
     store = TableStore(spark, root)
     assert_rows(store.read("movies"), [(10, "Second", "y", "inserted")])
-    assert_rows(store.read("ratings").select("movie_id", "rating"), [(10, 4.0), (20, 5.0)])
+    assert_rows(store.read("current_ratings").select("movie_id", "rating"), [(10, 4.0), (20, 5.0)])
     assert_rows(current_scores(store).select("movie_id", "damped"), [(10, 2.0), (20, 2.5)])
     assert_rows(store.read("partners"), [(10, 20, 1), (20, 10, 1)])
 
