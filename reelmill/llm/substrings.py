@@ -159,7 +159,8 @@ def _passages(rows: DataFrame, hot: HotGrams, window: int, shards: int) -> DataF
             sent = merged_ranges(*(column[copies] for column in places))
             yield pa.record_batch([parcels.bucket_of(sent[0], shards), *sent, pa.nulls(len(sent[0]), "binary")], names)
 
-    return rows.mapInArrow(send, f"bucket BIGINT, {_RANGES}, text BINARY")
+    # Which copies meet before the shuffle depends on the order of rows, and a repeated task must send the same.
+    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(send, f"bucket BIGINT, {_RANGES}, text BINARY")
 
 
 def _search_shards(passages: DataFrame, window: int, buckets: int) -> DataFrame:
