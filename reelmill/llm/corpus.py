@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill import workspace
 from reelmill.sources.tables import table_path
 
 # The characters that part words, for use in a character class.
@@ -33,13 +32,3 @@ def boxed(docs: DataFrame) -> DataFrame:
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves the remainder ``fold``. False without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
-
-
-def lists_by_document(rows: DataFrame, name: str) -> DataFrame:
-    """Narrow, materialized rows as one sorted list of structs per ``doc_id``, to be joined to the texts.
-
-    They are broadcast only if the number of rows allows it. Otherwise the texts are shuffled, but not sorted.
-    """
-    fields = F.struct(*rows.drop("doc_id").columns)
-    listed = rows.groupBy("doc_id").agg(F.sort_array(F.collect_list(fields)).alias(name))
-    return listed.hint("broadcast" if rows.count() <= workspace.BROADCAST_ROWS else "shuffle_hash")

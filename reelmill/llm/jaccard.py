@@ -8,34 +8,48 @@ pools that provably hold every similar pair:
 2. Ordered from rare to common, two similar sets share a shingle among their first fifth or so. Most documents
    have only shingles of their own there, whatever boilerplate they carry, and are done.
 3. The others are pooled by the first holders of those shingles. A large pool is cut into many bounded tiles.
+4. In a large pool, those near its middle are linked with each other by the triangle inequality. They are compared
+   only with the rest, so a crowd of near copies doesn't cost its square.
 
 A tile gives one row per document, not per pair. Shingles are compared by 64-bit hashes.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.llm.components import smallest_reachable
-from reelmill.llm.corpus import boxed, lists_by_document, texts
+from reelmill.llm.corpus import boxed, texts
 from reelmill.llm.kernels import parcels
 from reelmill.llm.kernels.arrays import Columns, flattened
 from reelmill.llm.kernels.grams import TALLY_SCHEMA, HotGrams, tally
-from reelmill.llm.kernels.shingles import Tile, shared_shingles, shingle_sets, summarize_links, weigh_classes
+from reelmill.llm.kernels.shingles import (
+    Tile,
+    are_meant,
+    in_core,
+    shared_shingles,
+    shingle_sets,
+    summarize_links,
+    weigh_classes,
+)
 from reelmill.llm.kernels.text import chunks, utf8
 from reelmill.llm.repeats import Batches, bucket_count, by_bucket, hot_grams
+from reelmill.operators.ordering import top_per_group
 from reelmill.workspace import full_width, materialize, sized
 
 # Each side of a tile holds up to about so many documents and shingles.
 TILE_DOCUMENTS = 1024
 TILE_SHINGLES = 500_000
 
+# So many members of a large pool tell where its middle lies. No result depends on which they are.
+_GUIDES = 15
+
 
 def similarity_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every row.
@@ -47,6 +61,28 @@ def similarity_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     A text without words, and a row without an id, links with nothing. Repeated rows are one document and get the
     same answer. Should different texts share an id, their links are pooled under it.
     """
+    return _classes(docs, shingle_words, percent, count_links=True)
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The document with the smallest id of each component of :func:`similarity_join`, with all its columns.
+
+    Of rows that share that id, one stays. Rows without an id all stay, and so do texts without words.
+    """
+    classes = _classes(docs, shingle_words, percent, count_links=False).where("doc_id IS NOT NULL").groupBy("doc_id")
+    fates = classes.agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
+    fates = materialize(fates.where("NOT stays OR rows > 1").drop("rows"), "duplicates")
+    rows = boxed(docs)
+    kept = rows.join(sized(fates), "doc_id", "left_anti")
+    if not (repeated := fates.where("stays")).isEmpty():
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json("row"))))
+        once = rows.join(sized(repeated), "doc_id", "left_semi").withColumn("place", place).where("place = 1")
+        kept = kept.unionByName(once.drop("place"))
+    return kept.select("row.*")
+
+
+def _classes(docs: DataFrame, shingle_words: int, percent: int, count_links: bool) -> DataFrame:
+    """Without ``count_links``, links that join nothing new may be skipped, and ``n_links`` means nothing."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive and percent between 1 and 100")
     rows = texts(docs)
@@ -62,8 +98,10 @@ def similarity_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # A link needs ``percent`` of a set's shingles, so the rarest shared one has at least so many from it on.
     prefixes = weighed.join(originals, "doc_id").where(100 * F.col("remaining") >= percent * F.col("n_shingles"))
     prefixes = materialize(prefixes.select("doc_id", "n_shingles", "copies", "holder"), "prefixes")
-    seats = materialize(_seat(_pool(prefixes), percent), "seats")
-    compared = materialize(_compare(rows, seats, shingle_words, percent), "tiles")
+    members = materialize(_with_texts(_pool(prefixes), rows), "members")
+    members = _mark_cores(members, shingle_words, percent, count_links)
+    compared = _compare(_seat(members, percent), shingle_words, percent).unionByName(_core_links(members))
+    compared = materialize(compared, "tiles")
 
     roots = smallest_reachable(compared.where("root < doc_id").select(F.col("doc_id").alias("node"), "root"))
     links = compared.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -77,23 +115,6 @@ def similarity_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of each component of :func:`similarity_join`, with all its columns.
-
-    Of rows that share that id, one stays. Rows without an id all stay, and so do texts without words.
-    """
-    classes = similarity_join(docs, shingle_words, percent).where("doc_id IS NOT NULL").groupBy("doc_id")
-    fates = classes.agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
-    fates = materialize(fates.where("NOT stays OR rows > 1").drop("rows"), "duplicates")
-    rows = boxed(docs)
-    kept = rows.join(sized(fates), "doc_id", "left_anti")
-    if not (repeated := fates.where("stays")).isEmpty():
-        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json("row"))))
-        once = rows.join(sized(repeated), "doc_id", "left_semi").withColumn("place", place).where("place = 1")
-        kept = kept.unionByName(once.drop("place"))
-    return kept.select("row.*")
-
-
 def _fingerprints_and_tallies(rows: DataFrame, shingle_words: int) -> DataFrame:
     """Two kinds of rows from one scan: each document's set size and fingerprint, and tallies of frequent grams."""
     layout = pa.schema(dict.fromkeys(("doc_id", "gram", "times", "n_shingles"), pa.int64()) | {"fingerprint": "binary"})
@@ -148,53 +169,91 @@ def _pool(prefixes: DataFrame) -> DataFrame:
     return prefixes.join(sized(pools), "holder").drop("holder").distinct()
 
 
+def _with_texts(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add each member's ``text``, which is smaller than its set, and its pools that come ``earlier`` than this one.
+
+    Members are broadcast only if their number allows it. Otherwise the texts are shuffled, but not sorted.
+    """
+    joined = rows.join(sized(materialize(members, "pool-members")), "doc_id")
+    merged = joined.groupBy("doc_id", "text").agg(F.collect_set(F.struct("pool", "n_shingles", "copies")).alias("all"))
+    earlier = "array_distinct(filter(all.pool, other -> other < pool)) AS earlier"
+    return merged.selectExpr("*", "inline(all)").selectExpr("*", earlier).drop("all")
+
+
+def _slices(counted: Column) -> Column:
+    """Into how many sides of tiles the ``counted`` rows of a group must be cut."""
+    load = F.greatest(F.count_if(counted) / TILE_DOCUMENTS, F.sum(F.when(counted, F.col("n_shingles"))) / TILE_SHINGLES)
+    return F.least(F.ceil(load), F.count_if(counted))
+
+
+def _mark_cores(members: DataFrame, shingle_words: int, percent: int, count_links: bool) -> DataFrame:
+    """Add ``is_core``; see ``kernels.shingles.in_core``. Only a document's first pool can have it in its core."""
+
+    def mark(part: pa.Table) -> pa.Table:
+        sets, guiding = shingle_sets(utf8(part["text"].combine_chunks()), shingle_words), part["guides"].to_numpy()
+        near = in_core(sets, list(compress(sets, guiding)), percent, count_links)
+        return part.filter(near & ~guiding & are_meant(part, sets)).select(["pool", "doc_id", "n_shingles"])
+
+    large = members.groupBy("pool").agg(_slices(F.lit(True)).alias("slices")).where("slices > 1")
+    if (large := materialize(large, "large-pools")).isEmpty():
+        return members.withColumn("is_core", F.lit(False))
+    crowded = members.join(sized(large), "pool")
+    guides = top_per_group(crowded, ["pool"], [F.xxhash64("doc_id"), "text"], _GUIDES).drop("rank")
+    guides = guides.selectExpr("*", "true AS guides", "explode(sequence(0, slices - 1)) AS slice")
+    tested = crowded.where("size(earlier) = 0").selectExpr("*", "false", "pmod(xxhash64(doc_id), slices)")
+    cores = guides.union(tested).groupBy("pool", "slice").applyInArrow(mark, "pool LONG, doc_id LONG, n_shingles LONG")
+    cores = sized(materialize(cores.distinct(), "cores"))
+    return members.join(cores.withColumn("is_core", F.lit(True)), cores.columns, "left").fillna({"is_core": False})
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """What tiles among the members of each core would have found."""
+    core = members.where("is_core").select("pool", "doc_id", "copies")
+    totals = core.groupBy("pool").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("total"))
+    return core.join(totals, "pool").selectExpr("doc_id", "root", "total - copies AS links")
+
+
 def _seat(members: DataFrame, percent: int) -> DataFrame:
     """Place each member of a pool in a size band, and in one of as many slices as keep that band's tiles bounded.
 
-    Bands are so wide that similar sets lie in the same or in adjacent ones. ``below`` and ``above`` count the
-    slices of those.
+    Bands are so wide that similar sets lie in the same or in adjacent ones. A member is to meet the first ``within``
+    slices of its own band, and the first ``below`` and ``above`` of those. The core's slices come last, and only
+    the others meet them.
     """
-    width = math.log(100 / percent) + 1e-9
-    members = members.withColumn("band", F.floor(F.log("n_shingles") / width))
-    load = F.greatest(F.count("*") / TILE_DOCUMENTS, F.sum("n_shingles") / TILE_SHINGLES)
-    bands = members.groupBy("pool", "band").agg(F.least(F.ceil(load), F.count("*")).alias("slices"))
-    in_pool = Window.partitionBy("pool").orderBy("band")
-    for name, step in (("below", -1), ("above", 1)):
-        bands = bands.withColumn(name, F.coalesce(F.max("slices").over(in_pool.rangeBetween(step, step)), F.lit(0)))
-    seated = members.join(sized(materialize(bands, "bands")), ["pool", "band"])
-    return seated.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+    members = members.withColumn("band", F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-9)))
+    is_core, in_pool = F.col("is_core"), Window.partitionBy("pool").orderBy("band")
+    bands = members.groupBy("pool", "band").agg(_slices(~is_core).alias("outer"), _slices(is_core).alias("inner"))
+    met = {}
+    for name, step in (("below", -1), ("within", 0), ("above", 1)):
+        there = {f"{kind}_{name}": F.max(kind).over(in_pool.rangeBetween(step, step)) for kind in ("outer", "inner")}
+        bands = bands.withColumns(there)
+        met[name] = F.expr(f"nvl(outer_{name} + if(is_core, 0, inner_{name}), 0)")
+    own = F.expr("if(is_core, outer + pmod(xxhash64(doc_id), inner), pmod(xxhash64(doc_id), outer))")
+    return members.join(sized(materialize(bands, "bands")), ["pool", "band"]).withColumns(met | {"slice": own})
 
 
-def _compare(rows: DataFrame, seats: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``(doc_id, root, links)`` for each document of each tile. Texts travel, being smaller than their sets."""
+def _compare(seated: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``(doc_id, root, links)`` for each document of each tile."""
 
     def compare(key: tuple, members: pa.Table) -> pa.Table:
-        doc_ids, left = members["doc_id"].to_numpy(), members["is_left"].to_numpy()
         sets = shingle_sets(utf8(members["text"].combine_chunks()), shingle_words)
-        # Repeated rows arrive once each, and so do other texts under the same id, for which the seat isn't meant.
-        meant = np.flatnonzero(members["n_shingles"].to_numpy() == list(map(len, sets)))
-        once = list({(doc_ids[row], sets[row].tobytes()): row for row in meant}.values())
-        doc_ids, left, members = doc_ids[once], left[once], members.take(once)
+        meant = are_meant(members, sets)
+        sets, members = list(compress(sets, meant)), members.filter(meant)
+        doc_ids, left = members["doc_id"].to_numpy(), members["is_left"].to_numpy()
         is_diagonal = key[1:3] == key[3:5]
-        links = Tile([sets[row] for row in once]).links(left, percent) if is_diagonal or not left.all() else []
+        links = Tile(sets).links(left, percent) if is_diagonal or not left.all() else []
         roots, counts = summarize_links(links, doc_ids, members["copies"].to_numpy(), flattened(members["earlier"]))
         return pa.table({"doc_id": doc_ids, "root": roots, "links": counts})
 
     def tiles(count: str, *corner: str) -> str:
-        fields = zip(("left_band", "left_slice", "right_band", "right_slice", "is_left"), corner)
-        named = ", ".join(f"{value} AS {name}" for name, value in fields)
+        named = ", ".join(f"{value} AS {name}" for name, value in zip((*tile[1:], "is_left"), corner))
         return f"transform(slice(sequence(0, {count}), 1, int({count})), other -> struct({named}))"
 
-    within = tiles("slices", "band", "least(slice, other)", "band", "greatest(slice, other)", "slice <= other")
+    tile = ("pool", "left_band", "left_slice", "right_band", "right_slice")
+    within = tiles("within", "band", "least(slice, other)", "band", "greatest(slice, other)", "slice <= other")
     upward = tiles("above", "band", "slice", "band + 1", "other", "true")
     downward = tiles("below", "band - 1", "other", "band", "slice", "false")
-    seated = rows.join(lists_by_document(seats, "seats"), "doc_id").selectExpr("*", "inline(seats)")
-    members = seated.selectExpr(
-        "pool",
-        f"inline(concat({within}, {upward}, {downward}))",
-        *("doc_id", "text", "n_shingles", "copies"),
-        "array_distinct(filter(seats.pool, other -> other < pool)) AS earlier",
-    )
-    tile = ("pool", "left_band", "left_slice", "right_band", "right_slice")
-    grouped = members.repartition(full_width(rows.sparkSession), *tile).groupBy(*tile)
+    carried = ("pool", "doc_id", "text", "n_shingles", "copies", "earlier")
+    members = seated.selectExpr(*carried, f"inline(concat({within}, {upward}, {downward}))")
+    grouped = members.repartition(full_width(seated.sparkSession), *tile).groupBy(*tile)
     return grouped.applyInArrow(compare, "doc_id BIGINT, root BIGINT, links BIGINT")

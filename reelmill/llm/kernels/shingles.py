@@ -1,9 +1,11 @@
 """Shingle sets as sorted arrays of hashes, the prefixes that must meet, and the comparison of sets in a tile."""
 
 from collections.abc import Iterator, Sequence
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from reelmill.llm.kernels.arrays import Columns, KeyTable, offsets_of, ranges, runs, segment_sums
 from reelmill.llm.kernels.grams import HotGrams, repeated
@@ -49,22 +51,48 @@ def weigh_classes(doc_ids: np.ndarray, times: np.ndarray, holders: np.ndarray) -
     return doc_ids[first], holders[first], remaining[first]
 
 
+def are_meant(members: pa.Table, sets: Sequence[np.ndarray]) -> np.ndarray:
+    """False where a member's text isn't the one that was pooled, but another under the same id."""
+    return members["n_shingles"].to_numpy() == [len(shingles) for shingles in sets]
+
+
+def consensus(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets hold."""
+    distinct, times = np.unique(np.concatenate(sets), return_counts=True)
+    return distinct[2 * times > len(sets)]
+
+
+def in_core(sets: Sequence[np.ndarray], guides: Sequence[np.ndarray], percent: int, all_linked: bool) -> list[bool]:
+    """Which sets lie so near the middle of the ``guides`` that they need no comparison with each other.
+
+    Jaccard distance is a metric, so those within half the allowed distance of any one set are ``all_linked``.
+    Where it is enough that they are connected, a link with the most central guide will do.
+    """
+
+    def similarity(one: np.ndarray, other: np.ndarray) -> Fraction:
+        overlap = len(np.intersect1d(one, other, assume_unique=True))
+        return Fraction(100 * overlap, len(one) + len(other) - overlap or 1)
+
+    middle, needed = consensus(guides), Fraction(100 + percent, 2)
+    if not all_linked:
+        middle, needed = max(guides, key=lambda guide: (similarity(guide, middle), guide.tobytes())), percent
+    return [similarity(shingles, middle) >= needed for shingles in sets]
+
+
 class Tile:
     """Non-empty sets of about one size, each with a hashed bitmap of at least as many bits as it has elements."""
 
     def __init__(self, sets: Sequence[np.ndarray]):
         self.sizes = np.array([len(shingles) for shingles in sets])
         bits = max(64, 1 << int(self.sizes.max()).bit_length())
-        everything = np.concatenate(sets)
         marks = np.zeros((len(sets), bits), bool)
-        marks[np.repeat(np.arange(len(sets)), self.sizes), everything & bits - 1] = True
+        marks[np.repeat(np.arange(len(sets)), self.sizes), np.concatenate(sets) & bits - 1] = True
         self._bitmaps = np.packbits(marks, axis=1).view(np.uint64)
 
         # Two sets differ exactly where their differences from a third do. Among near copies, the differences
         # from what most of them hold are far shorter than the sets.
-        distinct, times = np.unique(everything, return_counts=True)
-        core = distinct[2 * times > len(sets)]
-        deviations = [np.setxor1d(shingles, core, assume_unique=True) for shingles in sets]
+        common = consensus(sets)
+        deviations = [np.setxor1d(shingles, common, assume_unique=True) for shingles in sets]
         self._deviations = np.concatenate(deviations)
         self._lengths = np.array([len(deviation) for deviation in deviations])
         self._starts = offsets_of(self._lengths)

@@ -35,8 +35,20 @@ def test_hot_grams_and_tiny_tiles_change_nothing(documents, monkeypatch, as_if_l
     monkeypatch.setattr(repeats, "BUCKET_RECORDS", 2000)
     monkeypatch.setattr(jaccard, "TILE_DOCUMENTS", 7)
     a_third = [(200_000 + seed, edited(prose(60, 120), seed, seed % 4)) for seed in range(140)]
-    rows = mixed_corpus() + a_third
-    assert_rows(jaccard.similarity_join(documents(rows)), brute_force.jaccard_classes(rows))
+    docs, expected = documents(mixed_corpus() + a_third), brute_force.jaccard_classes(mixed_corpus() + a_third)
+    assert_rows(jaccard.similarity_join(docs), expected)
+    assert_rows(jaccard.drop_near_duplicates(docs).select("doc_id"), {row[2:3] for row in expected})
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, documents, monkeypatch):
+    """These have two hundred million links, but each needs only a tile with either of the two at the fringe."""
+    seats, compare, text = [], jaccard._compare, prose(1, 60)
+    monkeypatch.setattr(jaccard, "_compare", lambda seated, *rest: seats.append(seated) or compare(seated, *rest))
+    crowd = spark.range(20_000).selectExpr("id AS doc_id", f"'{text} ' || id AS text")
+    fringe = documents([(-1, f"{text} {prose(2, 12)}"), (-2, f"{text} {prose(3, 14)}")]).select("doc_id", "text")
+    classes = jaccard.similarity_join(crowd.union(fringe)).groupBy("component_id", "n_links").count()
+    assert_rows(classes, [(-1, 20_000, 20_001), (-2, 0, 1)])
+    assert seats[0].selectExpr("sum(below + within + above)").first()[0] < 41_000
 
 
 @pytest.mark.parametrize("size, percent", [(1, 60), (2, 35), (2, 100)])
