@@ -57,7 +57,7 @@ def _from_tokenizer(tokenizer: dict) -> Vocabulary:
     restored = {0x100 + index: byte for index, byte in enumerate(unprintable)}
     written = model["vocab"]
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    merges = {(written[left], written[right]): (rank, written[left + right]) for rank, (left, right) in enumerate(pairs)}
+    merges = {(written[a], written[b]): (rank, written[a + b]) for rank, (a, b) in enumerate(pairs)}
     ids = {token.translate(restored).encode("latin-1"): token_id for token, token_id in written.items()}
     return Vocabulary(ids, merges, whole_slices=model.get("ignore_merges", False))
 

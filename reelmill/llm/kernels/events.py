@@ -22,7 +22,7 @@ def word_events(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def byte_events(texts: Sequence[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte with A to Z in lower case, and for the end: a one bit, the ``order`` bytes before it, and itself."""
+    """For each byte, A to Z in lower case, and for the end: a one bit, the ``order`` bytes before, and itself."""
     buffer = b"".join([bytes(7), *(BOUNDARY * order + text.lower() + BOUNDARY for text in texts)])
     ending_here = np.ndarray(len(buffer) - 7, ">i8", buffer, strides=(1,)).astype(np.int64)
     sizes, marker = np.array([len(text) + 1 for text in texts]), 1 << 8 * (order + 1)

@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.llm.corpus import texts
@@ -80,7 +80,8 @@ class PpmModel:
         # A context has at most 256 edges and 256 longer contexts, so none of these groups and joins has a hot key.
         edges = _count(docs, events).select(F.explode(_suffixes(order)).alias("key"), "n")
         edges = edges.groupBy("key").agg(F.sum("n").alias("n")).withColumn("node", F.shiftright("key", 8))
-        edges = edges.selectExpr("*", "sum(n) OVER (PARTITION BY node) AS seen", "count(*) OVER (PARTITION BY node) AS d")
+        at_node = Window.partitionBy("node")
+        edges = edges.withColumns({"seen": F.sum("n").over(at_node), "d": F.count("*").over(at_node)})
         edges = materialize(edges.selectExpr("key", "node", "n", "d", f"seen + d % {_SYMBOLS} AS mass"), "ppm-edges")
 
         shorter = edges.selectExpr("key AS suffix", "n AS suffix_n", "mass AS suffix_mass")
@@ -88,7 +89,8 @@ class PpmModel:
         nodes = linked.groupBy("node", "d", "mass").agg(
             F.expr(f"nvl(max(suffix_mass), {_SYMBOLS}) AS below"), F.expr("sum(nvl(suffix_n, 1)) AS excluded")
         )
-        escapes = nodes.selectExpr("node AS key", "log10(d / mass * try_divide(below, below - excluded)) AS log10_escape")
+        gain = "try_divide(below, below - excluded)"
+        escapes = nodes.selectExpr("node AS key", f"log10(d / mass * {gain}) AS log10_escape")
         costs = edges.selectExpr("key", "n", "log10(n / mass) AS log10_p")
         is_full = F.col("key") >= _marker(order + 1)
         trie = materialize(costs.where(~is_full).drop("n").join(escapes, "key", "full"), "ppm-trie")

@@ -36,7 +36,7 @@ class PiiDetector:
         right = "exists(spans, span -> span.kind = match.kind AND span.start < match.end AND match.start < span.end)"
         candidates = _prepared(examples.select(whole_text().alias("text"), "spans"))
         candidates = candidates.selectExpr("xxhash64(text) AS draw", "spans", f"explode({matches(LOOSE)}) AS match")
-        described = candidates.selectExpr("draw", "match.kind", f"{VECTOR} AS features", f"nvl({right}, false) AS right")
+        described = candidates.selectExpr("draw", "match.kind", f"{VECTOR} AS features", f"{right} <=> true AS right")
         sample = described.orderBy(*described.columns).take(max_candidates)
 
         features = np.array([row.features for row in sample], np.int64).reshape(-1, len(FEATURES))
@@ -62,7 +62,8 @@ class PiiDetector:
         rows = _prepared(boxed(docs).select("row", whole_text("row.text").alias("text")))
         reached = f"concat(array(0), {running('spans.end', 'greatest({}, {})'.format)})"
         gap = "array_join(slice(characters, reached[i] + 1, span.start - reached[i]), '')"
-        parts = f"transform(spans, (span, i) -> if(span.start < reached[i], '', {gap} || '[' || upper(span.kind) || ']'))"
+        mark = "'[' || upper(span.kind) || ']'"
+        parts = f"transform(spans, (span, i) -> if(span.start < reached[i], '', {gap} || {mark}))"
         joined = f"array_join({parts}, '') || substr(text, element_at(reached, -1) + 1)"
         rewritten = let("characters", "split(text, '')", let("reached", reached, joined))
         redacted = let("spans", self._spans(), f"if(size(spans) = 0, row.text, {rewritten})")

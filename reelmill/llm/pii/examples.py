@@ -43,12 +43,13 @@ _AMBIGUOUS = {
     "secret": ["%" * 12, "%" * 18, "%" * 32, "%" * 40, "%" * 64, "*" * 11 + "#", "*" * 24, "^~~~~~~####", "~~~~~~~#"],
 }
 
-_HARMLESS = [
-    *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "20##0#1#", "1#:3#:4#", "0#:1#:2#:3#"),
-    *("!.###.###", "!# ### ###", "#####.##", "#.########", "978-#-###-#####-#", "## ## ## ## ## ## ##", "#.#.####.###"),
-    *("~~~~~~~-##", "~~~~_~~~~~_v#", "^^-#####-^", "^~~~~~###", "~~~/~~~~#/~~~~~", "^^## #### #### ####", "^^##^^^^########"),
-    *("%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~~~~~~~ at ~~~~~~.com", "~~~~ at www.~~~~~.org", "~~~~ at #.##"),
-]
+_HARMLESS = {
+    "times": ["20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "20##0#1#", "1#:3#:4#", "0#:1#:2#:3#"],
+    "numbers": ["!.###.###", "!# ### ###", "#####.##", "#.########", "## ## ## ## ## ## ##", "#.#.####.###"],
+    "names": ["~~~~~~~-##", "~~~~_~~~~~_v#", "^~~~~~###", "~~~/~~~~#/~~~~~", "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%"],
+    "articles": ["978-#-###-#####-#", "^^-#####-^", "^^## #### #### ####", "^^##^^^^########"],
+    "places": ["~~~~~~~ at ~~~~~~.com", "~~~~ at www.~~~~~.org", "~~~~ at #.##"],
+}
 
 _LINKS = [" ", ": ", "=", ' = "', " is ", ': "', " number ", ". "]
 _FILLERS = ["", "~~~ ~~~~~~ ", "^~~~~ ~~ ~~~~, ", "~~~~~~~ ~~ ~~~~~ ~~~ ~~~~~~~~ ~~~~ ", "~~~~~.\n"]
@@ -75,21 +76,24 @@ def synthetic_examples(spark: SparkSession, count: int = 8000, seed: int = 0) ->
         return f"split({literal('|'.join(options))}, '[|]')"
 
     def case(kind: str, shapes: list[str], cues: list[str], endings: list[str]) -> str:
-        return f"struct('{kind}' AS kind, {strings(shapes)} AS shapes, {strings(cues)} AS cues, {strings(endings)} AS ends)"
+        options = f"{strings(shapes)} AS shapes, {strings(cues)} AS cues, {strings(endings)} AS ends"
+        return f"struct('{kind}' AS kind, {options})"
 
     def sometimes(cues: str) -> list[str]:
         return [option for cue in cues.split() for option in (cue, "")]
 
     cases = [case(kind, shapes, sometimes(CUES[kind]), _ENDINGS) for kind, shapes in _DISTINCTIVE.items()]
     cases += [case(kind, shapes, CUES[kind].split(), _ENDINGS) for kind, shapes in _AMBIGUOUS.items()]
-    look_alikes = [*_AMBIGUOUS.values(), *[_HARMLESS] * 4]
+    look_alikes = [*_AMBIGUOUS.values(), *_HARMLESS.values()]
     cases += [case("", shapes, sometimes(CUES["harmless"]), _ENDINGS * 3 + _UNITS) for shapes in look_alikes]
 
     turned = "split(replace(substr(value, 5), ' ') || substr(value, 1, 2) || '00', '')"
     remainder = f"aggregate({turned}, 0, (rest, c) -> (rest * if(c > '9', 100, 10) + int(conv(c, 36, 10))) % 97)"
+    span = "struct(length(before) AS start, length(before || value) AS end, kind)"
+    chosen = pick(f"array({', '.join(cases)})", 1)
     return (
         spark.range(count)
-        .selectExpr("id", f"inline(array({pick(f'array({", ".join(cases)})', 1)}))")
+        .selectExpr("id", f"inline(array({chosen}))")
         .selectExpr("*", f"{fill(pick('shapes', 2), 3)} AS value", f"{pick('cues', 4)} AS cue")
         .selectExpr(
             "kind",
@@ -99,6 +103,6 @@ def synthetic_examples(spark: SparkSession, count: int = 8000, seed: int = 0) ->
         )
         .selectExpr(
             "before || value || after AS text",
-            "if(kind = '', array(), array(struct(length(before) AS start, length(before || value) AS end, kind))) AS spans",
+            f"if(kind = '', array(), array({span})) AS spans",
         )
     )

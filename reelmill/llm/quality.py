@@ -78,5 +78,6 @@ def _grouped(rows: DataFrame, min_group: int) -> DataFrame:
     pools = sizes.where(F.col("count") < min_group).groupBy("language").agg(F.sum("count").alias("pooled"))
     left_over = pools.where(F.col("pooled") < min_group).agg(F.sum("pooled")).first()[0] or 0
     group = F.when(F.col("count") >= min_group, F.col("own")).when(F.col("pooled") >= min_group, F.col("language"))
-    groups = sizes.join(pools, "language", "left").select("own", group.when(F.lit(left_over >= min_group), 0).alias("group"))
+    group = group.when(F.lit(left_over >= min_group), 0)
+    groups = sizes.join(pools, "language", "left").select("own", group.alias("group"))
     return rows.withColumn("own", key).join(sized(materialize(groups, "quality-groups")), "own").drop("own")

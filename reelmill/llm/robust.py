@@ -84,7 +84,8 @@ class MinimumCovarianceDeterminant:
     def _starts(self, rows: DataFrame) -> DataFrame:
         """Both start at the medians: one scaled by the interquartile ranges, and one by the ridge alone."""
         quartiles = (F.percentile_approx(F.col("x")[axis], [0.25, 0.5, 0.75], 1000) for axis in self._axes)
-        summary = rows.groupBy("group").agg(F.array(*quartiles).alias("q")).selectExpr("*", "explode(array(0, 1)) start")
+        summary = rows.groupBy("group").agg(F.array(*quartiles).alias("q"))
+        summary = summary.withColumn("start", F.explode(F.lit([0, 1])))
         spreads = [f"hypot(start * (q[{i}][2] - q[{i}][0]) / 1.349, {ridge}D)" for i, ridge in enumerate(self._ridge)]
         factor = ", ".join(spreads[row] if row == column else "0D" for row, column in self._cells)
         centre = "transform(q, axis -> axis[1]) AS centre"

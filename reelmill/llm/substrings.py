@@ -90,7 +90,7 @@ def _spans(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _with_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Add each document's sorted ``ranges``. An outer join leaves ``rows`` as they are, so Spark reuses their shuffle."""
+    """Add each document's sorted ``ranges``. An outer join filters no ``rows``, so Spark reuses their shuffle."""
     listed = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
     return rows.join(listed.hint("shuffle_hash"), "doc_id", "left")
 
@@ -200,7 +200,7 @@ def _cut(rows: DataFrame, window: int) -> DataFrame:
     def cut(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             kept, n_words, n_removed = cut_out(utf8(chunk["text"]), chunk["ranges"].to_pylist())
-            changed = {"text": pa.array(kept, pa.binary()).view(pa.string()), "n_words": n_words, "n_removed": n_removed}
+            changed = {"text": pa.array(kept, pa.string()), "n_words": n_words, "n_removed": n_removed}
             yield pa.record_batch({name: chunk[name] for name in chunk.column_names if name != "ranges"} | changed)
 
     schema = StructType(list(rows.schema)).add("n_words", "long").add("n_removed", "long")

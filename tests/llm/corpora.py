@@ -13,10 +13,10 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "one",
     "Two  WORDS ",
-    "no break space\x1cand\x85more\x00nul",
-    "Ünï ÇÖDE 日本語のテキスト 😀😀 é İ",
+    "no\u00a0break\u2003space\x1cand\x85more\x00nul",
+    "Ünï ÇÖDE 日本語のテキスト 😀😀 e\u0301 İ",
     "x" * 30_000,
-    "﻿mark at the start\n\nmark at the start\n\n",
+    "\ufeffmark at the start\n\nmark at the start\n\n",
 ]
 
 

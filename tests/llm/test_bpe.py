@@ -20,7 +20,7 @@ TRICKY = [
     *("it's we'll I'd 'tis ''s 'S '", "re", "'l", "l", "a  b \n c\n\nd  ", " x", "1'd2½ ٣'ve", "<|endoftext|>"),
     *(" " * 5000 + "a", "ab" * 3000, "=" * 97, "日本語" * 500, prose(1, 300).replace(" ", ""), prose(2, 50_000)),
 ]
-TEXTS = st.lists(st.text("'stredvml S1é日.! \n ", max_size=30) | st.text(max_size=20), min_size=1, max_size=5)
+TEXTS = st.lists(st.text("'stredvml S1é日.! \n\u00a0", max_size=30) | st.text(max_size=20), min_size=1, max_size=5)
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,8 @@ def test_ids_and_offsets_match_the_library_and_decode_again(documents, vocabular
     starts = [np.cumsum([0, *map(len, library.decode_tokens_bytes(own))])[:-1].tolist() for own in ids]
     result = bpe.encode(documents(rows), vocabulary)
     assert_rows(result, [(key, *found) for (key, _), *found in zip(rows, ids, starts)])
-    assert_rows(bpe.decode(result, vocabulary), [(key, own, (text or "").encode()) for (key, text), own in zip(rows, ids)])
+    restored = [(key, own, (text or "").encode()) for (key, text), own in zip(rows, ids)]
+    assert_rows(bpe.decode(result, vocabulary), restored)
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -54,7 +55,7 @@ def test_any_texts_match_the_library(vocabulary, library, texts):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.text("'stredvml S1é日.! \n ", max_size=40))
+@given(st.text("'stredvml S1é日.! \n\u00a0", max_size=40))
 def test_boundaries_are_those_of_the_pattern(vocabulary, text):
     expected = [len(text[: match.start()].encode()) for match in regex.finditer(PATTERN, text)]
     assert vocabulary.splitter.boundaries(text.encode(), np.array([0])).tolist() == expected
@@ -74,7 +75,8 @@ def test_a_cache_that_overflows_changes_nothing(vocabulary, library):
 
 def test_a_token_that_no_merge_reaches_is_taken_whole(tmp_path):
     tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
-    (tmp_path / "tiny.tiktoken").write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(t), i) for i, t in enumerate(tokens)))
+    lines = (b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    (tmp_path / "tiny.tiktoken").write_bytes(b"".join(lines))
     encoder = Encoder(bpe.load_vocabulary("tiny.tiktoken", str(tmp_path)), cached_slices=0)
     assert encoded(encoder, ["abcd"]) + encoded(encoder, ["abc"]) == [list(b"abcd"), [256]]
 
@@ -87,7 +89,7 @@ def test_ids_that_are_no_tokens_decode_to_null(table, vocabulary):
 def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, vocabulary):
     # This text is corrupted on purpose.
     docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
-    assert bpe.decode(bpe.encode(docs, vocabulary), vocabulary).first().decoded == "a�b".encode()
+    assert bpe.decode(bpe.encode(docs, vocabulary), vocabulary).first().decoded == "a\ufffdb".encode()
 
 
 def test_empty_table(documents, vocabulary):

@@ -27,8 +27,8 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, data_dir):
         301: ("write to me@example.org soon", "write to [EMAIL] soon"),
         302: (prose(200, 80), prose(200, 80)),
     }
-    copies = [(400, CLEAN[1]), (401, edited(CLEAN[2], 0, 1)), (3, CLEAN[3])]
-    rows = [*CLEAN.items(), *toxic.items(), *((key, texts[0]) for key, texts in changed.items()), *copies, (None, "no id")]
+    copies = [(400, CLEAN[1]), (401, edited(CLEAN[2], 0, 1)), (3, CLEAN[3]), (None, "no id")]
+    rows = [*CLEAN.items(), *toxic.items(), *((key, texts[0]) for key, texts in changed.items()), *copies]
     folder = data_dir(rows, [(key, int(key in toxic)) for key in (*range(60), *range(200, 225))])
 
     docs = original = spark.read.parquet(f"{folder}/documents.parquet")

@@ -11,7 +11,8 @@ from tests.support import assert_rows
 
 
 def test_counts_match_brute_force(documents):
-    texts = ["a b c a b c d", "a a a a", "a b c", "x\ny\nx\n \n \nx\r\nx", "#1 *$%&|<> é|", prose(1, 30_000, vocabulary=40)]
+    texts = ["a b c a b c d", "a a a a", "a b c", "x\ny\nx\n \n \nx\r\nx", "#1 *$%&|<> é|"]
+    texts += [prose(1, 30_000, vocabulary=40)]
     rows = [*numbered([*ODD_TEXTS, *texts]), (None, "no id"), (7, "a b c"), (7, "a b c")]
     counted = quality.text_statistics(documents(rows)).drop("lang", "source")
     assert_rows(counted, [(key, *brute_force.text_counts(text)) for key, text in rows])
@@ -50,7 +51,8 @@ def test_a_text_is_judged_against_its_own_source(documents):
 
 
 def test_small_sources_are_pooled_and_equal_texts_are_no_outliers(documents):
-    rows = [*((key, prose(0, 100)) for key in range(40)), (40, prose(0, 100).replace(" ", "$$ ")), (99, "$ a b " + prose(1, 60))]
+    rows = [(key, prose(0, 100)) for key in range(40)]
+    rows += [(40, prose(0, 100).replace(" ", "$$ ")), (99, "$ a b " + prose(1, 60))]
     docs = documents(rows, lang=lambda key: None if key < 99 else "rare", source=str)
     judged = quality.judge(docs).selectExpr("doc_id", "kept", "distance IS NULL")
     assert_rows(judged, [(key, key != 40, key == 99) for key, _ in rows])

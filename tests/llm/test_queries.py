@@ -74,7 +74,8 @@ def test_every_document_survives_the_bpe_round_trip(spark, medium_tables, texts)
 
 
 def test_packed_pieces_carry_their_checksums(spark, medium_tables, texts):
-    ids, pieces = dict(zip(texts, library_ids(texts.values()))), queries.packed_sequences(spark, medium_tables).collect()
+    ids = dict(zip(texts, library_ids(texts.values())))
+    pieces = queries.packed_sequences(spark, medium_tables).collect()
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4"))
     total = sum(map(len, ids.values()))

@@ -14,8 +14,11 @@ from tests.support import assert_rows, rows_of
 
 def mixed_corpus():
     """Shared passages around the window's length, copies, periodic texts of every short period, and odd texts."""
-    quoting = [f"{prose(seed, seed % 30)} {prose(size, size)} {prose(-seed - 999, 9)}" for size in (19, 20, 21, 60)
-               for seed in range(100 * size, 100 * size + 25)]
+    quoting = [
+        f"{prose(seed, seed % 30)} {prose(size, size)} {prose(-seed - 999, 9)}"
+        for size in (19, 20, 21, 60)
+        for seed in range(100 * size, 100 * size + 25)
+    ]
     near = [edited(prose(1, 3000), seed, 20 * seed) for seed in range(6)]
     periodic = [" ".join([prose(70 + period, period)] * (2 + 20 // period)) for period in range(1, 26)]
     respaced = [prose(60, 60).replace(" ", " \n"), prose(60, 60).upper(), "ha " * 5000]
@@ -27,7 +30,7 @@ def assert_matches_brute_force(docs, rows, window=20):
     found = substrings.remove_repeats(docs, window).collect()
     assert {row.doc_id: brute_force.words(row.text) for row in found} == kept
     sizes = {key: len(brute_force.words(text)) for key, text in rows}
-    assert all((row.n_words, row.n_words - row.n_removed) == (sizes[row.doc_id], len(kept[row.doc_id])) for row in found)
+    assert all(row.n_words == sizes[row.doc_id] == row.n_removed + len(kept[row.doc_id]) for row in found)
 
 
 def test_matches_brute_force(documents):
