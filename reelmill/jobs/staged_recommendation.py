@@ -47,8 +47,9 @@ def run_stages(store: TableStore, ratings: str, stages: Sequence[Stage] = STAGES
     for stage in stages:
         reused = stage.name in store
         if not reused:
+            earlier = read_ratings(store.spark, ratings) if records is None else records
             with store.commit():
-                store.replace(stage.name, stage.build(read_ratings(store.spark, ratings) if records is None else records))
+                store.replace(stage.name, stage.build(earlier))
         records = store.read(stage.name)
         reports.append(
             records.selectExpr(

@@ -18,7 +18,8 @@ def grow_branches(cells: pa.Table, max_depth: int) -> pa.Table:
     """
     bins = cells["bins"].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
     held, n, total, squares = (cells[column].to_numpy() for column in ("held", "n", "total", "squares"))
-    roots, slot = np.unique(cells["tree"].to_numpy().astype(np.int64) << 32 | cells["node"].to_numpy(), return_inverse=True)
+    reached = cells["tree"].to_numpy().astype(np.int64) << 32 | cells["node"].to_numpy()
+    roots, slot = np.unique(reached, return_inverse=True)
     n, (trees, numbers), alive, levels = n.astype(float), np.divmod(roots, 2**32), np.arange(len(cells)), []
     while len(numbers):
         depths, width, tested = np.frexp(numbers)[1] - 1, len(numbers), held[alive]

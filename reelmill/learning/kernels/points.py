@@ -21,7 +21,7 @@ class PointBlock:
         """For each set of centres: the squared distances, a line per centre; the least; and how far rounding reaches.
 
         They come from one matrix product around an origin amid the centres. Where that would cancel, they come from
-        plain subtraction, so all are good to about nine digits wherever the origin lies. Each table overwrites the last.
+        plain subtraction, so all are good to nine digits wherever the origin lies. Each table overwrites the last.
         """
         stacked = np.vstack(models)
         origin = np.sort(stacked, axis=0)[len(stacked) // 2]

@@ -154,7 +154,8 @@ def _grown(
         bundles = 1 + binning.count * len(edges) * len(folds) // _BUNDLE_CELLS
         bundled = small.selectExpr("*", f"pmod(xxhash64(tree, node), {bundles}) AS bundle")
         bundled = bundled.repartition(min(bundles, 4 * full_width(spark)), "bundle").groupBy("bundle")
-        yield reduce(DataFrame.union, nodes, bundled.applyInArrow(lambda cells: grow_branches(cells, max_depth), _NODES))
+        nodes.append(bundled.applyInArrow(lambda cells: grow_branches(cells, max_depth), _NODES))
+        yield reduce(DataFrame.union, nodes)
 
 
 class _Crowns:
@@ -194,16 +195,18 @@ class _Crowns:
 
     def cells(self) -> tuple[DataFrame, DataFrame | None]:
         """The cells of the nodes at the crowns' depth: of those with few rows, and of the others if there are any."""
-        lasts = [tree.leaves[-1] for tree in self._trees]
-        sizes = [(leaves.n + held[0, : len(leaves.n)]) * (leaves.number >= 2**self._depth) for leaves, held in zip(lasts, self._held)]
-        small = self._cells_at([leaves.number * ((0 < n) & (n <= BRANCH_CELLS)) for leaves, n in zip(lasts, sizes)])
-        if max(n.max() for n in sizes) <= BRANCH_CELLS:
+        numbers, sizes = np.zeros(self._held[:, 0].shape, np.int64), self._held[:, 0].copy()
+        for index, leaves in enumerate(tree.leaves[-1] for tree in self._trees):
+            numbers[index, : len(leaves.n)] = leaves.number * (leaves.number >= 2**self._depth)
+            sizes[index, : len(leaves.n)] += leaves.n
+        small = self._cells_at(numbers * (sizes <= BRANCH_CELLS))
+        if not numbers[sizes > BRANCH_CELLS].any():
             return small, None
-        large = self._cells_at([leaves.number * (n > BRANCH_CELLS) for leaves, n in zip(lasts, sizes)])
+        large = self._cells_at(numbers * (sizes > BRANCH_CELLS))
         merged = large.groupBy(*_CELL_COLUMNS[:4]).agg(*(F.sum(figure).alias(figure) for figure in _CELL_COLUMNS[4:]))
         return small, materialize(merged, "tree-cells")
 
-    def _cells_at(self, numbers: Sequence[np.ndarray]) -> DataFrame:
+    def _cells_at(self, numbers: np.ndarray) -> DataFrame:
         """A cell for each tree and each row whose last leaf has a number other than 0 here."""
         routes = self._routes
 

@@ -81,7 +81,8 @@ def refresh_co_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's mean and best partner over current ratings, after the delivery has been applied to the history."""
-    return deliver_ratings(spark, table_path(data_dir, "ratings"), inputs.delivery(data_dir), new_folder(spark, "store"))
+    history = table_path(data_dir, "ratings")
+    return deliver_ratings(spark, history, inputs.delivery(data_dir), new_folder(spark, "store"))
 
 
 def _likes(spark: SparkSession, data_dir: str) -> DataFrame:

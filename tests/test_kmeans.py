@@ -200,18 +200,20 @@ def test_agreement_has_every_cell(spark, small_tables):
 def test_agreement_compares_raw_with_scaled_features(spark, tmp_path):
     """Raw distances follow the first feature alone, and scaled ones the other six, which cut across it."""
     noise = np.random.default_rng(0).normal(0, 0.01, (500, 7))
-    x = np.column_stack([np.arange(500) % 5 * 1e6, np.eye(5, 6).repeat(100, axis=0) + np.eye(5, 6, 1).repeat(100, axis=0)])
+    x = np.column_stack([np.arange(500) % 5 * 1e6, (np.eye(5, 6) + np.eye(5, 6, 1)).repeat(100, axis=0)])
     data_dir = write_tables(tmp_path, cluster_rows=[(str(i), *row) for i, row in enumerate((x + noise).tolist())])
     assert {(row.n, row.share) for row in clustering.cluster_agreement(spark, data_dir).collect()} == {(20, 0.2)}
 
 
 def test_the_number_of_clusters_is_found_from_csv_to_csv(spark, tmp_path):
     x = np.random.default_rng(0).normal(size=(240, 7)) + 40 * np.random.default_rng(1).normal(size=(4, 7)).repeat(60, 0)
-    (tmp_path / "in.csv").write_text("".join(f"r{i},{','.join(map(str, row))}\n" for i, row in enumerate(x)) + "short,1")
+    lines = [f"r{i},{','.join(map(str, row))}" for i, row in enumerate(x)]
+    (tmp_path / "in.csv").write_text("\n".join([*lines, "short,1"]))
     report = select_clusters(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
     found = report.letters.toPandas().set_index("id").loc[[f"r{i}" for i in range(240)]]
     assert set(found.k) == {4} and len(set(zip(found.letter, np.arange(240) // 60))) == 4
-    assert found.silhouette.tolist() == pytest.approx([brute_force.silhouettes(_scaled(x), np.arange(240) // 60).mean()] * 240)
+    [silhouette] = set(found.silhouette)
+    assert silhouette == pytest.approx(brute_force.silhouettes(_scaled(x), np.arange(240) // 60).mean())
     assert text_lines(tmp_path / "out") == sorted(f"{name},{letter}" for name, letter in found.letter.items())
     assert report.curves.count() == 25 and report.curves.orderBy(F.desc("mean_silhouette")).first().k == 4
 
@@ -219,7 +221,8 @@ def test_the_number_of_clusters_is_found_from_csv_to_csv(spark, tmp_path):
 def test_two_distinct_rows_are_the_least_to_choose_among(spark, tmp_path):
     rows = [(str(i), *[1.0] * 7) for i in range(5)]
     assert clustering.cluster_selection_job(spark, write_tables(tmp_path / "one", cluster_rows=rows)).isEmpty()
-    chosen = clustering.cluster_selection_job(spark, write_tables(tmp_path / "two", cluster_rows=[*rows, ("x", *[2.0] * 7)]))
+    rows.append(("other", *[2.0] * 7))
+    chosen = clustering.cluster_selection_job(spark, write_tables(tmp_path / "two", cluster_rows=rows))
     assert_rows(chosen.groupBy("letter", "k", "silhouette").count().drop("letter"), [(2, 5 / 6, 1), (2, 5 / 6, 5)])
 
 

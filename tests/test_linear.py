@@ -73,8 +73,8 @@ def test_far_rows_leave_the_inliers_fit_alone_wherever_they_stand(spark, example
     strays = [(f"stray {row.id}", far, *row[2:]) for row in rows[:60]]
     data_dir = write_tables(tmp_path, regress_train=rows + strays if place == "last" else strays + rows)
     if place == "repartitioned":
-        load(spark, data_dir, "regress_train").repartition(5).write.parquet(table_path(f"{data_dir}/dealt", "regress_train"))
-        data_dir = f"{data_dir}/dealt"
+        dealt, data_dir = load(spark, data_dir, "regress_train").repartition(5), f"{data_dir}/dealt"
+        dealt.write.parquet(table_path(data_dir, "regress_train"))
     stored = inputs.numeric_examples(spark, data_dir).toPandas()
     x = stored[list(MEASURES)]
     coefficients, rmse = _solve(stored[((x - x.mean()).abs() <= 5 * x.std()).all(axis=1)])

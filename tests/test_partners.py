@@ -101,6 +101,7 @@ def test_near_best_partners_keep_their_guarantee(table, monkeypatch, collectors)
 
 def test_near_best_partners_of_the_history_cover_every_well_liked_movie(spark, medium_tables):
     likes = rows_of(recommendations.liked_movies(spark, medium_tables))
-    true, best = brute_force.pair_counts(likes), {movie: n for movie, _, n in brute_force.best_partners(likes) if n >= 20}
+    true = brute_force.pair_counts(likes)
+    best = {movie: n for movie, _, n in brute_force.best_partners(likes) if n >= 20}
     found = {movie: rest for movie, *rest in recommendations.approx_recommendations(spark, medium_tables).collect()}
     assert best and all(found[movie][1] == true[movie, found[movie][0]] >= 0.8 * n for movie, n in best.items())

@@ -61,7 +61,8 @@ def test_estimated_areas_of_the_log_enclose_the_exact_ones(spark, medium_tables)
 
 
 def test_estimated_deciles_are_off_by_a_thousandth_of_the_rows_at_most(spark, medium_tables):
-    rows, cuts = inputs.measures(spark, medium_tables).toPandas(), exploration.approx_feature_deciles(spark, medium_tables)
+    rows = inputs.measures(spark, medium_tables).toPandas()
+    cuts = exploration.approx_feature_deciles(spark, medium_tables)
     assert cuts.count() == 8 * 9
     for feature, decile, value in cuts.collect():
         below, reached = (rows[feature] < value).sum(), (rows[feature] <= value).sum()

@@ -215,8 +215,12 @@ def test_a_giants_new_like_ranks_only_that_movies_pairs(spark, merge_partners, t
     monkeypatch.setattr(co_likes, "CHUNK_SIZE", 50)
     likes, store, ranked = [*skewed_likes(9), (70, 777), (70, 3)], TableStore(spark, str(tmp_path)), []
     merge_partners(store, likes)
-    rank = partners.top_of_counts
-    monkeypatch.setattr(partners, "top_of_counts", lambda pairs, *rest: ranked.extend(rows_of(pairs)) or rank(pairs, *rest))
+
+    def watched(pairs, *rest, rank=partners.top_of_counts):
+        ranked.extend(rows_of(pairs))
+        return rank(pairs, *rest)
+
+    monkeypatch.setattr(partners, "top_of_counts", watched)
     merge_partners(store, [(0, 777)])
     assert ranked and all(777 in pair[:2] for pair in ranked)
     assert_rows(store.read("partners"), brute_force.best_partners([*likes, (0, 777)]))
@@ -249,7 +253,8 @@ def test_a_stopped_delivery_continues_and_a_repeated_one_changes_nothing(spark,
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Journal, "append", lambda journal, record: 1 / 0 if journal.length else append(journal, record))
         deliver_ratings(spark, *locations)
-    expected = [(10, 3, 3.5, 20, 1), (20, 3, 8.5 / 3, 10, 1), (30, 2, 3.25, 10, 1), (40, 2, 4.75, 20, 1), (50, 1, 4.0, 40, 1)]
+    expected = [(10, 3, 3.5, 20, 1), (20, 3, 8.5 / 3, 10, 1), (30, 2, 3.25, 10, 1)]
+    expected += [(40, 2, 4.75, 20, 1), (50, 1, 4.0, 40, 1)]
     assert_rows(deliver_ratings(spark, *locations), expected)
     files = set((tmp_path / "store").rglob("*"))
     assert_rows(deliver_ratings(spark, *locations), expected)

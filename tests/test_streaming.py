@@ -134,7 +134,8 @@ def test_backfilled_online_centres_are_near_the_lowest_cost(spark, medium_tables
 def test_a_late_rating_rewrites_only_its_months_partition(spark, table, tmp_path):
     inbox, root, seen = str(tmp_path / "inbox"), tmp_path / "job", set()
     for months in (range(1, 13), [5]):
-        table(SCHEMAS["ratings"], [(1, 1, 4.0, datetime(2020, month, 9)) for month in months]).write.parquet(inbox, "append")
+        arrivals = [(1, 1, 4.0, datetime(2020, month, 9)) for month in months]
+        table(SCHEMAS["ratings"], arrivals).write.parquet(inbox, "append")
         ratings.maintain_monthly_charts(arriving_files(spark, inbox, SCHEMAS["ratings"]), str(root)).awaitTermination()
         written = set(root.glob("monthly_scores/*/_month=*")) - seen
         assert len(written) == 1 if months == [5] else len(written) > 2
