@@ -17,12 +17,13 @@ from reelmill.llm.robust import MinimumCovarianceDeterminant, chi_square_quantil
 from reelmill.workspace import materialize, sized
 
 # Each statistic, transformed towards a normal shape, and the difference in it that is too small to mean anything.
+# Shares of repeats are shrunk towards zero, since one repeated line says little about a short text.
 FEATURES = {
     "ln(n_words)": 1.0,
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / n_words)": 0.05,
-    "sqrt(n_dup_lines / n_lines)": 0.12,
-    "sqrt(n_repeat_words / n_words)": 0.1,
+    "sqrt(n_dup_lines / (n_lines + 10))": 0.12,
+    "sqrt(n_repeat_words / (n_words + 100))": 0.1,
 }
 
 

@@ -44,6 +44,7 @@ def test_a_text_is_judged_against_its_own_source(documents):
         return prose(seed, 60 + seed % 90).replace(" ", " | ")
 
     plain = [(key, prose(key, 60 + key)) for key in range(100)]
+    plain.append((100, "\n".join([prose(0, 13), prose(1, 60), prose(0, 13)])))
     tables = [(key, table_row(key)) for key in range(1000, 1100)]
     strays = [(200, table_row(0)), (201, prose(1, 300).replace(" ", "", 220)), (1200, prose(2, 100))]
     docs = documents(plain + tables + strays, source=lambda key: "tables" if key >= 1000 else None)
