@@ -55,13 +55,14 @@ LOOSE = {
         r"(?<![\w.%+-])[\w.%+-]{1,64}+(?: ?[\[(]at[\])] ?| at | @ )[\w-]{1,63}+"
         r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{1,63}+){1,4}+"
     ),
-    "secret": Pattern(r"(?<![\w/+-])(?=[A-Za-z_/+-]{0,64}+[0-9])[\w/+-]{8,}+"),
+    "secret": Pattern(r"(?<![\w/+-])(?=[A-Za-z_/+-]{0,64}+[0-9]|[A-Z]{16})[\w/+-]{8,}+"),
 }
 
 # What a text must hold for a kind to match at all. These are far quicker to test than the patterns.
 _NEEDS = {
     "email": "contains(text, '@')",
     "hardware_address": "contains(text, ':')",
+    "secret": "has_digit OR text RLIKE '[A-Z]{16}'",
     "spelled_email": "text RLIKE " + literal(r"[ \[(](?:at[\])]|@ |at [\w-]{1,63}+(?:\.\w| ?[ \[(]dot))"),
 }
 

@@ -33,7 +33,7 @@ _DISTINCTIVE = {
         "~~~~~##(at)~~~~~.net",
         "~~~~~~ @ ~~~~~~~.com",
     ],
-    "secret": ["AKIA" + "&" * 16, "AKIA^^^^^^^^^!^^^^^^", "ghp_" + "*" * 36, "sk_live_" + "*" * 24, "AIza" + "*" * 35],
+    "secret": ["AKIA" + "&" * 16, "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk_live_" + "*" * 24, "AIza" + "*" * 35],
 }
 
 # Shapes that are personal only where a cue announces them, and harmless elsewhere.
@@ -47,7 +47,7 @@ _HARMLESS = {
     "times": ["20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "20##0#1#", "1#:3#:4#", "0#:1#:2#:3#"],
     "numbers": ["!.###.###", "!# ### ###", "#####.##", "#.########", "## ## ## ## ## ## ##", "#.#.####.###"],
     "names": ["~~~~~~~-##", "~~~~_~~~~~_v#", "^~~~~~###", "~~~/~~~~#/~~~~~", "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%"],
-    "articles": ["978-#-###-#####-#", "^^-#####-^", "^^## #### #### ####", "^^##^^^^########"],
+    "articles": ["978-#-###-#####-#", "^^-#####-^", "^^## #### #### ####", "^^##^^^^########", "^" * 17, "^" * 20],
     "places": ["~~~~~~~ at ~~~~~~.com", "~~~~ at www.~~~~~.org", "~~~~ at #.##"],
 }
 
