@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelmill.llm import jaccard, queries, substrings
 from reelmill.llm.corpus import load
 from reelmill.session import build_session
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,4 +71,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    with scratch_scope(session := build_session()):
+        run(session, arguments.data_dir).write.parquet(arguments.output)
