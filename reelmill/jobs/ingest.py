@@ -4,6 +4,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmill.sources import formats
 from reelmill.sources.store import TableStore
@@ -25,14 +26,15 @@ PARSERS = {
 def ingest(store: TableStore, kind: str, lines: DataFrame) -> dict[str, int]:
     """Store the valid lines as table ``<kind>`` and the rejected ones as ``<kind>_quarantine``.
 
-    Headers are dropped. Both tables are replaced together, so a rerun leaves the same rows. Returns the
+    Headers are dropped. Both tables are replaced in one pass, so a rerun leaves the same rows. Returns the
     numbers of valid, header and rejected lines, which add up to the input.
     """
     parsed = PARSERS[kind](lines)
     tally = formats.LineTally(parsed)
-    store.replace_together(
-        {kind: formats.valid_rows(tally.lines), f"{kind}_quarantine": formats.rejected_lines(parsed)}
-    )
+    status, quarantine = F.col("status"), f"{kind}_quarantine"
+    destination = F.when(status == formats.VALID, kind).when(status != formats.HEADER, quarantine)
+    tables = {kind: formats.valid_rows(parsed).columns, quarantine: formats.rejected_lines(parsed).columns}
+    store.replace_divided(tally.lines, destination, tables)
     counts = tally.result()
     log.info("%s lines: %s", kind, counts)
     return counts

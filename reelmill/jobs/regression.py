@@ -137,6 +137,7 @@ def set_outliers_aside(store: TableStore, labelled: DataFrame, sigmas: float = o
     rows = finite_rows(labelled, [*MEASURES, TARGET])
     far, removed = outliers.is_outlier(outliers.fit_bounds(rows, MEASURES, sigmas)), Observation()
     counted = rows.observe(removed, F.count_if(far).alias("n"))
-    store.replace_together({"inliers": counted.where(~far), "outliers": rows.where(far)})
+    tables = dict.fromkeys(("inliers", "outliers"), rows.columns)
+    store.replace_divided(counted, F.when(far, "outliers").otherwise("inliers"), tables)
     log.info("outliers set aside: %d", removed.get["n"])
     return removed.get["n"]

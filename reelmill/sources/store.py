@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill.sources.journal import Journal
-from reelmill.workspace import concurrently, remove_folders, small_table
+from reelmill.workspace import remove_folders, small_table
 
 # A partition that has grown to more folders than this is rewritten as one, which keeps reads cheap.
 MAX_PARTS = 16
 
 # The levels of a partition's path, such as ``_user_id=7/``, just above a file.
-_PARTITION = re.compile(r"((?:_\w+=\d+/)+)[^/]+$")
+_PARTITION = re.compile(r"/((?:_\w+=\w+/)+)[^/]+$")
 
 
 class TableStore:
@@ -90,10 +90,20 @@ class TableStore:
         self._tables[table] = {"schema": rows.schema.jsonValue(), "key": list(key), "buckets": buckets, "parts": {}}
         return self._write(table, rows)
 
-    def replace_together(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write several independent tables side by side, as a commit of their own."""
+    def replace_divided(self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]) -> None:
+        """Divide ``rows`` among ``tables`` with the given columns, in one pass and as a commit of its own.
+
+        ``destination`` names each row's table. A row for which it is null goes to none.
+        """
+        part, routed = self._new_part("-".join(tables)), rows.withColumn("_table", destination).dropna(subset="_table")
+        takers = {column: [table for table in tables if column in tables[table]] for column in rows.columns}
+        kept = (F.when(F.col("_table").isin(names), F.col(c)).alias(c) for c, names in takers.items() if names)
         with self.commit():
-            concurrently(self.spark, lambda table: self.replace(table, tables[table]), tables)
+            routed.select("_table", *kept).write.partitionBy("_table").parquet(f"{self.root}/{part}")
+            for table, columns in tables.items():
+                self._tables[table] = {"schema": rows.select(*columns).schema.jsonValue(), "key": [], "buckets": {}}
+                filled = (own := f"_table={table}/") in _partitions(self._scan(table, [part]))
+                self._tables[table]["parts"] = {part: [own]} if filled else {}
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
         """Insert ``rows``, replacing stored rows with the same key. Keys must be unique and not null."""
@@ -123,16 +133,18 @@ class TableStore:
         if not self._committing:
             raise RuntimeError("write to a store inside 'with store.commit():'")
 
+    def _new_part(self, folder: str) -> str:
+        self._written.add(part := f"{folder}/{self._journal.length + 1:06d}-{uuid.uuid4().hex[:8]}")
+        return part
+
     def _write(self, table: str, rows: DataFrame) -> DataFrame:
-        part, levels = f"{table}/{self._journal.length + 1:06d}-{uuid.uuid4().hex[:8]}", self._levels(table)
-        self._written.add(part)
+        part, levels = self._new_part(table), self._levels(table)
         if levels:
             # Unlike a repartition, this splits the partition of a hot key over several tasks.
             rows = rows.withColumns(levels).hint("rebalance", *levels)
         rows.write.partitionBy(*levels).parquet(f"{self.root}/{part}")
         written = self._scan(table, [part])
-        partitions = {_PARTITION.search(file)[1] for file in written.inputFiles()} if levels else {""}
-        if partitions:
+        if partitions := _partitions(written) if levels else {""}:
             self._tables[table]["parts"][part] = sorted(partitions)
         return written
 
@@ -178,6 +190,10 @@ class TableStore:
         self._tables, self.notes = record["tables"], record["notes"]
 
 
+def _partitions(written: DataFrame) -> set[str]:
+    return {_PARTITION.search(file)[1] for file in written.inputFiles()}
+
+
 def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (part.selectExpr("*", f"{age} AS _part") for age, part in enumerate(parts)))
 

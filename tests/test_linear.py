@@ -147,3 +147,12 @@ def test_regression_job_from_csv_to_csv(spark, medium_tables, examples, tmp_path
     assert len(text_lines(tmp_path / "out")) == len(new)
     assert report.incomplete_rows == load(spark, medium_tables, "regress_train").count() - len(examples)
     assert report.outlier_rows > 0 and report.selection.validation["r2"] > 0.8
+
+
+def test_regression_job_predicts_every_complete_row_of_the_stored_table(spark, medium_tables, examples):
+    predicted = regression.regression_job(spark, medium_tables).toPandas().set_index("id").prediction
+    new = load(spark, medium_tables, "regress_predict").toPandas().set_index("c0").loc[predicted.index, list(MEASURES)]
+    complete = np.isfinite(new).all(axis=1)
+    assert len(new) == load(spark, medium_tables, "regress_predict").count() and predicted.notna().equals(complete)
+    gaps = predicted[complete] - _design(new[complete]) @ _solve(examples)[0]
+    assert np.sqrt(np.mean(gaps**2)) < 0.02 * examples.label.std()
