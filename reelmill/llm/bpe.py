@@ -13,7 +13,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,20 +82,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(doc_id, ids, decoded)`` for every row of ``doc_id`` and ``ids``.
+    """``(doc_id, ids, decoded, aligned)`` for every row of ``doc_id``, ``ids`` and, if there are any, ``offsets``.
 
     ``decoded`` is binary, because a run of ids may end inside a character. It is null where ``ids`` is null or
-    holds a value that is no token.
+    holds a value that is no token. ``aligned`` tells whether the tokens come out as far apart as their offsets say,
+    which they don't under another vocabulary. It is null without offsets or without a result.
     """
 
     def decode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = vocabulary.tokens.cast(pa.binary())
         for batch in batches:
             for chunk in split_batch(batch, batch["ids"].value_lengths().fill_null(0).to_numpy(), _DECODED_IDS):
-                lists, ids = chunk["ids"], chunk["ids"].flatten().fill_null(-1).to_numpy()
-                pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-                grouped = list_array(pieces, offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
-                yield chunk.append_column("decoded", pc.if_else(lists.is_valid(), pc.binary_join(grouped, b""), None))
+                decoded, aligned = vocabulary.decode(chunk["ids"], chunk["offsets"])
+                yield chunk.drop_columns("offsets").append_column("decoded", decoded).append_column("aligned", aligned)
 
-    rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(decode_chunks, "doc_id BIGINT, ids ARRAY<INT>, decoded BINARY")
+    offsets = F.col("offsets") if dict(encoded.dtypes).get("offsets") == "array<int>" else F.lit(None)
+    rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"), offsets.cast("array<int>"))
+    schema = "doc_id BIGINT, ids ARRAY<INT>, decoded BINARY, aligned BOOLEAN"
+    return rows.toDF("doc_id", "ids", "offsets").mapInArrow(decode_chunks, schema)

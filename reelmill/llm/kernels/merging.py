@@ -29,7 +29,7 @@ class Vocabulary:
 
     def __init__(self, ids: Mapping[bytes, int], merges: Mapping[tuple[int, int], tuple[int, int]], whole_slices: bool):
         by_id = {token_id: token for token, token_id in ids.items()}
-        self.tokens = pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 1)], pa.large_binary())
+        self.tokens = pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 1)], pa.binary())
         self.token_lengths = pc.binary_length(self.tokens).fill_null(0).to_numpy()
         self.splitter = Splitter()
         self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
@@ -54,6 +54,18 @@ class Vocabulary:
         lists = list_array(np.concatenate([ids.ravel() for _, ids in finished]), offsets_of(sizes))
         return lists.take(np.argsort(np.concatenate([rows for rows, _ in finished])))
 
+    def decode(self, lists: pa.ListArray, offsets: pa.ListArray) -> tuple[pa.BinaryArray, pa.BooleanArray]:
+        """The bytes of each list of ids, and whether the steps between its ``offsets`` are its tokens' lengths."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        tokens = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
+        decoded = pc.if_else(lists.is_valid(), pc.binary_join(list_array(tokens, bounds), b""), None)
+        stated, stated_bounds = flattened(offsets)
+        true_lengths = np.split(self.token_lengths.take(ids, mode="clip"), bounds[1:-1])
+        rows = zip(true_lengths, np.split(stated, stated_bounds[1:-1]))
+        aligned = [len(own) == len(lengths) and np.array_equal(np.diff(own), lengths[:-1]) for lengths, own in rows]
+        return decoded, pc.if_else(pc.and_(decoded.is_valid(), offsets.is_valid()), aligned, None)
+
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._ranks.take(self._pairs.find((left.astype(np.int64) << 32 | right).ravel())).reshape(left.shape)
 

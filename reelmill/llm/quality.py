@@ -44,7 +44,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return texts(docs, F.col("lang").cast("string"), F.col("source").cast("string")).mapInArrow(count, schema)
 
 
-def judge(
+def assess(
     docs: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,

@@ -66,6 +66,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "aligned",
     )
 
 
@@ -90,7 +91,7 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether they are usual enough for its language and source to keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality.judge(load(spark, data_dir, "documents"))
+    judged = quality.assess(load(spark, data_dir, "documents"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 

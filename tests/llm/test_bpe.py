@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from reelmill.llm import bpe
 from reelmill.llm.kernels.merging import Encoder
-from reelmill.llm.queries import MULTILINGUAL_RANKS
+from reelmill.llm.queries import MULTILINGUAL_RANKS, TRAINING_TOKENIZER
 from tests.llm.corpora import ODD_TEXTS, numbered, prose
 from tests.llm.libraries import PATTERN, rank_encoding
 from tests.support import assert_rows
@@ -44,7 +44,7 @@ def test_ids_and_offsets_match_the_library_and_decode_again(documents, vocabular
     starts = [np.cumsum([0, *map(len, library.decode_tokens_bytes(own))])[:-1].tolist() for own in ids]
     result = bpe.encode(documents(rows), vocabulary)
     assert_rows(result, [(key, *found) for (key, _), *found in zip(rows, ids, starts)])
-    restored = [(key, own, (text or "").encode()) for (key, text), own in zip(rows, ids)]
+    restored = [(key, own, (text or "").encode(), True) for (key, text), own in zip(rows, ids)]
     assert_rows(bpe.decode(result, vocabulary), restored)
 
 
@@ -83,7 +83,16 @@ def test_a_token_that_no_merge_reaches_is_taken_whole(tmp_path):
 
 def test_ids_that_are_no_tokens_decode_to_null(table, vocabulary):
     rows = table("doc_id BIGINT, ids ARRAY<INT>", [(1, None), (2, [0, None]), (3, [-1]), (4, [10**6]), (5, [])])
-    assert_rows(bpe.decode(rows, vocabulary).drop("ids"), [(1, None), (2, None), (3, None), (4, None), (5, b"")])
+    assert_rows(bpe.decode(rows, vocabulary).drop("ids"), [(5, b"", None), *((key, None, None) for key in range(1, 5))])
+
+
+def test_offsets_place_a_run_of_ids_and_expose_the_wrong_vocabulary(documents, vocabulary):
+    text = prose(0, 50)
+    run = bpe.encode(documents([(1, text)]), vocabulary)
+    run = run.selectExpr("doc_id", "slice(ids, 10, 30) AS ids", "slice(offsets, 10, 30) AS offsets")
+    found = bpe.decode(run, vocabulary).first()
+    assert found.aligned and text.encode().index(found.decoded) == run.first().offsets[0]
+    assert bpe.decode(run, bpe.load_vocabulary(TRAINING_TOKENIZER)).first().aligned is False
 
 
 def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, vocabulary):

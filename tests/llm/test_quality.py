@@ -48,23 +48,23 @@ def test_a_text_is_judged_against_its_own_source(documents):
     tables = [(key, table_row(key)) for key in range(1000, 1100)]
     strays = [(200, table_row(0)), (201, prose(1, 300).replace(" ", "", 220)), (1200, prose(2, 100))]
     docs = documents(plain + tables + strays, source=lambda key: "tables" if key >= 1000 else None)
-    assert_rows(quality.judge(docs).where("NOT kept").select("doc_id", "base_failed"), [(k, False) for k, _ in strays])
+    assert_rows(quality.assess(docs).where("NOT kept").select("doc_id", "base_failed"), [(k, False) for k, _ in strays])
 
 
 def test_small_sources_are_pooled_and_equal_texts_are_no_outliers(documents):
     rows = [(key, prose(0, 100)) for key in range(40)]
     rows += [(40, prose(0, 100).replace(" ", "$$ ")), (99, "$ a b " + prose(1, 60))]
     docs = documents(rows, lang=lambda key: None if key < 99 else "rare", source=str)
-    judged = quality.judge(docs).selectExpr("doc_id", "kept", "distance IS NULL")
+    judged = quality.assess(docs).selectExpr("doc_id", "kept", "distance IS NULL")
     assert_rows(judged, [(key, key != 40, key == 99) for key, _ in rows])
 
 
 def test_the_base_rules_hold_at_their_limits(documents):
     half = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
     rows = [(1, prose(0, 49)), (2, prose(0, 50)), (3, half), (4, half.replace(prose(2, 2), "one")), (None, None)]
-    judged = quality.judge(documents(rows + rows[:2])).select("doc_id", "base_failed", "kept")
+    judged = quality.assess(documents(rows + rows[:2])).select("doc_id", "base_failed", "kept")
     assert_rows(judged, [(key, key not in (2, 3), key in (2, 3)) for key, _ in rows + rows[:2]])
 
 
 def test_empty_table(documents):
-    assert quality.judge(documents([])).count() == 0
+    assert quality.assess(documents([])).count() == 0
