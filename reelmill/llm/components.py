@@ -9,7 +9,7 @@ from reelmill.workspace import materialize
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node whose component has a smaller one, from edges ``(node, root)``.
 
-    In each edge ``root`` must be the smaller end. The rounds grow with the logarithm of a component's size, and
+    In each edge ``root`` must be the smaller end. The steps grow with the logarithm of a component's size, and
     each is written to the shared folder. Neighbours are only ever reduced to their minimum, never gathered.
     """
     edges = materialize(edges.distinct(), "links")

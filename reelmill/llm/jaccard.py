@@ -86,15 +86,15 @@ def _classes(docs: DataFrame, shingle_words: int, percent: int, count_links: boo
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive and percent between 1 and 100")
     rows = texts(docs)
-    survey = materialize(_fingerprints_and_tallies(rows, shingle_words), "shingle-sets")
-    sets = survey.where("gram IS NULL").select("doc_id", "n_shingles", "fingerprint")
+    scanned = materialize(_fingerprints_and_tallies(rows, shingle_words), "shingle-sets")
+    sets = scanned.where("gram IS NULL").select("doc_id", "n_shingles", "fingerprint")
     originals = sets.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("fingerprint", "n_shingles")
     originals = originals.agg(F.min("doc_id").alias("doc_id"), F.count_distinct("doc_id").alias("copies"))
     originals = materialize(originals, "originals")
 
     rows = rows.where("doc_id IS NOT NULL")
     buckets = bucket_count(docs.sparkSession, sets.agg(F.sum("n_shingles")).first()[0] or 0)
-    weighed = _weigh_shared(rows, hot_grams(survey.where("gram IS NOT NULL")), buckets, shingle_words)
+    weighed = _weigh_shared(rows, hot_grams(scanned.where("gram IS NOT NULL")), buckets, shingle_words)
     # A link needs ``percent`` of a set's shingles, so the rarest shared one has at least so many from it on.
     prefixes = weighed.join(originals, "doc_id").where(100 * F.col("remaining") >= percent * F.col("n_shingles"))
     prefixes = materialize(prefixes.select("doc_id", "n_shingles", "copies", "holder"), "prefixes")

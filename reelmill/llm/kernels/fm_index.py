@@ -53,7 +53,7 @@ def _rank(words: np.ndarray, before: np.ndarray, positions: np.ndarray) -> np.nd
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Sort the suffixes by prefix doubling. Separators rank by position, so the longest passage bounds the rounds."""
+    """Sort the suffixes by prefix doubling. Separators rank by position, so the longest passage bounds the steps."""
     separators = symbols == SEPARATOR
     ranks, reach = np.where(separators, np.cumsum(separators), symbols + separators.sum()), 1
     while True:

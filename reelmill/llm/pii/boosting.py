@@ -39,11 +39,11 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, rounds: int = 30, depth: int = 4, rate: float = 0.5
+        cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 30, depth: int = 4, rate: float = 0.5
     ) -> "BoostedTrees":
         """Fit rows of small non-negative integers to boolean labels, by Newton steps."""
         trees, log_odds = [], np.zeros(len(labels))
-        for _ in range(rounds):
+        for _ in range(n_trees):
             chances = 1 / (1 + np.exp(-log_odds))
             trees.append(_grow(features, labels - chances, chances * (1 - chances), depth, rate))
             log_odds += trees[-1].predict(features)

@@ -20,7 +20,8 @@ from reelmill.workspace import full_width
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``(vec_id, vector)`` with each component ``x`` of ``embedding`` as the long ``floor(scale * x)``.
 
-    Rows are left out whose vector is null or holds a null or non-finite component. Other columns are ignored.
+    Rows are left out whose vector is null or holds a null or non-finite component. A component beyond the range
+    of a long becomes the nearest long. Other columns are ignored.
     """
     components = F.col("embedding").cast("array<double>")
     finite = F.forall(components, lambda x: x.isNotNull() & (F.abs(x) < math.inf))

@@ -12,13 +12,17 @@ from tests.support import assert_rows
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>, vector STRING, score STRING"
 
 
+def clipped(value):
+    return max(-(2**63), min(value, 2**63 - 1))
+
+
 def brute_force(rows, k):
     usable = [(key, own) for key, own in rows if None not in (key, own) and None not in own and np.isfinite(own).all()]
-    vectors = [(key, [math.floor(256 * x) for x in own]) for key, own in usable]
+    vectors = [(key, [clipped(math.floor(256 * x)) for x in own]) for key, own in usable]
     best = {}
     for query_id, query in (row for row in vectors if row[0] % 5 == 0):
         for key, vector in (row for row in vectors if row[0] != query_id):
-            score = max(-(2**63), min(sum(a * b for a, b in zip(query, vector)), 2**63 - 1))
+            score = clipped(sum(a * b for a, b in zip(query, vector)))
             best.setdefault(query_id, {})[key] = max(score, best.get(query_id, {}).get(key, score))
     ranked = {query_id: sorted(own.items(), key=lambda hit: (-hit[1], hit[0]))[:k] for query_id, own in best.items()}
     return [(query_id, rank, *hit) for query_id, hits in ranked.items() for rank, hit in enumerate(hits, 1)]
@@ -41,6 +45,7 @@ def test_matches_brute_force_with_ties_and_odd_vectors(table, dimensions, block_
 
 def test_huge_components_stay_exact_until_a_long_overflows(table):
     rows = [(0, [1e9, 1.0]), (1, [1e3, 0.004]), (2, [1e3, 0.0]), (3, [1e9, 0.0]), (4, [-1e9, 0.0]), (5, [1.0, 1.0])]
+    rows += [(6, [3e38, -3e38]), (10, [0.004, -3e38])]
     assert_rows(searched(table, rows, k=9), brute_force(rows, 9))
 
 
