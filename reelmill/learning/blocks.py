@@ -7,18 +7,19 @@ Only model-sized sums ever leave the executors, and a lost partition is recomput
 
 import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from reelmill.learning.kernels.packing import Block, add_cells, cut_into_blocks, pack, sparse_cell, unpack
 from reelmill.workspace import checkpointed, layout
 
-BLOCK_ROWS = 10_000
+# Each block fills sums of the full size, however few its rows.
+BLOCK_ROWS = 50_000
 
 # The tasks' partial sums are fetched directly up to this many numbers in all; beyond it Spark adds them up.
 DIRECT_SUM_LIMIT = 16_000_000
@@ -28,7 +29,6 @@ _AMPLE = 100
 
 _FAN_IN = 16
 _CHANGES_PER_CHECKPOINT = 10
-_PACKED = StructType().add("size", LongType()).add("block", BinaryType())
 _SUBTOTALS = StructType().add("task", LongType()).add("subtotal", BinaryType())
 
 
@@ -38,6 +38,8 @@ class Blocks:
     ``prepare`` may turn each block into a more compact one. Input that comes in too few partitions is
     spread evenly over the cores, with at least ``rows_per_task`` for each. Input that comes in many small ones is
     gathered into fewer, since every task returns sums of the same size however few its rows.
+
+    The arrays named in ``apart`` are cached apart, and a pass that says what it ``needs`` is spared the others.
     """
 
     def __init__(
@@ -46,20 +48,23 @@ class Blocks:
         rows_per_task: int,
         block_rows: int = BLOCK_ROWS,
         prepare: Callable[[Block], Block] = dict,
+        apart: Sequence[str] = (),
     ):
         self.spark = rows.sparkSession
-        self._changes = 0
+        self._changes, self._apart = 0, apart
+        self._schema = StructType([StructField(column, BinaryType()) for column in ("block", *apart)])
         self.count, tasks, wanted = layout(rows, rows_per_task)
         most = max(self.spark.sparkContext.defaultParallelism, self.count // (_AMPLE * rows_per_task))
         self._tasks = min(max(tasks, wanted), most)
         if self._tasks != tasks:
             rows = rows.repartition(self._tasks) if self._tasks > tasks else rows.coalesce(self._tasks)
-        packed = rows.mapInArrow(lambda batches: pack(map(prepare, cut_into_blocks(batches, block_rows))), _PACKED)
+        packed = rows.mapInArrow(lambda raw: pack(map(prepare, cut_into_blocks(raw, block_rows)), apart), self._schema)
         # Spark gives equal plans one cache, which the first of two fits to finish would take from the other.
         packed = packed.selectExpr("*", f"'{uuid.uuid4().hex}' AS owner")
         # A shuffle in the cached plan would make every pass an adaptive query, which is slower to start.
         self._table = (checkpointed(packed) if self._tasks > tasks else packed).persist()
         self._superseded: list[DataFrame] = []
+        self._views: dict[tuple[str, ...], DataFrame] = {}
 
     def __enter__(self) -> "Blocks":
         return self
@@ -69,12 +74,20 @@ class Blocks:
         self._release_superseded()
 
     def scan(
-        self, work: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str | StructType
+        self,
+        work: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]],
+        schema: str | StructType,
+        needs: Collection[str] | None = None,
     ) -> DataFrame:
         """The rows that ``work`` makes of each task's blocks."""
-        return self._table.mapInArrow(lambda batches: work(unpack(batches)), schema)
-
-    def total(self, measure: Callable[[Block], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        columns = ("block", *(name for name in self._apart if needs is None or name in needs))
+        if columns not in self._views:
+            self._views[columns] = self._table.select(*columns)
+        return self._views[columns].mapInArrow(lambda batches: work(unpack(batches)), schema)
+
+    def total(
+        self, measure: Callable[[Block], np.ndarray], shape: tuple[int, ...], needs: Collection[str] | None = None
+    ) -> np.ndarray:
         """The sum over all blocks of an array of the given shape, in one pass.
 
         The order of addition is fixed, so equal terms give a sum that is equal to the last bit.
@@ -94,7 +107,7 @@ class Blocks:
             subtotal = add_cells(group.sort_by("task")["subtotal"], size)
             return pa.table({"task": [key[0].as_py()], "subtotal": [sparse_cell(subtotal)]})
 
-        subtotals, tasks = self.scan(add_blocks, _SUBTOTALS), self._tasks
+        subtotals, tasks = self.scan(add_blocks, _SUBTOTALS, needs), self._tasks
         while tasks > 1 and tasks * size > DIRECT_SUM_LIMIT:
             neighbours = subtotals.selectExpr("*", f"task DIV {_FAN_IN} AS team").groupBy("team")
             subtotals, tasks = neighbours.applyInArrow(add_neighbours, _SUBTOTALS), math.ceil(tasks / _FAN_IN)
@@ -106,13 +119,14 @@ class Blocks:
         """Replace every block by ``change(block)``. The next pass does the work, and fills the new cache."""
         if not self.count:
             return
-        changed = self.scan(lambda blocks: pack(map(change, blocks)), _PACKED)
+        apart = self._apart
+        changed = self.scan(lambda blocks: pack(map(change, blocks), apart), self._schema)
         self._replace(changed if self._changes % _CHANGES_PER_CHECKPOINT else checkpointed(changed))
         self._changes += 1
 
     def _replace(self, table: DataFrame) -> None:
         self._superseded.append(self._table)
-        self._table = table.persist()
+        self._table, self._views = table.persist(), {}
 
     def _release_superseded(self) -> None:
         while self._superseded:

@@ -1,7 +1,8 @@
 """Conversions between Arrow batches of rows, blocks of arrays, and blocks as cells of a table."""
 
+import gc
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +19,38 @@ def as_array(column: pa.Array) -> np.ndarray:
 
 
 def cut_into_blocks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[Block]:
-    """The rows of ``batches`` in blocks of at most ``max_rows``."""
+    """The rows of ``batches`` in blocks of ``max_rows``, and a last one of the rest."""
+
+    def as_block(rows: pa.Table) -> Block:
+        return {name: as_array(rows[name].combine_chunks()) for name in rows.schema.names}
+
+    held = []
     for batch in batches:
-        for start in range(0, len(batch), max_rows):
-            yield {name: as_array(batch[name].slice(start, max_rows)) for name in batch.schema.names}
+        rows = pa.Table.from_batches([*held, batch])
+        while len(rows) >= max_rows:
+            yield as_block(rows[:max_rows])
+            rows = rows[max_rows:]
+        held = rows.to_batches() if len(rows) else []
+    if held:
+        yield as_block(pa.Table.from_batches(held))
 
 
-def pack(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
-    """A table row per ``block``, with its ``size``."""
+def pack(blocks: Iterable[Block], apart: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """A table row per ``block``, in which the arrays named in ``apart`` have columns of their own."""
     for block in blocks:
-        size = next(iter(block.values())).shape[-1]
-        yield pa.record_batch({"size": [size], "block": [pickle.dumps(block, protocol=5)]})
+        cells = {"block": {name: block[name] for name in block if name not in apart}}
+        cells |= {name: {name: block[name]} for name in apart}
+        yield pa.record_batch({column: [pickle.dumps(arrays, protocol=5)] for column, arrays in cells.items()})
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    """The inverse of :func:`pack`."""
+    """The inverse of :func:`pack`, for any of its columns."""
+    # A worker collects garbage after every task, which takes longer than a short pass unless it may skip its modules.
+    if not gc.get_freeze_count():
+        gc.freeze()
     for batch in batches:
-        for cell in batch["block"]:
-            yield pickle.loads(cell.as_buffer())
+        for cells in zip(*batch.columns):
+            yield {name: array for cell in cells for name, array in pickle.loads(cell.as_buffer()).items()}
 
 
 def sparse_cell(sums: np.ndarray) -> bytes:

@@ -4,11 +4,13 @@ Boosting is a long chain of passes, one per level of every tree. Fitting each de
 repeats that chain dozens of times, each over its own copy of the rows. Here all ensembles advance together
 over one copy, which holds a residual per row and ensemble. That includes, for every depth, the ensemble on
 all rows, so the winner needs no further fit. A smaller ensemble is just the beginning of a larger one.
+Each depth's residuals are cached apart, so the passes for deep levels don't read those of the shallow ensembles.
 
 Labelled rows have an ``id``, the feature columns and a numeric ``label``.
 """
 
 import itertools
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,7 +38,7 @@ BINS = 32
 # Every tree but the first has this weight, and fits the squared error's gradient: twice the residual.
 STEP_SIZE = 0.1
 
-_ROWS_PER_TASK = 10_000
+_ROWS_PER_TASK = 5_000
 
 # A tree's levels, and what each of its leaves adds to a prediction.
 Step = tuple[list[Level], np.ndarray]
@@ -75,46 +77,49 @@ def tune_boosted(
     dealt = with_fold(train, "id", folds, seed)
     binning = find_bins(dealt, features, [BINS])
     tested = binning.folds if len(binning.folds) > 1 else []
-    ensembles = itertools.product(depths, [NO_FOLD, *tested])
-    requests = [Request(depth, fold, target) for target, (depth, fold) in enumerate(ensembles)]
+    ensembles = itertools.product(depths, enumerate([NO_FOLD, *tested]))
+    requests = [Request(depth, fold, line, targets=f"residuals_{depth}") for depth, (line, fold) in ensembles]
 
     scores = {setting: [] for setting in itertools.product(depths, tree_counts)}
     refits = {depth: [] for depth in depths}
-    with _residuals(dealt, features, binning, len(requests)) as blocks:
+    with _residuals(dealt, features, binning, requests) as blocks:
         for n_trees in range(1, max(tree_counts) + 1):
             steps = _boost_once(blocks, requests, len(features), weight=1.0 if n_trees == 1 else 2 * STEP_SIZE)
             errors = _held_out_errors(blocks, requests) if n_trees in tree_counts else None
-            for request in requests:
+            for index, request in enumerate(requests):
                 if request.held_out == NO_FOLD:
-                    refits[request.max_depth].append(steps[request.target])
+                    refits[request.max_depth].append(steps[index])
                 elif errors:
-                    scores[request.max_depth, n_trees].append(errors[request.target])
+                    scores[request.max_depth, n_trees].append(errors[index])
 
     grid, best = rank_settings(train.sparkSession, scores, "max_depth INT, n_trees INT", "mean_rmse")
     winner = refits[best["max_depth"]][: best["n_trees"]]
     return Tuning(grid, best, BoostedTrees(features, binning.edges[BINS], binning.centre, winner))
 
 
-def _residuals(dealt: DataFrame, features: Sequence[str], binning: Binning, n_ensembles: int) -> Blocks:
+def _residuals(dealt: DataFrame, features: Sequence[str], binning: Binning, requests: Sequence[Request]) -> Blocks:
     """The binned rows, with every ensemble's residual before its first tree."""
-    edges, centre = binning.edges[BINS], binning.centre
+    edges, centre, lines = binning.edges[BINS], binning.centre, Counter(request.targets for request in requests)
 
     def prepare(block: Block) -> Block:
-        targets = np.tile(block["label"] - centre, (n_ensembles, 1))
-        return {"bins": to_bins(block["x"], edges), "fold": block["fold"], "targets": targets}
+        residuals = {name: np.tile(block["label"] - centre, (count, 1)) for name, count in lines.items()}
+        return {"bins": to_bins(block["x"], edges), "fold": block["fold"], **residuals}
 
     rows = dealt.select(as_point(features).alias("x"), "label", F.col("fold").cast("tinyint"))
-    return Blocks(rows, _ROWS_PER_TASK, prepare=prepare)
+    return Blocks(rows, _ROWS_PER_TASK, prepare=prepare, apart=list(lines))
 
 
 def _boost_once(blocks: Blocks, requests: Sequence[Request], n_features: int, weight: float) -> list[Step]:
     """Fit a further tree to every ensemble's residuals, and take it off them."""
     trees = grow_trees(blocks, requests, [BINS] * n_features, ordered=True)
     steps = [(tree.levels, weight * tree.leaves[-1].means) for tree in trees]
+    places = [(request.targets, request.target) for request in requests]
 
     def subtract(block: Block) -> Block:
-        explained = [values[route(levels, block["bins"])] for levels, values in steps]
-        return {**block, "targets": block["targets"] - explained}
+        residuals = {name: block[name].copy() for name, line in places if line == 0}
+        for (name, line), (levels, values) in zip(places, steps):
+            residuals[name][line] -= values.take(route(levels, block["bins"]))
+        return block | residuals
 
     blocks.update(subtract)
     return steps
@@ -123,10 +128,11 @@ def _boost_once(blocks: Blocks, requests: Sequence[Request], n_features: int, we
 def _held_out_errors(blocks: Blocks, requests: Sequence[Request]) -> list[float]:
     """Each ensemble's RMSE on the fold that it leaves out."""
     held_out = np.array([[request.held_out] for request in requests])
+    names = list(dict.fromkeys(request.targets for request in requests))
 
     def measure(block: Block) -> np.ndarray:
         held = block["fold"] == held_out
-        return np.array([held.sum(axis=1), (held * block["targets"] ** 2).sum(axis=1)])
+        return np.array([held.sum(axis=1), (held * np.vstack([block[name] for name in names]) ** 2).sum(axis=1)])
 
     counts, squares = blocks.total(measure, (2, len(requests)))
     return np.sqrt(squares / counts.clip(1)).tolist()

@@ -47,7 +47,7 @@ _NODES = "tree INT, node BIGINT, depth INT, feature INT, cut INT, mean DOUBLE, h
 _CELLS = "tree INT, node BIGINT, held BOOLEAN, bins ARRAY<SMALLINT>, n BIGINT, total DOUBLE, squares DOUBLE"
 _NODE_COLUMNS, _CELL_COLUMNS = ([column.split()[0] for column in table.split(", ")] for table in (_NODES, _CELLS))
 _LEVELS_PER_PIECE = 6
-_ROWS_PER_TASK = 25_000
+_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -138,7 +138,7 @@ def _grown(
         return grow_trees(blocks, requests[limit], [len(cuts) + 1 for cuts in edges[limit]], ordered=True)
 
     points = rows.select(as_point(features).alias("x"), "label", F.col("fold").cast("tinyint"))
-    with Blocks(points, _ROWS_PER_TASK, prepare=prepare) as blocks:
+    with Blocks(points, _ROWS_PER_TASK, prepare=prepare, apart=[f"bins_{limit}" for limit in edges]) as blocks:
         trees = itertools.chain(*concurrently(spark, grow_crowns, edges))
         crowns = _Crowns(blocks, list(itertools.chain(*requests.values())), list(trees), depth)
         nodes, (small, large) = [crowns.nodes()], crowns.cells()

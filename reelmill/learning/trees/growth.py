@@ -4,10 +4,12 @@ Each pass sums, for every leaf that may still split, the number of rows and thei
 bin. That is all that choosing a split takes, and its size doesn't depend on the number of rows. The trees
 of all folds and settings of a search read the same cached blocks, which must have:
 
-* ``bins``, or the column that a request names: the rows' bin numbers, a line per feature;
+* ``bins``: the rows' bin numbers, a line per feature;
 * ``fold``: a tree leaves out the rows of the fold that it is to be tested on;
 * ``targets``: the values to fit, in one or more lines.
 
+A request may name other arrays in place of ``bins`` and ``targets``.
+
 Splits most reduce the squared error. For a 0/1 target that is half the Gini impurity, so they then give
 the greatest Gini decrease.
 """
@@ -39,6 +41,7 @@ class Request:
     held_out: int = NO_FOLD
     target: int = 0
     bins: str = "bins"
+    targets: str = "targets"
 
 
 @dataclass(frozen=True)
@@ -173,15 +176,15 @@ class _Forest:
 
         def measure(block: Block) -> np.ndarray:
             sums = []
-            for levels, first_cells, size, held_out, target, column in plans:
-                bins = block[column]
+            for levels, first_cells, size, held_out, target, binned, targets in plans:
+                bins = block[binned]
                 first = first_cells.take(route(levels, bins))
                 rows = np.flatnonzero((first >= 0) & (block["fold"] != held_out))
                 cells = first.take(rows) + first_bins + bins.take(rows, axis=1)
-                sums.append(tally(cells, block["targets"][target].take(rows), size))
+                sums.append(tally(cells, block[targets][target].take(rows), size))
             return np.hstack(sums)
 
-        return self._blocks.total(measure, (2, len(place) * width))
+        return self._blocks.total(measure, (2, len(place) * width), {name for plan in plans for name in plan[-2:]})
 
 
 def _best_splits(histograms: np.ndarray, bin_counts: Sequence[int], ordered: bool) -> _Splits:

@@ -55,3 +55,10 @@ def test_equal_rows_get_caches_of_their_own(spark):
 def test_no_rows_sum_to_zero(spark):
     with Blocks(spark.range(0), rows_per_task=10) as blocks:
         assert blocks.count == 0 and np.array_equal(blocks.total(len, (2, 3)), np.zeros((2, 3)))
+
+
+def test_a_pass_reads_only_the_arrays_that_it_needs(spark):
+    with Blocks(spark.range(5).selectExpr("id", "id AS a", "id AS b").coalesce(1), 10, apart=["a", "b"]) as blocks:
+        for needs, present in ((["b"], [1, 0, 1]), (None, [1, 1, 1])):
+            found = blocks.total(lambda block: np.array([name in block for name in ("id", "a", "b")]), (3,), needs)
+            assert found.tolist() == present
