@@ -29,7 +29,8 @@ _MIN_EVIDENCE = 6.63
 # A term's weight is penalized by this over its statistic, as in the adaptive lasso (Zou, 2006).
 _SPARSITY = 5.0
 # This share of the shortlist is for the terms that toxic texts hold most often, which may count in pairs only.
-_COMMON_SHARE = 0.25
+# Being in most texts, they slow the fit, so just the best few of them are taken.
+_COMMON_SHARE, _PAIR_TERMS = 0.25, 32
 _HELD_TERMS, _HELD_EXAMPLES = 1 << 19, 2048
 
 
@@ -61,7 +62,9 @@ class ToxicityModel:
         lists, *counts = kinds.orderBy("features").limit(max_examples).toArrow().columns
         (features, offsets), counts = flattened(lists), [column.to_numpy() for column in counts]
         weak = np.flatnonzero(evidence < _MIN_EVIDENCE)
-        evidence[weak] = _pair_evidence(features, offsets, *counts, weak, len(hashes))
+        in_pairs = _pair_evidence(features, offsets, *counts, weak, len(hashes))
+        best = np.argsort(-in_pairs)[:_PAIR_TERMS]
+        evidence[weak[best]] = in_pairs[best]
 
         telling = evidence >= _MIN_EVIDENCE
         terms, sparsity = KeyTable(hashes[telling]), _SPARSITY / evidence[telling]
