@@ -66,8 +66,10 @@ class MinimumCovarianceDeterminant:
         estimates = materialize(best.select("group", "best.*"), "mcd-raw")
         limit = chi_square_quantile(_REWEIGHT_QUANTILE, len(self._axes))
         for _ in range(_REWEIGHTINGS):
-            near = self.distances(rows, estimates).where(F.col("distance") <= limit)
-            sums = near.groupBy("group").agg(*(F.sum(moment).alias(name) for name, moment in self._moments().items()))
+            # A filter would be pushed below the steps of the distance, and repeat them many times over.
+            weighed = self.distances(rows, estimates).withColumn("near", (F.col("distance") <= limit).cast("int"))
+            moments = (F.sum(F.col("near") * moment).alias(name) for name, moment in self._moments().items())
+            sums = weighed.groupBy("group").agg(*moments)
             estimates = materialize(self._estimate(sums, _REWEIGHT_QUANTILE, ["group"]), "mcd")
         return estimates
 
