@@ -21,7 +21,7 @@ from reelmill.workspace import materialize
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY, sequence_id BIGINT, offset BIGINT"
 
 # One task merges the leftovers of so many partitions, which bounds what it holds.
-MERGED_PARTITIONS = 64
+MERGED_PARTITIONS = 8
 # A sequence id is its packer's number followed by so many bits of a counter.
 _COUNTER_BITS = 32
 
