@@ -6,16 +6,18 @@ Only model-sized sums ever leave the executors, and a lost partition is recomput
 """
 
 import math
+import pickle
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from reelmill.learning.kernels.packing import Block, add_cells, cut_into_blocks, pack, sparse_cell, unpack
+from reelmill.learning.kernels.packing import Block, add_blocks, add_cells, cut_into_blocks, pack, sparse_cell, unpack
 from reelmill.workspace import checkpointed, layout
 
 # Each block fills sums of the full size, however few its rows.
@@ -28,10 +30,26 @@ DIRECT_SUM_LIMIT = 16_000_000
 _AMPLE = 100
 
 _FAN_IN = 16
-_CHANGES_PER_CHECKPOINT = 10
+_CHANGES_PER_CHECKPOINT = 5
 _SUBTOTALS = StructType().add("task", LongType()).add("subtotal", BinaryType())
 
 
+class Prepickled:
+    """A function that is pickled once for all the passes that send it, since that takes a tenth of a short one."""
+
+    def __init__(self, function: Callable):
+        self._function, self._pickled = function, cloudpickle.dumps(function)
+
+    def __call__(self, *arguments: object) -> object:
+        return self._function(*arguments)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+_unpack, _add_blocks = Prepickled(unpack), Prepickled(add_blocks)
+
+
 class Blocks:
     """The ``count`` rows of a DataFrame without nulls. Use it in a ``with`` statement, which frees the cache.
 
@@ -83,7 +101,7 @@ class Blocks:
         columns = ("block", *(name for name in self._apart if needs is None or name in needs))
         if columns not in self._views:
             self._views[columns] = self._table.select(*columns)
-        return self._views[columns].mapInArrow(lambda batches: work(unpack(batches)), schema)
+        return self._views[columns].mapInArrow(lambda batches: work(_unpack(batches)), schema)
 
     def total(
         self, measure: Callable[[Block], np.ndarray], shape: tuple[int, ...], needs: Collection[str] | None = None
@@ -96,18 +114,11 @@ class Blocks:
         if not (self.count and size):
             return np.zeros(shape)
 
-        def add_blocks(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-            subtotal = np.zeros(shape)
-            with np.errstate(all="ignore"):
-                for block in blocks:
-                    subtotal += measure(block)
-            yield pa.record_batch({"task": [TaskContext.get().partitionId()], "subtotal": [sparse_cell(subtotal)]})
-
         def add_neighbours(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
             subtotal = add_cells(group.sort_by("task")["subtotal"], size)
             return pa.table({"task": [key[0].as_py()], "subtotal": [sparse_cell(subtotal)]})
 
-        subtotals, tasks = self.scan(add_blocks, _SUBTOTALS, needs), self._tasks
+        subtotals, tasks = self.scan(partial(_add_blocks, measure, shape), _SUBTOTALS, needs), self._tasks
         while tasks > 1 and tasks * size > DIRECT_SUM_LIMIT:
             neighbours = subtotals.selectExpr("*", f"task DIV {_FAN_IN} AS team").groupBy("team")
             subtotals, tasks = neighbours.applyInArrow(add_neighbours, _SUBTOTALS), math.ceil(tasks / _FAN_IN)
@@ -119,8 +130,9 @@ class Blocks:
         """Replace every block by ``change(block)``. The next pass does the work, and fills the new cache."""
         if not self.count:
             return
-        apart = self._apart
-        changed = self.scan(lambda blocks: pack(map(change, blocks), apart), self._schema)
+        # In the closure, a change and the model in it would travel with every task until the next checkpoint.
+        apart, sent = self._apart, self.spark.sparkContext.broadcast(cloudpickle.dumps(change))
+        changed = self.scan(lambda blocks: pack(map(pickle.loads(sent.value), blocks), apart), self._schema)
         self._replace(changed if self._changes % _CHANGES_PER_CHECKPOINT else checkpointed(changed))
         self._changes += 1
 

@@ -2,10 +2,11 @@
 
 import gc
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 # An array per column. The last axis of each runs over the block's rows.
 Block = dict[str, np.ndarray]
@@ -53,6 +54,17 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             yield {name: array for cell in cells for name, array in pickle.loads(cell.as_buffer()).items()}
 
 
+def add_blocks(
+    measure: Callable[[Block], np.ndarray], shape: tuple[int, ...], blocks: Iterable[Block]
+) -> Iterator[pa.RecordBatch]:
+    """One row with the number of the ``task`` and the ``subtotal`` of ``measure`` over its blocks."""
+    subtotal = np.zeros(shape)
+    with np.errstate(all="ignore"):
+        for block in blocks:
+            subtotal += measure(block)
+    yield pa.record_batch({"task": [TaskContext.get().partitionId()], "subtotal": [sparse_cell(subtotal)]})
+
+
 def sparse_cell(sums: np.ndarray) -> bytes:
     """An array of doubles as those that aren't zero, followed by a bit for each that tells if it is among them."""
     filled = sums.ravel() != 0

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from reelmill.learning.kernels.packing import Block
+
 # One level of a tree: the feature that each node tests, and by node and bin the place on the next level.
 Level = tuple[np.ndarray, np.ndarray]
 
@@ -37,3 +39,18 @@ def tally(cells: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """
     keys, weights = cells.ravel(), np.broadcast_to(values, cells.shape).ravel()
     return np.array([np.bincount(keys, minlength=size), np.bincount(keys, weights, size)])
+
+
+def tally_leaves(plans: Sequence[tuple], block: Block) -> np.ndarray:
+    """The histograms of some leaves of several trees, side by side.
+
+    A tree's plan has its levels, the first cell of each wanted leaf and -1 for the others, the offset of each
+    feature's bins, the number of cells, the fold to leave out, the line of targets, and the two arrays to read.
+    """
+    sums = []
+    for levels, first_cells, first_bins, size, held_out, line, bins, targets in plans:
+        first = first_cells.take(route(levels, block[bins]))
+        rows = np.flatnonzero((first >= 0) & (block["fold"] != held_out))
+        cells = first.take(rows) + first_bins + block[bins].take(rows, axis=1)
+        sums.append(tally(cells, block[targets][line].take(rows), size))
+    return np.hstack(sums)

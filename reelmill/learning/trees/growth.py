@@ -16,12 +16,12 @@ the greatest Gini decrease.
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 
 import numpy as np
 
-from reelmill.learning.blocks import Blocks
-from reelmill.learning.kernels.packing import Block
-from reelmill.learning.kernels.trees import TIE, Level, route, tally
+from reelmill.learning.blocks import Blocks, Prepickled
+from reelmill.learning.kernels.trees import TIE, Level, tally_leaves
 
 # The fold to leave out for a tree that learns from all rows.
 NO_FOLD = -1
@@ -32,6 +32,8 @@ MAX_DEPTH = 12
 # A level whose histograms have more cells than this takes several passes.
 CELLS_PER_PASS = 1_000_000
 
+_tally_leaves = Prepickled(tally_leaves)
+
 
 @dataclass(frozen=True)
 class Request:
@@ -172,19 +174,9 @@ class _Forest:
             grown, request, wanted = self.trees[index], self._requests[index], place[tree == index]
             first_cells = np.full(len(grown.leaves[-1].n) if grown.leaves else 1, -1)
             first_cells[wanted] = np.arange(len(wanted)) * width
-            plans.append((grown.levels, first_cells, len(wanted) * width, *astuple(request)[1:]))
-
-        def measure(block: Block) -> np.ndarray:
-            sums = []
-            for levels, first_cells, size, held_out, target, binned, targets in plans:
-                bins = block[binned]
-                first = first_cells.take(route(levels, bins))
-                rows = np.flatnonzero((first >= 0) & (block["fold"] != held_out))
-                cells = first.take(rows) + first_bins + bins.take(rows, axis=1)
-                sums.append(tally(cells, block[targets][target].take(rows), size))
-            return np.hstack(sums)
-
-        return self._blocks.total(measure, (2, len(place) * width), {name for plan in plans for name in plan[-2:]})
+            plans.append((grown.levels, first_cells, first_bins, len(wanted) * width, *astuple(request)[1:]))
+        needs = {array for plan in plans for array in plan[-2:]}
+        return self._blocks.total(partial(_tally_leaves, plans), (2, len(place) * width), needs)
 
 
 def _best_splits(histograms: np.ndarray, bin_counts: Sequence[int], ordered: bool) -> _Splits:

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes every query's plan for its listeners, which adds up over the hundreds of passes of a fit.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split the hot partitions of a join even where that costs the next step a shuffle.
