@@ -40,6 +40,7 @@ from reelmill.llm.kernels.shingles import (
 )
 from reelmill.llm.kernels.text import chunks, utf8
 from reelmill.llm.repeats import Batches, bucket_count, by_bucket, hot_grams
+from reelmill.llm.sieve import sieved_join
 from reelmill.operators.ordering import top_per_group
 from reelmill.workspace import full_width, materialize, sized
 
@@ -73,10 +74,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     fates = classes.agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
     fates = materialize(fates.where("NOT stays OR rows > 1").drop("rows"), "duplicates")
     rows = boxed(docs)
-    kept = rows.join(sized(fates), "doc_id", "left_anti")
+    kept = sieved_join(rows, fates, ["doc_id"], "left_anti")
     if not (repeated := fates.where("stays")).isEmpty():
         place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json("row"))))
-        once = rows.join(sized(repeated), "doc_id", "left_semi").withColumn("place", place).where("place = 1")
+        once = sieved_join(rows, repeated, ["doc_id"], "left_semi").withColumn("place", place).where("place = 1")
         kept = kept.unionByName(once.drop("place"))
     return kept.select("row.*")
 
@@ -170,11 +171,8 @@ def _pool(prefixes: DataFrame) -> DataFrame:
 
 
 def _with_texts(members: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add each member's ``text``, which is smaller than its set, and its pools that come ``earlier`` than this one.
-
-    Members are broadcast only if their number allows it. Otherwise the texts are shuffled, but not sorted.
-    """
-    joined = rows.join(sized(materialize(members, "pool-members")), "doc_id")
+    """Add each member's ``text``, which is smaller than its set, and its pools that come ``earlier`` than this one."""
+    joined = sieved_join(rows, materialize(members, "pool-members"), ["doc_id"])
     merged = joined.groupBy("doc_id", "text").agg(F.collect_set(F.struct("pool", "n_shingles", "copies")).alias("all"))
     earlier = "array_distinct(filter(all.pool, other -> other < pool)) AS earlier"
     return merged.selectExpr("*", "inline(all)").selectExpr("*", earlier).drop("all")

@@ -22,7 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from reelmill.llm.corpus import whole_text
 from reelmill.llm.kernels.records import digest, member, read_records
 from reelmill.llm.kernels.text import CHUNK_BYTES, chunks
-from reelmill.workspace import materialize, sized
+from reelmill.llm.sieve import sieved_join
+from reelmill.workspace import materialize
 
 # Spark hands over archives up to this size whole. Larger ones are streamed through Arrow's file systems.
 WHOLE_ARCHIVE_BYTES = 128 << 20
@@ -103,7 +104,7 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     contents = materialize(rows.where(F.length("text") >= min_bytes).select("page_id", "content"), "payloads")
     originals = contents.groupBy("content").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages"))
     copies = contents.join(originals.where("pages > 1").drop("pages"), "content").where("page_id > refers_to")
-    return rows.join(sized(materialize(copies.distinct(), "revisits")), ["page_id", "content"], "left").drop("content")
+    return sieved_join(rows, materialize(copies.distinct(), "revisits"), ["page_id", "content"], "left").drop("content")
 
 
 def _name_archives(spark: SparkSession, folder: str) -> None:
