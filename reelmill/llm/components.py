@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, sized
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -14,7 +14,9 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct(), "links")
     while not _are_stars(edges):
-        raised = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
+        # The root of a large component is a hot key, which Spark can't split in a join fed by an aggregation.
+        lowest = materialize(_lowest(edges).withColumnRenamed("node", "root"), "lowest-neighbours")
+        raised = edges.join(sized(lowest), "root", "left")
         raised = raised.select("node", F.coalesce("lowest", "root").alias("root")).repartition("node")
         moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
         lowered = raised.join(_lowest(raised), "node").select(moved.alias("node"), F.col("lowest").alias("root"))

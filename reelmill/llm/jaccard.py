@@ -208,7 +208,8 @@ def _core_links(members: DataFrame) -> DataFrame:
     """What tiles among the members of each core would have found."""
     core = members.where("is_core").select("pool", "doc_id", "copies")
     totals = core.groupBy("pool").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("total"))
-    return core.join(totals, "pool").selectExpr("doc_id", "root", "total - copies AS links")
+    linked = core.join(sized(materialize(totals, "core-totals")), "pool")
+    return linked.selectExpr("doc_id", "root", "total - copies AS links")
 
 
 def _seat(members: DataFrame, percent: int) -> DataFrame:

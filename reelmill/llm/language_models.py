@@ -20,7 +20,7 @@ from reelmill.llm.corpus import texts
 from reelmill.llm.kernels.arrays import KeyTable, list_array, offsets_of, segment_sums
 from reelmill.llm.kernels.events import byte_events, summed_counts, word_events
 from reelmill.llm.kernels.text import chunks, utf8
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, sized
 
 # Every task gets up to so many of a model's events, at 32 bytes each.
 SHIPPED_EVENTS = 1_000_000
@@ -127,7 +127,7 @@ def score(docs: DataFrame, models: Mapping[str, Model]) -> DataFrame:
         rare = partly.select("row", F.inline(f"rare_{number}")).join(model.table, "key", "left")
         rare = materialize(rare.select("row", "times", "log10_p", F.expr("if(n IS NULL, key, NULL) AS key")), "rare")
         unknown = rare.where("key IS NOT NULL").drop("log10_p")
-        unknown = unknown.join(model.unseen(unknown.select("key").distinct()), "key")
+        unknown = unknown.join(sized(materialize(model.unseen(unknown.select("key").distinct()), "unseen")), "key")
         rest = rare.where("key IS NULL").unionByName(unknown).groupBy("row")
         rest = rest.agg(F.expr("sum(nvl2(key, times, 0))"), F.expr("sum(times * log10_p)"))
         scored = scored.join(rest.toDF("row", f"unknown_{number}", f"rest_{number}"), "row", "left")

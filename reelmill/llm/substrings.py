@@ -70,20 +70,20 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     document with a smaller id, or earlier in the same one. Shorter texts have none. Rows without an id take no
     part. Repeated rows are one document; should different texts share an id, their spans are pooled under it.
     """
-    return _spans(texts(docs), window)
+    return _spans(texts(docs).where("doc_id IS NOT NULL"), window)
 
 
 def _spans(rows: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
-    spark, identified = rows.sparkSession, rows.select("doc_id", "text").where("doc_id IS NOT NULL")
-    tallies = materialize(_tally_anchor_grams(identified, window), "anchor-tallies")
+    spark, bare = rows.sparkSession, rows.select("doc_id", "text")
+    tallies = materialize(_tally_anchor_grams(bare, window), "anchor-tallies")
     hot = hot_grams(tallies.where("gram IS NOT NULL"))
     grams = tallies.where("gram IS NULL").agg(F.sum("times")).first()[0] or 0
     # The least of n random hashes lasts for (n + 1) / 2 windows on average.
     buckets = bucket_count(spark, 2 * grams // (window - anchor_words(window) + 2))
 
-    suspects = materialize(_suspect_windows(identified, hot, window, buckets), "suspects")
+    suspects = materialize(_suspect_windows(bare, hot, window, buckets), "suspects")
     shards = bucket_count(spark, suspects.agg(F.sum(F.expr("end - start"))).first()[0] or 0, SHARD_WINDOWS)
     passages = _passages(_with_ranges(rows, suspects), hot, window, shards)
     return _merged(_search_shards(passages, window, buckets), stretch=window - 1)
@@ -204,4 +204,8 @@ def _cut(rows: DataFrame, window: int) -> DataFrame:
             yield pa.record_batch({name: chunk[name] for name in chunk.column_names if name != "ranges"} | changed)
 
     schema = StructType(list(rows.schema)).add("n_words", "long").add("n_removed", "long")
-    return _with_ranges(rows, _spans(rows, window)).mapInArrow(cut, schema)
+    # Rows without an id bypass the joins, where they would all meet in one task.
+    identified, others = rows.where("doc_id IS NOT NULL"), rows.where("doc_id IS NULL")
+    ranged = _with_ranges(identified, _spans(identified, window))
+    # A union's first branch keeps its aliases, which would hide from Spark that both shuffles of the texts are one.
+    return others.unionByName(ranged, allowMissingColumns=True).mapInArrow(cut, schema)

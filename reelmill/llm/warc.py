@@ -23,7 +23,7 @@ from reelmill.llm.corpus import whole_text
 from reelmill.llm.kernels.records import digest, member, read_records
 from reelmill.llm.kernels.text import CHUNK_BYTES, chunks
 from reelmill.llm.sieve import sieved_join
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, sized
 
 # Spark hands over archives up to this size whole. Larger ones are streamed through Arrow's file systems.
 WHOLE_ARCHIVE_BYTES = 128 << 20
@@ -97,14 +97,15 @@ def write_archives(
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Add ``refers_to``. Only narrow rows meet by payload; the pages join by id, so a common payload is no hot key."""
+    """Add ``refers_to``. Only narrow rows meet by payload, in a join that splits a hot one; the pages join by id."""
     rows = pages.select(
         F.col("page_id").cast("long"), whole_text("url").alias("url"), whole_text("html").cast("binary").alias("text")
     ).withColumn("content", F.unhex(F.sha2("text", 256)))
     contents = materialize(rows.where(F.length("text") >= min_bytes).select("page_id", "content"), "payloads")
     originals = contents.groupBy("content").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages"))
-    copies = contents.join(originals.where("pages > 1").drop("pages"), "content").where("page_id > refers_to")
-    return sieved_join(rows, materialize(copies.distinct(), "revisits"), ["page_id", "content"], "left").drop("content")
+    originals = materialize(originals.where("pages > 1").drop("pages"), "responses")
+    copies = contents.join(sized(originals), "content").where("page_id > refers_to").repartition("page_id").distinct()
+    return sieved_join(rows, materialize(copies, "revisits"), ["page_id", "content"], "left").drop("content")
 
 
 def _name_archives(spark: SparkSession, folder: str) -> None:
