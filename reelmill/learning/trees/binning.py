@@ -1,11 +1,12 @@
 """Bins of about equal row count, which give a regression tree its candidate thresholds."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reelmill.functions.sqltext import double, name
+from reelmill.operators.quantiles import quantiles
 
 
 @dataclass(frozen=True)
@@ -23,15 +24,11 @@ class Binning:
 
 
 def find_bins(rows: DataFrame, features: Sequence[str], bin_limits: Sequence[int]) -> Binning:
-    """Summarise rows with a ``label`` and a ``fold`` in one pass, with a quantile sketch per feature."""
-    shares = sorted({i / bins for bins in bin_limits for i in range(1, bins)})
-    wanted, accuracy = f"array({', '.join(map(double, shares))})", 10 * max(bin_limits)
-    sketches = (f"percentile_approx(double({name(feature)}), {wanted}, {accuracy})" for feature in features)
-    summary = rows.selectExpr("count(*)", "nvl(avg(label), 0)", "sort_array(collect_set(fold))", *sketches)
-    count, centre, folds, *quantiles = summary.collect()[0]
-
-    def edges(values: list[float] | None, bins: int) -> list[float]:
+    """Summarise rows with a ``label`` and a ``fold``, with quantile sketches of each feature."""
+    count, centre, folds = rows.selectExpr("count(*)", "nvl(avg(label), 0)", "sort_array(collect_set(fold))").first()
+    cuts = defaultdict(set)
+    for feature, bins, _, value in quantiles(rows, features, bin_limits, accuracy=10 * max(bin_limits)).collect():
         # Adding zero turns -0.0 into 0.0.
-        return sorted({values[shares.index(i / bins)] + 0.0 for i in range(1, bins)}) if values else [0.0]
-
-    return Binning(count, centre, folds, {bins: [edges(values, bins) for values in quantiles] for bins in bin_limits})
+        cuts[bins, feature].add(value + 0.0)
+    edges = {bins: [sorted(cuts[bins, feature]) or [0.0] for feature in features] for bins in bin_limits}
+    return Binning(count, centre, folds, edges)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.sqltext import double, name, string
 from reelmill.operators.moments import moments
 from reelmill.operators.ordering import number_rows
+from reelmill.operators.quantiles import quantiles
 from reelmill.workspace import small_table
 
 
@@ -61,13 +62,8 @@ def pair_histograms(rows: DataFrame, columns: Sequence[str], bins: int = 10) ->
 
 def approximate_deciles(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Each column's nine deciles from mergeable sketches, each within ``rank_error`` of its true rank."""
-    shares = ", ".join(double(decile / 10) for decile in range(1, 10))
-    accuracy = math.ceil(4 / rank_error)
-    sketches = rows.selectExpr(
-        *(f"percentile_approx({c}, array({shares}), {accuracy}) AS {c}" for c in map(name, columns))
-    )
-    cuts = sketches.unpivot([], list(columns), "feature", "cuts").selectExpr("feature", "posexplode(cuts)")
-    return cuts.selectExpr("feature", "pos + 1 AS decile", "col AS value")
+    cuts = quantiles(rows, columns, [10], accuracy=math.ceil(4 / rank_error))
+    return cuts.selectExpr("feature", "cut AS decile", "value")
 
 
 def prediction_profile(scored: DataFrame, features: Sequence[str]) -> DataFrame:
