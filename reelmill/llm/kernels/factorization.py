@@ -1,10 +1,70 @@
 """A second-order factorization machine (Rendle, 2010) for examples that are sets of feature numbers."""
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from reelmill.llm.kernels.arrays import segment_sums
+from reelmill.llm.kernels.arrays import mix, offsets_of, segment_sums
+from reelmill.llm.kernels.text import split_batch
+
+# Slopes are rounded to multiples of this. They then add up exactly, however the examples are divided among tasks.
+_GRAIN = 2.0**-12
+# Nearly all features that are at zero stay there, so those take a step only once in so many.
+_SWEEP = 10
+
+
+@dataclass
+class Examples:
+    """Each example has the features between two of the ``offsets``, a label, and a seed for its random draws."""
+
+    features: np.ndarray
+    offsets: np.ndarray
+    labels: np.ndarray
+    seeds: np.ndarray
+
+    @classmethod
+    def read(cls, rows: pa.RecordBatch | pa.Table) -> "Examples":
+        """The inverse of :meth:`rows`."""
+        cells = rows["features"].to_pylist()
+        features, offsets = np.frombuffer(b"".join(cells), "<u4"), offsets_of([len(cell) // 4 for cell in cells])
+        return cls(features, offsets, rows["label"].to_numpy(), rows["seed"].to_numpy())
+
+    @classmethod
+    def in_parts(cls, batches: Iterable[pa.RecordBatch], limit: int) -> Iterator["Examples"]:
+        """Read rows, about ``limit`` features at a time."""
+        for batch in batches:
+            yield from map(cls.read, split_batch(batch, pc.binary_length(batch["features"]).to_numpy() // 4, limit))
+
+    def rows(self) -> pa.RecordBatch:
+        """A row per example. The features are bytes, which Spark hands over without converting each number."""
+        cells = [part.tobytes() for part in np.split(self.features.astype("<u4"), self.offsets[1:])[:-1]]
+        return pa.record_batch({"features": pa.array(cells, pa.binary()), "label": self.labels, "seed": self.seeds})
+
+    def restricted(self, wanted: np.ndarray) -> "Examples":
+        """With just the features for which ``wanted`` is true, numbered anew."""
+        if wanted.all():
+            return self
+        kept = self._keeping(wanted.take(self.features))
+        kept.features = wanted.cumsum(dtype=np.uint32).take(kept.features) - 1
+        return kept
+
+    def thinned(self, dropout: float, step: int) -> "Examples":
+        """Without the share ``dropout`` of the features in half of the examples, drawn anew for each ``step``."""
+        salts, sizes = mix(self.seeds + step), np.diff(self.offsets)
+        draws = (self.features ^ np.repeat(salts.astype(np.uint32), sizes)) * np.uint32(0x85EBCA6B)
+        draws = (draws ^ draws >> 15) * np.uint32(0xC2B2AE35)
+        return self._keeping((draws >= int(dropout * 2**32)) | np.repeat(salts < 0, sizes))
+
+    def _keeping(self, flags: np.ndarray) -> "Examples":
+        kept = np.flatnonzero(flags)
+        return Examples(self.features.take(kept), np.searchsorted(kept, self.offsets), self.labels, self.seeds)
+
+
+# Gives the sum over all examples of what a function makes of some of them: a column per feature, and a last one.
+Total = Callable[[Callable[[Examples], np.ndarray]], np.ndarray]
 
 
 @dataclass
@@ -16,56 +76,77 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def probabilities(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each example, whose distinct features lie between two of the ``offsets``."""
+        """For each example, whose features lie between two of the ``offsets``."""
         return self._forward(features, offsets)[0]
 
     def _forward(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sum over pairs is half of the squared sum less the squares, so it takes linear time."""
-        sums = segment_sums(self.factors.take(features, axis=0), offsets)
-        alone = self.weights - (self.factors**2).sum(axis=1) / 2
-        log_odds = self.bias + segment_sums(alone.take(features), offsets) + (sums**2).sum(axis=1) / 2
+        sums = np.array([segment_sums(line.take(features), offsets) for line in self.factors.T])
+        alone = self.weights - sum(line**2 for line in self.factors.T) / 2
+        log_odds = self.bias + segment_sums(alone.take(features), offsets) + (sums**2).sum(axis=0) / 2
         return np.exp(-np.logaddexp(0, -log_odds)), sums
 
+    def slopes(self, examples: Examples) -> np.ndarray:
+        """The sums of the errors, and of the errors times each factor's sum, by feature and then over all examples."""
+        features, sizes = examples.features.astype(np.intp), np.diff(examples.offsets)
+        chances, sums = self._forward(features, examples.offsets)
+        errors = chances - examples.labels
+        totals = np.empty((1 + len(sums), len(self.weights) + 1), np.float32)
+        for total, slopes in zip(totals, np.rint(np.vstack([errors, errors * sums]) / _GRAIN) * _GRAIN):
+            total[:-1], total[-1] = np.bincount(features, np.repeat(slopes, sizes), len(self.weights)), slopes.sum()
+        return totals
+
     @classmethod
     def fit(
         cls,
-        features: np.ndarray,
-        offsets: np.ndarray,
-        positives: np.ndarray,
-        totals: np.ndarray,
+        restrict: Callable[[np.ndarray], Total],
+        prior: float,
         sparsity: np.ndarray,
+        pair_sparsity: np.ndarray,
+        spread: np.ndarray,
         rank: int = 4,
         shrinkage: float = 2.0,
         dropout: float = 0.7,
         steps: int = 400,
     ) -> "FactorizationMachine":
-        """Minimize the log loss of examples that stand ``totals`` times, ``positives`` of them with label 1.
+        """Minimize the log loss of the examples that ``restrict(wanted)`` sums over, with those features only.
 
-        A weight pays its feature's ``sparsity`` times its size and a factor ``shrinkage`` times half its square, so
-        what other features explain gets nothing. In half of the examples, each step hides the share ``dropout`` of
-        the features, so that no verdict needs all that an example had. Steps are proximal, scaled by recent gradients.
+        The bias starts at the chance ``prior``, and factors at random with their feature's ``spread``. A weight pays
+        its feature's ``sparsity`` times its size. Factors pay ``shrinkage`` times half their square and
+        ``pair_sparsity`` times their length, so what other features explain gets nothing. The last is phased in over
+        half of the steps, since pairs have to grow out of the random start first. In half of the examples, each step
+        hides the share ``dropout`` of the features, so that no verdict needs all that an example had. Steps are
+        proximal, scaled by recent gradients.
         """
-        size, chance, prior = len(sparsity), np.random.default_rng(0), (positives.sum() + 0.5) / (totals.sum() + 1)
-        parameters = np.zeros((size + 1, 1 + rank))
-        parameters[:-1, 1:] = chance.normal(0, 0.05, (size, rank))
-        parameters[-1, 0] = np.log(prior / (1 - prior))
-        weights, factors = parameters[:-1, 0], parameters[:-1, 1:]
-        momentum, squares, gradient = np.zeros((3, *parameters.shape))
-
-        for step in range(1, steps + 1):
-            hidden = np.repeat(chance.choice([0, dropout], len(totals)), np.diff(offsets))
-            kept = np.flatnonzero(chance.random(len(features)) >= hidden)
-            shown, bounds = features[kept], np.searchsorted(kept, offsets)
-            chances, sums = cls(parameters[-1, 0], weights, factors)._forward(shown, bounds)
-            errors = chances * totals - positives
-            for column, slopes in enumerate([errors, *(errors * sums.T)]):
-                gradient[:-1, column] = np.bincount(shown, np.repeat(slopes, np.diff(bounds)), size)
-            gradient[:-1, 1:] += (shrinkage - gradient[:-1, :1]) * factors
-            gradient[-1, 0] = errors.sum()
+        size, speeds = len(sparsity), np.float32([0.3, *[0.05] * rank])[:, None]
+        state = np.zeros((3, 1 + rank, size + 1), np.float32)
+        state[0, 1:, :-1] = np.random.default_rng(0).normal(0, spread, (rank, size))
+        state[0, 0, -1] = np.log(prior / (1 - prior))
+        penalties = np.float32([sparsity, pair_sparsity])
+
+        def advance(step: int, total: Total, state: np.ndarray, penalties: np.ndarray) -> None:
+            parameters, momentum, squares = state
+            weights, factors = parameters[0, :-1], parameters[1:, :-1]
+            machine = cls(parameters[0, -1], weights, factors.copy().T)
+            gradient = total(lambda examples: machine.slopes(examples.thinned(dropout, step)))
+            gradient[1:, :-1] += (shrinkage - gradient[0, :-1]) * factors
+            gradient[1:, -1] = 0
 
             momentum += 0.2 * (gradient - momentum)
             squares += max(0.05, 1 / step) * (gradient**2 - squares)
-            rates = np.append(0.3, np.full(rank, 0.05)) * (1 - step / (steps + 1)) / (np.sqrt(squares) + 1)
+            rates = speeds * (1 - step / (steps + 1)) / (np.sqrt(squares) + 1)
             parameters -= rates * momentum
-            weights -= weights.clip(-rates[:-1, 0] * sparsity, rates[:-1, 0] * sparsity)
-        return cls(parameters[-1, 0], weights.copy(), factors.copy())
+            weights -= weights.clip(-rates[0, :-1] * penalties[0], rates[0, :-1] * penalties[0])
+            pull = min(1, 2 * step / steps) * penalties[1] / np.linalg.norm(factors, axis=0).clip(1e-12)
+            factors *= (1 - rates[1:, :-1] * pull).clip(0)
+
+        whole = restrict(np.ones(size, bool))
+        for first in range(1, steps + 1, _SWEEP):
+            advance(first, whole, state, penalties)
+            moving = state[0, :, :-1].any(axis=0)
+            columns = np.append(np.flatnonzero(moving), size)
+            total, part, own = restrict(moving), state.take(columns, axis=2), penalties.compress(moving, axis=1)
+            for step in range(first + 1, min(first + _SWEEP, steps + 1)):
+                advance(step, total, part, own)
+            state[:, :, columns] = part
+        return cls(float(state[0, 0, -1]), state[0, 0, :-1].astype(float), state[0, 1:, :-1].T.astype(float))

@@ -3,53 +3,57 @@
 Beside a weight for each term, the model learns factors whose products score pairs of terms. It can therefore tell
 an insult aimed at a group from either word alone, which no sum of weights can.
 
-Spark hashes the labelled texts, shortlists the terms that may matter alone or in a pair, and counts equal examples.
-Only those reduced examples are collected for the fit. Scoring is one pass without a shuffle.
+Every term of the labelled texts has a weight and factors in the fit. The hashed texts are cached on the executors,
+whose tasks sum the gradients. Scoring is one pass without a shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.corpus import boxed, texts, whole_text
 from reelmill.llm.kernels.arrays import KeyTable, flattened, list_array
-from reelmill.llm.kernels.factorization import FactorizationMachine
-from reelmill.llm.kernels.terms import hashed_terms
+from reelmill.llm.kernels.factorization import Examples, FactorizationMachine, Total
+from reelmill.llm.kernels.terms import TERM_BITS, hashed_terms
 from reelmill.llm.kernels.text import chunks, split_batch
-from reelmill.workspace import materialize, sized
+from reelmill.workspace import checkpointed, materialize, sized
 
 THRESHOLD = 0.7
 
-# The likelihood-ratio statistic that a term needs; chance gives it once in a hundred.
-_MIN_EVIDENCE = 6.63
-# A term's weight is penalized by this over its statistic, as in the adaptive lasso (Zou, 2006).
+# Examples with up to this many terms in all are fetched, since a pass over them takes less than starting a job.
+LOCAL_TERMS = 1 << 21
+
+# The likelihood-ratio statistic that chance gives a term once in twenty.
+_CHANCE_EVIDENCE = 3.84
+# A term's weight is penalized by this over its statistic beyond chance, as in the adaptive lasso (Zou, 2006).
 _SPARSITY = 5.0
-# This share of the shortlist is for the terms that toxic texts hold most often, which may count in pairs only.
-# Being in most texts, they slow the fit, so just the best few of them are taken.
-_COMMON_SHARE, _PAIR_TERMS = 0.25, 32
-_HELD_TERMS, _HELD_EXAMPLES = 1 << 19, 2048
+_HELD_TERMS = 1 << 19
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed terms that matter, and the machine over their indices."""
+    """The hashes, modulo ``space``, of the terms that the fit did not leave at zero, and the machine over them."""
 
     terms: KeyTable
     machine: FactorizationMachine
+    space: int
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 2048, rank: int = 4
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, slots: int = 1 << 21, rank: int = 4
     ) -> "ToxicityModel":
         """Learn from the texts of the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-        At most ``max_examples`` labels are used, chosen by a hash of the id, and at most ``max_terms`` terms; the
-        two bound what is collected. Rows with a null id or any other label are left out, an id with both labels
-        is toxic, and equal texts with one label count once. Without any example, every text scores one half.
+        At most ``max_examples`` labels are used, chosen by a hash of the id, with all the terms of their texts. If
+        there are more terms than ``slots``, they share the slots by hash. Rows with a null id or any other label are
+        left out, an id with both labels is toxic, and equal texts with one label count once. Without any example,
+        every text scores one half.
         """
         marked = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
         marked = marked.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
@@ -57,27 +61,37 @@ class ToxicityModel:
         sample = texts(docs).join(sized(materialize(chosen, "toxicity-labels")), "doc_id")
         examples = materialize(_hash_texts(sample).distinct(), "toxicity-examples")
 
-        hashes, evidence = _shortlist(examples, max_terms)
-        kinds = _reduce(examples, KeyTable(hashes)).groupBy("features").agg(F.sum("toxic"), F.count("*"))
-        lists, *counts = kinds.orderBy("features").limit(max_examples).toArrow().columns
-        (features, offsets), counts = flattened(lists), [column.to_numpy() for column in counts]
-        weak = np.flatnonzero(evidence < _MIN_EVIDENCE)
-        in_pairs = _pair_evidence(features, offsets, *counts, weak, len(hashes))
-        best = np.argsort(-in_pairs)[:_PAIR_TERMS]
-        evidence[weak[best]] = in_pairs[best]
-
-        telling = evidence >= _MIN_EVIDENCE
-        terms, sparsity = KeyTable(hashes[telling]), _SPARSITY / evidence[telling]
-        return cls(terms, FactorizationMachine.fit(*terms.members(hashes[features], offsets), *counts, sparsity, rank))
+        size, positives = examples.selectExpr("count(*)", "sum(toxic)").first()
+        space, hashes, toxic, counts = _count_terms(examples, slots)
+        if not size:
+            return cls(KeyTable(hashes), FactorizationMachine(0.0, np.zeros(0), np.zeros((0, rank))), space)
+
+        # What chance adds to a term's gradient grows with the root of its count, and so do the penalties.
+        noise, prior = np.sqrt(counts), (positives + 0.5) / (size + 1)
+        evidence = np.maximum(_evidence(toxic, counts) - _CHANCE_EVIDENCE, 1 / noise)
+        sparsity, pair_sparsity = _SPARSITY / evidence, 2 + noise / 2
+        # Rare terms start near zero, or the thousands in a long text would drown its pairs.
+        spread = 0.05 * counts / (counts + 20)
+        tasks = int(np.clip(counts.sum() // _HELD_TERMS, 1, docs.sparkSession.sparkContext.defaultParallelism))
+        cached = checkpointed(_number_terms(examples, KeyTable(hashes), space).repartition(tasks)).persist()
+        try:
+            restrict = _Sample(cached, counts, rank).restrict
+            fitted = FactorizationMachine.fit(restrict, prior, sparsity, pair_sparsity, spread, rank)
+        finally:
+            cached.unpersist()
+        used = (fitted.weights != 0) | fitted.factors.any(axis=1)
+        machine = FactorizationMachine(fitted.bias, fitted.weights[used], fitted.factors[used])
+        return cls(KeyTable(hashes[used]), machine, space)
 
     def score(self, text: Column) -> Column:
         """The chance that a text is toxic. One without any known term, such as an empty one, gets the bias alone."""
-        terms, machine = self.terms, self.machine
+        terms, machine, space = self.terms, self.machine, self.space
 
         @F.arrow_udf("double")
         def toxicity(column: pa.Array) -> pa.Array:
             parts = chunks([pa.record_batch({"text": column.fill_null("")})])
-            scores = [machine.probabilities(*terms.members(*hashed_terms(part["text"]))) for part in parts]
+            hashed = (hashed_terms(part["text"]) for part in parts)
+            scores = [machine.probabilities(*terms.members(hashes % space, offsets)) for hashes, offsets in hashed]
             return pa.array(np.concatenate([[], *scores]))
 
         return toxicity(text)
@@ -100,53 +114,75 @@ def _hash_texts(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(hash_chunks, "terms ARRAY<BIGINT>, toxic INT")
 
 
-def _shortlist(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that are most surely more frequent in toxic texts or most common there, and how sure the first is.
+def _count_terms(examples: DataFrame, slots: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The size of the hash space, the hashes in order, and how often each stands in toxic texts and in all."""
+    counts, space = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term"), 1 << TERM_BITS
+    counts = materialize(counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")), "toxicity-terms")
+    if counts.count() > slots:
+        counts, space = counts.groupBy((F.col("term") % slots).alias("term")).sum("toxic", "n"), slots
+    return space, *(column.to_numpy() for column in counts.toArrow().sort_by("term").columns)
+
+
+def _evidence(toxic: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The likelihood-ratio statistic for each term's being more frequent in toxic texts.
 
     A term is expected in each class by that class's share of all terms, so that long texts don't mislead.
     """
-    sizes = examples.selectExpr("toxic", "size(terms) AS size")
-    share = sizes.selectExpr("try_divide(sum(toxic * size), sum(size))").first()[0] or 0.0
-    counts = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-    toxic, n = F.col("toxic"), F.col("n")
-    cells = ((toxic, n * share), (n - toxic, n * (1 - share)))
-    evidence = 2 * sum(F.coalesce(seen * F.log(F.try_divide(seen, due)), F.lit(0)) for seen, due in cells)
-    rated = counts.where("toxic > 0").withColumn("evidence", F.when(toxic > n * share, evidence).otherwise(0))
-    rated, common = materialize(rated, "toxicity-terms"), int(limit * _COMMON_SHARE)
-    listed = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").take(limit - common)
-    found = {row.term: row.evidence for row in listed + rated.orderBy(F.desc("toxic"), "term").take(common)}
-    return np.array(list(found), np.int64), np.array(list(found.values()), np.float64)
-
-
-def _pair_evidence(
-    features: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, totals: np.ndarray, tested: np.ndarray, size: int
-) -> np.ndarray:
-    """How surely each ``tested`` feature has a partner with which texts are more often toxic than with either alone.
-
-    What the best of so many pairs would reach by chance is taken off.
-    """
-    alone, together = np.zeros((2, size)), np.zeros((2, len(tested), size))
-    for first in range(0, len(totals), _HELD_EXAMPLES):
-        bounds = offsets[first : first + _HELD_EXAMPLES + 1]
-        present = np.zeros((len(bounds) - 1, size), np.float32)
-        present[np.repeat(np.arange(len(present)), np.diff(bounds)), features[bounds[0] : bounds[-1]]] = 1
-        for label, counts in enumerate((totals - toxic, toxic)):
-            counts = counts[first : first + _HELD_EXAMPLES].astype(np.float32)
-            alone[label] += counts @ present
-            together[label] += (present[:, tested].T * counts) @ present
-    rates = alone[1] / alone.sum(axis=0).clip(1)
-    usual = np.maximum(rates[tested, None], rates)
-    due = together.sum(axis=0) * [1 - usual, usual]
-    evidence = 2 * (together * np.log(together.clip(1e-9) / due.clip(1e-9))).sum(axis=0) * (together[1] > due[1])
-    return evidence.max(axis=1, initial=0) - 2 * np.log1p(evidence.size)
-
-
-def _reduce(examples: DataFrame, terms: KeyTable) -> DataFrame:
-    def keep_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    share = toxic.sum() / max(counts.sum(), 1)
+    cells = ((toxic, counts * share), (counts - toxic, counts * (1 - share)))
+    return 2 * sum(seen * np.log(seen.clip(1e-9) / due.clip(1e-9)) for seen, due in cells) * (toxic > counts * share)
+
+
+def _number_terms(examples: DataFrame, terms: KeyTable, space: int) -> DataFrame:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in split_batch(batch, batch["terms"].value_lengths().to_numpy(), _HELD_TERMS):
-                features, offsets = terms.members(*flattened(part["terms"]))
-                yield pa.record_batch({"features": list_array(features.astype("i4"), offsets), "toxic": part["toxic"]})
-
-    return examples.mapInArrow(keep_known, "features ARRAY<INT>, toxic INT")
+                hashes, offsets = flattened(part["terms"])
+                labels, seeds = part["toxic"].to_numpy(), part["seed"].to_numpy()
+                yield Examples(terms.find(hashes % space), offsets, labels, seeds).rows()
+
+    seeded = examples.withColumn("seed", F.xxhash64("terms", "toxic"))
+    return seeded.mapInArrow(number, "features BINARY, label INT, seed BIGINT")
+
+
+class _Sample:
+    """Cached examples whose terms stand ``counts`` times. Their sums are the same wherever they are formed."""
+
+    def __init__(self, examples: DataFrame, counts: np.ndarray, rank: int):
+        self._examples, self._counts = examples, counts
+        self._lines = [f"line_{line}" for line in range(1 + rank)]
+        self._whole = Examples.read(examples.toArrow()) if counts.sum() <= LOCAL_TERMS else None
+
+    def restrict(self, wanted: np.ndarray) -> Total:
+        """Sums over all examples, as they are with only the ``wanted`` terms."""
+
+        def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (part.restricted(wanted).rows() for part in Examples.in_parts(batches, _HELD_TERMS))
+
+        if self._counts[wanted].sum() > LOCAL_TERMS:
+            return partial(self._total, wanted)
+        if self._whole:
+            fetched = self._whole.restricted(wanted)
+        else:
+            fetched = Examples.read(self._examples.mapInArrow(narrow, self._examples.schema).toArrow())
+        return lambda measure: measure(fetched)
+
+    def _total(self, wanted: np.ndarray, measure: Callable[[Examples], np.ndarray]) -> np.ndarray:
+        # Unlike a large closure, a broadcast can be released as soon as its step is done.
+        sent = self._examples.sparkSession.sparkContext.broadcast(cloudpickle.dumps((wanted, measure)))
+        lines, size = self._lines, np.count_nonzero(wanted) + 1
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (wanted, measure), sums = cloudpickle.loads(sent.value), np.zeros((len(lines), size), np.float32)
+            for part in Examples.in_parts(batches, _HELD_TERMS):
+                sums += measure(part.restricted(wanted))
+            places = np.flatnonzero(sums.any(axis=0))
+            yield pa.record_batch([places.astype("i4"), *sums.take(places, axis=1)], ["place", *lines])
+
+        schema = ", ".join(["place INT", *(f"{line} FLOAT" for line in lines)])
+        try:
+            subtotals = self._examples.mapInArrow(add, schema).toArrow()
+        finally:
+            sent.destroy()
+        places = subtotals["place"].to_numpy().astype(np.intp)
+        return np.float32([np.bincount(places, subtotals[line].to_numpy(), size) for line in lines])

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from reelmill.llm import toxicity
 from reelmill.llm.kernels.factorization import FactorizationMachine
 from reelmill.llm.toxicity import ToxicityModel
 from tests.llm.corpora import ODD_TEXTS, numbered, prose
@@ -35,6 +36,32 @@ def test_held_out_pairs_are_told_from_their_words(documents, model):
     assert sorted(rows_of(model.transform(documents(rows[1000:])).drop("score"))) == labels[1000:]
 
 
+def test_sixty_groups_that_count_only_in_pairs_are_learned_among_common_words(documents, table):
+    # Each group is insulted by one of two words and stands as often beside the other. All fillers are more common.
+    cases = [(key, key % 60, key // 60 % 2) for key in range(3600)]
+    rows = [(key, f"{prose(key, 60, 600)} {('smelly', 'mouldy')[word]} {group:02}folk") for key, group, word in cases]
+    labels = [(key, int(group % 2 == word)) for key, group, word in cases]
+    fitted = ToxicityModel.fit(documents(rows), table(LABELS, labels[:3000]))
+    assert sorted(rows_of(fitted.transform(documents(rows[3000:])).drop("score"))) == labels[3000:]
+
+
+def test_a_thousand_words_that_count_alone_are_learned(documents, table):
+    rows = [(key, f"{key % 4000:04}ish {prose(key, 3, 50)}") for key in range(28_000)]
+    fitted = ToxicityModel.fit(documents(rows), table(LABELS, [(key, int(key % 4 == 0)) for key, _ in rows]))
+    scored = fitted.transform(documents([(key, f"{key:04}ish") for key in range(4000)]))
+    assert sorted(rows_of(scored.drop("score"))) == [(key, int(key % 4 == 0)) for key in range(4000)]
+
+
+def test_tasks_sum_the_same_gradients_as_one_process(documents, table, model, monkeypatch):
+    monkeypatch.setattr(toxicity, "LOCAL_TERMS", 50_000)
+    monkeypatch.setattr(toxicity, "_HELD_TERMS", 10_000)
+    rows, labels = labelled_corpus(1000)
+    spread = ToxicityModel.fit(documents(rows), table(LABELS, labels))
+    assert np.array_equal(spread.terms.keys, model.terms.keys)
+    assert np.array_equal(spread.machine.weights, model.machine.weights)
+    assert np.array_equal(spread.machine.factors, model.machine.factors)
+
+
 def test_case_punctuation_endings_and_length_hide_nothing(documents, model):
     texts = ["NINCOMPOOP", "“nincompoop”", "you—nincompoops", f"{prose(1, 20_000, vocabulary=200)} nincompoop"]
     assert model.transform(documents(numbered(texts))).where("predicted = 1").count() == len(texts)
@@ -50,7 +77,12 @@ def test_odd_rows_are_scored_and_kept_whole(documents, model):
 
 def test_the_sample_and_the_terms_are_bounded(documents, table):
     rows, labels = labelled_corpus(600)
-    assert len(ToxicityModel.fit(documents(rows), table(LABELS, labels), max_terms=3).terms) == 3
+    shared = ToxicityModel.fit(documents(rows), table(LABELS, labels), slots=3001)
+    assert shared.space == 3001 and shared.terms.keys.max() < 3001
+    # Three terms to a slot blur the scores, but no term goes without one.
+    scored = shared.transform(documents(list(enumerate(["nincompoop", "smelly trolls", "smelly", "trolls", "fine"]))))
+    insult, pair, *harmless = (row.score for row in sorted(scored.collect()))
+    assert insult >= toxicity.THRESHOLD and pair > 0.5 > max(harmless)
     assert len(ToxicityModel.fit(documents(rows), table(LABELS, labels), max_examples=2).terms) == 0
 
 
