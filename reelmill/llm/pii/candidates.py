@@ -11,6 +11,9 @@ from reelmill.llm.pii.sqltext import let, literal, running
 # A match carries up to so many characters from before and after it.
 CONTEXT_BEFORE, CONTEXT_AFTER = 32, 12
 
+# Context is read from pieces of this length, since finding a position in the whole text means scanning up to it.
+_PIECE = 256
+
 
 class Pattern(NamedTuple):
     """A regular expression, and a condition on its match ``value`` without which the match is dropped."""
@@ -73,16 +76,23 @@ def matches(patterns: dict[str, Pattern]) -> str:
     Positions are in code points, from zero, and ``end`` is exclusive. The row must also have ``has_digit``.
     """
     each = (f"if({_NEEDS.get(kind, 'has_digit')}, {_located(kind, *rule)}, array())" for kind, rule in patterns.items())
-    return f"concat({', '.join(each)})"
+    before = _window(f"greatest(hit.start - {CONTEXT_BEFORE}, 0)", f"least(hit.start, {CONTEXT_BEFORE})")
+    fields = ", ".join(f"hit.{field} AS {field}" for field in ("start", "end", "kind", "value"))
+    match = f"struct({fields}, {before} AS before, {_window('hit.end', str(CONTEXT_AFTER))} AS after)"
+    framed = let("pieces", f"regexp_extract_all(text, '(?s).{{1,{_PIECE}}}+', 0)", f"transform(hits, hit -> {match})")
+    return let("hits", f"concat({', '.join(each)})", f"if(size(hits) > 0, {framed}, array())")
+
+
+def _window(start: str, length: str) -> str:
+    """So many characters from ``start`` on, of the text that is cut into ``pieces``."""
+    own, following = (f"get(pieces, int({start} DIV {_PIECE}) + {step})" for step in (0, 1))
+    return f"substr(concat_ws('', {own}, {following}), {start} % {_PIECE} + 1, {length})"
 
 
 def _located(kind: str, regex: str, condition: str) -> str:
     """Spark tells no positions of matches, so they are summed from the lengths of the matches and the gaps."""
     ends = running("transform(found, (value, i) -> length(gaps[i]) + length(value))", "{} + {}".format)
-    match = (
-        f"struct(ends[i] - length(value) AS start, ends[i] AS end, '{kind}' AS kind, value AS value, "
-        f"substr(gaps[i], -{CONTEXT_BEFORE}) AS before, substr(gaps[i + 1], 1, {CONTEXT_AFTER}) AS after)"
-    )
+    match = f"struct(ends[i] - length(value) AS start, ends[i] AS end, '{kind}' AS kind, value AS value)"
     checked = f"filter(transform(found, (value, i) -> if({condition}, {match}, NULL)), match -> match IS NOT NULL)"
     placed = let("gaps", f"split(text, {literal(regex)})", let("ends", ends, checked))
     return let("found", f"regexp_extract_all(text, {literal(regex)}, 0)", f"if(size(found) > 0, {placed}, array())")
