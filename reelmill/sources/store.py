@@ -12,7 +12,7 @@ import math
 import re
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from itertools import zip_longest
@@ -30,6 +30,8 @@ MAX_PARTS = 16
 # The levels of a partition's path, such as ``_user_id=7/``, just above a file.
 _PARTITION = re.compile(r"/((?:_\w+=\w+/)+)[^/]+$")
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class TableStore:
     """The tables under ``root``, as of the last finished commit. ``notes`` says what they contain so far."""
@@ -107,19 +109,13 @@ class TableStore:
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
         """Insert ``rows``, replacing stored rows with the same key. Keys must be unique and not null."""
-        self._require_commit()
-        if table not in self:
-            return self.replace(table, rows, key, partition_by)
-        written = self._write(table, rows)
-        if crowded := {partition for partition, depth in self._depths(table).items() if depth > MAX_PARTS}:
-            merged, parts = self._current(table, crowded), self._tables[table]["parts"]
-            self._tables[table]["parts"] = {part: left for part in parts if (left := sorted({*parts[part]} - crowded))}
-            self._write(table, merged)
-        return written
+        return self._add(table, rows, key, partition_by)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to a table without a key."""
-        return self.upsert(table, rows, (), partition_by)
+    def append(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), combine: Combine | None = None
+    ) -> DataFrame:
+        """Add ``rows`` to a table without a key. ``combine`` may add up the rows of partitions that are rewritten."""
+        return self._add(table, rows, (), partition_by, combine)
 
     def remove_replaced(self) -> None:
         """Remove the folders that this object wrote and that the last commit no longer uses. Earlier reads go stale."""
@@ -133,6 +129,24 @@ class TableStore:
         if not self._committing:
             raise RuntimeError("write to a store inside 'with store.commit():'")
 
+    def _add(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        partition_by: Sequence[str],
+        combine: Combine | None = None,
+    ) -> DataFrame:
+        self._require_commit()
+        if table not in self:
+            return self.replace(table, rows, key, partition_by)
+        written = self._write(table, rows)
+        if crowded := {partition for partition, depth in self._depths(table).items() if depth > MAX_PARTS}:
+            merged, parts = self._current(table, crowded), self._tables[table]["parts"]
+            self._tables[table]["parts"] = {part: left for part in parts if (left := sorted({*parts[part]} - crowded))}
+            self._write(table, combine(merged) if combine else merged)
+        return written
+
     def _new_part(self, folder: str) -> str:
         self._written.add(part := f"{folder}/{self._journal.length + 1:06d}-{uuid.uuid4().hex[:8]}")
         return part

@@ -45,20 +45,26 @@ def maintain_monthly_charts(
     """Keep each month's ``k`` most popular movies in table ``charts``.
 
     A poor rating can push a movie out in favour of one that the batch never mentions. So each month that
-    a batch touches is ranked again from all its movies' scores, which table ``monthly_scores`` holds.
+    a batch touches is ranked again from all its movies. Table ``monthly_scores`` holds what each batch added to
+    their ``n`` and ``total``. It is the only state, so a batch is summed in bulk, without a lookup per movie.
     """
-    month = F.expr("substring_index(string(date(rated_at)), '-', 2)")
-    dated = rankings.usable_ratings(ratings).dropna(subset="rated_at").withColumn("month", month)
-    scores = rankings.with_scores(rankings.rating_totals(dated, by=["month"]))
-
-    def revise(store: TableStore, changed: DataFrame) -> None:
-        changed = store.upsert("monthly_scores", changed, ["month", "movie_id"], ["month"])
-        months = materialize_summary(changed.select("month").distinct(), "months")
-        touched = store.lookup("monthly_scores", sized(months))
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("month", "movie_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+    def revise(store: TableStore, batch: DataFrame) -> None:
+        # Writing a date as text costs more than summing a rating, so it waits for the totals.
+        month = F.expr("substring_index(string(month), '-', 2)")
+        added = rankings.rating_totals(batch, by=["month"]).withColumn("month", month)
+        added = store.append("monthly_scores", added, ["month"], add_up)
+        months = materialize_summary(added.select("month").distinct(), "months")
+        scores = rankings.with_scores(add_up(store.lookup("monthly_scores", sized(months))))
+        touched = scores.selectExpr("month", "movie_id", "n", "popularity AS score")
         store.upsert("charts", top_per_group(touched, ["month"], rankings.best_first(), k), ["month", "rank"])
 
-    changes = scores.selectExpr("month", "movie_id", "n", "popularity AS score")
-    return commit_batches(changes, root, revise, "update", trigger)
+    dated = rankings.usable_ratings(ratings).dropna(subset="rated_at")
+    monthly = dated.selectExpr("trunc(date(rated_at), 'month') AS month", "movie_id", "rating")
+    return commit_batches(monthly, root, revise, "append", trigger)
 
 
 def maintain_partners(ratings: DataFrame, root: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:

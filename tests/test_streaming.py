@@ -143,6 +143,19 @@ def test_a_late_rating_rewrites_only_its_months_partition(spark, table, tmp_path
     assert_rows(TableStore(spark, str(root)).read("charts").where("n > 1").select("month", "n"), [("2020-05", 2)])
 
 
+def test_monthly_totals_are_kept_once_and_added_up_when_crowded(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelmill.sources.store.MAX_PARTS", 2)
+    inbox, root, day = str(tmp_path / "inbox"), str(tmp_path / "job"), datetime(2020, 5, 9)
+    for movie, rating in ((1, 5.0), (2, 4.5), (1, 0.5)):
+        table(SCHEMAS["ratings"], [(1, movie, rating, day)]).coalesce(1).write.parquet(inbox, "append")
+    query = ratings.maintain_monthly_charts(arriving_files(spark, inbox, SCHEMAS["ratings"], 1), root, k=1)
+    query.awaitTermination()
+    store = TableStore(spark, root)
+    assert not query.lastProgress.stateOperators
+    assert_rows(store.read("monthly_scores"), [("2020-05", 1, 2, 5.5), ("2020-05", 2, 1, 4.5)])
+    assert_rows(store.read("charts").select("month", "rank", "movie_id"), [("2020-05", 1, 2)])
+
+
 def test_value_scoring_keeps_its_first_model(spark, small_tables, run_with_restart):
     examples = inputs.numeric_examples(spark, small_tables)
     offered = iter([examples, examples.withColumn("label", -examples.label)])
