@@ -10,6 +10,28 @@ _NEAR_TIE = 1e-12
 # A distance below this share of the point's squared offset from the origin has lost too many digits in the product.
 _CANCELLED = 1e-6
 
+# A centre is ruled out for a block only if it trails another by this share of the squared distances involved.
+_CLEARLY_BEHIND = 1e-9
+
+
+def neighbourhoods(x: np.ndarray, size: int) -> list[np.ndarray]:
+    """The numbers of the points ``x`` in groups of up to ``size`` that lie close together.
+
+    A group is cut across the dimension in which it varies most, at the mean, unless that would part off too few.
+    """
+    pending, groups = [np.arange(x.shape[1])], []
+    while pending:
+        group = pending.pop()
+        if len(group) <= size:
+            groups.append(group)
+            continue
+        own, fewest = x.take(group, axis=1), max(1, size // 3, len(group) // 16)
+        with np.errstate(all="ignore"):
+            line = own[own.var(axis=1).argmax()]
+            cut = np.clip(np.count_nonzero(line < line.mean()), fewest, len(group) - fewest)
+        pending += np.split(group[line.argpartition(cut)], [cut])
+    return groups
+
 
 class PointBlock:
     """Points ``x``, a line per dimension, with 64 random bits ``keys`` for each."""
@@ -17,6 +39,12 @@ class PointBlock:
     def __init__(self, x: np.ndarray, keys: np.ndarray):
         self.x, self.keys = x, keys.view(np.uint64)
 
+    @classmethod
+    def parts(cls, x: np.ndarray, keys: np.ndarray, part: np.ndarray | None = None) -> Iterator["PointBlock"]:
+        """The points as one block, or as one for each run of equal numbers in ``part``."""
+        cuts = [] if part is None else np.flatnonzero(np.diff(part)) + 1
+        return map(cls, map(np.ascontiguousarray, np.split(x, cuts, axis=1)), np.split(keys, cuts))
+
     def distances(self, models: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each set of centres: the squared distances, a line per centre; the least; and how far rounding reaches.
 
@@ -62,11 +90,40 @@ class PointBlock:
         """A line per centre of all models: its points' coordinate sums, their number and their cost."""
         summed = np.ones((len(self.keys), len(self.x) + 2))
         summed[:, :-2] = self.x.T
-        parts = []
-        for marks, least in self.nearest(models, exact):
+        stacked, contenders = np.vstack(models), self.contenders(models)
+        sums, contested = np.zeros((len(stacked), summed.shape[1])), [own for own in contenders if len(own) > 1]
+        if alone := [own[0] for own in contenders if len(own) == 1]:
+            sums[alone, :-1], sums[alone, -1] = summed[:, :-1].sum(axis=0), self._whole_costs(stacked[alone])
+        for own, (marks, least) in zip(contested, self.nearest([stacked[own] for own in contested], exact)):
             summed[:, -1] = least
-            parts.append(marks @ summed)
-        return np.vstack(parts)
+            sums[own] = marks @ summed
+        return sums
+
+    def contenders(self, models: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """For each set of centres, those that may be nearest to some point, numbered through all sets.
+
+        A centre is out if the one nearest to the middle of the points' bounding box beats it all over the box
+        (Kanungo et al., 2002), and by more than rounding could explain. A single set doesn't repay that test.
+        """
+        if len(models) == 1:
+            return [np.arange(len(models[0]))]
+        stacked, sizes = np.vstack(models), np.array([len(centres) for centres in models])
+        low, starts = self.x.min(axis=1), sizes.cumsum() - sizes
+        half = (self.x.max(axis=1) - low) / 2
+        to_middle = ((stacked - low - half) ** 2).sum(axis=1)
+        is_least = to_middle == np.minimum.reduceat(to_middle, starts).repeat(sizes)
+        places = np.where(is_least, np.arange(len(stacked)), starts.repeat(sizes))
+        leaders = np.maximum.reduceat(places, starts).repeat(sizes)
+        behind = to_middle - to_middle[leaders] - 2 * np.abs(stacked - stacked[leaders]) @ half
+        kept = np.flatnonzero(~(behind > _CLEARLY_BEHIND * (to_middle + half @ half)))
+        return np.split(kept, np.searchsorted(kept, starts[1:]))
+
+    def _whole_costs(self, centres: np.ndarray) -> np.ndarray:
+        """The cost of each centre if it gets all points, from their scatter around their mean."""
+        offsets = self.x - self.x[:, :1]
+        mean = offsets.mean(axis=1)
+        scatter = ((offsets - mean[:, None]) ** 2).sum()
+        return scatter + len(self.keys) * ((centres - self.x[:, 0] - mean) ** 2).sum(axis=1)
 
     def costs_and_moves(self, history: Sequence[np.ndarray]) -> np.ndarray:
         """A line per set of centres: the cost, and how many points changed cluster since the set before."""
@@ -86,9 +143,7 @@ class PointBlock:
     ) -> np.ndarray:
         """For each set of centres the points' summed silhouettes, given the figures of its clusters."""
         sums, points = [], np.arange(len(self.keys))
-        assigned = self.nearest(models, exact=False)
-        for (marks, _), (reach, *_), size, variance in zip(assigned, self.distances(means), sizes, variances):
-            own = (np.arange(len(marks), dtype=float) @ marks).astype(int)
+        for own, (reach, *_), size, variance in zip(self._clusters(models), self.distances(means), sizes, variances):
             reach += np.where(size > 0, variance, np.inf)[:, None]
             inside = np.maximum(reach[own, points], 0) * (size / (size - 1.0))[own]
             reach[own, points] = np.inf
@@ -97,6 +152,14 @@ class PointBlock:
             sums.append(np.nansum((outside - inside) / np.maximum(inside, outside)))
         return np.array(sums)
 
+    def _clusters(self, models: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each set of centres, the number of each point's nearest."""
+        stacked, contenders = np.vstack(models), self.contenders(models)
+        assigned = self.nearest([stacked[own] for own in contenders if len(own) > 1], exact=False)
+        for own, start in zip(contenders, np.cumsum([0.0, *map(len, models)])):
+            marks = next(assigned)[0] if len(own) > 1 else np.ones((1, len(self.keys)))
+            yield np.dot(own - start, marks).astype(int)
+
     def waiting_times(self, centres: np.ndarray, draw: int) -> np.ndarray:
         """Random times whose smallest pick points without replacement, by squared distance from ``centres``.
 

@@ -11,13 +11,17 @@ from pyspark.sql import Column, DataFrame
 from reelmill.functions.draws import DEFAULT_SEED, random_bits
 from reelmill.learning.blocks import Blocks
 from reelmill.learning.kernels.packing import Block
-from reelmill.learning.kernels.points import PointBlock
+from reelmill.learning.kernels.points import PointBlock, neighbourhoods
 
 # Small enough for a block's distances to a few dozen centres to stay in the processor's cache.
 BLOCK_POINTS = 2500
 
 _DISTANCES_PER_TASK = 500_000
 
+# From so many centres per pass on, tasks sort their points into neighbourhoods, so many coordinates at a time.
+_MANY_CENTRES = 1000
+_SORTED_COORDINATES = 1_000_000
+
 
 @dataclass(frozen=True)
 class PointSet:
@@ -33,7 +37,7 @@ class PointSet:
 
     def total(self, measure: Callable[[PointBlock], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """The sum over all blocks of an array of the given shape, in one pass."""
-        return self.blocks.total(lambda block: measure(PointBlock(**block)), shape)
+        return self.blocks.total(lambda block: sum(map(measure, PointBlock.parts(**block))), shape)
 
     def draw(self, size: int, away_from: np.ndarray, number: int) -> np.ndarray:
         """Up to ``size`` distinct points, drawn in proportion to their squared distance from ``away_from``.
@@ -45,8 +49,8 @@ class PointSet:
         def earliest(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
             kept = np.empty((0, dimensions + 1))
             with np.errstate(all="ignore"):
-                for block in blocks:
-                    timed = np.vstack([PointBlock(**block).waiting_times(away_from, number), block["x"]]).T
+                for part in (part for block in blocks for part in PointBlock.parts(**block)):
+                    timed = np.vstack([part.waiting_times(away_from, number), part.x]).T
                     kept = np.vstack([kept, timed[np.isfinite(timed[:, 0])]])
                     kept = kept[np.argsort(kept[:, 0])[:size]]
             yield pa.record_batch({"timed": pa.array(list(kept), pa.list_(pa.float64()))})
@@ -66,8 +70,19 @@ def point_set(
 ) -> Iterator[PointSet]:
     """Cache an array column of ``dimensions`` finite doubles for the length of a ``with`` statement.
 
-    Random draws depend on ``id_column`` and ``seed`` alone. ``centres_per_pass`` only helps to size tasks.
+    Random draws depend on ``id_column`` and ``seed`` alone. ``centres_per_pass`` only helps to size tasks, and tells
+    if it pays to put close points together, for which a pass can then skip the centres that are far away.
     """
+    largest = 2 * BLOCK_POINTS
+
+    def sort(block: Block) -> Block:
+        groups = neighbourhoods(block["x"], largest)
+        order, part = np.concatenate(groups), np.arange(len(groups), dtype=np.int32).repeat(list(map(len, groups)))
+        return {"x": block["x"].take(order, axis=1), "keys": block["keys"].take(order), "part": part}
+
+    block_rows, prepare = BLOCK_POINTS, dict
+    if centres_per_pass >= _MANY_CENTRES:
+        block_rows, prepare = max(BLOCK_POINTS, _SORTED_COORDINATES // dimensions), sort
     keyed = rows.select(point.alias("x"), random_bits(id_column, seed=seed, purpose="centres").alias("keys"))
-    with Blocks(keyed, max(BLOCK_POINTS, _DISTANCES_PER_TASK // centres_per_pass), BLOCK_POINTS) as blocks:
+    with Blocks(keyed, max(BLOCK_POINTS, _DISTANCES_PER_TASK // centres_per_pass), block_rows, prepare) as blocks:
         yield PointSet(blocks, dimensions)
