@@ -23,15 +23,17 @@ from reelmill.workspace import checkpointed, layout
 # Each block fills sums of the full size, however few its rows.
 BLOCK_ROWS = 50_000
 
-# The tasks' partial sums are fetched directly up to this many numbers in all; beyond it Spark adds them up.
-DIRECT_SUM_LIMIT = 16_000_000
+# A pass fetches at most this many numbers beyond its total. More partial sums than that are added on the executors.
+DIRECT_SUM_LIMIT = 100_000
+
+# They are added in slices, each of which holds about this many numbers from all tasks together.
+_NUMBERS_PER_SLICE = 1_000_000
 
 # Beyond the number of cores, a task gets at least this many times ``rows_per_task``.
 _AMPLE = 100
 
-_FAN_IN = 16
 _CHANGES_PER_CHECKPOINT = 5
-_SUBTOTALS = StructType().add("task", LongType()).add("subtotal", BinaryType())
+_SUBTOTALS = StructType().add("task", LongType()).add("start", LongType()).add("subtotal", BinaryType())
 
 
 class Prepickled:
@@ -108,23 +110,30 @@ class Blocks:
     ) -> np.ndarray:
         """The sum over all blocks of an array of the given shape, in one pass.
 
-        The order of addition is fixed, so equal terms give a sum that is equal to the last bit.
+        The order of addition is fixed, so equal terms give a sum that is equal to the last bit. What is fetched
+        is bounded by the shape, however many rows and tasks there are.
         """
         size = math.prod(shape)
         if not (self.count and size):
             return np.zeros(shape)
 
-        def add_neighbours(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-            subtotal = add_cells(group.sort_by("task")["subtotal"], size)
-            return pa.table({"task": [key[0].as_py()], "subtotal": [sparse_cell(subtotal)]})
-
-        subtotals, tasks = self.scan(partial(_add_blocks, measure, shape), _SUBTOTALS, needs), self._tasks
-        while tasks > 1 and tasks * size > DIRECT_SUM_LIMIT:
-            neighbours = subtotals.selectExpr("*", f"task DIV {_FAN_IN} AS team").groupBy("team")
-            subtotals, tasks = neighbours.applyInArrow(add_neighbours, _SUBTOTALS), math.ceil(tasks / _FAN_IN)
-        total = add_cells(subtotals.toArrow()["subtotal"], size).reshape(shape)
+        width = max(1, _NUMBERS_PER_SLICE // self._tasks)
+
+        def add_slice(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+            start = key[0].as_py()
+            sums = add_cells(group.sort_by("task")["subtotal"], min(width, size - start))
+            return pa.table({"task": [0], "start": [start], "subtotal": [sparse_cell(sums)]})
+
+        subtotals = self.scan(partial(_add_blocks, measure, shape, width), _SUBTOTALS, needs)
+        if (self._tasks - 1) * size > DIRECT_SUM_LIMIT:
+            slices = subtotals.repartition(math.ceil(size / width), "start").groupBy("start")
+            subtotals = slices.applyInArrow(add_slice, _SUBTOTALS)
+        fetched, total = subtotals.toArrow(), np.empty(size)
+        for start in range(0, size, width):
+            cells = fetched["subtotal"].filter(fetched["start"].to_numpy() == start)
+            total[start : start + width] = add_cells(cells, min(width, size - start))
         self._release_superseded()
-        return total
+        return total.reshape(shape)
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by ``change(block)``. The next pass does the work, and fills the new cache."""

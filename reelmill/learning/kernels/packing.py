@@ -55,25 +55,31 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def add_blocks(
-    measure: Callable[[Block], np.ndarray], shape: tuple[int, ...], blocks: Iterable[Block]
+    measure: Callable[[Block], np.ndarray], shape: tuple[int, ...], width: int, blocks: Iterable[Block]
 ) -> Iterator[pa.RecordBatch]:
-    """One row with the number of the ``task`` and the ``subtotal`` of ``measure`` over its blocks."""
+    """This ``task``'s ``subtotal`` of ``measure`` over its blocks, as a row per ``width`` numbers from a ``start``."""
     subtotal = np.zeros(shape)
     with np.errstate(all="ignore"):
         for block in blocks:
             subtotal += measure(block)
-    yield pa.record_batch({"task": [TaskContext.get().partitionId()], "subtotal": [sparse_cell(subtotal)]})
+    task, starts = TaskContext.get().partitionId(), list(range(0, subtotal.size, width))
+    cells = [sparse_cell(subtotal.ravel()[start : start + width]) for start in starts]
+    yield pa.record_batch({"task": [task] * len(starts), "start": starts, "subtotal": cells})
 
 
 def sparse_cell(sums: np.ndarray) -> bytes:
-    """An array of doubles as those that aren't zero, followed by a bit for each that tells if it is among them."""
-    filled = sums.ravel() != 0
-    return sums.compress(filled).tobytes() + np.packbits(filled).tobytes()
+    """A line of doubles without its zeros: small counts in two bytes, the others in eight, and bits for the places."""
+    with np.errstate(invalid="ignore"):
+        counts = sums.astype(np.uint16)
+    wide = counts != sums
+    kinds = (counts, (counts > 0) & ~wide), (sums, wide)
+    return pickle.dumps([(values.compress(filled), np.packbits(filled)) for values, filled in kinds], protocol=5)
 
 
 def add_cells(cells: pa.ChunkedArray, size: int) -> np.ndarray:
     """The sum, in the given order, of arrays of this ``size`` that :func:`sparse_cell` has stored."""
-    total, flags = np.zeros(size), -(-size // 8)
-    for cell in (np.frombuffer(cell.as_buffer(), np.uint8) for cell in cells):
-        total[np.flatnonzero(np.unpackbits(cell[-flags:]).view(bool))] += cell[:-flags].view(np.float64)
+    total = np.zeros(size)
+    for cell in cells:
+        for values, filled in pickle.loads(cell.as_buffer()):
+            total[np.flatnonzero(np.unpackbits(filled).view(bool))] += values
     return total

@@ -76,3 +76,17 @@ def as_if_large(configure, monkeypatch):
     configure(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     )
+
+
+@pytest.fixture
+def fetched_bytes(spark, monkeypatch):
+    """The size of each Arrow table that is fetched from Spark during one test."""
+    frame, sizes = type(spark.range(0)), []
+    fetch = frame.toArrow
+
+    def measured(rows):
+        sizes.append((fetched := fetch(rows)).nbytes)
+        return fetched
+
+    monkeypatch.setattr(frame, "toArrow", measured)
+    return sizes

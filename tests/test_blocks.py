@@ -27,6 +27,20 @@ def test_many_subtotals_are_added_on_the_cluster(spark, monkeypatch):
         assert _sum(blocks) == 499_500
 
 
+def test_what_a_pass_fetches_does_not_grow_with_the_tasks(spark, fetched_bytes):
+    line = np.random.default_rng(0).random(150_000)
+    with Blocks(spark.range(0, 1200, numPartitions=12), rows_per_task=1) as blocks:
+        total = blocks.total(lambda block: line * block["id"][-1], line.shape)
+    assert np.array_equal(total, sum(line * last for last in range(99, 1200, 100)))
+    assert sum(fetched_bytes) < 1.1 * line.nbytes
+
+
+def test_counts_and_odd_numbers_arrive_unchanged(spark):
+    line = np.array([0, 1, 65_535, 65_536, 65_537, -1, 0.5, 1.5, 1e300, np.inf, -np.inf, np.nan])
+    with Blocks(spark.range(0, 1, numPartitions=1), rows_per_task=1) as blocks:
+        assert np.array_equal(blocks.total(lambda _: line, line.shape), line, equal_nan=True)
+
+
 def test_updates_survive_the_loss_of_the_cache(spark):
     with Blocks(spark.range(10), rows_per_task=10) as blocks:
         for step in range(1, 4):
