@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelmill.learning.trees import deep, regressors
+from reelmill.learning.trees import boosting, deep, regressors
 from reelmill.sources.tables import MEASURES
 
 
@@ -23,3 +23,8 @@ def growth(spark, fetched_bytes):
 def test_the_tree_search(growth, monkeypatch):
     monkeypatch.setattr(deep, "_ROWS_PER_TASK", 10)
     assert growth(lambda rows: regressors.tune_tree(rows, MEASURES, depths=[7], bin_limits=[100])) < 1.2
+
+
+def test_the_boosting_search(growth, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROWS_PER_TASK", 10)
+    assert growth(lambda rows: boosting.tune_boosted(rows, MEASURES, depths=[8], tree_counts=[1])) < 1.2
