@@ -14,6 +14,8 @@ from reelmill.llm.kernels.text import split_batch
 _GRAIN = 2.0**-12
 # Nearly all features that are at zero stay there, so those take a step only once in so many.
 _SWEEP = 10
+# So many features are moved at once, which keeps a step's temporary arrays small.
+_MOVED_AT_ONCE = 1 << 14
 
 
 @dataclass
@@ -67,6 +69,25 @@ class Examples:
 Total = Callable[[Callable[[Examples], np.ndarray]], np.ndarray]
 
 
+def add_slopes(parts: Iterable[np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """The sum of the slopes of some ``parts`` of the examples, of which only one is held at a time."""
+    total = np.zeros(shape)
+    for part in parts:
+        total += part
+    return total.astype(np.float32)
+
+
+def pack_slopes(slopes: np.ndarray) -> bytes:
+    """Compressed feature by feature, since most have zeros or the very numbers of the one example they stand in."""
+    return pa.compress(slopes.T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_slopes(packed: bytes, shape: tuple[int, int]) -> np.ndarray:
+    """The inverse of :func:`pack_slopes`."""
+    plain = pa.decompress(packed, 4 * shape[0] * shape[1], "zstd", asbytes=True)
+    return np.frombuffer(plain, np.float32).reshape(shape, order="F")
+
+
 @dataclass
 class FactorizationMachine:
     """The log-odds are a bias, a weight for each feature, and the inner product of the factors of each pair."""
@@ -120,25 +141,38 @@ class FactorizationMachine:
         """
         size, speeds = len(sparsity), np.float32([0.3, *[0.05] * rank])[:, None]
         state = np.zeros((3, 1 + rank, size + 1), np.float32)
-        state[0, 1:, :-1] = np.random.default_rng(0).normal(0, spread, (rank, size))
+        random = np.random.default_rng(0)
+        for line in state[0, 1:, :-1]:
+            line[:] = random.normal(0, spread, size)
         state[0, 0, -1] = np.log(prior / (1 - prior))
         penalties = np.float32([sparsity, pair_sparsity])
 
         def advance(step: int, total: Total, state: np.ndarray, penalties: np.ndarray) -> None:
-            parameters, momentum, squares = state
-            weights, factors = parameters[0, :-1], parameters[1:, :-1]
-            machine = cls(parameters[0, -1], weights, factors.copy().T)
+            weights, factors = state[0, 0, :-1], state[0, 1:, :-1]
+            machine = cls(state[0, 0, -1], weights, factors.copy().T)
             gradient = total(lambda examples: machine.slopes(examples.thinned(dropout, step)))
-            gradient[1:, :-1] += (shrinkage - gradient[0, :-1]) * factors
             gradient[1:, -1] = 0
+            descend(step, gradient[:, -1:], *state[:, :, -1:])
+            for start in range(0, len(weights), _MOVED_AT_ONCE):
+                some = slice(start, min(start + _MOVED_AT_ONCE, len(weights)))
+                move(step, gradient[:, some], state[:, :, some], penalties[:, some])
+
+        def move(step: int, gradient: np.ndarray, state: np.ndarray, penalties: np.ndarray) -> None:
+            weights, factors = state[0, 0], state[0, 1:]
+            gradient[1:] += (shrinkage - gradient[0]) * factors
+            rates = descend(step, gradient, *state)
+            weights -= weights.clip(-rates[0] * penalties[0], rates[0] * penalties[0])
+            pull = min(1, 2 * step / steps) * penalties[1] / np.linalg.norm(factors, axis=0).clip(1e-12)
+            factors *= (1 - rates[1:] * pull).clip(0)
 
+        def descend(
+            step: int, gradient: np.ndarray, parameters: np.ndarray, momentum: np.ndarray, squares: np.ndarray
+        ) -> np.ndarray:
             momentum += 0.2 * (gradient - momentum)
             squares += max(0.05, 1 / step) * (gradient**2 - squares)
             rates = speeds * (1 - step / (steps + 1)) / (np.sqrt(squares) + 1)
             parameters -= rates * momentum
-            weights -= weights.clip(-rates[0, :-1] * penalties[0], rates[0, :-1] * penalties[0])
-            pull = min(1, 2 * step / steps) * penalties[1] / np.linalg.norm(factors, axis=0).clip(1e-12)
-            factors *= (1 - rates[1:, :-1] * pull).clip(0)
+            return rates
 
         whole = restrict(np.ones(size, bool))
         for first in range(1, steps + 1, _SWEEP):
@@ -149,4 +183,5 @@ class FactorizationMachine:
             for step in range(first + 1, min(first + _SWEEP, steps + 1)):
                 advance(step, total, part, own)
             state[:, :, columns] = part
+            del total, part, own
         return cls(float(state[0, 0, -1]), state[0, 0, :-1].astype(float), state[0, 1:, :-1].T.astype(float))

@@ -38,11 +38,12 @@ def _step(state: int, kind: int) -> tuple[int, bool]:
 
 
 def _code_point_classes() -> np.ndarray:
-    points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
-    characters = pa.array(list(points.tobytes().decode("utf-32-le")))
     classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
-    for kind, test in ((LETTER, pc.utf8_is_alpha), (NUMBER, pc.utf8_is_numeric)):
-        classes[points[test(characters).to_numpy(zero_copy_only=False)]] = kind
+    # A string for every code point at once would take a hundred times the room of the result.
+    for points in np.array_split(np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES), 64):
+        characters = pa.array(list(points.tobytes().decode("utf-32-le")))
+        for kind, test in ((LETTER, pc.utf8_is_alpha), (NUMBER, pc.utf8_is_numeric)):
+            classes[points[test(characters).to_numpy(zero_copy_only=False)]] = kind
     classes[_WHITE_SPACE] = WHITE
     return classes
 

@@ -7,6 +7,7 @@ Every term of the labelled texts has a weight and factors in the fit. The hashed
 whose tasks sum the gradients. Scoring is one pass without a shuffle.
 """
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,10 +17,18 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from reelmill.llm.corpus import boxed, texts, whole_text
 from reelmill.llm.kernels.arrays import KeyTable, flattened, list_array
-from reelmill.llm.kernels.factorization import Examples, FactorizationMachine, Total
+from reelmill.llm.kernels.factorization import (
+    Examples,
+    FactorizationMachine,
+    Total,
+    add_slopes,
+    pack_slopes,
+    unpack_slopes,
+)
 from reelmill.llm.kernels.terms import TERM_BITS, hashed_terms
 from reelmill.llm.kernels.text import chunks, split_batch
 from reelmill.workspace import checkpointed, materialize, sized
@@ -34,6 +43,9 @@ _CHANCE_EVIDENCE = 3.84
 # A term's weight is penalized by this over its statistic beyond chance, as in the adaptive lasso (Zou, 2006).
 _SPARSITY = 5.0
 _HELD_TERMS = 1 << 19
+_CLOSURE_BYTES = 1 << 18
+_PASSES_PER_CLEANUP = 8
+_SUBTOTALS = StructType().add("sums", BinaryType())
 
 
 @dataclass(frozen=True)
@@ -66,17 +78,12 @@ class ToxicityModel:
         if not size:
             return cls(KeyTable(hashes), FactorizationMachine(0.0, np.zeros(0), np.zeros((0, rank))), space)
 
-        # What chance adds to a term's gradient grows with the root of its count, and so do the penalties.
-        noise, prior = np.sqrt(counts), (positives + 0.5) / (size + 1)
-        evidence = np.maximum(_evidence(toxic, counts) - _CHANCE_EVIDENCE, 1 / noise)
-        sparsity, pair_sparsity = _SPARSITY / evidence, 2 + noise / 2
-        # Rare terms start near zero, or the thousands in a long text would drown its pairs.
-        spread = 0.05 * counts / (counts + 20)
+        prior = (positives + 0.5) / (size + 1)
         tasks = int(np.clip(counts.sum() // _HELD_TERMS, 1, docs.sparkSession.sparkContext.defaultParallelism))
         cached = checkpointed(_number_terms(examples, KeyTable(hashes), space).repartition(tasks)).persist()
         try:
             restrict = _Sample(cached, counts, rank).restrict
-            fitted = FactorizationMachine.fit(restrict, prior, sparsity, pair_sparsity, spread, rank)
+            fitted = FactorizationMachine.fit(restrict, prior, *_penalties_and_spread(toxic, counts), rank)
         finally:
             cached.unpersist()
         used = (fitted.weights != 0) | fitted.factors.any(axis=1)
@@ -123,6 +130,15 @@ def _count_terms(examples: DataFrame, slots: int) -> tuple[int, np.ndarray, np.n
     return space, *(column.to_numpy() for column in counts.toArrow().sort_by("term").columns)
 
 
+def _penalties_and_spread(toxic: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each term pays for its weight and for its factors, and how widely the latter start."""
+    # What chance adds to a term's gradient grows with the root of its count, and so do the penalties.
+    noise = np.sqrt(counts)
+    evidence = np.maximum(_evidence(toxic, counts) - _CHANCE_EVIDENCE, 1 / noise)
+    # Rare terms start near zero, or the thousands in a long text would drown its pairs.
+    return np.float32(_SPARSITY / evidence), np.float32(2 + noise / 2), 0.05 * counts / (counts + 20)
+
+
 def _evidence(toxic: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The likelihood-ratio statistic for each term's being more frequent in toxic texts.
 
@@ -146,12 +162,15 @@ def _number_terms(examples: DataFrame, terms: KeyTable, space: int) -> DataFrame
 
 
 class _Sample:
-    """Cached examples whose terms stand ``counts`` times. Their sums are the same wherever they are formed."""
+    """Cached examples whose terms stand ``counts`` times. Their sums are the same wherever they are formed.
+
+    Examples are measured a part at a time, and the tasks' sums are unpacked one at a time. So the process that
+    steers the fit needs room for little more than the model, however many tasks there are.
+    """
 
     def __init__(self, examples: DataFrame, counts: np.ndarray, rank: int):
-        self._examples, self._counts = examples, counts
-        self._lines = [f"line_{line}" for line in range(1 + rank)]
-        self._whole = Examples.read(examples.toArrow()) if counts.sum() <= LOCAL_TERMS else None
+        self._examples, self._counts, self._lines, self._passes = examples, counts, 1 + rank, 0
+        self._whole = _fetch(examples) if counts.sum() <= LOCAL_TERMS else None
 
     def restrict(self, wanted: np.ndarray) -> Total:
         """Sums over all examples, as they are with only the ``wanted`` terms."""
@@ -162,27 +181,39 @@ class _Sample:
         if self._counts[wanted].sum() > LOCAL_TERMS:
             return partial(self._total, wanted)
         if self._whole:
-            fetched = self._whole.restricted(wanted)
+            fetched = [part.restricted(wanted) for part in self._whole]
         else:
-            fetched = Examples.read(self._examples.mapInArrow(narrow, self._examples.schema).toArrow())
-        return lambda measure: measure(fetched)
+            fetched = _fetch(self._scan(narrow, self._examples.schema))
+        shape = self._lines, np.count_nonzero(wanted) + 1
+        return lambda measure: add_slopes(map(measure, fetched), shape)
 
     def _total(self, wanted: np.ndarray, measure: Callable[[Examples], np.ndarray]) -> np.ndarray:
-        # Unlike a large closure, a broadcast can be released as soon as its step is done.
-        sent = self._examples.sparkSession.sparkContext.broadcast(cloudpickle.dumps((wanted, measure)))
-        lines, size = self._lines, np.count_nonzero(wanted) + 1
+        step, shape = zlib.compress(cloudpickle.dumps((wanted, measure)), 1), (self._lines, int(wanted.sum()) + 1)
+        # Unlike a large closure, a broadcast can be released as soon as its step is done. But it takes a buffer of
+        # megabytes however little it holds, and most steps are small, since most terms are at zero.
+        if is_large := len(step) > _CLOSURE_BYTES:
+            step = self._examples.sparkSession.sparkContext.broadcast(step)
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (wanted, measure), sums = cloudpickle.loads(sent.value), np.zeros((len(lines), size), np.float32)
-            for part in Examples.in_parts(batches, _HELD_TERMS):
-                sums += measure(part.restricted(wanted))
-            places = np.flatnonzero(sums.any(axis=0))
-            yield pa.record_batch([places.astype("i4"), *sums.take(places, axis=1)], ["place", *lines])
+            wanted, measure = cloudpickle.loads(zlib.decompress(step.value if is_large else step))
+            parts = (measure(part.restricted(wanted)) for part in Examples.in_parts(batches, _HELD_TERMS))
+            yield pa.record_batch({"sums": [pack_slopes(add_slopes(parts, shape))]})
 
-        schema = ", ".join(["place INT", *(f"{line} FLOAT" for line in lines)])
         try:
-            subtotals = self._examples.mapInArrow(add, schema).toArrow()
+            subtotals = self._scan(add, _SUBTOTALS).collect()
         finally:
-            sent.destroy()
-        places = subtotals["place"].to_numpy().astype(np.intp)
-        return np.float32([np.bincount(places, subtotals[line].to_numpy(), size) for line in lines])
+            if is_large:
+                step.destroy()
+        return add_slopes((unpack_slopes(row.sums, shape) for row in subtotals), shape)
+
+    def _scan(self, work: Callable, schema: StructType) -> DataFrame:
+        # Spark frees what a finished job sent to its tasks only after a garbage collection. Left to itself, the JVM
+        # rather grows its heap for the buffers of hundreds of short jobs.
+        self._passes += 1
+        if self._passes % _PASSES_PER_CLEANUP == 0:
+            self._examples.sparkSession._jvm.System.gc()
+        return self._examples.mapInArrow(work, schema)
+
+
+def _fetch(examples: DataFrame) -> list[Examples]:
+    return list(Examples.in_parts(examples.toArrow().combine_chunks().to_batches(), _HELD_TERMS))

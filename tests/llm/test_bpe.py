@@ -2,6 +2,7 @@
 
 import base64
 import sys
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from reelmill.llm import bpe
 from reelmill.llm.kernels.merging import Encoder
+from reelmill.llm.kernels.pretokens import Splitter
 from reelmill.llm.queries import MULTILINGUAL_RANKS, TRAINING_TOKENIZER
 from tests.llm.corpora import ODD_TEXTS, numbered, prose
 from tests.llm.libraries import PATTERN, rank_encoding
@@ -103,3 +105,12 @@ def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, vocab
 
 def test_empty_table(documents, vocabulary):
     assert bpe.decode(bpe.encode(documents([]), vocabulary), vocabulary).count() == 0
+
+
+def test_classifying_all_code_points_takes_little_room():
+    tracemalloc.start()
+    try:
+        Splitter()
+        assert tracemalloc.get_traced_memory()[1] < 25_000_000
+    finally:
+        tracemalloc.stop()

@@ -1,6 +1,7 @@
 """The model learns words and pairs of words from labels, and scores any text. All abuse here is made up."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -62,6 +63,27 @@ def test_tasks_sum_the_same_gradients_as_one_process(documents, table, model, mo
     assert np.array_equal(spread.machine.factors, model.machine.factors)
 
 
+def test_a_fit_needs_little_more_room_than_its_model(documents, table, monkeypatch):
+    monkeypatch.setattr(toxicity, "LOCAL_TERMS", 0)
+    monkeypatch.setattr(toxicity, "_HELD_TERMS", 100_000)
+    fit, peaks = FactorizationMachine.fit, []
+
+    def traced(*arguments):
+        tracemalloc.start()
+        try:
+            fitted = fit(*arguments, steps=2)
+            peaks.append(tracemalloc.get_traced_memory()[1] / len(fitted.weights))
+        finally:
+            tracemalloc.stop()
+        return fitted
+
+    monkeypatch.setattr(FactorizationMachine, "fit", traced)
+    rows = [(key, " ".join(map(str, random.Random(key).sample(range(100_000), 2000)))) for key in range(400)]
+    ToxicityModel.fit(documents(rows), table(LABELS, [(key, key % 2) for key, _ in rows]))
+    # A term's parameters, momentum and squares take 60 bytes, and a moving term has a second copy of them.
+    assert peaks[0] < 210
+
+
 def test_case_punctuation_endings_and_length_hide_nothing(documents, model):
     texts = ["NINCOMPOOP", "“nincompoop”", "you—nincompoops", f"{prose(1, 20_000, vocabulary=200)} nincompoop"]
     assert model.transform(documents(numbered(texts))).where("predicted = 1").count() == len(texts)
