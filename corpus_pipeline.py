@@ -4,7 +4,7 @@
 
 Each stage takes what the one before it kept. All but the last return the documents' own columns, with ``n_chars``
 brought up to date where a text changed. Null and empty texts, rows without an id, repeated rows and empty tables
-are treated as each stage's operator describes.
+are treated as each stage's operator describes. Every stage lowers the session's batch sizes to suit documents.
 """
 
 import argparse
@@ -13,33 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm import jaccard, queries, substrings
-from reelmill.llm.corpus import load
+from reelmill.llm.corpus import limit_batches, load, release_worker_memory
 from reelmill.session import build_session
 from reelmill.workspace import materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the labelled ones in ``sf_dir`` rejects."""
+    _begin_stage(spark)
     return queries.fit_toxicity(spark, sf_dir).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
+    _begin_stage(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every run of 20 words or more that stood earlier. A document stays even if nothing is left of it."""
+    _begin_stage(spark)
     return _recounted(substrings.drop_repeats(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets by the names of their kinds."""
+    _begin_stage(spark)
     return _recounted(queries.fit_pii_detector(spark).redact(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and lay their pieces, ids included, into sequences of 1,024 tokens."""
+    _begin_stage(spark)
     return queries.training_pieces(docs)
 
 
@@ -60,6 +65,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _begin_stage(spark: SparkSession) -> None:
+    """The stages share their executors, so what each takes outside the heap must not add up."""
+    limit_batches(spark)
+    release_worker_memory(spark)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs

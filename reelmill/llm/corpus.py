@@ -1,5 +1,9 @@
 """The corpus tables, and the steps that several text operators share."""
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +12,41 @@ from reelmill.sources.tables import table_path
 # The characters that part words, for use in a character class.
 BLANK = r"\x20\x09-\x0D"
 
+# The most that a task hands to Python at once, and the most documents that it decodes from Parquet at once.
+BATCH_BYTES = 1 << 20
+BATCH_DOCUMENTS = 256
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """From now on, let the session move rows in batches that suit whole documents. Lower limits stay as they are.
+
+    Spark's defaults suit narrow rows. With documents they make batches of tens of megabytes, of which each task holds
+    several copies outside the heap, in the JVM and in Python, and neither process gives all that memory back.
+    """
+    limits = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES,
+        "spark.sql.parquet.columnarReaderBatchSize": BATCH_DOCUMENTS,
+    }
+    for setting, limit in limits.items():
+        number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(setting).strip().lower()).groups()
+        spark.conf.set(setting, min(limit, int(number) * 1024 ** "bkmgtp".index(unit)))
+
+
+def release_worker_memory(spark: SparkSession) -> None:
+    """Have the Python workers, which outlive their tasks, hand back what earlier work has freed.
+
+    Every core is likely to get one of the tasks that do it. A worker that gets none merely keeps its memory.
+    """
+
+    def release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()
+        # NumPy takes its arrays from the same allocator as this pool.
+        pa.system_memory_pool().release_unused()
+        return batches
+
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    spark.range(0, tasks, numPartitions=tasks).mapInArrow(release, "id BIGINT").collect()
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan ``documents``, ``labels``, ``embeddings`` or ``pages`` with whatever columns it has."""
