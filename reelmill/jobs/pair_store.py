@@ -48,13 +48,14 @@ def update(store: TableStore, touched: DataFrame, baskets: Baskets, spare_giants
         large = co_likes.large_baskets(touched)
     store.notes["giants"] = list(spared.items())
 
+    before = store.snapshot()
     changed = _add_to_pairs(store, touched, large, list(earlier), list(spared))
     giants_likes = baskets(_users(store, list(spared)))
     if "partners" not in store:
         best = partners.top_of_counts(changed.drop("n_before"), giants_likes, list(spared), 1).drop("rank")
     else:
         moves = touched.where(giants.is_one_of([*earlier, *spared]) & (F.col("were") != F.col("are")))
-        best = _changed_partners(store, changed, moves if earlier or spared else None, giants_likes, list(spared))
+        best = _changed_partners(before, changed, moves if earlier or spared else None, giants_likes, list(spared))
     store.upsert("partners", best, ["movie_id"], ["movie_id"])
     return changed
 
@@ -92,19 +93,24 @@ def _changed_partners(
 
     That is so where the partner may have lost a liker, and where a giant's like of the movie came or went, since
     that moves pairs whose stored counts stay as they are.
+
+    The ``store`` is as it was before the pairs ``changed``. The earlier count of a pair that grew loses to its new
+    one, so only the pairs that fell have to be matched with their earlier rows.
     """
-    fallen = co_likes.both_ways(changed.where("n_users < n_before")).selectExpr("movie_id", "other_id AS partner_id")
+    fell = materialize_summary(changed.where("n_users < n_before").select(*_PAIR), "fallen-pairs")
+    fallen = co_likes.both_ways(fell).selectExpr("movie_id", "other_id AS partner_id")
     afresh = [store.lookup("partners", fallen.select("movie_id")).join(fallen, fallen.columns, "left_semi")]
     if giants_moves is not None:
         afresh.append(giants_moves)
         if not (withdrawn := giants_moves.where("were").selectExpr("movie_id AS partner_id")).isEmpty():
             afresh.append(store.read("partners").join(withdrawn, "partner_id", "left_semi"))
     afresh = reduce(DataFrame.union, (movies.select("movie_id") for movies in afresh)).distinct()
-    afresh, rivals = sized(materialize_summary(afresh, "reopened-movies")), changed
+    afresh, rivals = sized(materialize_summary(afresh, "reopened-movies")), changed.select(*_PAIR, "n_users")
     if not afresh.isEmpty():
-        rivals = reduce(DataFrame.union, (store.lookup("counted_pairs", afresh.toDF(side)) for side in _PAIR), changed)
+        earlier = reduce(DataFrame.union, (store.lookup("counted_pairs", afresh.toDF(side)) for side in _PAIR))
+        rivals = rivals.unionByName(earlier.drop("n_before").join(sized(fell), _PAIR, "left_anti"))
 
-    best = partners.top_of_counts(rivals.where("n_users > 0").drop("n_before"), giants_likes, spared, 1).drop("rank")
+    best = partners.top_of_counts(rivals.where("n_users > 0"), giants_likes, spared, 1).drop("rank")
     offers = best.selectExpr("*", "false AS afresh").union(afresh.selectExpr("*", "NULL", "0L", "true"))
     offers = offers.groupBy("movie_id").agg(*(F.max(column).alias(column) for column in offers.columns[1:]))
     offers = materialize_summary(offers, "challengers")

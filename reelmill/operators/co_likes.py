@@ -9,9 +9,13 @@ Where only the strongest partners matter, ``reelmill.operators.giants`` avoids t
 pairs altogether.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from reelmill.operators import pair_arrays
 from reelmill.workspace import full_width, materialize, materialize_summary, sized
 
 # A rating counts as a like if it is strictly above this.
@@ -20,6 +24,10 @@ LIKE_THRESHOLD = 3.0
 # The mean number of movies in a chunk at most; a tile then forms up to about a million pairs.
 CHUNK_SIZE = 1024
 
+# Pairs are summed a bucket at a time. There are at least so many buckets in all, and so many for each task.
+_BUCKETS = 4096
+_BUCKETS_PER_TASK = 16
+
 
 def liked(ratings: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame:
     """``user_id`` and ``movie_id`` of the ratings above ``threshold``.
@@ -130,6 +138,25 @@ def _pair_chunks(chunks: DataFrame) -> DataFrame:
 
 def count_tiles(basket_tiles: DataFrame) -> DataFrame:
     """Count the pairs in :func:`tiles`. Two active movies meet in two tiles, and are counted in one."""
+    id_type = basket_tiles.schema["anchors"].dataType.elementType
+    if not isinstance(id_type, IntegralType):
+        return _count_as_rows(basket_tiles)
+    buckets = max(_BUCKETS, _BUCKETS_PER_TASK * full_width(basket_tiles.sparkSession))
+    sides = basket_tiles.selectExpr(
+        "CAST(anchors AS ARRAY<BIGINT>) AS anchors",
+        "CAST(IF(chunk <= other_chunk, concat(active, passive), passive) AS ARRAY<BIGINT>) AS others",
+        "chunk = other_chunk AS diagonal",
+    )
+    return (
+        sides.mapInArrow(partial(pair_arrays.deal, buckets), pair_arrays.DEALT)
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(partial(pair_arrays.add_up, buckets), pair_arrays.COUNTS)
+        .withColumns({column: F.col(column).cast(id_type) for column in ("movie_id", "other_id")})
+    )
+
+
+def _count_as_rows(basket_tiles: DataFrame) -> DataFrame:
     later_active = """CASE WHEN chunk < other_chunk THEN active
                            WHEN chunk = other_chunk THEN slice(active, place + 2, size(active))
                            ELSE array() END"""

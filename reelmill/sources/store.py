@@ -8,6 +8,7 @@ A table may be partitioned by hashes of some key columns. A lookup then reads on
 fall in, and only a partition that many updates have touched is rewritten.
 """
 
+import copy
 import math
 import re
 import uuid
@@ -65,6 +66,12 @@ class TableStore:
         found = _stacked(parts).join(wanted, wanted.columns, "left_semi")
         return (_newest(found, key) if key and len(parts) > 1 else found).select(*parts[0].columns)
 
+    def snapshot(self) -> "TableStore":
+        """The tables as they are now, for reads that must not see the writes that follow."""
+        frozen = copy.copy(self)
+        frozen._tables, frozen._committing = copy.deepcopy(self._tables), False
+        return frozen
+
     @contextmanager
     def commit(self, **notes) -> Iterator[None]:
         """Publish all writes of the block together with ``notes``, or none of them if it raises."""

@@ -226,6 +226,24 @@ def test_a_giants_new_like_ranks_only_that_movies_pairs(spark, merge_partners, t
     assert_rows(store.read("partners"), brute_force.best_partners([*likes, (0, 777)]))
 
 
+def test_a_giants_new_like_also_raises_that_movies_weakest_pairs(spark, merge_partners, tmp_path, monkeypatch):
+    monkeypatch.setattr(co_likes, "CHUNK_SIZE", 8)
+    others = [3, 3, 3, 3, 2, 2, 2, *range(10, 40)]
+    likes = [(user, movie) for user, other in enumerate(others, 1) for movie in (1, other)]
+    likes += [(0, movie) for movie in (2, *range(10, 40))]
+    store, ranked = TableStore(spark, str(tmp_path)), []
+    merge_partners(store, likes)
+
+    def watched(pairs, *rest, rank=partners.top_of_counts):
+        ranked.extend(rows_of(pairs))
+        return rank(pairs, *rest)
+
+    monkeypatch.setattr(partners, "top_of_counts", watched)
+    merge_partners(store, [(0, 1)])
+    assert sorted(map(tuple, ranked)) == [(1, 2, 3), (1, 3, 4), *((1, other, 1) for other in range(10, 40))]
+    assert_rows(store.read("partners"), brute_force.best_partners([*likes, (0, 1)]))
+
+
 def test_withdrawn_likes_leave_what_a_rebuild_gives(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(co_likes, "CHUNK_SIZE", 28)
     monkeypatch.setattr(giants, "MAX_GIANTS", 3)
