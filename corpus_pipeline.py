@@ -20,31 +20,31 @@ from reelmill.workspace import materialize, scratch_scope
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the labelled ones in ``sf_dir`` rejects."""
-    _begin_stage(spark)
+    _begin_python_stage(spark)
     return queries.fit_toxicity(spark, sf_dir).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
-    _begin_stage(spark)
+    _begin_python_stage(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every run of 20 words or more that stood earlier. A document stays even if nothing is left of it."""
-    _begin_stage(spark)
+    _begin_python_stage(spark)
     return _recounted(substrings.drop_repeats(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by the names of their kinds."""
-    _begin_stage(spark)
+    """Replace personal data and secrets by the names of their kinds. The executors run only SQL for this."""
+    limit_batches(spark)
     return _recounted(queries.fit_pii_detector(spark).redact(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and lay their pieces, ids included, into sequences of 1,024 tokens."""
-    _begin_stage(spark)
+    _begin_python_stage(spark)
     return queries.training_pieces(docs)
 
 
@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _begin_stage(spark: SparkSession) -> None:
+def _begin_python_stage(spark: SparkSession) -> None:
     """The stages share their executors, so what each takes outside the heap must not add up."""
     limit_batches(spark)
     release_worker_memory(spark)

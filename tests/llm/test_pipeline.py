@@ -43,3 +43,10 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, data_dir):
 def test_empty_tables_give_no_pieces(spark, data_dir):
     pieces = corpus_pipeline.run(spark, data_dir([], []))
     assert pieces.isEmpty() and {"doc_id", "sequence_id", "ids"} <= set(pieces.columns)
+
+
+def test_redacting_needs_no_python_on_the_executors(spark, documents, monkeypatch, tmp_path):
+    docs = documents([(1, "write to me@example.org soon")])
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", str(tmp_path / "missing-python"))
+    redacted = corpus_pipeline.redact_personal_data(spark, docs, "")
+    assert [row.text for row in redacted.collect()] == ["write to [EMAIL] soon"]
