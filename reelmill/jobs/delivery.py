@@ -35,22 +35,33 @@ def movie_figures(store: TableStore) -> DataFrame:
 
 def apply_ratings(store: TableStore, ratings: DataFrame, source: str) -> None:
     """Merge typed ratings by the rule of ``merge.merge_ratings``, and pass what changed on to the other tables."""
-    changes = materialize(merge.rating_changes(store, ratings, source), "rating-changes")
-    if CURRENT_RATINGS in store and changes.isEmpty():
-        return
-    were, are = (F.coalesce(F.col(rating) > LIKE_THRESHOLD, F.lit(False)) for rating in ("replaced", "rating"))
-    touched = changes.select(*RATING_KEY, were.alias("were"), are.alias("are")).where("were != are")
-    if CURRENT_RATINGS in store:
-        kept = liked(store.lookup(CURRENT_RATINGS, touched.select("user_id").distinct()))
-        kept = kept.join(touched, RATING_KEY, "left_anti").selectExpr("*", "true AS were", "true AS are")
-        touched = materialize(touched.unionByName(kept), "touched")
+    before, changes = store.snapshot(), merge.rating_changes(store, ratings, source)
+    if CURRENT_RATINGS in before:
+        changes = materialize(changes, "rating-changes")
+        if changes.isEmpty():
+            return
 
     with store.commit():
-        store.upsert(CURRENT_RATINGS, changes.drop("replaced"), RATING_KEY, ["user_id"])
+        written = store.upsert(CURRENT_RATINGS, changes.drop("replaced"), RATING_KEY, ["user_id"])
+        if CURRENT_RATINGS not in before:
+            # The first ratings replace none, so the new table lists the changes, and they need no copy.
+            changes = written.withColumn("replaced", F.lit(None).cast("double"))
         _update_means(store, changes)
+        touched = _touched_baskets(before, changes)
         pair_store.update(store, touched, lambda users: liked(store.lookup(CURRENT_RATINGS, users)), spare_giants=True)
 
 
+def _touched_baskets(before: TableStore, changes: DataFrame) -> DataFrame:
+    """The whole baskets of the users who gain or lose a like. Their likes say if they ``were`` and ``are``."""
+    were, are = (F.coalesce(F.col(rating) > LIKE_THRESHOLD, F.lit(False)) for rating in ("replaced", "rating"))
+    touched = changes.select(*RATING_KEY, were.alias("were"), are.alias("are")).where("were != are")
+    if CURRENT_RATINGS not in before:
+        return touched
+    kept = liked(before.lookup(CURRENT_RATINGS, touched.select("user_id").distinct()))
+    kept = kept.join(touched, RATING_KEY, "left_anti").selectExpr("*", "true AS were", "true AS are")
+    return materialize(touched.unionByName(kept), "touched")
+
+
 def _update_means(store: TableStore, changes: DataFrame) -> None:
     """Means come from counts per rating value, because a running sum would keep the rounding of what was taken out."""
     steps = changes.selectExpr("movie_id", "stack(2, rating, 1L, replaced, -1L) AS (rating, n)").dropna()

@@ -86,6 +86,13 @@ def _add_to_pairs(
     return store.upsert("counted_pairs", summed.withColumn("n_users", F.expr("n_users + n_before")), _PAIR)
 
 
+def _pairs_of(store: TableStore, movies: DataFrame) -> DataFrame:
+    """The stored pairs that have one of ``movies`` on either side, from one scan. A pair of two of them comes twice."""
+    held = {partition for side in _PAIR for partition in store.partitions_of("counted_pairs", movies.toDF(side))}
+    found = store.lookup("counted_pairs", movies, held, expand=co_likes.both_ways)
+    return found.select(F.least(*_PAIR).alias("movie_id"), F.greatest(*_PAIR).alias("other_id"), "n_users")
+
+
 def _changed_partners(
     store: TableStore, changed: DataFrame, giants_moves: DataFrame | None, giants_likes: DataFrame, spared: list[int]
 ) -> DataFrame:
@@ -107,8 +114,7 @@ def _changed_partners(
     afresh = reduce(DataFrame.union, (movies.select("movie_id") for movies in afresh)).distinct()
     afresh, rivals = sized(materialize_summary(afresh, "reopened-movies")), changed.select(*_PAIR, "n_users")
     if not afresh.isEmpty():
-        earlier = reduce(DataFrame.union, (store.lookup("counted_pairs", afresh.toDF(side)) for side in _PAIR))
-        rivals = rivals.unionByName(earlier.drop("n_before").join(sized(fell), _PAIR, "left_anti"))
+        rivals = rivals.unionByName(_pairs_of(store, afresh).join(sized(fell), _PAIR, "left_anti"))
 
     best = partners.top_of_counts(rivals.where("n_users > 0"), giants_likes, spared, 1).drop("rank")
     offers = best.selectExpr("*", "false AS afresh").union(afresh.selectExpr("*", "NULL", "0L", "true"))

@@ -32,6 +32,7 @@ MAX_PARTS = 16
 _PARTITION = re.compile(r"/((?:_\w+=\w+/)+)[^/]+$")
 
 Combine = Callable[[DataFrame], DataFrame]
+Expand = Callable[[DataFrame], DataFrame]
 
 
 class TableStore:
@@ -57,15 +58,27 @@ class TableStore:
         """The table's current rows. Small updates are applied without shuffling the bulk of it."""
         return self._current(table, self._depths(table))
 
-    def lookup(self, table: str, wanted: DataFrame) -> DataFrame:
+    def lookup(
+        self, table: str, wanted: DataFrame, partitions: Collection[str] | None = None, expand: Expand | None = None
+    ) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are all or part of the key.
 
-        ``wanted`` is read twice, the first time to tell which partitions can hold any.
+        Unless the ``partitions`` that can hold any are given, ``wanted`` is read once more to tell them.
+        ``expand`` may list each stored row under several keys, so that one scan finds it by any of them.
         """
-        key, parts = self._tables[table]["key"], self._scans(table, self._partitions_of(table, wanted))
-        found = _stacked(parts).join(wanted, wanted.columns, "left_semi")
+        partitions = self.partitions_of(table, wanted) if partitions is None else partitions
+        key, parts = self._tables[table]["key"], self._scans(table, sorted(partitions))
+        stored = _stacked(parts)
+        found = (expand(stored) if expand else stored).join(wanted, wanted.columns, "left_semi")
         return (_newest(found, key) if key and len(parts) > 1 else found).select(*parts[0].columns)
 
+    def partitions_of(self, table: str, wanted: DataFrame) -> list[str]:
+        """The partitions that can hold a match for a row of ``wanted``."""
+        levels = {name: bucket for name, bucket in self._levels(table).items() if name[1:] in wanted.columns}
+        asked = set(map(tuple, wanted.select(*levels.values()).distinct().collect())) if levels else {()}
+        buckets = {partition: dict(re.findall(r"(\w+)=(\d+)", partition)) for partition in self._depths(table)}
+        return [partition for partition, own in buckets.items() if tuple(int(own[name]) for name in levels) in asked]
+
     def snapshot(self) -> "TableStore":
         """The tables as they are now, for reads that must not see the writes that follow."""
         frozen = copy.copy(self)
@@ -177,12 +190,6 @@ class TableStore:
         """Each partition, with the number of folders that hold some of it."""
         return Counter(partition for partitions in self._tables[table]["parts"].values() for partition in partitions)
 
-    def _partitions_of(self, table: str, wanted: DataFrame) -> list[str]:
-        levels = {name: bucket for name, bucket in self._levels(table).items() if name[1:] in wanted.columns}
-        asked = set(map(tuple, wanted.select(*levels.values()).distinct().collect())) if levels else {()}
-        buckets = {partition: dict(re.findall(r"(\w+)=(\d+)", partition)) for partition in self._depths(table)}
-        return [partition for partition, own in buckets.items() if tuple(int(own[name]) for name in levels) in asked]
-
     def _scan(self, table: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table]["schema"])
         if not folders:
