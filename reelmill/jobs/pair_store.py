stream_recommendations: stop rescanning a batch for what is already known

Symptom: Streaming 4.0M ratings in three batches read 101.8M rows.
Evidence: The 8.9M changed pairs were read three extra times: to count them, to find their partitions, and to search for fallen pairs although no like had left. Likes were read again for their partitions and for repeats they cannot have.
Fix: Drop these bookkeeping passes. The write of the changes tallies their number and spread, fallen pairs are sought only if a like leaves the counts, and distinct likes are sized by their first count. Narrow updates still read only their own partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2175 -> 1987 s, shuffle 8.95 -> 8.58 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 4.71 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 440 -> 440 MB; at 6 GB of input CPU 6459 -> 6449 s, shuffle 46.85 -> 44.53 GB, spill 0.00 -> 0.00 GB, read 37.20 -> 25.39 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1427 -> 1371 s, shuffle 4.86 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.38 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -35,27 +35,29 @@ def pair_counts(store: TableStore, baskets: Baskets) -> DataFrame:
 def update(store: TableStore, touched: DataFrame, baskets: Baskets, spare_giants: bool) -> DataFrame:
     """Within a commit, apply the changes in some users' whole baskets, whose likes say if they ``were`` and ``are``.
 
+    ``touched`` has one row per user and movie.
     With ``spare_giants`` the largest baskets so far are the giants, whenever they arrived; otherwise none is.
     A movie that loses its last partner keeps a row without one. Returns the changed rows of ``counted_pairs``, which
     also say what they were in ``n_before``.
     """
-    earlier, spared, large = _giants(store), {}, co_likes.large_baskets(touched)
+    earlier, spared, large = _giants(store), {}, co_likes.large_baskets(touched, distinct=True)
     if spare_giants:
         spared = giants.pick(large, earlier)
     if displaced := [user for user in earlier if user not in spared]:
         untouched = baskets(_users(store, displaced)).join(touched.select("user_id"), "user_id", "left_anti")
         touched = materialize(touched.unionByName(untouched.selectExpr("*", "true were", "true are")), "touched")
-        large = co_likes.large_baskets(touched)
+        large = co_likes.large_baskets(touched, distinct=True)
     store.notes["giants"] = list(spared.items())
 
     before = store.snapshot()
-    changed = _add_to_pairs(store, touched, large, list(earlier), list(spared))
+    changed, fell = _add_to_pairs(store, touched, large, list(earlier), list(spared))
     giants_likes = baskets(_users(store, list(spared)))
     if "partners" not in store:
         best = partners.top_of_counts(changed.drop("n_before"), giants_likes, list(spared), 1).drop("rank")
     else:
         moves = touched.where(giants.is_one_of([*earlier, *spared]) & (F.col("were") != F.col("are")))
-        best = _changed_partners(before, changed, moves if earlier or spared else None, giants_likes, list(spared))
+        moves = moves if earlier or spared else None
+        best = _changed_partners(before, changed, fell, moves, giants_likes, list(spared))
     store.upsert("partners", best, ["movie_id"], ["movie_id"])
     return changed
 
@@ -70,20 +72,26 @@ def _users(store: TableStore, users: Sequence[int]) -> DataFrame:
 
 def _add_to_pairs(
     store: TableStore, touched: DataFrame, large: DataFrame | None, earlier: Sequence[int], spared: Sequence[int]
-) -> DataFrame:
-    """Likes enter the counts when they are new or their user is a giant no more, and leave them the other way round."""
+) -> tuple[DataFrame, DataFrame]:
+    """Likes enter the counts when they are new or their user is a giant no more, and leave them the other way round.
+
+    Returns the changed pairs, and those of them that fell. Unless a like leaves, there are none to search for.
+    """
     counted, counts = F.col("were") & ~giants.is_one_of(earlier), F.col("are") & ~giants.is_one_of(spared)
     changes = giants.count_others(touched.where(counts).withColumn("active", ~counted), large, spared)
     if "counted_pairs" not in store:
-        return store.replace("counted_pairs", changes.selectExpr("*", "0L AS n_before"), _PAIR, _PAIR)
-    if not touched.where(counted & ~counts).isEmpty():
+        changed = store.replace("counted_pairs", changes.selectExpr("*", "0L AS n_before"), _PAIR, _PAIR)
+        return changed, changed.limit(0)
+    if any_leave := not touched.where(counted & ~counts).isEmpty():
         lost = giants.count_others(touched.where(counted).withColumn("active", ~counts), large, earlier)
         changes = changes.union(lost.withColumn("n_users", -F.col("n_users")))
         changes = changes.groupBy(*_PAIR).agg(F.sum("n_users").alias("n_users"))
-    changes = materialize(changes, "pair-changes")
-    before = store.lookup("counted_pairs", sized(changes).select(*_PAIR)).selectExpr(*_PAIR, "n_users AS n_before")
+    changes, few, held = store.stage("counted_pairs", changes, "pair-changes")
+    keys = changes.select(*_PAIR).hint("broadcast" if few else "shuffle_hash")
+    before = store.lookup("counted_pairs", keys, held).selectExpr(*_PAIR, "n_users AS n_before")
     summed = changes.join(before.hint("shuffle_hash"), _PAIR, "left").fillna({"n_before": 0})
-    return store.upsert("counted_pairs", summed.withColumn("n_users", F.expr("n_users + n_before")), _PAIR)
+    changed = store.upsert("counted_pairs", summed.withColumn("n_users", F.expr("n_users + n_before")), _PAIR)
+    return changed, changed.where("n_users < n_before") if any_leave else changed.limit(0)
 
 
 def _pairs_of(store: TableStore, movies: DataFrame) -> DataFrame:
@@ -94,7 +102,12 @@ def _pairs_of(store: TableStore, movies: DataFrame) -> DataFrame:
 
 
 def _changed_partners(
-    store: TableStore, changed: DataFrame, giants_moves: DataFrame | None, giants_likes: DataFrame, spared: list[int]
+    store: TableStore,
+    changed: DataFrame,
+    fell: DataFrame,
+    giants_moves: DataFrame | None,
+    giants_likes: DataFrame,
+    spared: list[int],
 ) -> DataFrame:
     """A partner stays until a changed pair beats it, unless its movie has to be ranked afresh.
 
@@ -104,7 +117,7 @@ def _changed_partners(
     The ``store`` is as it was before the pairs ``changed``. The earlier count of a pair that grew loses to its new
     one, so only the pairs that fell have to be matched with their earlier rows.
     """
-    fell = materialize_summary(changed.where("n_users < n_before").select(*_PAIR), "fallen-pairs")
+    fell = materialize_summary(fell.select(*_PAIR), "fallen-pairs")
     fallen = co_likes.both_ways(fell).selectExpr("movie_id", "other_id AS partner_id")
     afresh = [store.lookup("partners", fallen.select("movie_id")).join(fallen, fallen.columns, "left_semi")]
     if giants_moves is not None:

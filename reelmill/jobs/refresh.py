@@ -69,8 +69,8 @@ def _add_likes(store: TableStore, ratings: DataFrame, spare_giants: bool) -> Dat
     store.bind(likes_kept_by="merges")
     offered = co_likes.liked(ratings)
     if "baskets" in store:
-        offered = materialize(offered, "offered-likes")
-        known = store.lookup("baskets", offered.select("user_id").distinct())
+        offered, _, held = store.stage("baskets", offered, "offered-likes")
+        known = store.lookup("baskets", offered.select("user_id").distinct(), held)
         both = known.selectExpr("*", "true AS were").union(offered.selectExpr("*", "false AS were"))
         touched = materialize(both.groupBy(*offered.columns).agg(F.bool_or("were").alias("were")), "touched")
         store.append("baskets", touched.where("NOT were").drop("were"))

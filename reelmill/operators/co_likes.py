@@ -48,17 +48,20 @@ def like_counts(likes: DataFrame, by: str) -> DataFrame:
 
 
 def users_above(likes: DataFrame, limit: int) -> DataFrame | None:
-    """The ``user_id`` of the users with more than ``limit`` rows; ``None`` if there are none."""
-    busy = like_counts(likes, "user_id").where(F.col("n_likes") > limit).select("user_id")
-    busy = materialize_summary(busy, "busy-users")
+    """``user_id`` and ``size`` in rows of the users with more than ``limit`` rows; ``None`` if there are none."""
+    sizes = like_counts(likes.where("user_id IS NOT NULL"), "user_id").toDF("user_id", "size")
+    busy = materialize_summary(sizes.where(F.col("size") > limit), "busy-users")
     return None if busy.isEmpty() else busy
 
 
-def large_baskets(likes: DataFrame) -> DataFrame | None:
-    """``user_id`` and basket ``size`` of the users with more rows than a chunk; ``None`` if there are none."""
+def large_baskets(likes: DataFrame, distinct: bool = False) -> DataFrame | None:
+    """``user_id`` and basket ``size`` of the users with more rows than a chunk; ``None`` if there are none.
+
+    Likes that are known to be ``distinct`` need no second pass to leave out repeats.
+    """
     busy = users_above(likes, CHUNK_SIZE)
-    if busy is None:
-        return None
+    if busy is None or distinct:
+        return busy
     theirs = likes.join(sized(busy), "user_id", "left_semi").select("user_id", "movie_id").distinct()
     return materialize_summary(like_counts(theirs, "user_id").toDF("user_id", "size"), "large-baskets")
 

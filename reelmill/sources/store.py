@@ -17,17 +17,22 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from itertools import zip_longest
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmill import workspace
 from reelmill.sources.journal import Journal
-from reelmill.workspace import remove_folders, small_table
+from reelmill.workspace import materialize, remove_folders, small_table
 
 # A partition that has grown to more folders than this is rewritten as one, which keeps reads cheap.
 MAX_PARTS = 16
 
+# Keys that fall in about this share of a table's partitions aren't read again just to rule out the few others.
+_NEARLY_ALL = 0.9
+
 # The levels of a partition's path, such as ``_user_id=7/``, just above a file.
 _PARTITION = re.compile(r"/((?:_\w+=\w+/)+)[^/]+$")
 
@@ -35,6 +40,14 @@ Combine = Callable[[DataFrame], DataFrame]
 Expand = Callable[[DataFrame], DataFrame]
 
 
+class Staged(NamedTuple):
+    """Written ``rows``, whether they are ``few`` enough to broadcast, and the ``partitions`` to look them up in."""
+
+    rows: DataFrame
+    few: bool
+    partitions: list[str]
+
+
 class TableStore:
     """The tables under ``root``, as of the last finished commit. ``notes`` says what they contain so far."""
 
@@ -79,6 +92,20 @@ class TableStore:
         buckets = {partition: dict(re.findall(r"(\w+)=(\d+)", partition)) for partition in self._depths(table)}
         return [partition for partition, own in buckets.items() if tuple(int(own[name]) for name in levels) in asked]
 
+    def stage(self, table: str, rows: DataFrame, label: str) -> Staged:
+        """Materialize ``rows``, which have the columns that ``table`` is partitioned by, for a lookup in it.
+
+        The write tallies their number and about how many partitions they fall in. It doesn't list those, since
+        every task would send its own list.
+        """
+        tally, total = Observation(), math.prod(self._tables[table]["buckets"].values())
+        placed = rows.withColumn("_partition", F.xxhash64(*self._levels(table).values()))
+        placed = placed.observe(tally, F.count("*").alias("size"), F.approx_count_distinct("_partition").alias("reach"))
+        rows = materialize(placed.drop("_partition"), label)
+        is_widespread = tally.get["reach"] >= _NEARLY_ALL * total
+        partitions = list(self._depths(table)) if is_widespread else self.partitions_of(table, rows)
+        return Staged(rows, tally.get["size"] <= workspace.BROADCAST_ROWS, partitions)
+
     def snapshot(self) -> "TableStore":
         """The tables as they are now, for reads that must not see the writes that follow."""
         frozen = copy.copy(self)

@@ -7,11 +7,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from reelmill.jobs import refresh
 from reelmill.jobs.delivery import apply_ratings, movie_figures
-from reelmill.plans import recommendations, recommendations_sql
+from reelmill.operators import co_likes
+from reelmill.plans import recommendations, recommendations_sql, streams
 from reelmill.sources.store import TableStore
 from reelmill.sources.tables import SCHEMAS
-from tests.support import assert_matches_sql, assert_rows, write_tables
+from reelmill.workspace import materialize
+from tests import brute_force
+from tests.support import assert_matches_sql, assert_rows, skewed_likes, write_tables
 
 LIKES = [(1, 10), (1, 20), (2, 20), (2, 30), (3, 20), (3, 30), (4, 20), (4, 40)]
 
@@ -87,3 +91,38 @@ def test_movies_whose_partner_fell_are_ranked_from_one_scan_of_the_pairs(store,
 def test_untidy_deliveries_give_what_a_rebuild_gives(spark, untidy_tables):
     figures = recommendations.rating_delivery_job(spark, untidy_tables)
     assert_matches_sql(figures, untidy_tables, recommendations_sql.CURRENT_MOVIE_FIGURES)
+
+
+def test_a_batch_of_new_likes_is_read_only_to_be_joined_and_ranked(store, rated, scans):
+    likes = skewed_likes(1)
+    for batch in (likes[::2], likes):
+        scans.clear()
+        with store.commit():
+            refresh.merge_partners(store, rated(batch))
+    assert [scans[name] for name in ("offered-likes", "pair-changes", "counted_pairs")] == [2, 2, 2]
+    assert_rows(store.read("partners"), brute_force.best_partners(likes))
+
+
+@pytest.mark.parametrize("keys, n_partitions", [([], 0), ([7] * 500, 1), ([None, *range(50, 150)], 4)])
+def test_staged_keys_are_looked_up_only_in_their_partitions(store, table, keys, n_partitions):
+    with store.commit():
+        store.replace("numbers", table("k INT", zip(range(100))), ["k"], partition_by=["k"])
+    wanted, _, partitions = store.stage("numbers", table("k INT", zip(keys)), "wanted")
+    assert len(partitions) == n_partitions
+    assert_rows(wanted, zip(keys))
+    assert_rows(store.lookup("numbers", wanted, partitions), zip(set(keys) & set(range(100))))
+
+
+def test_distinct_likes_give_the_same_large_baskets_in_one_pass(table, scans, monkeypatch):
+    monkeypatch.setattr(co_likes, "CHUNK_SIZE", 2)
+    likes = [*LIKES, (1, 30), (2, None), (None, 10), (None, 20), (None, 30)]
+    likes = materialize(table("user_id BIGINT, movie_id BIGINT", likes), "likes")
+    assert_rows(co_likes.large_baskets(likes, distinct=True), [(1, 3), (2, 3)])
+    assert scans["likes"] == 1
+    assert_rows(co_likes.large_baskets(likes), [(1, 3), (2, 3)])
+
+
+@pytest.mark.parametrize("untidy_tables", ["ratings", "rating_lines"], indirect=True)
+def test_an_untidy_stream_gives_what_a_rebuild_gives(spark, untidy_tables):
+    best = streams.stream_recommendations(spark, untidy_tables)
+    assert_matches_sql(best, untidy_tables, recommendations_sql.HISTORY_PARTNERS)
