@@ -86,10 +86,8 @@ def _add_to_pairs(
         lost = giants.count_others(touched.where(counted).withColumn("active", ~counts), large, earlier)
         changes = changes.union(lost.withColumn("n_users", -F.col("n_users")))
         changes = changes.groupBy(*_PAIR).agg(F.sum("n_users").alias("n_users"))
-    changes, few, held = store.stage("counted_pairs", changes, "pair-changes")
-    keys = changes.select(*_PAIR).hint("broadcast" if few else "shuffle_hash")
-    before = store.lookup("counted_pairs", keys, held).selectExpr(*_PAIR, "n_users AS n_before")
-    summed = changes.join(before.hint("shuffle_hash"), _PAIR, "left").fillna({"n_before": 0})
+    staged = store.stage("counted_pairs", changes, "pair-changes")
+    summed = store.with_stored("counted_pairs", staged, F.col("n_users").alias("n_before")).fillna({"n_before": 0})
     changed = store.upsert("counted_pairs", summed.withColumn("n_users", F.expr("n_users + n_before")), _PAIR)
     return changed, changed.where("n_users < n_before") if any_leave else changed.limit(0)
 

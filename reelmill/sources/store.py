@@ -106,6 +106,16 @@ class TableStore:
         partitions = list(self._depths(table)) if is_widespread else self.partitions_of(table, rows)
         return Staged(rows, tally.get["size"] <= workspace.BROADCAST_ROWS, partitions)
 
+    def with_stored(self, table: str, staged: Staged, value: Column) -> DataFrame:
+        """Each staged row with ``value`` of the current row that has its key, or null if there is none."""
+        key, depths = self._tables[table]["key"], self._depths(table)
+        rows, few, partitions = staged
+        if not few and all(depths[partition] == 1 for partition in partitions):
+            # The stored rows are shuffled anyway and none is outdated, so a lookup would only do the join twice.
+            return rows.hint("shuffle_hash").join(self._current(table, partitions).select(*key, value), key, "left")
+        found = self.lookup(table, rows.select(*key).hint("broadcast" if few else "shuffle_hash"), partitions)
+        return rows.join(found.select(*key, value).hint("shuffle_hash"), key, "left")
+
     def snapshot(self) -> "TableStore":
         """The tables as they are now, for reads that must not see the writes that follow."""
         frozen = copy.copy(self)

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from reelmill import workspace
 from reelmill.jobs import refresh
 from reelmill.jobs.delivery import apply_ratings, movie_figures
 from reelmill.operators import co_likes
@@ -126,3 +127,36 @@ def test_distinct_likes_give_the_same_large_baskets_in_one_pass(table, scans, mo
 def test_an_untidy_stream_gives_what_a_rebuild_gives(spark, untidy_tables):
     best = streams.stream_recommendations(spark, untidy_tables)
     assert_matches_sql(best, untidy_tables, recommendations_sql.HISTORY_PARTNERS)
+
+
+def test_a_narrow_delivery_is_read_for_its_partitions_and_one_join(store, rated, scans, monkeypatch):
+    def merge(likes):
+        with store.commit():
+            return refresh.merge_likes(store, rated(likes)).where("movie_id < other_id")
+
+    monkeypatch.setattr(workspace, "BROADCAST_ROWS", 0)
+    merge(LIKES)
+    assert_rows(merge([(1, 30), (1, 30), (1, 10)]), [(10, 30, 0, 1), (20, 30, 2, 3)])
+    assert scans["pair-changes"] == 2
+    # This pair is now stored twice, and only its later count may be added to.
+    assert_rows(merge([(5, 20), (5, 30)]), [(20, 30, 3, 4)])
+
+
+def test_a_wide_delivery_meets_the_stored_pairs_in_one_join(store, rated, scans, monkeypatch):
+    monkeypatch.setattr(workspace, "BROADCAST_ROWS", 0)
+    likes, before = skewed_likes(2), {}
+    # The last delivery finds pairs stored in two folders, and so is looked up in each of them before the join.
+    for delivered, n_scans in ((likes[::4], 0), (likes[::2], 1), (likes, 3)):
+        scans.clear()
+        with store.commit():
+            grown = refresh.merge_likes(store, rated(delivered))
+        assert scans["pair-changes"] == n_scans
+        after = brute_force.pair_counts(delivered)
+        assert_rows(grown, [(*pair, before.get(pair, 0), n) for pair, n in after.items() if n > before.get(pair, 0)])
+        before = after
+
+
+def test_an_untidy_refresh_gives_what_a_rebuild_gives(spark, untidy_tables, monkeypatch):
+    monkeypatch.setattr(workspace, "BROADCAST_ROWS", 0)
+    grown = recommendations.refresh_co_like_counts(spark, untidy_tables)
+    assert_matches_sql(grown, untidy_tables, recommendations_sql.REFRESH_CO_LIKE_COUNTS)
